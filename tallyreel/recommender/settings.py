@@ -5,6 +5,11 @@ import random
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
+# The values that tuning tries by default.
+RANKS = (5, 10, 15)
+REG_PARAMS = (0.01, 0.1, 1.0)
+MAX_ITERS = (10, 15)
+
 
 @dataclass(frozen=True, order=True)
 class AlsSettings:
@@ -24,9 +29,9 @@ DEFAULT_SETTINGS = AlsSettings()
 
 
 def settings_grid(
-    ranks: Iterable[int] = (5, 10, 15),
-    reg_params: Iterable[float] = (0.01, 0.1, 1.0),
-    max_iters: Iterable[int] = (10, 15),
+    ranks: Iterable[int] = RANKS,
+    reg_params: Iterable[float] = REG_PARAMS,
+    max_iters: Iterable[int] = MAX_ITERS,
 ) -> list[AlsSettings]:
     """Every combination, simplest first."""
     combinations = itertools.product(ranks, map(float, reg_params), max_iters)
