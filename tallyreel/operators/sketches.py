@@ -106,7 +106,8 @@ def approx_frequent_values(rows: DataFrame, value: str, min_share: float = 0.001
         F.call_function("approx_top_k_accumulate", F.col(value), tracked).alias("sketch"),
     )
     sketch = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
-    merged = partial.agg(F.sum("n").alias("n_total"), sketch.alias("sketch"))
+    # Spark cannot pass on the empty sketch of a task without rows; with a group key it makes none.
+    merged = partial.groupBy(F.lit("all")).agg(F.sum("n").alias("n_total"), sketch.alias("sketch"))
     estimates = F.call_function("approx_top_k_estimate", F.col("sketch"), tracked)
     return merged.select(F.inline(estimates).alias(value, "n_estimate"), "n_total").where(
         F.col("n_estimate") >= 0.75 * min_share * F.col("n_total")

@@ -10,7 +10,7 @@ import math
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyreel.limits import BLOCK_ROWS
@@ -102,10 +102,16 @@ def _score_tiles(
     users = users.withColumn("tile", F.pmod(F.xxhash64("user_id"), "n_tiles"))
     tiles = F.sequence(F.lit(0), F.col("n_tiles") - 1)
     copies = join_lookup(movies, tilings, ["shard"]).withColumn("tile", F.explode(tiles))
-    groups = users.groupBy("shard", "tile").cogroup(copies.groupBy("shard", "tile"))
+    groups = _by_tile(users, "user_id", "seen").cogroup(_by_tile(copies, "movie_id"))
     return groups.applyInArrow(lambda left, right: best_movies(left, right, k), RECOMMENDATION_SCHEMA)
 
 
+def _by_tile(rows: DataFrame, *columns: str) -> GroupedData:
+    names = ["shard", "tile", "factors", *columns]
+    # Both sides stem from one table of vectors; new columns let Spark tell them apart.
+    return rows.select(names).toDF(*names).groupBy("shard", "tile")
+
+
 def _with_seen(requests: DataFrame, seen: DataFrame | None, key: list[str]) -> DataFrame:
     """Add the list ``seen``, which is no longer than the broadcast catalogue or one shard."""
     if seen is None:
