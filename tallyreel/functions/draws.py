@@ -1,26 +1,42 @@
-"""Random numbers that depend only on a row's key and a seed.
+"""Random draws that depend only on a row's key and a seed.
 
 Unlike ``rand`` and ``sampleBy`` they ignore partitioning and row order, so a sample is the same
 on every cluster, after every retry and in any other engine that has MD5.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def hashed_integer(key: Sequence[str], seed: int) -> Column:
-    """The first 32 bits of the MD5 of ``<seed>:<key>:<key>...``."""
-    digest = F.md5(F.concat_ws(":", F.lit(str(seed)), *key))
-    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
+def draw(key: Sequence[str], seed: int) -> Column:
+    """The first eight hex digits of the MD5 of ``<seed>:<key>:<key>...``.
 
+    Divided by 2^32, they stand for a number from 0 up to but not including 1.
+    """
+    return F.substring(F.md5(F.concat_ws(":", F.lit(str(seed)), *key)), 1, 8)
 
-def uniform_draw(key: Sequence[str], seed: int) -> Column:
-    """A number from 0 up to but not including 1."""
-    return hashed_integer(key, seed) / 2**32
+
+def draw_limit(fraction: float) -> str:
+    """What a :func:`draw` is less than, as text, exactly if it stands for less than ``fraction``.
+
+    Converting the fraction once is cheaper than converting every row's digits.
+    """
+    limit = math.ceil(fraction * 2**32)
+    return f"{limit:08x}" if limit < 2**32 else "g"
+
+
+def draw_value(key: Sequence[str], seed: int) -> Column:
+    """The number that a :func:`draw` stands for."""
+    return _as_integer(draw(key, seed)) / 2**32
 
 
 def fold_number(key: Sequence[str], n_folds: int, seed: int) -> Column:
     """A number from 0 to ``n_folds - 1``."""
-    return (hashed_integer(key, seed) % n_folds).cast("int")
+    return (_as_integer(draw(key, seed)) % n_folds).cast("int")
+
+
+def _as_integer(digits: Column) -> Column:
+    return F.conv(digits, 16, 10).cast("bigint")

@@ -1,18 +1,17 @@
 """What a factor model can say about held-out ratings at all, worked out without training one.
 
-A test row is scoreable if both its user and its movie have training rows.
+A test row is scoreable if both its user and its movie have training rows. Users are joined only
+after their test rows have been aggregated, so a very active one skews nothing.
 """
 
-from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyreel.operators.holdout import Splits
 from tallyreel.operators.joins import join_lookup
 from tallyreel.operators.metrics import ranking_metrics
-from tallyreel.operators.ratings import PAIR
-from tallyreel.operators.sampling import SPLIT_SEED, Splits, split_name, with_draw
-from tallyreel.sources.literals import literal_table
 from tallyreel.workspace import checkpointed
 
 
@@ -24,9 +23,9 @@ def held_out_lists(splits: Splits) -> DataFrame:
     movie = F.col("movie_id")
     return _per_scoreable_user(
         splits,
-        F.sort_array(F.collect_list(F.when(F.col("is_known"), movie))).alias("predicted_items"),
+        F.sort_array(F.collect_list(F.when(_is_trained("movie"), movie))).alias("predicted_items"),
         F.sort_array(F.collect_list(movie)).alias("actual_items"),
-    ).drop("n_scoreable")
+    ).select("split", "user_id", "predicted_items", "actual_items")
 
 
 def unordered_ranking(splits: Splits, k: int = 10) -> DataFrame:
@@ -40,70 +39,58 @@ def unordered_ranking(splits: Splits, k: int = 10) -> DataFrame:
     metrics = users.groupBy("split").agg(
         F.count("*").alias("n_users"), *ranking_metrics(hits, F.col("n_actual"), k)
     )
-    return splits.name_table().join(metrics, "split", "left").fillna(0)
+    return splits.names().join(metrics, "split", "left").fillna(0)
 
 
-def compare_fractions(
-    ratings: DataFrame, fractions: Sequence[float], seed: int = SPLIT_SEED
-) -> DataFrame:
-    """For each training fraction: the table sizes and what a model would miss.
+def split_coverage(splits: Splits) -> DataFrame:
+    """For each split: the table sizes and what a model would miss.
 
-    Cold users and movies have test rows but no training rows; untested users the reverse. The
-    work does not grow with the number of fractions: a row's ``level`` says at how many of the
-    ascending fractions it is a test row, and all counts follow from the levels.
+    Cold users and movies have test rows but no training rows; untested users the reverse.
     """
-    cuts = sorted(set(fractions))
-    level = sum((F.col("draw") >= cut).cast("int") for cut in cuts)
-    rows = with_draw(ratings, seed).withColumn("level", level).drop("draw")
-    movies = checkpointed(rows.groupBy("movie_id").agg(F.min("level").alias("movie_level")))
-
-    distinct = join_lookup(rows.groupBy(rows.columns).count(), movies, ["movie_id"])
-    per_split = {}
-    for place in range(len(cuts)):
-        is_test = F.col("level") > place
-        per_split[f"train_{place}"] = F.sum(F.when(is_test, 0).otherwise(F.col("count")))
-        per_split[f"test_{place}"] = F.count_if(is_test)
-        per_split[f"known_{place}"] = F.count_if(is_test & (F.col("movie_level") <= place))
-    users = distinct.groupBy("user_id").agg(*(c.alias(name) for name, c in per_split.items()))
-
-    def user_counts(place: int) -> Column:
-        n_train, n_test = F.col(f"train_{place}"), F.col(f"test_{place}")
-        return F.struct(
-            F.lit(place).alias("place"),
-            n_train.alias("n_train"),
-            n_test.alias("n_test"),
-            F.when(n_train > 0, F.col(f"known_{place}")).alias("n_scoreable"),
-            (n_train == 0).cast("int").alias("n_cold_users"),
-            (n_test == 0).cast("int").alias("n_untested_users"),
-        )
-
-    def movie_counts(place: int) -> Column:
-        is_cold = F.col("movie_level") > place
-        return F.struct(F.lit(place).alias("place"), is_cold.cast("int").alias("n_cold_movies"))
-
-    places = range(len(cuts))
-    counts = users.select(F.inline(F.array(*map(user_counts, places)))).unionByName(
-        movies.select(F.inline(F.array(*map(movie_counts, places)))), allowMissingColumns=True
+    movies = checkpointed(splits.first_tiers("movie_id", "movie_tier"))
+    tiers = F.min("tier").alias("user_tier"), F.max("tier").alias("last_tier")
+    n_train = [F.count_if(F.col("tier") <= split.fraction) for split in splits.each]
+    sizes = F.map_from_arrays(F.lit([split.name for split in splits.each]), F.array(*n_train))
+    users = checkpointed(splits.rows.groupBy("user_id").agg(*tiers, sizes.alias("n_train")))
+    tested = (
+        join_lookup(splits.test_rows(), movies, ["movie_id"])
+        .groupBy("split", "fraction", "user_id")
+        .agg(F.count("*").alias("n_test"), F.count_if(_is_trained("movie")).alias("n_known"))
+        .join(users, "user_id")
+    )
+    figures = [
+        tested.groupBy("split").agg(
+            F.sum("n_test").alias("n_test"),
+            F.sum(F.when(_is_trained("user"), F.col("n_known"))).alias("n_scoreable"),
+        ),
+        splits.in_each(users)
+        .groupBy("split")
+        .agg(
+            F.sum(F.col("n_train")[F.col("split")]).alias("n_train"),
+            F.count_if(~_is_trained("user")).alias("n_cold_users"),
+            F.count_if(F.col("last_tier") <= F.col("fraction")).alias("n_untested_users"),
+        ),
+        splits.in_each(movies)
+        .groupBy("split")
+        .agg(F.count_if(~_is_trained("movie")).alias("n_cold_movies")),
+    ]
+    report = reduce(partial(DataFrame.join, on="split", how="left"), figures, splits.names())
+    return report.fillna(0).select(
+        "split", "n_train", "n_test", "n_scoreable", "n_cold_users", "n_cold_movies", "n_untested_users"
     )
-    columns = "n_train n_test n_scoreable n_cold_users n_cold_movies n_untested_users".split()
-    totals = counts.groupBy("place").agg(*(F.sum(name).alias(name) for name in columns))
-    names = enumerate(map(split_name, cuts))
-    named = literal_table(ratings.sparkSession, names, "place int, split string")
-    return named.join(totals, "place", "left").drop("place").fillna(0)
 
 
 def _per_scoreable_user(splits: Splits, *aggregates: Column) -> DataFrame:
-    """Aggregate the distinct test movies of each user who has a scoreable one.
-
-    Users are joined only after that, with one row each, so an active user skews nothing.
-    """
-    movies = splits.train.select("split", "movie_id").distinct()
-    known = checkpointed(movies).withColumn("is_known", F.lit(True))
-    pairs = splits.test.select("split", *PAIR).distinct()
-    users = (
-        join_lookup(pairs, known, ["split", "movie_id"], "left")
-        .groupBy("split", "user_id")
-        .agg(F.count("is_known").alias("n_scoreable"), *aggregates)
-        .where(F.col("n_scoreable") > 0)
+    """Per split, aggregate the distinct test movies of each user who has a scoreable one."""
+    movies = checkpointed(splits.first_tiers("movie_id", "movie_tier"))
+    return (
+        join_lookup(splits.test_pairs(), movies, ["movie_id"])
+        .groupBy("split", "fraction", "user_id")
+        .agg(F.count_if(_is_trained("movie")).alias("n_scoreable"), *aggregates)
+        .join(splits.first_tiers("user_id", "user_tier"), "user_id")
+        .where(_is_trained("user") & (F.col("n_scoreable") > 0))
     )
-    return users.join(splits.train.select("split", "user_id").distinct(), ["split", "user_id"])
+
+
+def _is_trained(side: str) -> Column:
+    return F.col(f"{side}_tier") <= F.col("fraction")

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField
+from pyspark.sql.types import ArrayType, FloatType, StringType, StructField
 
 from tallyreel.limits import BROADCAST_BYTES
 from tallyreel.operators.skew import find_hot_keys
@@ -81,7 +81,8 @@ def except_distinct(rows: DataFrame, others: DataFrame) -> DataFrame:
 
 def _field_bytes(field: StructField) -> Column:
     if isinstance(field.dataType, StringType):
-        return 16 + F.coalesce(F.octet_length(field.name), F.lit(0))
+        return 16 + F.zeroifnull(F.octet_length(field.name))
     if isinstance(field.dataType, ArrayType):
-        return 24 + 8 * F.coalesce(F.array_size(field.name), F.lit(0))
+        item_bytes = 4 if isinstance(field.dataType.elementType, FloatType) else 8
+        return 24 + item_bytes * F.zeroifnull(F.array_size(field.name))
     return F.lit(8)

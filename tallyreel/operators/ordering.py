@@ -41,7 +41,7 @@ def with_running_totals(
     """Add up ``amounts`` along an order without ties, within groups of any size.
 
     For each name in ``amounts`` this adds the sum up to and including the row under that name,
-    and the sum over its whole group as ``<name>_total``. An amount of 1 numbers the rows.
+    and the sum over its whole group as ``<name>_total``.
 
     The rows are cut into consecutive ranges of similar size, so a large group spreads over many
     tasks. Each range is summed on its own and then shifted by what precedes it in its group.
@@ -64,8 +64,16 @@ def with_running_totals(
 
 
 def with_positions(rows: DataFrame, order: Order, name: str = "pos") -> DataFrame:
-    """Number all rows from 1, without gaps, along an order without ties."""
-    return with_running_totals(rows, order, {name: F.lit(1)}).drop(f"{name}_total")
+    """Number all rows from 1, without gaps, along an order without ties.
+
+    This is a running total of ones, but needs only the one shuffle that sorts the rows.
+    """
+    # The lower 33 bits of Spark's increasing id count the rows of a partition.
+    place = {"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id() % 2**33}
+    ranges = checkpointed(rows.orderBy(*order).withColumns(place))
+    offsets = F.broadcast(_range_offsets(ranges, {name: F.lit(1)}, by=[]))
+    position = F.zeroifnull(f"_before_{name}") + F.col("_row") + 1
+    return ranges.join(offsets, "_range", "left").select(*rows.columns, position.alias(name))
 
 
 def _range_offsets(

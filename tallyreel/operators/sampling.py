@@ -1,111 +1,17 @@
-"""Samples and train/test splits of a ratings table. Unusable rows are always left out.
-
-Most of them rest on a draw that is hashed from the user and the movie. All rows of a pair thus
-fall on one side, a smaller sample lies within a larger one, and no list of users is needed.
-"""
+"""Samples of a ratings table, and splits that flag its rows. Unusable rows are left out."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyreel.functions.draws import fold_number, uniform_draw
+from tallyreel.functions.draws import draw_value
 from tallyreel.limits import HOT_KEY_ROWS
+from tallyreel.operators.holdout import SPLIT_SEED, TRAIN_FRACTION
 from tallyreel.operators.joins import join_lookup
 from tallyreel.operators.ordering import with_running_totals
 from tallyreel.operators.ratings import PAIR, RATING_COLUMNS, usable
 from tallyreel.operators.skew import find_hot_keys
-from tallyreel.sources.literals import literal_table
-
-SPLIT_SEED = 1
-FOLD_SEED = 2
-TRAIN_FRACTION = 0.8
-COMPARED_FRACTIONS = (0.8, 0.7)
-
-
-def split_name(train_fraction: float) -> str:
-    """``80/20`` for 0.8."""
-    return f"{100 * train_fraction:g}/{100 - 100 * train_fraction:g}"
-
-
-@dataclass(frozen=True)
-class Splits:
-    """Training and test rows at one or more ratios, told apart by the column ``split``."""
-
-    names: tuple[str, ...]
-    train: DataFrame
-    test: DataFrame
-
-    @classmethod
-    def from_table(cls, table: DataFrame, names: Sequence[str]) -> "Splits":
-        """The inverse of :meth:`as_table`."""
-        train, test = (
-            table.where(F.col("is_train") == side).select("split", *RATING_COLUMNS)
-            for side in (True, False)
-        )
-        return cls(tuple(names), train, test)
-
-    def as_table(self) -> DataFrame:
-        """All rows in one table, flagged by ``is_train``."""
-        train, test = (
-            rows.select("split", F.lit(side).alias("is_train"), *RATING_COLUMNS)
-            for rows, side in ((self.train, True), (self.test, False))
-        )
-        return train.unionByName(test)
-
-    def only(self, name: str) -> "Splits":
-        is_chosen = F.col("split") == name
-        return Splits((name,), self.train.where(is_chosen), self.test.where(is_chosen))
-
-    def name_table(self) -> DataFrame:
-        """One row per split, to join results to so that a split without rows is reported too."""
-        rows = [(name,) for name in self.names]
-        return literal_table(self.train.sparkSession, rows, "split string")
-
-    def sizes(self) -> DataFrame:
-        """``n_train`` and ``n_test`` of each split."""
-        is_train = F.col("is_train")
-        groups = self.as_table().groupBy("split")
-        counts = groups.agg(
-            F.count_if(is_train).alias("n_train"), F.count_if(~is_train).alias("n_test")
-        )
-        return self.name_table().join(counts, "split", "left").fillna(0)
-
-
-def with_draw(ratings: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
-    """The usable rows with the ``draw`` of their pair."""
-    return usable(ratings).withColumn("draw", uniform_draw(PAIR, seed))
-
-
-def with_folds(ratings: DataFrame, n_folds: int, seed: int = FOLD_SEED) -> DataFrame:
-    """The usable rows with the cross-validation ``fold`` of their pair."""
-    return usable(ratings).withColumn("fold", fold_number(PAIR, n_folds, seed))
-
-
-def split_ratings(
-    ratings: DataFrame, fractions: Sequence[float] = (TRAIN_FRACTION,), seed: int = SPLIT_SEED
-) -> Splits:
-    """Split at each training fraction, sampling every user's ratings at the same rate.
-
-    Training rows keep their repeats; the test rows are the distinct others.
-    """
-    if not fractions or not all(0 <= fraction <= 1 for fraction in fractions):
-        raise ValueError(f"Training fractions must lie between 0 and 1, not {list(fractions)}.")
-    cuts = {split_name(fraction): fraction for fraction in fractions}
-    draw = F.col("draw")
-
-    def once_per_split(rows: DataFrame, is_train: bool) -> DataFrame:
-        if len(cuts) == 1:
-            return rows.select(F.lit(*cuts).alias("split"), *RATING_COLUMNS)
-        names = [F.when((draw < cut) == is_train, name) for name, cut in cuts.items()]
-        labelled = rows.select(F.explode(F.array(*names)).alias("split"), *RATING_COLUMNS)
-        return labelled.dropna(subset="split")
-
-    drawn = with_draw(ratings, seed)
-    train = once_per_split(drawn.where(draw < max(fractions)), is_train=True)
-    test = once_per_split(drawn.where(draw >= min(fractions)), is_train=False)
-    return Splits(tuple(cuts), train, test.distinct())
 
 
 def stratified_sample(
@@ -113,11 +19,12 @@ def stratified_sample(
 ) -> DataFrame:
     """Sample each user's ratings at the rate given in a table of ``user_id`` and ``fraction``.
 
-    A user who is not listed, or whose fraction is not between 0 and 1, keeps nothing.
+    A user who is not listed, or whose fraction is not between 0 and 1, keeps nothing. The draw is
+    hashed from user and movie, so raising a fraction never removes a row.
     """
     valid = fractions.where(F.col("fraction").between(0, 1)).select("user_id", "fraction")
-    rated = join_lookup(with_draw(ratings, seed), valid, ["user_id"])
-    return rated.where(F.col("draw") < F.col("fraction")).select(*RATING_COLUMNS)
+    rated = join_lookup(usable(ratings), valid, ["user_id"])
+    return rated.where(draw_value(PAIR, seed) < F.col("fraction")).select(*RATING_COLUMNS)
 
 
 def random_split(

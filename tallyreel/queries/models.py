@@ -8,8 +8,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyreel.operators.events import distinct_events
+from tallyreel.operators.holdout import Split, Splits
 from tallyreel.operators.joins import join_lookup
-from tallyreel.operators.sampling import COMPARED_FRACTIONS, Splits, split_ratings
 from tallyreel.plans import study
 from tallyreel.plans.output import Output
 from tallyreel.recommender import als, evaluation, tuning
@@ -66,7 +66,7 @@ def recommendations_and_favourites(spark: SparkSession, data_dir: str) -> DataFr
 
 def evaluate_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train at 80/20 and at 70/30, report the held-out errors and name the better split."""
-    splits = split_ratings(read_table(spark, data_dir, "ratings"), COMPARED_FRACTIONS)
+    splits = Splits(read_table(spark, data_dir, "ratings"))
     return study.error_report(splits, Output.scratch(spark, "split-errors"))
 
 
@@ -107,5 +107,5 @@ def tuning_time_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
     return tuning.time_tradeoff(_split(spark, data_dir).train, DEFAULT_GRID)
 
 
-def _split(spark: SparkSession, data_dir: str) -> Splits:
-    return split_ratings(read_table(spark, data_dir, "ratings"))
+def _split(spark: SparkSession, data_dir: str) -> Split:
+    return Split(read_table(spark, data_dir, "ratings"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyreel.operators import coverage, sampling
-from tallyreel.operators.sampling import COMPARED_FRACTIONS, split_ratings
+from tallyreel.operators.holdout import TRAIN_FRACTION, Split, Splits
 from tallyreel.plans import study
 from tallyreel.plans.output import Output
 from tallyreel.queries.sql_parts import DRAW, F1, ONE_SPLIT, TWO_SPLITS, USED, split_tables
@@ -37,7 +37,7 @@ def stratified_split_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write reproducible training and test tables at 80/20 and 70/30, and return their rows."""
     output = Output.scratch(spark, "splits")
-    return study.write_splits(_ratings(spark, data_dir), output).as_table()
+    return study.write_splits(Splits(_ratings(spark, data_dir)), output)
 
 
 TRAIN_TEST_SPLIT_SQL = f"""
@@ -49,7 +49,7 @@ SELECT split, false, user_id, movie_id, rating FROM test
 
 def split_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare four split ratios by size and by the users, movies and rows a model would miss."""
-    return coverage.compare_fractions(_ratings(spark, data_dir), [0.6, 0.7, 0.75, 0.8])
+    return coverage.split_coverage(Splits(_ratings(spark, data_dir), [0.6, 0.7, 0.75, 0.8]))
 
 
 SPLIT_SIZES_SQL = f"""
@@ -70,7 +70,8 @@ FROM splits
 
 def join_user_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair each user's list of scoreable held-out movies with their full held-out list."""
-    return coverage.held_out_lists(split_ratings(_ratings(spark, data_dir))).drop("split")
+    split = Splits(_ratings(spark, data_dir), [TRAIN_FRACTION])
+    return coverage.held_out_lists(split).drop("split")
 
 
 JOIN_USER_LISTS_SQL = f"""
@@ -84,7 +85,7 @@ USING (user_id)
 
 def evaluate_ranking_unordered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give precision, recall and F1 of unsorted held-out lists: how much a model can score."""
-    return coverage.unordered_ranking(split_ratings(_ratings(spark, data_dir), COMPARED_FRACTIONS))
+    return coverage.unordered_ranking(Splits(_ratings(spark, data_dir)))
 
 
 EVALUATE_RANKING_UNORDERED_SQL = f"""
@@ -102,7 +103,7 @@ FROM splits LEFT JOIN users USING (split) GROUP BY split
 
 def evaluate_ranking_scored(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how well mean ratings put each user's liked held-out movies first, at 3 and 10."""
-    return baseline.baseline_ranking(split_ratings(_ratings(spark, data_dir), COMPARED_FRACTIONS))
+    return baseline.baseline_ranking(Splits(_ratings(spark, data_dir)))
 
 
 EVALUATE_RANKING_SCORED_SQL = f"""
@@ -124,7 +125,7 @@ FROM cases LEFT JOIN users USING (split, k) GROUP BY split, k
 
 def baseline_error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the held-out RMSE, MAE and MSE of predicting each movie's mean rating."""
-    return baseline.baseline_errors(split_ratings(_ratings(spark, data_dir), COMPARED_FRACTIONS))
+    return baseline.baseline_errors(Splits(_ratings(spark, data_dir)))
 
 
 BASELINE_ERROR_METRICS_SQL = f"""
@@ -138,7 +139,7 @@ FROM splits LEFT JOIN errors USING (split) GROUP BY split
 
 def baseline_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every chosen user the same five movies with the best mean training rating."""
-    train = split_ratings(_ratings(spark, data_dir)).train
+    train = Split(_ratings(spark, data_dir)).train
     return baseline.same_list_for_all(train, read_table(spark, data_dir, "chosen_users"))
 
 

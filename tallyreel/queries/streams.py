@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyreel.operators.sampling import split_ratings
+from tallyreel.operators.holdout import Split
 from tallyreel.queries.sql_parts import ARRIVED, PARSED_RATINGS, PARSED_SALARIES, WORD_COUNTS
 from tallyreel.recommender import als
 from tallyreel.sources.catalog import read_table, stream_table
@@ -91,7 +91,7 @@ def stream_score_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the model of the 80% split and score arriving events with it, to watch its error."""
     output = StreamOutput.scratch(spark, "scored-ratings")
     model_path = f"{output.path}/model"
-    als.fit(split_ratings(read_table(spark, data_dir, "ratings")).train).save(model_path)
+    als.fit(Split(read_table(spark, data_dir, "ratings")).train).save(model_path)
     return ratings.score_ratings(_events(spark, data_dir), model_path, output).finish()
 
 

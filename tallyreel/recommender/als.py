@@ -81,7 +81,7 @@ class Training:
         """The state after each iteration from the random start, for as long as more is asked."""
         parts = map_partitions(self.blocks.rows, self.steps.first_movie_equations, EQUATION_SCHEMA)
         while True:
-            shared = self._share(self._solve(parts, "movie"))
+            shared = self._share(self._solve(parts))
             yield shared
             parts = shared.in_blocks(self.steps.movie_equations, EQUATION_SCHEMA)
 
@@ -96,9 +96,9 @@ class Training:
     def all_vectors(self, shared: SharedVectors) -> DataFrame:
         """The table of a :class:`FactorModel`, for a training with a single variant."""
         users = shared.in_blocks(self.steps.user_vectors, VECTOR_SCHEMA)
-        users = users.withColumn("side", F.lit("user")).drop("blocks")
-        vectors = users.unionByName(shared.vectors.drop("blocks")).where(F.col("n_ratings") > 0)
-        return vectors.select("side", "id", "n_ratings", F.col("factors").cast("array<float>"))
+        vectors = users.unionByName(shared.vectors, allowMissingColumns=True)
+        trained = vectors.where(F.col("n_ratings") > 0)
+        return trained.select("side", "id", "n_ratings", F.col("factors").cast("array<float>"))
 
     def errors(self, stops: Collection[int]) -> DataFrame:
         """Train, and give the :meth:`errors_at` each ``iteration`` of ``stops``."""
@@ -117,7 +117,7 @@ class Training:
         """
         return shared.in_blocks(self.steps.error_sums, ERROR_SCHEMA)
 
-    def _solve(self, parts: DataFrame, side: str) -> DataFrame:
+    def _solve(self, parts: DataFrame) -> DataFrame:
         """Add up each id's equations, at most ``FAN_IN`` parts at a time, and solve them."""
         n_blocks = self.blocks.n_blocks
         fan_in = blocks_per_lane = FAN_IN.of(parts.sparkSession)
@@ -125,13 +125,12 @@ class Training:
             lanes = parts.repartition(n_blocks, "id", F.floor(F.col("blocks")[0] / blocks_per_lane))
             parts = map_partitions(lanes, self.steps.add_equations, EQUATION_SCHEMA)
             blocks_per_lane *= fan_in
-        vectors = map_partitions(parts.repartition(n_blocks, "id"), self.steps.solve, VECTOR_SCHEMA)
-        return vectors.withColumn("side", F.lit(side))
+        return map_partitions(parts.repartition(n_blocks, "id"), self.steps.solve, VECTOR_SCHEMA)
 
     def _share(self, movies: DataFrame) -> SharedVectors:
         shared = self.blocks.share(movies)
         if not self.blocks.has_split_users:
             return shared
         parts = shared.in_blocks(self.steps.split_user_equations, EQUATION_SCHEMA)
-        users = self._solve(parts, "user")
+        users = self._solve(parts)
         return self.blocks.share(shared.vectors.unionByName(users, allowMissingColumns=True))

@@ -18,6 +18,9 @@ from tallyreel.workspace import checkpointed
 # The most that a block's equations may take, should each of its ratings name another movie.
 MAX_EQUATION_BYTES = 256 * MEBIBYTE
 
+# Below this many ratings, another task costs more than it saves.
+MIN_BLOCK_ROWS = 50_000
+
 BlockStep = Callable[[pa.Table, pa.Table], pa.Table]
 
 
@@ -30,6 +33,10 @@ class RatingBlocks:
     has_split_users: bool
     can_broadcast: bool
 
+    def trainings_to_fill_cores(self) -> int:
+        """How many trainings keep all cores busy; one more covers the pauses between stages."""
+        return math.ceil(self.rows.sparkSession.sparkContext.defaultParallelism / self.n_blocks) + 1
+
     def share(self, vectors: DataFrame) -> "SharedVectors":
         """Compute vectors of these blocks' movies and split users, and send them to the blocks."""
         strategy = BroadcastVectors if self.can_broadcast else RoutedVectors
@@ -41,12 +48,11 @@ class BroadcastVectors:
 
     def __init__(self, blocks: RatingBlocks, vectors: DataFrame):
         self._blocks = blocks
-        self._schema = vectors.drop("blocks").schema
         self._table = vectors.sparkSession.sparkContext.broadcast(vectors.drop("blocks").toArrow())
 
     @property
     def vectors(self) -> DataFrame:
-        return self._blocks.rows.sparkSession.createDataFrame(self._table.value, self._schema)
+        return self._blocks.rows.sparkSession.createDataFrame(self._table.value)
 
     def in_blocks(self, step: BlockStep, schema: str) -> DataFrame:
         table = self._table
@@ -72,11 +78,14 @@ SharedVectors = BroadcastVectors | RoutedVectors
 
 
 @contextmanager
-def rating_blocks(ratings: DataFrame, steps: Steps) -> Iterator[RatingBlocks]:
-    """Pack the usable ratings, with their ``fold`` if they have one, for the given variants."""
+def rating_blocks(ratings: DataFrame, steps: Steps, n_at_once: int = 1) -> Iterator[RatingBlocks]:
+    """Pack the usable ratings, with their ``fold`` if they have one, for the given variants.
+
+    ``n_at_once`` says how many trainings will share the cluster's cores.
+    """
     spark = ratings.sparkSession
-    fold = F.col("fold") if "fold" in ratings.columns else F.lit(0)
-    rows = ratings.where(is_usable()).select(*RATING_COLUMNS, fold.alias("fold"))
+    columns = [*RATING_COLUMNS, *({"fold"} & set(ratings.columns))]
+    rows = ratings.where(is_usable()).select(columns)
 
     counts = rows.groupingSets([["user_id"], ["movie_id"]], *PAIR).count()
     per_user = F.when(F.col("user_id").isNotNull(), F.col("count"))
@@ -88,23 +97,18 @@ def rating_blocks(ratings: DataFrame, steps: Steps) -> Iterator[RatingBlocks]:
     equation_bytes = 8 * sum(steps.equation_widths)
     if n_movies * equation_bytes > MAX_EQUATION_BYTES:
         block_size = min(block_size, math.ceil(MAX_EQUATION_BYTES / equation_bytes))
-    n_cores = spark.sparkContext.defaultParallelism
-    n_blocks = n_cores * max(1, math.ceil(n_ratings / block_size / n_cores))
+    n_cores = math.ceil(spark.sparkContext.defaultParallelism / n_at_once)
+    n_blocks = _count_blocks(n_ratings, block_size, n_cores)
 
-    piece_size = math.ceil(block_size / 4)
+    piece_size, n_split_users, piece = math.ceil(block_size / 4), 0, F.lit(0)
     if largest_user > piece_size:
         large_users = checkpointed(counts.where(per_user > piece_size).drop("movie_id"))
         n_split_users = large_users.count() if n_movies > piece_size else 0
-        rows = _shrink_large_users(rows, large_users, n_movies, piece_size)
-    else:
-        n_split_users = 0
-        rows = _as_single_ratings(rows)
-
-    block = _bucket(n_blocks, "user_id", _bucket(F.col("n_pieces"), "movie_id"))
-    placed = rows.withColumns({"block": block, "is_split": F.col("n_pieces") > 1}).drop("n_pieces")
-    packed = checkpointed(
-        map_partitions(placed.repartitionById(n_blocks, "block"), pack_block, BLOCK_SCHEMA)
-    )
+        rows, piece = _shrink_large_users(rows, large_users, n_movies, piece_size), F.col("piece")
+    placed = rows.repartitionById(n_blocks, _bucket(n_blocks, "user_id", piece)).drop("piece")
+    packed = map_partitions(placed, pack_block, BLOCK_SCHEMA)
+    packed = checkpointed(packed.withColumn("block", F.spark_partition_id()))
+
     shared_bytes = (n_movies + n_split_users) * (32 + 8 * sum(steps.vector_widths))
     can_broadcast = shared_bytes <= BROADCAST_BYTES.of(spark)
     if not can_broadcast:
@@ -126,8 +130,10 @@ def map_partitions(rows: DataFrame, step: Callable[[pa.Table], pa.Table], schema
     return rows.mapInArrow(apply, schema)
 
 
-def _as_single_ratings(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({"weight": F.lit(1), "variance": F.lit(0.0), "n_pieces": F.lit(1)})
+def _count_blocks(n_ratings: int, block_size: int, n_cores: int) -> int:
+    """Enough blocks to keep within ``block_size``, in whole waves over the cores worth using."""
+    per_wave = min(n_cores, 1 + n_ratings // MIN_BLOCK_ROWS)
+    return per_wave * max(1, math.ceil(n_ratings / block_size / per_wave))
 
 
 def _shrink_large_users(
@@ -136,22 +142,24 @@ def _shrink_large_users(
     """Bound what each large user adds to a block, without changing the least squares problem.
 
     Their ratings of one movie become one row with a weight, mean and variance. If the catalogue
-    is so large that this can still be too much, they are cut into ``n_pieces`` by movie.
+    is so large that this can still be too much, each movie goes to one ``piece`` of the user.
     """
-    n_pieces = F.ceil(F.least("count", F.lit(n_movies)) / piece_size)
-    pieces = large_users.select("user_id", n_pieces.alias("n_pieces"))
-    marked = join_lookup(rows, pieces, ["user_id"], "left")
+    n_pieces = F.ceil(F.least("count", F.lit(n_movies)) / piece_size).alias("n_pieces")
+    marked = join_lookup(rows, large_users.select("user_id", n_pieces), ["user_id"], "left")
     is_large = F.col("n_pieces").isNotNull()
     merged = (
         marked.where(is_large)
-        .groupBy(*PAIR, "fold", "n_pieces")
+        .groupBy(marked.drop("rating").columns)
         .agg(
-            F.count("*").alias("weight"),
             F.avg("rating").alias("rating"),
+            F.count("*").alias("weight"),
             F.var_pop("rating").alias("variance"),
         )
     )
-    return _as_single_ratings(marked.where(~is_large)).unionByName(merged)
+    single = {"weight": F.lit(1), "variance": F.lit(0.0), "n_pieces": F.lit(1)}
+    pieces = {"is_split": F.col("n_pieces") > 1, "piece": _bucket(F.col("n_pieces"), "movie_id")}
+    both = marked.where(~is_large).withColumns(single).unionByName(merged)
+    return both.withColumns(pieces).drop("n_pieces")
 
 
 def _bucket(n_buckets: int | Column, *key: str | Column) -> Column:

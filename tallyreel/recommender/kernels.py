@@ -27,6 +27,19 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
 
 
+def to_bytes(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix of doubles as a binary column, which Spark moves without looking in."""
+    offsets = pa.array(np.arange(len(matrix) + 1) * 8 * matrix.shape[1], pa.int32())
+    buffers = [None, offsets.buffers()[1], pa.py_buffer(matrix.ravel())]
+    return pa.Array.from_buffers(pa.binary(), len(matrix), buffers)
+
+
+def from_bytes(rows: pa.ChunkedArray, width: int) -> np.ndarray:
+    """The inverse of :func:`to_bytes`."""
+    data = pa.concat_arrays(rows.chunks).buffers()[2]
+    return np.frombuffer(data, count=len(rows) * width).reshape(-1, width)
+
+
 def random_unit_vectors(ids: np.ndarray, rank: int, seed: int) -> np.ndarray:
     """A random direction for each id that depends on nothing but the id and the seed."""
 

@@ -30,6 +30,10 @@ class FactorModel:
         """``movie_id``, ``n_ratings`` and ``factors`` of every movie with training ratings."""
         return self._side("movie")
 
+    def n_ratings(self) -> int:
+        """How many ratings the model was trained on."""
+        return self.movies.agg(F.zeroifnull(F.sum("n_ratings"))).first()[0]
+
     def for_users(self, users: DataFrame | Sequence[int]) -> "FactorModel":
         """The model with all its movies but only the listed users, so that using it costs less."""
         if isinstance(users, DataFrame):

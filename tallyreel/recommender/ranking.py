@@ -17,12 +17,9 @@ from tallyreel.limits import BLOCK_ROWS
 from tallyreel.operators.joins import fits_broadcast, join_lookup
 from tallyreel.operators.ordering import top_rows_per_group, with_positions
 from tallyreel.operators.ratings import PAIR
-from tallyreel.recommender.scoring import RECOMMENDATION_SCHEMA, best_movies
+from tallyreel.recommender.scoring import LENGTH_MARGIN, RECOMMENDATION_SCHEMA, best_movies
 from tallyreel.workspace import checkpointed
 
-# Keeps rounding from ruling out a shard whose best possible score ties with a user's k-th.
-_LENGTH_MARGIN = 1 + 1e-9
-
 
 def recommend(
     users: DataFrame, movies: DataFrame, k: int = 5, seen: DataFrame | None = None
@@ -71,7 +68,7 @@ def _against_shards(
     n_in_reach = F.array_size(F.filter("longest", lambda length: length * F.col("reach") >= to_beat))
     requests = (
         users.join(kth_scores, "user_id", "left")
-        .withColumn("reach", _length() * _LENGTH_MARGIN)
+        .withColumn("reach", _length() * LENGTH_MARGIN)
         .withColumn("longest", longest.agg(F.collect_list("length")).scalar())
         .select("user_id", "factors", n_in_reach.alias("n_in_reach"))
         .where(F.col("n_in_reach") > 1)

@@ -1,6 +1,7 @@
 """What a task of :mod:`tallyreel.recommender.ranking` does with its users and movies."""
 
 import sys
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,46 +17,94 @@ RECOMMENDATION_SCHEMA = (
     "user_id bigint, rank bigint, movie_id bigint, score double, n_candidates bigint"
 )
 
-# About this many scores are held at a time, so that they stay in the processor's cache.
-_SCORES_PER_STEP = 65_536
+# Keeps rounding from ruling out a movie whose best possible score ties with a user's k-th.
+LENGTH_MARGIN = 1 + 1e-9
+
+# Scores are held for this many users and movies at a time, so that they stay in the cache.
+_USERS_PER_STEP = 512
+_MOVIES_PER_STEP = 256
 
 
 def best_movies(users: pa.Table, movies: pa.Table, k: int) -> pa.Table:
     """For each user, the ``k`` best of these movies that are not in the user's list ``seen``."""
-    movies = movies.sort_by("movie_id")
-    seen_movie = pc.index_in(pc.list_flatten(users["seen"]), movies["movie_id"])
-    seen_user = pc.list_parent_indices(users["seen"]).filter(seen_movie.is_valid()).to_numpy()
-
-    places, scores = np.zeros((len(users), k), dtype=int), np.full((len(users), k), -np.inf)
-    if len(users) and len(movies):
-        n_factors = len(movies["factors"][0])
-        user_rows = to_matrix(users["factors"], n_factors).astype(float)
-        movie_columns = to_matrix(movies["factors"], n_factors).T.astype(float, order="C")
-        seen_movie = seen_movie.drop_null().to_numpy()
-        step = max(8, _SCORES_PER_STEP // len(movies))
-        for start in range(0, len(users), step):
-            some = slice(start, start + step)
-            table = user_rows[some] @ movie_columns
-            theirs = slice(*np.searchsorted(seen_user, [some.start, some.stop]))
-            table[seen_user[theirs] - start, seen_movie[theirs]] = -np.inf
-            _take_best(table, places[some], scores[some])
+    n_factors = len(movies["factors"][0]) if len(movies) else len(users["factors"][0])
+    tastes = to_matrix(users["factors"], n_factors).astype(float)
+    catalogue = _Catalogue.of(movies, n_factors)
+
+    seen_places = pc.index_in(pc.list_flatten(users["seen"]), pa.array(catalogue.ids))
+    seen_user = pc.list_parent_indices(users["seen"]).filter(seen_places.is_valid()).to_numpy()
+    seen_movie = seen_places.drop_null().to_numpy()
+
+    ids, scores = np.empty((len(users), k), dtype=np.int64), np.empty((len(users), k))
+    for start in range(0, len(users), _USERS_PER_STEP):
+        some = slice(start, start + _USERS_PER_STEP)
+        theirs = slice(*np.searchsorted(seen_user, [some.start, some.stop]))
+        seen = seen_user[theirs] - start, seen_movie[theirs]
+        ids[some], scores[some] = catalogue.search(tastes[some], *seen, k)
 
     user, pick = np.nonzero(scores > -np.inf)
     return pa.table(
         {
             "user_id": users["user_id"].take(user),
             "rank": pick + 1,
-            "movie_id": movies["movie_id"].take(places[user, pick]),
+            "movie_id": ids[user, pick],
             "score": scores[user, pick],
             "n_candidates": len(movies) - np.bincount(seen_user, minlength=len(users))[user],
         }
     )
 
 
-def _take_best(table: np.ndarray, places: np.ndarray, scores: np.ndarray) -> None:
-    """Move each row's highest entries out of ``table``; of equal ones the first goes first."""
+class _Catalogue(NamedTuple):
+    """Movies in runs of ``_MOVIES_PER_STEP``: the longest vectors first, by id within a run."""
+
+    ids: np.ndarray
+    vectors: np.ndarray
+    longest_per_run: np.ndarray
+
+    @classmethod
+    def of(cls, movies: pa.Table, n_factors: int) -> "_Catalogue":
+        ids = movies["movie_id"].to_numpy()
+        vectors = to_matrix(movies["factors"], n_factors).astype(float)
+        lengths = np.linalg.norm(vectors, axis=1)
+        by_length = np.argsort(-lengths)
+        order = by_length[np.lexsort((ids[by_length], np.arange(len(ids)) // _MOVIES_PER_STEP))]
+        return cls(ids[order], vectors[order], lengths[by_length[::_MOVIES_PER_STEP]])
+
+    def search(
+        self, tastes: np.ndarray, seen_user: np.ndarray, seen_movie: np.ndarray, k: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each user's best ``k`` ids and scores; minus infinity where no movie is left.
+
+        A user drops out of the search once no remaining vector is long enough to enter their list.
+        """
+        ids, scores = np.zeros((len(tastes), k), dtype=np.int64), np.full((len(tastes), k), -np.inf)
+        reach = np.linalg.norm(tastes, axis=1) * LENGTH_MARGIN
+        seen_run, seen_column = np.divmod(seen_movie, _MOVIES_PER_STEP)
+        for number, longest in enumerate(self.longest_per_run):
+            is_searching = reach * longest >= scores[:, -1]
+            if not is_searching.any():
+                break
+            run = slice(number * _MOVIES_PER_STEP, (number + 1) * _MOVIES_PER_STEP)
+            table = tastes[is_searching] @ self.vectors[run].T
+            here = (seen_run == number) & is_searching[seen_user]
+            table[is_searching.cumsum()[seen_user[here]] - 1, seen_column[here]] = -np.inf
+
+            has_news = table.max(axis=1) >= scores[is_searching, -1]
+            users = np.flatnonzero(is_searching)[has_news]
+            columns, new_scores = _highest(table[has_news], k)
+            all_ids = np.hstack([ids[users], self.ids[run][columns]])
+            all_scores = np.hstack([scores[users], new_scores])
+            kept = np.arange(len(users))[:, None], np.lexsort((all_ids, -all_scores))[:, :k]
+            ids[users], scores[users] = all_ids[kept], all_scores[kept]
+        return ids, scores
+
+
+def _highest(table: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Take each row's ``k`` highest entries out of ``table``; of equal ones the first goes first."""
     rows = np.arange(len(table))
-    for pick in range(places.shape[1]):
-        places[:, pick] = best = table.argmax(axis=1)
+    columns, scores = np.empty((len(table), k), dtype=int), np.empty((len(table), k))
+    for pick in range(k):
+        columns[:, pick] = best = table.argmax(axis=1)
         scores[:, pick] = table[rows, best]
         table[rows, best] = -np.inf
+    return columns, scores

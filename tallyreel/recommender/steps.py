@@ -15,8 +15,10 @@ from pyspark import cloudpickle
 from tallyreel.recommender.kernels import (
     Regressions,
     equation_width,
+    from_bytes,
     random_unit_vectors,
     solve_equations,
+    to_bytes,
     to_lists,
     to_matrix,
 )
@@ -25,8 +27,9 @@ from tallyreel.recommender.kernels import (
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # One row per user or movie, with the blocks it occurs in and the numbers of all variants in turn.
-EQUATION_SCHEMA = "id bigint, blocks array<int>, n_ratings bigint, equations array<double>"
-VECTOR_SCHEMA = "id bigint, blocks array<int>, n_ratings bigint, factors array<double>"
+_OWNER_COLUMNS = "side string, id bigint, blocks array<int>, n_ratings bigint"
+EQUATION_SCHEMA = f"{_OWNER_COLUMNS}, equations binary"
+VECTOR_SCHEMA = f"{_OWNER_COLUMNS}, factors array<double>"
 
 ERROR_SCHEMA = (
     "variant bigint, is_held_out boolean, n bigint, squared_error double, squared_length double"
@@ -36,33 +39,37 @@ ERROR_SCHEMA = (
 _ARRAY_TYPES = {
     "user_ids": np.int64,
     "movie_ids": np.int64,
-    "is_split": np.bool_,
     "user": np.int32,
     "movie": np.int32,
-    "weight": np.int64,
     "rating": np.float64,
+    "weight": np.int64,
     "variance": np.float64,
+    "is_split": np.bool_,
     "fold": np.int16,
 }
-BLOCK_SCHEMA = ", ".join(["block int", *(f"{name} binary" for name in _ARRAY_TYPES)])
+BLOCK_SCHEMA = ", ".join(f"{name} binary" for name in _ARRAY_TYPES)
+
+# What all rows have in these columns, if they come without them.
+_ROW_DEFAULTS = {"weight": 1, "variance": 0.0, "is_split": False, "fold": 0}
 
 
 class Block(NamedTuple):
-    """The ratings of some users. ``is_split`` marks the users who have ratings elsewhere too.
+    """The ratings of some users, with the sorted ids of these users and of their movies.
 
-    From ``user`` on there is one entry per row: the places of its user and movie among the sorted
-    ids, and the number, mean and variance of the ratings that it stands for.
+    From ``user`` on there is one entry per row: the places of its user and movie among the ids,
+    the mean, number and variance of the ratings it stands for, whether its user has rows in other
+    blocks too, and its fold.
     """
 
     number: int
     user_ids: np.ndarray
     movie_ids: np.ndarray
-    is_split: np.ndarray
     user: np.ndarray
     movie: np.ndarray
-    weight: np.ndarray
     rating: np.ndarray
+    weight: np.ndarray
     variance: np.ndarray
+    is_split: np.ndarray
     fold: np.ndarray
 
     def by_user(self, chosen: np.ndarray) -> Regressions:
@@ -73,41 +80,42 @@ class Block(NamedTuple):
         columns = (self.movie, self.user, self.rating, self.weight)
         return Regressions(len(self.movie_ids), *(column[chosen] for column in columns))
 
-    def rows(self, ids: np.ndarray, n_ratings: np.ndarray, **parts: list[np.ndarray]) -> pa.Table:
-        """Rows of ``EQUATION_SCHEMA`` or ``VECTOR_SCHEMA`` that name this block."""
+    def split_users(self) -> np.ndarray:
+        """For each of ``user_ids``, whether the user has rows in other blocks too."""
+        return np.bincount(self.user[self.is_split], minlength=len(self.user_ids)) > 0
+
+    def rows(self, side: str, ids: np.ndarray, n_ratings: np.ndarray) -> pa.Table:
+        """The columns that equations and vectors begin with, naming this block."""
         blocks = to_lists(np.full((len(ids), 1), self.number, dtype=np.int32))
-        numbers = {name: to_lists(np.hstack(per_variant)) for name, per_variant in parts.items()}
-        return pa.table({"id": ids, "blocks": blocks, "n_ratings": n_ratings, **numbers})
+        sides = pa.repeat(side, len(ids))
+        return pa.table({"side": sides, "id": ids, "blocks": blocks, "n_ratings": n_ratings})
 
 
 def pack_block(rows: pa.Table) -> pa.Table:
     """Turn a block's ratings into one row, indexed once so that no iteration has to."""
     columns = {name: rows[name].to_numpy() for name in rows.column_names}
-    user_ids, user = np.unique(columns["user_id"], return_inverse=True)
-    movie_ids, movie = np.unique(columns["movie_id"], return_inverse=True)
-    order = np.argsort(user * len(movie_ids) + movie)
-    arrays = {name: columns[name][order] for name in ("weight", "rating", "variance", "fold")} | {
-        "user_ids": user_ids,
-        "movie_ids": movie_ids,
-        "is_split": np.bincount(user, columns["is_split"]) > 0,
-        "user": user[order],
-        "movie": movie[order],
-    }
-    packed = {name: [arrays[name].astype(kind).tobytes()] for name, kind in _ARRAY_TYPES.items()}
-    return pa.table({"block": rows["block"][:1], **packed})
+    user_ids, columns["user"] = np.unique(columns.pop("user_id"), return_inverse=True)
+    movie_ids, columns["movie"] = np.unique(columns.pop("movie_id"), return_inverse=True)
+    order = np.argsort(columns["user"] * len(movie_ids) + columns["movie"])
+    in_order = {name: column[order] for name, column in columns.items()}
+    arrays = {"user_ids": user_ids, "movie_ids": movie_ids, **_ROW_DEFAULTS, **in_order}
+    return pa.table(
+        {name: [np.asarray(arrays[name], kind).tobytes()] for name, kind in _ARRAY_TYPES.items()}
+    )
 
 
 def unpack_block(row: pa.Table) -> Block:
-    arrays = {
-        name: np.frombuffer(row[name][0].as_py(), kind) for name, kind in _ARRAY_TYPES.items()
-    }
-    return Block(row["block"][0].as_py(), **arrays)
+    """The arrays of a packed row that also has the number of its ``block``."""
+    user_ids, movie_ids, *per_row = (
+        np.frombuffer(row[name][0].as_buffer(), kind) for name, kind in _ARRAY_TYPES.items()
+    )
+    return Block(row["block"][0].as_py(), user_ids, movie_ids, *np.broadcast_arrays(*per_row))
 
 
 def mentioned_movies(row: pa.Table) -> pa.Table:
     """The ``id`` of each movie in a block, beside the number of that ``block``."""
-    block = unpack_block(row)
-    return pa.table({"id": block.movie_ids, "block": pa.repeat(row["block"][0], len(block.movie_ids))})
+    ids = unpack_block(row).movie_ids
+    return pa.table({"id": ids, "block": pa.repeat(row["block"][0], len(ids))})
 
 
 class Variant(NamedTuple):
@@ -160,24 +168,27 @@ class Steps:
         """A block's part of the equations of the users who are spread over several blocks."""
         block = unpack_block(row)
         movies = self._received(shared, "movie", block.movie_ids)
-        by_user = block.by_user(self._is_solvable(block, movies) & block.is_split[block.user])
-        parts = [by_user.equations(vectors)[block.is_split] for vectors in movies.vectors]
-        ids, n_ratings = block.user_ids[block.is_split], by_user.n_ratings[block.is_split]
-        return block.rows(ids, n_ratings, equations=parts)
+        chosen = self._is_solvable(block, movies) & block.is_split
+        ids = block.user_ids[block.split_users()]
+        theirs = block._replace(user_ids=ids, user=np.searchsorted(ids, block.user_ids)[block.user])
+        by_user = theirs.by_user(chosen)
+        return _with_equations(block.rows("user", ids, by_user.n_ratings), by_user, movies.vectors)
 
     def add_equations(self, parts: pa.Table) -> pa.Table:
         """Add up the parts of each id and gather the blocks they came from."""
-        parts = parts.sort_by("id")
-        ids, starts = np.unique(parts["id"], return_index=True)
-        senders = parts["blocks"].combine_chunks()
-        offsets = senders.offsets.take(np.append(starts, len(senders)))
-        equations = to_matrix(parts["equations"], sum(self.equation_widths))
+        width = sum(self.equation_widths)
+        ids, place = np.unique(parts["id"], return_inverse=True)
+        cells = place[:, None] * width + np.arange(width)
+        sums = np.bincount(cells.ravel(), from_bytes(parts["equations"], width).ravel())
+        senders = parts["blocks"].take(np.argsort(place)).combine_chunks()
+        offsets = senders.offsets.take(np.append(0, np.bincount(place).cumsum()))
         return pa.table(
             {
+                "side": parts["side"][: len(ids)],
                 "id": ids,
                 "blocks": pa.ListArray.from_arrays(offsets, senders.values),
-                "n_ratings": np.add.reduceat(parts["n_ratings"].to_numpy(), starts),
-                "equations": to_lists(np.add.reduceat(equations, starts)),
+                "n_ratings": np.bincount(place, parts["n_ratings"]).astype(np.int64),
+                "equations": to_bytes(sums.reshape(-1, width)),
             }
         )
 
@@ -185,19 +196,21 @@ class Steps:
         """Each id's vectors, given all parts of its equations; zero without training ratings."""
         summed = self.add_equations(parts)
         n_ratings = np.maximum(summed["n_ratings"].to_numpy(), 1)
-        equations = _per_variant(summed["equations"], self.equation_widths)
-        factors = [
+        equations = from_bytes(summed["equations"], sum(self.equation_widths))
+        solved = [
             solve_equations(packed, variant.rank, variant.reg_param * n_ratings)
-            for variant, packed in zip(self.variants, equations, strict=True)
+            for variant, packed in zip(self.variants, _per_variant(equations, self.equation_widths))
         ]
-        return summed.drop_columns("equations").append_column("factors", to_lists(np.hstack(factors)))
+        factors = to_lists(np.hstack(solved))
+        return summed.drop_columns("equations").append_column("factors", factors)
 
     def user_vectors(self, row: pa.Table, shared: pa.Table) -> pa.Table:
         """The vectors of the users whose ratings all lie in this block."""
         block = unpack_block(row)
         users, _ = self._renew_users(block, shared)
-        rows = block.rows(block.user_ids, users.n_ratings, factors=users.vectors)
-        return rows.filter(~block.is_split)
+        rows = block.rows("user", block.user_ids, users.n_ratings)
+        factors = to_lists(np.hstack(users.vectors))
+        return rows.append_column("factors", factors).filter(~block.split_users())
 
     def error_sums(self, row: pa.Table, shared: pa.Table) -> pa.Table:
         """Per variant, sums over a block's training ratings and its scoreable held-out ones."""
@@ -227,14 +240,14 @@ class Steps:
 
     def _movie_equations(self, block: Block, users: list[np.ndarray]) -> pa.Table:
         by_movie = block.by_movie(self._is_training(block))
-        parts = [by_movie.equations(vectors) for vectors in users]
-        return block.rows(block.movie_ids, by_movie.n_ratings, equations=parts)
+        rows = block.rows("movie", block.movie_ids, by_movie.n_ratings)
+        return _with_equations(rows, by_movie, users)
 
     def _renew_users(self, block: Block, shared: pa.Table) -> tuple[_Side, _Side]:
         """The block's best user vectors, and the movie vectors that they were solved for."""
         movies = self._received(shared, "movie", block.movie_ids)
         split = self._received(shared, "user", block.user_ids)
-        by_user = block.by_user(self._is_solvable(block, movies) & ~block.is_split[block.user])
+        by_user = block.by_user(self._is_solvable(block, movies) & ~block.is_split)
         # Each user is either solved here or received, and is zero in the other term.
         vectors = [
             by_user.solve(fixed, variant.reg_param) + received
@@ -246,15 +259,11 @@ class Steps:
         """The shared vectors of one side in the order of ``ids``; zero where there is none."""
         rows = shared.filter(pc.equal(shared["side"], side))
         _, places, found = np.intersect1d(ids, rows["id"], assume_unique=True, return_indices=True)
-        rows = rows.take(found)
-        received = _Side(
-            np.zeros(len(ids), dtype=np.int64),
-            [np.zeros((len(ids), rank)) for rank in self.vector_widths],
-        )
-        received.n_ratings[places] = rows["n_ratings"]
-        for vectors, sent in zip(received.vectors, _per_variant(rows["factors"], self.vector_widths)):
-            vectors[places] = sent
-        return received
+        width = sum(self.vector_widths)
+        n_ratings, vectors = np.zeros(len(ids), dtype=np.int64), np.zeros((len(ids), width))
+        n_ratings[places] = rows["n_ratings"].to_numpy()[found]
+        vectors[places] = to_matrix(rows["factors"], width)[found]
+        return _Side(n_ratings, _per_variant(vectors, self.vector_widths))
 
     def _is_training(self, block: Block) -> np.ndarray:
         if self.held_out_fold is None:
@@ -266,5 +275,10 @@ class Steps:
         return self._is_training(block) & (movies.n_ratings > 0)[block.movie]
 
 
-def _per_variant(lists: pa.ChunkedArray, widths: list[int]) -> list[np.ndarray]:
-    return np.hsplit(to_matrix(lists, sum(widths)), np.cumsum(widths)[:-1])
+def _with_equations(rows: pa.Table, problems: Regressions, fixed: list[np.ndarray]) -> pa.Table:
+    equations = np.hstack([problems.equations(vectors) for vectors in fixed])
+    return rows.append_column("equations", to_bytes(equations))
+
+
+def _per_variant(matrix: np.ndarray, widths: list[int]) -> list[np.ndarray]:
+    return np.hsplit(matrix, np.cumsum(widths)[:-1])

@@ -81,8 +81,10 @@ class StoredTable:
         self._live.append(self._write(rows, is_full=False, mark=mark))
 
     def _scan(self, versions: Sequence[_Version]) -> DataFrame:
-        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        return reader.parquet(*(version.path for version in versions))
+        paths = [version.path for version in versions]
+        if self._schema is None:
+            return self.spark.read.parquet(*paths)
+        return self.spark.read.schema(self._schema).parquet(*paths).select(self._schema.names)
 
     def _write(self, rows: DataFrame, is_full: bool, mark: int | None) -> _Version:
         self._last_number += 1

@@ -93,7 +93,7 @@ class _Refresher:
         return self._ratings.unionByName(self._arrivals.read())
 
     def _is_stale(self, model: FactorModel) -> bool:
-        (n_trained,) = model.movies.agg(F.zeroifnull(F.sum("n_ratings"))).first()
+        n_trained = model.n_ratings()
         n_unseen = self._n_stored + self._arrivals.read().count() - n_trained
         return n_unseen > self._retrain_share * n_trained
 

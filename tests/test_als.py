@@ -6,8 +6,8 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
 from tallyreel import limits
+from tallyreel.operators.holdout import Split
 from tallyreel.operators.metrics import error_metrics
-from tallyreel.operators.sampling import split_ratings
 from tallyreel.recommender import als
 from tallyreel.recommender.blocks import rating_blocks
 from tallyreel.recommender.kernels import random_unit_vectors
@@ -105,7 +105,7 @@ def test_no_block_grows_with_a_hot_user_movie_or_row(spark):
 
 
 def test_held_out_error_is_that_of_mllib_and_beats_movie_means(spark, sample_dir):
-    split = split_ratings(read_table(spark, sample_dir, "ratings"))
+    split = Split(read_table(spark, sample_dir, "ratings"))
     rmse = error_metrics("prediction", ["rmse"])
     (ours,) = als.fit(split.train).predict(split.test).agg(*rmse).first()
 

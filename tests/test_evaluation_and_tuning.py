@@ -4,7 +4,7 @@ from statistics import fmean, harmonic_mean
 
 import pytest
 
-from tallyreel.operators.sampling import split_ratings
+from tallyreel.operators.holdout import Split, Splits
 from tallyreel.recommender import als, evaluation, tuning
 from tallyreel.recommender.settings import DEFAULT_GRID, AlsSettings, random_settings, settings_grid
 from tallyreel.sources.literals import key_table
@@ -22,7 +22,7 @@ MEANS = brute_force.movie_means(TRAIN)
 
 @pytest.fixture(scope="module")
 def split(spark):
-    return split_ratings(ratings_table(spark, odd_ratings()))
+    return Split(ratings_table(spark, odd_ratings()))
 
 
 @pytest.fixture(scope="module")
@@ -50,7 +50,7 @@ def test_each_split_is_judged_by_a_model_of_its_own_training_rows(spark):
         sizes = (len(train), len(test), len(predicted))
         expected.append((name, *sizes, *brute_force.errors(predicted), baseline))
     lowest = min(row[4] for row in expected)
-    splits = split_ratings(ratings_table(spark, odd_ratings()), [0.8, 0.7])
+    splits = Splits(ratings_table(spark, odd_ratings()), [0.8, 0.7])
     report = evaluation.compare_splits(splits, SETTINGS)
     assert_rows(report, [(*row, row[4] == lowest) for row in expected], 1e-5)
 

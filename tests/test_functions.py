@@ -1,10 +1,11 @@
 import re
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tallyreel.functions.draws import hashed_integer
+from tallyreel.functions.draws import draw, draw_limit
 from tallyreel.functions.numeric import is_finite, power_floor
 from tallyreel.functions.parsing import parse_decimal, parse_integer, strip_carriage_return
 from tallyreel.functions.text import clean_words, raw_tokens
@@ -69,5 +70,13 @@ def test_nan_and_infinities_are_not_finite(spark):
 def test_draws_are_the_md5_of_seed_and_ids(spark):
     pairs = [(0, 4127), (-3, 5), (MIN_LONG, MAX_LONG)]
     table = ratings_table(spark, [(*pair, 3.0) for pair in pairs])
-    draws = table.select(hashed_integer(["user_id", "movie_id"], seed=7)).collect()
-    assert [row[0] for row in draws] == [brute_force.hashed(7, *pair) for pair in pairs]
+    draws = table.select(draw(["user_id", "movie_id"], seed=7)).collect()
+    assert [int(row[0], 16) for row in draws] == [brute_force.hashed(7, *pair) for pair in pairs]
+
+
+@pytest.mark.parametrize("fraction", [0.0, 2**-32, 0.05, 0.7, 0.75, 0.8, 1 - 2**-40, 1.0])
+def test_comparing_draws_as_text_is_exact_at_the_limit(spark, fraction):
+    near = int(fraction * 2**32)
+    numbers = [n for n in (0, near - 1, near, near + 1, 2**32 - 1) if 0 <= n < 2**32]
+    below = evaluate(spark, lambda text: text < draw_limit(fraction), [f"{n:08x}" for n in numbers])
+    assert below == [n / 2**32 < fraction for n in numbers]

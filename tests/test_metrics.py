@@ -3,7 +3,7 @@ from pyspark.ml.evaluation import RankingEvaluator, RegressionEvaluator
 from pyspark.sql import functions as F
 
 from tallyreel.operators import coverage, metrics
-from tallyreel.operators.sampling import split_ratings
+from tallyreel.operators.holdout import Splits
 from tallyreel.sources.literals import literal_table
 from tests.odd_tables import odd_ratings
 from tests.support import assert_rows, ratings_table
@@ -51,7 +51,7 @@ def test_undefined_ranking_metrics_are_zero(spark, rows):
 
 
 def test_unordered_ranking_equals_mllib_on_the_held_out_lists(spark):
-    split = split_ratings(ratings_table(spark, odd_ratings()), [0.6])
+    split = Splits(ratings_table(spark, odd_ratings()), [0.6])
     lists = coverage.held_out_lists(split)
     expected = ("60/40", lists.count(), *mllib_metrics(lists, 3))
     assert_rows(coverage.unordered_ranking(split, k=3), [expected])

@@ -45,6 +45,20 @@ def test_seen_movies_are_passed_over_even_if_few_or_none_remain(spark, vectors,
     assert_rows(best, brute_force.recommend(users, movies, 8, seen))
 
 
+@pytest.mark.parametrize("spread", [1, 30])
+def test_many_users_and_movies_with_many_or_few_ties(spark, spread):
+    dice = np.random.default_rng(4)
+    users = dict(enumerate(dice.integers(-2, 3, (2600, 3)).astype(float)))
+    movies = dict(enumerate(dice.integers(-spread, spread + 1, (700, 3)).astype(float)))
+    seen = list(map(tuple, dice.integers(0, [2600, 700], (100_000, 2)).tolist()))
+    best = ranking.recommend(
+        vectors_table(spark, "user", users),
+        vectors_table(spark, "movie", movies),
+        seen=pairs_table(spark, seen),
+    )
+    assert_rows(best, brute_force.recommend(users, movies, 5, seen))
+
+
 def test_without_users_or_movies_there_are_no_rows(spark, vectors, either_scale):
     users, movies = (vectors_table(spark, *side) for side in zip(("user", "movie"), vectors))
     assert ranking.recommend(users.limit(0), movies).isEmpty()

@@ -5,6 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyreel.operators import sampling
+from tallyreel.operators.holdout import Splits
+from tallyreel.plans.output import Output
+from tallyreel.plans.study import write_splits
 from tallyreel.queries import splits
 from tallyreel.sources.catalog import read_table
 from tests import brute_force
@@ -27,22 +30,25 @@ def assert_about_80_percent(flags):
 def test_a_split_is_the_same_however_rows_are_partitioned(spark):
     ratings = ratings_table(spark, odd_ratings())
     for layout in (ratings.coalesce(1), ratings.repartition(7)):
-        both = sampling.split_ratings(layout, [0.8, 0.7])
-        for name, fraction in (("80/20", 0.8), ("70/30", 0.7)):
-            train, test = brute_force.split(USABLE, fraction)
-            assert_rows(both.only(name).train.drop("split"), train)
-            assert_rows(both.only(name).test.drop("split"), test)
+        for split in Splits(layout).each:
+            train, test = brute_force.split(USABLE, split.fraction)
+            assert_rows(split.train, train)
+            assert_rows(split.test, test)
 
 
-def test_a_split_without_rows_on_one_side_still_reports_its_sizes(spark):
-    sizes = sampling.split_ratings(ratings_table(spark, [(1, 1, 3.0)] * 2), [0.0, 1.0]).sizes()
-    assert_rows(sizes, [("0/100", 0, 1), ("100/0", 2, 0)])
+def test_a_written_split_without_rows_on_one_side_still_reports_both_sizes(spark, tmp_path):
+    output = Output(spark, str(tmp_path))
+    write_splits(Splits(ratings_table(spark, [(1, 1, 3.0)] * 2), [0, 1]), output)
+    assert_rows(
+        output.stored("split_sizes").read(),
+        [("0/100", True, 0), ("0/100", False, 1), ("100/0", True, 2), ("100/0", False, 0)],
+    )
 
 
 @pytest.mark.parametrize("fractions", [[], [80], [0.8, -0.1]])
 def test_fractions_must_lie_between_0_and_1(spark, fractions):
     with pytest.raises(ValueError, match="between 0 and 1"):
-        sampling.split_ratings(ratings_table(spark, []), fractions)
+        Splits(ratings_table(spark, []), fractions)
 
 
 def test_random_split_keeps_every_row_and_draws_copies_separately(spark, odd_dir):
