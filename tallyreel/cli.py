@@ -45,7 +45,7 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def _describe(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     terms = literal_table(spark, [(term,) for term in options.terms], "term string")
-    output = Output(spark, options.output, options.resume)
+    output = Output(spark, options.output)
     return run_analysis(
         options.integers, options.salaries, options.corpus, terms, output, options.strict
     )
@@ -53,14 +53,15 @@ def _describe(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _study(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     grid = settings_grid(options.ranks, options.reg_params, options.max_iters)
-    output = Output(spark, options.output, options.resume)
+    output = Output(spark, options.output)
     result = run_study(options.ratings, options.users, output, options.top, grid, options.strict)
     return result.orderBy("user_id", "rank")
 
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    output = Output(spark, options.output, options.resume)
     settings = AlsSettings(options.rank, options.reg_param, options.max_iter)
+    choices = (settings, options.top, options.strict)
+    output = Output(spark, options.output).resuming(options.ratings, settings=choices)
     loaded = load_ratings(options.ratings, output, options.strict)
     return publish_recommendations(loaded, output, options.top, settings)
 
@@ -83,8 +84,7 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--show", type=int, default=20, help="result rows to print")
 
     batch = argparse.ArgumentParser(add_help=False, parents=[common])
-    batch.add_argument("--output", required=True, help="folder for the written tables")
-    batch.add_argument("--resume", action="store_true", help="keep what an earlier run finished")
+    batch.add_argument("--output", required=True, help="folder to write to, or to resume in")
     batch.add_argument("--strict", action="store_true", help="fail on the first rejected line")
 
     recommending = argparse.ArgumentParser(add_help=False, parents=[batch])

@@ -14,13 +14,17 @@ MEBIBYTE = 1024 * 1024
 class Limit:
     setting: str
     default: int
+    minimum: int = 1
 
     def of(self, spark: SparkSession) -> int:
-        return int(spark.conf.get(self.setting, str(self.default)))
+        value = int(spark.conf.get(self.setting, str(self.default)))
+        if value < self.minimum:
+            raise ValueError(f"{self.setting} must be at least {self.minimum}, not {value}.")
+        return value
 
 
 # The largest table that is sent to every executor.
-BROADCAST_BYTES = Limit("spark.tallyreel.broadcastBytes", 64 * MEBIBYTE)
+BROADCAST_BYTES = Limit("spark.tallyreel.broadcastBytes", 64 * MEBIBYTE, minimum=0)
 
 # A key with more rows than this is not left to a single task.
 HOT_KEY_ROWS = Limit("spark.tallyreel.hotKeyRows", 500_000)
@@ -29,4 +33,10 @@ HOT_KEY_ROWS = Limit("spark.tallyreel.hotKeyRows", 500_000)
 BLOCK_ROWS = Limit("spark.tallyreel.blockRows", 1_000_000)
 
 # The most partial results of one key that a task merges; more are merged in several steps.
-FAN_IN = Limit("spark.tallyreel.fanIn", 1024)
+FAN_IN = Limit("spark.tallyreel.fanIn", 1024, minimum=2)
+
+
+def max_tasks(spark: SparkSession) -> int:
+    """The most partitions that an operator asks for by itself: what the session is sized for."""
+    n_shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(n_shuffle_partitions, spark.sparkContext.defaultParallelism)

@@ -76,7 +76,13 @@ def split_coverage(splits: Splits) -> DataFrame:
     ]
     report = reduce(partial(DataFrame.join, on="split", how="left"), figures, splits.names())
     return report.fillna(0).select(
-        "split", "n_train", "n_test", "n_scoreable", "n_cold_users", "n_cold_movies", "n_untested_users"
+        "split",
+        "n_train",
+        "n_test",
+        "n_scoreable",
+        "n_cold_users",
+        "n_cold_movies",
+        "n_untested_users",
     )
 
 

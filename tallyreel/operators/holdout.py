@@ -80,7 +80,7 @@ class Splits:
     def test_pairs(self, *aggregates: Column) -> DataFrame:
         """The distinct user-movie pairs of :meth:`test_rows`, with aggregates of their rows."""
         test = self._ascending[0].test
-        pairs = test.groupBy(*PAIR).agg(*aggregates) if aggregates else test.select(*PAIR).distinct()
+        pairs = test.groupBy(*PAIR).agg(*aggregates) if aggregates else test[list(PAIR)].distinct()
         return self.tested_in(self._with_tier(pairs))
 
     def first_tiers(self, key: str, name: str) -> DataFrame:
@@ -112,13 +112,14 @@ class Splits:
         return rows.select("*", F.inline(F.array(*splits)))
 
     def names(self) -> DataFrame:
-        """One row per ``split``, to join results to so that a split without rows is reported too."""
+        """One row per ``split``, to join results to so that an empty split is reported too."""
         return literal_table(self.spark, [(split.name,) for split in self.each], "split string")
 
     def _with_tier(self, rows: DataFrame) -> DataFrame:
         tier = F.lit(float("inf"))
         for split in reversed(self._ascending):
-            tier = F.when(F.col("draw") < draw_limit(split.fraction), split.fraction).otherwise(tier)
+            is_train = F.col("draw") < draw_limit(split.fraction)
+            tier = F.when(is_train, split.fraction).otherwise(tier)
         return rows.withColumn("draw", draw(PAIR, self._seed)).withColumn("tier", tier).drop("draw")
 
 

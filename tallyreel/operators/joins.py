@@ -70,8 +70,11 @@ def except_distinct(rows: DataFrame, others: DataFrame) -> DataFrame:
     """The distinct rows that ``others`` lacks; null equals null and NaN equals NaN.
 
     ``DataFrame.subtract`` gives the same rows, but joins first and so sends all copies of a row to
-    one task. As an aggregate, copies collapse before the shuffle.
+    one task. As an aggregate, copies collapse before the shuffle. If ``rows`` are few, only
+    those of ``others`` that match one are shuffled at all.
     """
+    if fits_broadcast(rows):
+        others = join_groups(others, F.broadcast(rows), rows.columns, "left_semi")
     both = rows.withColumn("_is_other", F.lit(False)).unionByName(
         others.withColumn("_is_other", F.lit(True))
     )

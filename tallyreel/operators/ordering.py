@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyreel.functions.partitions import row_in_partition
 from tallyreel.operators.joins import join_groups
 from tallyreel.workspace import checkpointed
 
@@ -68,8 +69,7 @@ def with_positions(rows: DataFrame, order: Order, name: str = "pos") -> DataFram
 
     This is a running total of ones, but needs only the one shuffle that sorts the rows.
     """
-    # The lower 33 bits of Spark's increasing id count the rows of a partition.
-    place = {"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id() % 2**33}
+    place = {"_range": F.spark_partition_id(), "_row": row_in_partition()}
     ranges = checkpointed(rows.orderBy(*order).withColumns(place))
     offsets = F.broadcast(_range_offsets(ranges, {name: F.lit(1)}, by=[]))
     position = F.zeroifnull(f"_before_{name}") + F.col("_row") + 1

@@ -2,16 +2,18 @@
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyreel.functions.draws import draw_value
-from tallyreel.limits import HOT_KEY_ROWS
+from tallyreel.limits import HOT_KEY_ROWS, max_tasks
 from tallyreel.operators.holdout import SPLIT_SEED, TRAIN_FRACTION
 from tallyreel.operators.joins import join_lookup
 from tallyreel.operators.ordering import with_running_totals
 from tallyreel.operators.ratings import PAIR, RATING_COLUMNS, usable
 from tallyreel.operators.skew import find_hot_keys
+from tallyreel.workspace import checkpointed
 
 
 def stratified_sample(
@@ -32,11 +34,17 @@ def random_split(
 ) -> DataFrame:
     """Flag each row ``is_train`` by a coin of its own, so copies of a row are drawn separately.
 
-    ``ratings`` must come straight from Parquet files. The coin is hashed from the row's file name
-    and its place there, so unlike ``rand`` it does not change with how files are cut into tasks.
+    For rows read from Parquet the coin is hashed from their file name and place, so it does not
+    change with how files are cut into tasks. Other rows have no such identity; their coins are
+    tossed once and checkpointed, so that a retry cannot change them.
     """
-    place = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index", *RATING_COLUMNS)
-    return usable(ratings).withColumn("is_train", F.pmod(place, F.lit(2**32)) / 2**32 < fraction)
+    rows = usable(ratings)
+    try:
+        origin = rows.metadataColumn("_metadata")
+        place = F.xxhash64(F.lit(seed), origin["file_name"], origin["row_index"], *RATING_COLUMNS)
+        return rows.withColumn("is_train", F.pmod(place, F.lit(2**32)) / 2**32 < fraction)
+    except AnalysisException:
+        return checkpointed(rows.withColumn("is_train", F.rand(seed) < fraction))
 
 
 def exact_stratified_split(
@@ -83,7 +91,6 @@ def _place_across_tasks(rows: DataFrame, order: Sequence[Column | str]) -> DataF
     starts = F.sequence(F.lit(0), last_copy, F.lit(run_length))
     runs = rows.groupBy(*RATING_COLUMNS).count().withColumn("start", F.explode(starts))
     in_run = F.sequence("start", F.least(F.col("start") + run_length - 1, last_copy))
-    n_tasks = rows.sparkSession.sparkContext.defaultParallelism
-    spread = runs.repartition(n_tasks, *RATING_COLUMNS, "start")
+    spread = runs.repartition(max_tasks(rows.sparkSession), *RATING_COLUMNS, "start")
     copies = spread.select(*RATING_COLUMNS, F.explode(in_run).alias("copy"))
     return with_running_totals(copies, order, {"place": F.lit(1)}, by=["user_id"])

@@ -41,7 +41,9 @@ def department_report(salaries: DataFrame, output: Output) -> DataFrame:
 
 
 def box_report(salaries: DataFrame, output: Output) -> DataFrame:
-    return output.table(BOX_REPORT, lambda: statistics.box_stats(salaries, ["department"], "salary"))
+    return output.table(
+        BOX_REPORT, lambda: statistics.box_stats(salaries, ["department"], "salary")
+    )
 
 
 def histogram_report(salaries: DataFrame, output: Output) -> DataFrame:
@@ -59,13 +61,20 @@ def extremes_report(corpus: str, output: Output) -> DataFrame:
 
 
 def run_analysis(
-    integers: str, salaries: str, corpus: str, terms: DataFrame, output: Output, strict: bool = False
+    integers: str,
+    salaries: str,
+    corpus: str,
+    terms: DataFrame,
+    output: Output,
+    strict: bool = False,
 ) -> DataFrame:
     """Write all six reports from three folders of text files and a table of ``term``.
 
-    Returns one row per report, with its number of rows and the sum of its counts as a check.
+    Started again on the same input, it keeps the tables that were finished. Returns one row per
+    report, with its number of rows and the sum of its counts as a check.
     """
     spark = output.spark
+    output = output.resuming(integers, salaries, corpus, terms, settings=strict)
     numbers, pay = run_concurrently(
         spark,
         [

@@ -20,7 +20,7 @@ class CurrentRatings:
         self._table = KeyedTable(spark, path, PAIR, self._merge)
 
     def start(self, ratings: DataFrame) -> None:
-        """Write the starting table unless there is one. Lacking times, the highest rating counts."""
+        """Write the starting table unless there is one: each pair with its highest rating."""
         if not self._table.exists:
             pairs = usable(ratings).groupBy(*PAIR).agg(F.max("rating").alias("rating"))
             undated = {
@@ -31,12 +31,12 @@ class CurrentRatings:
             self._table.replace(pairs.withColumns(undated))
 
     def upsert(self, events: DataFrame) -> None:
-        """Merge events. A pair's latest wins, so events may come in any order and more than once."""
+        """Merge events. A pair's latest wins, so they may come in any order and more than once."""
         latest = latest_per_pair(timed_ratings(events))
         self._table.add(latest.withColumn("start_rating", F.lit(None).cast("double")))
 
     def read(self) -> DataFrame:
-        """The ratings, with a ``status`` of inserted, updated or kept against the starting table."""
+        """The ratings, with a ``status`` against the starting table: inserted, updated or kept."""
         status = (
             F.when(F.col("start_rating").isNull(), "inserted")
             .when(F.col("start_rating") != F.col("rating"), "updated")
@@ -86,7 +86,7 @@ class MovieStats:
     def read(self) -> DataFrame:
         """Per movie ``n_ratings``, of which ``n_added`` came from events, and ``avg_rating``."""
         mean = F.col("stars") / F.col("n_ratings")
-        return self._table.read().select("movie_id", "n_ratings", "n_added", mean.alias("avg_rating"))
+        return self._table.read().withColumn("avg_rating", mean).drop("stars")
 
     @classmethod
     def _sums(cls, ratings: DataFrame, is_added: bool) -> DataFrame:

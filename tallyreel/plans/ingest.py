@@ -39,7 +39,8 @@ def ingest(
     run replaces the table, so it adds no rows.
     """
     records = sorted_out(read_lines(output.spark, source), line_format, strict=strict)
-    return Loaded(output.table(name, lambda: records, schema=records.schema, partition_by=["status"]))
+    table = output.table(name, lambda: records, schema=records.schema, partition_by=["status"])
+    return Loaded(table)
 
 
 def sorted_out(

@@ -1,10 +1,15 @@
-"""The folder that a job writes its tables to."""
+"""The folder that a job writes its tables to, and how a stopped job resumes there."""
 
+import hashlib
+import uuid
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyreel.functions.numeric import widened
 from tallyreel.recommender.model import FactorModel
 from tallyreel.sources.stored import StoredTable
 from tallyreel.workspace import new_folder
@@ -12,32 +17,53 @@ from tallyreel.workspace import new_folder
 
 @dataclass(frozen=True)
 class Output:
-    """With ``resume``, what an earlier run finished here is kept; otherwise it is replaced.
-
-    Resuming assumes the same input and settings, so give each new input a folder of its own.
-    """
+    """Tables are replaced, except those that were finished under the same ``fingerprint``."""
 
     spark: SparkSession
     path: str
-    resume: bool = False
+    fingerprint: int | None = None
 
     @classmethod
     def scratch(cls, spark: SparkSession, purpose: str) -> "Output":
         """A new folder in shared storage, for a job that is run only for its result."""
         return cls(spark, new_folder(spark, purpose))
 
-    def stored(self, name: str, **layout) -> StoredTable:
-        """The table of that name; ``layout`` is passed on to :class:`StoredTable`."""
-        return StoredTable(self.spark, f"{self.path}/{name}", **layout)
+    def resuming(self, *inputs: str | DataFrame, settings: object = None) -> "Output":
+        """The same folder, keeping what a run with the same inputs and settings has finished.
+
+        A path stands for the names, sizes and times of its files, and a table for its rows. If
+        anything has changed, everything is worked out again, so old and new results never mix.
+        """
+
+        def hashes(place: int, source: str | DataFrame) -> DataFrame:
+            if isinstance(source, str):
+                source = self.spark.read.format("binaryFile").load(source).drop("content")
+            return source.select(widened(F.xxhash64(F.lit(place), *source.columns)).alias("hash"))
+
+        all_hashes = reduce(DataFrame.union, (hashes(*each) for each in enumerate(inputs)))
+        state = repr((all_hashes.agg(F.sum("hash")).first()[0], settings))
+        return replace(self, fingerprint=int(hashlib.sha256(state.encode()).hexdigest()[:15], 16))
 
     def table(self, name: str, build: Callable[[], DataFrame], **layout) -> DataFrame:
         """Write what ``build`` returns, unless it is there to be kept, and read it back."""
         table = self.stored(name, **layout)
-        return table.read() if self.resume and table.exists else table.replace(build())
+        return table.read() if self._keeps(table) else table.replace(build(), self.fingerprint)
 
     def model(self, name: str, train: Callable[[], FactorModel]) -> FactorModel:
         """The same as :meth:`table`, for a model."""
         table = self.stored(name)
-        if self.resume and table.exists:
+        if self._keeps(table):
             return FactorModel.load(self.spark, table.path)
-        return train().save(table.path)
+        return train().save(table.path, self.fingerprint)
+
+    def progress(self, name: str) -> StoredTable:
+        """A table that a long stage adds its partial results to; one for each fingerprint."""
+        run = uuid.uuid4().hex if self.fingerprint is None else self.fingerprint
+        return self.stored(f"{name}/{run}")
+
+    def stored(self, name: str, **layout) -> StoredTable:
+        """The table of that name; ``layout`` is passed on to :class:`StoredTable`."""
+        return StoredTable(self.spark, f"{self.path}/{name}", **layout)
+
+    def _keeps(self, table: StoredTable) -> bool:
+        return self.fingerprint is not None and table.mark == self.fingerprint

@@ -17,7 +17,8 @@ def except_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 EXCEPT_DISTINCT_SQL = """
-SELECT user_id, movie_id, rating FROM rating_events EXCEPT SELECT user_id, movie_id, rating FROM ratings
+SELECT user_id, movie_id, rating FROM rating_events
+EXCEPT SELECT user_id, movie_id, rating FROM ratings
 """
 
 
@@ -45,7 +46,7 @@ latest AS (
     SELECT user_id, movie_id, last(rating ORDER BY coalesce(rated_at, received_at), event_id) AS new
     FROM arrived GROUP BY ALL)
 SELECT user_id, movie_id, coalesce(new, old) AS rating,
-       CASE WHEN old IS NULL THEN 'inserted' WHEN old <> new THEN 'updated' ELSE 'kept' END AS status
+       if(old IS NULL, 'inserted', if(old <> new, 'updated', 'kept')) AS status
 FROM stored FULL JOIN latest USING (user_id, movie_id)
 """
 

@@ -14,7 +14,7 @@ from tallyreel.plans import study
 from tallyreel.plans.output import Output
 from tallyreel.recommender import als, evaluation, tuning
 from tallyreel.recommender.settings import DEFAULT_GRID, DEFAULT_SETTINGS, random_settings
-from tallyreel.sources.catalog import read_table
+from tallyreel.sources.catalog import read_table, table_path
 
 # The users whose recommendations are shown when no others are asked for.
 FEATURED_USERS = (11, 21)
@@ -83,6 +83,12 @@ def error_by_rating_and_activity(spark: SparkSession, data_dir: str) -> DataFram
     return evaluation.errors_by_rating_and_activity(als.fit(split.train), split)
 
 
+def evaluate_ranking_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how well the model puts each user's liked held-out movies first, at 3 and 10."""
+    split = _split(spark, data_dir)
+    return evaluation.held_out_ranking(als.fit(split.train), split)
+
+
 def ranking_against_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the model's and the baseline's top ten of the whole catalogue with liked movies."""
     split = _split(spark, data_dir)
@@ -90,8 +96,9 @@ def ranking_against_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cross_validate_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cross-validate 18 settings on five folds, save the refitted best and give the tuning curve."""
-    _, results = study.tune(_split(spark, data_dir), Output.scratch(spark, "tuning"))
+    """Cross-validate 18 settings on five folds, save the refitted best and report the curve."""
+    output = Output.scratch(spark, "tuning").resuming(table_path(data_dir, "ratings"))
+    _, results = study.tune(_split(spark, data_dir), output)
     return results
 
 

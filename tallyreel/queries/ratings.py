@@ -9,7 +9,7 @@ from tallyreel.sources.catalog import read_table
 
 _STATS = f"""
 {USED},
-movies AS (SELECT movie_id, avg(rating) AS avg_rating, count(*) AS n_ratings FROM used GROUP BY ALL),
+movies AS (SELECT movie_id, avg(rating) AS avg_rating, count(*) AS n_ratings FROM used GROUP BY 1),
 users AS (SELECT user_id, avg(rating) AS avg_rating, count(*) AS n_ratings FROM used GROUP BY ALL),
 top_users AS (
     SELECT row_number() OVER (ORDER BY n_ratings DESC, user_id) AS rank, *
@@ -40,7 +40,8 @@ def top_rated_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TOP_RATED_ITEMS_SQL = f"""
 WITH {_STATS}
-SELECT row_number() OVER (ORDER BY avg_rating DESC, movie_id) AS rank, * FROM movies QUALIFY rank <= 10
+SELECT row_number() OVER (ORDER BY avg_rating DESC, movie_id) AS rank, *
+FROM movies QUALIFY rank <= 10
 """
 
 
@@ -129,7 +130,7 @@ def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RATING_DISTRIBUTION_SQL = f"""
 WITH {USED}
-SELECT rating, count(*) AS n, count(*) / (SELECT count(*) FROM used) AS share FROM used GROUP BY rating
+SELECT rating, count(*) AS n, n / (SELECT count(*) FROM used) AS share FROM used GROUP BY rating
 """
 
 
@@ -140,7 +141,8 @@ def rating_matrix_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RATING_MATRIX_PROFILE_SQL = f"""
 WITH {USED},
-pairs AS (SELECT count(*) AS n, count(DISTINCT rating) AS n_values FROM used GROUP BY user_id, movie_id)
+pairs AS (
+    SELECT count(*) AS n, count(DISTINCT rating) AS n_values FROM used GROUP BY user_id, movie_id)
 SELECT (SELECT count(*) FROM ratings) AS n_rows, count(*) AS n_usable,
        count(DISTINCT user_id) AS n_users, count(DISTINCT movie_id) AS n_movies,
        count(DISTINCT (user_id, movie_id)) AS n_pairs,

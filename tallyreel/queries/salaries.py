@@ -12,7 +12,8 @@ _PAID = "paid AS (SELECT * FROM salaries WHERE salary IS NOT NULL)"
 _FENCED = f"""
 {_PAID},
 fenced AS (
-    SELECT *, quantile_cont(salary, 0.25) OVER unit AS q1, quantile_cont(salary, 0.5) OVER unit AS q2,
+    SELECT *, quantile_cont(salary, 0.25) OVER unit AS q1,
+           quantile_cont(salary, 0.5) OVER unit AS q2,
            quantile_cont(salary, 0.75) OVER unit AS q3,
            q1 - 1.5 * (q3 - q1) AS low_fence, q3 + 1.5 * (q3 - q1) AS high_fence,
            salary BETWEEN low_fence AND high_fence AS inside
@@ -86,7 +87,8 @@ HISTOGRAM_SQL = f"""
 WITH {_PAID},
 span AS (
     SELECT min(salary)::HUGEINT AS lowest, max(salary) - lowest AS reach,
-           if(reach = 0, lowest::DOUBLE - 0.5, lowest::DOUBLE) AS lo, greatest(reach, 1) / 20 AS width
+           if(reach = 0, lowest::DOUBLE - 0.5, lowest::DOUBLE) AS lo,
+           greatest(reach, 1) / 20 AS width
     FROM paid HAVING count(*) > 0),
 filled AS (
     SELECT if(reach = 0, 10, least((salary - lowest) * 20 // reach, 19)) AS bin, count(*) AS n
@@ -113,7 +115,8 @@ gaps AS (
     SELECT units.*, abs(overall - sum(coalesce(n_rows, 0))
         OVER (PARTITION BY units.department ORDER BY amounts.salary) / n) AS gap
     FROM units JOIN amounts ON true LEFT JOIN counts
-        ON units.department IS NOT DISTINCT FROM counts.department AND amounts.salary = counts.salary)
+        ON units.department IS NOT DISTINCT FROM counts.department
+        AND amounts.salary = counts.salary)
 SELECT department, n, total / (SELECT nullif(sum(salary), 0) FROM paid) AS payroll_share,
        total / n / (SELECT nullif(avg(salary), 0) FROM paid) AS mean_ratio, max(gap) AS max_gap
 FROM gaps GROUP BY department, n, total

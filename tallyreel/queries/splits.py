@@ -77,7 +77,8 @@ def join_user_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 JOIN_USER_LISTS_SQL = f"""
 WITH {ONE_SPLIT}
 SELECT * FROM
-    (SELECT user_id, list_sort(list(DISTINCT movie_id)) AS predicted_items FROM scoreable GROUP BY 1)
+    (SELECT user_id, list_sort(list(DISTINCT movie_id)) AS predicted_items
+     FROM scoreable GROUP BY 1)
 JOIN (SELECT user_id, list_sort(list(DISTINCT movie_id)) AS actual_items FROM test GROUP BY 1)
 USING (user_id)
 """
@@ -92,7 +93,8 @@ EVALUATE_RANKING_UNORDERED_SQL = f"""
 WITH {TWO_SPLITS},
 users AS (
     SELECT * FROM
-        (SELECT split, user_id, least(count(DISTINCT movie_id), 10) AS hits FROM scoreable GROUP BY ALL)
+        (SELECT split, user_id, least(count(DISTINCT movie_id), 10) AS hits
+         FROM scoreable GROUP BY ALL)
     JOIN (SELECT split, user_id, count(DISTINCT movie_id) AS n_actual FROM test GROUP BY ALL)
     USING (split, user_id))
 SELECT split, count(user_id) AS n_users, coalesce(avg(hits / 10), 0) AS precision_at_k,

@@ -67,5 +67,6 @@ PARSED_RATINGS = rf"""
         SELECT *, {integer("fields[1]")} AS movie_id, {integer("fields[3]")} AS user_id,
                try_cast({trimmed("fields[2]")} AS DOUBLE) AS rating,
                movie_id IS NOT NULL AND user_id IS NOT NULL
-               AND regexp_full_match({trimmed("fields[2]")}, '([+-]?[0-9]+(\.[0-9]+)?)?') AS is_valid
+               AND regexp_full_match({trimmed("fields[2]")}, '([+-]?[0-9]+(\.[0-9]+)?)?')
+               AS is_valid
         FROM (SELECT *, string_split(line, ',') AS fields FROM rating_lines))"""

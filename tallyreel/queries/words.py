@@ -90,7 +90,8 @@ def word_rank_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 WORD_RANK_COVERAGE_SQL = f"""
 WITH {WORD_COUNTS}
-SELECT *, row_number() OVER by_count AS rank, sum(n) OVER by_count / sum(n) OVER () AS cumulative_share
+SELECT *, row_number() OVER by_count AS rank,
+       sum(n) OVER by_count / sum(n) OVER () AS cumulative_share
 FROM counts WINDOW by_count AS (ORDER BY n DESC, word)
 """
 

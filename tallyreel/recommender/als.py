@@ -16,7 +16,6 @@ Blocks are checkpointed and each iteration ends its lineage, so a lost executor
 current iteration.
 """
 
-import math
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -26,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyreel.limits import FAN_IN
-from tallyreel.recommender.blocks import RatingBlocks, SharedVectors, map_partitions, rating_blocks
+from tallyreel.recommender.blocks import RatingBlocks, SharedVectors, map_buckets, rating_blocks
 from tallyreel.recommender.model import FactorModel
 from tallyreel.recommender.settings import DEFAULT_SETTINGS, AlsSettings
 from tallyreel.recommender.steps import (
@@ -79,7 +78,7 @@ class Training:
 
     def iterations(self) -> Iterator[SharedVectors]:
         """The state after each iteration from the random start, for as long as more is asked."""
-        parts = map_partitions(self.blocks.rows, self.steps.first_movie_equations, EQUATION_SCHEMA)
+        parts = self.blocks.apply(self.steps.first_movie_equations, EQUATION_SCHEMA)
         while True:
             shared = self._share(self._solve(parts))
             yield shared
@@ -87,7 +86,7 @@ class Training:
 
     def start_from(self, model: FactorModel) -> SharedVectors:
         """The state of a single variant whose movie vectors are those of a trained model."""
-        mentions = map_partitions(self.blocks.rows, mentioned_movies, "id bigint, block int")
+        mentions = self.blocks.apply(mentioned_movies, "id bigint, block int")
         needed = mentions.groupBy("id").agg(F.collect_list("block").alias("blocks"))
         movies = model.vectors.where(F.col("side") == "movie")
         widened = movies.withColumn("factors", F.col("factors").cast("array<double>"))
@@ -119,13 +118,13 @@ class Training:
 
     def _solve(self, parts: DataFrame) -> DataFrame:
         """Add up each id's equations, at most ``FAN_IN`` parts at a time, and solve them."""
-        n_blocks = self.blocks.n_blocks
+        layout = self.blocks.n_blocks, self.blocks.n_tasks
         fan_in = blocks_per_lane = FAN_IN.of(parts.sparkSession)
-        while blocks_per_lane < n_blocks:
-            lanes = parts.repartition(n_blocks, "id", F.floor(F.col("blocks")[0] / blocks_per_lane))
-            parts = map_partitions(lanes, self.steps.add_equations, EQUATION_SCHEMA)
+        while blocks_per_lane < self.blocks.n_blocks:
+            key = ["id", F.floor(F.array_min("blocks") / blocks_per_lane)]
+            parts = map_buckets(parts, key, *layout, self.steps.add_equations, EQUATION_SCHEMA)
             blocks_per_lane *= fan_in
-        return map_partitions(parts.repartition(n_blocks, "id"), self.steps.solve, VECTOR_SCHEMA)
+        return map_buckets(parts, ["id"], *layout, self.steps.solve, VECTOR_SCHEMA)
 
     def _share(self, movies: DataFrame) -> SharedVectors:
         shared = self.blocks.share(movies)

@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyreel.limits import BLOCK_ROWS, BROADCAST_BYTES, MEBIBYTE
+from tallyreel.functions.partitions import hash_bucket, row_in_partition
+from tallyreel.limits import BLOCK_ROWS, BROADCAST_BYTES, MEBIBYTE, max_tasks
 from tallyreel.operators.joins import join_lookup
 from tallyreel.operators.ratings import PAIR, RATING_COLUMNS, is_usable
 from tallyreel.recommender.steps import BLOCK_SCHEMA, Steps, pack_block
@@ -19,29 +20,41 @@ from tallyreel.workspace import checkpointed
 MAX_EQUATION_BYTES = 256 * MEBIBYTE
 
 # Below this many ratings, another task costs more than it saves.
-MIN_BLOCK_ROWS = 50_000
+MIN_BLOCK_ROWS = 100_000
 
-BlockStep = Callable[[pa.Table, pa.Table], pa.Table]
+Step = Callable[[pa.Table], pa.Table]
+StepWithVectors = Callable[[pa.Table, pa.Table], pa.Table]
 
 
 @dataclass(frozen=True)
 class RatingBlocks:
-    """``rows`` has one cached row and partition per block; made by :func:`rating_blocks`."""
+    """``rows`` has one cached row per block; made by :func:`rating_blocks`."""
 
     rows: DataFrame
     n_blocks: int
+    n_tasks: int
     has_split_users: bool
     can_broadcast: bool
 
-    def trainings_to_fill_cores(self) -> int:
-        """How many trainings keep all cores busy; one more covers the pauses between stages."""
-        return math.ceil(self.rows.sparkSession.sparkContext.defaultParallelism / self.n_blocks) + 1
+    def apply(self, step: Step, schema: str) -> DataFrame:
+        """Apply a step to one block at a time, where it lies."""
+
+        def each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for place in range(len(batch)):
+                    yield from step(pa.table(batch.slice(place, 1))).to_batches()
+
+        return self.rows.mapInArrow(each_block, schema)
 
     def share(self, vectors: DataFrame) -> "SharedVectors":
         """Compute vectors of these blocks' movies and split users, and send them to the blocks."""
         strategy = BroadcastVectors if self.can_broadcast else RoutedVectors
         return strategy(self, vectors)
 
+    def trainings_to_fill_cores(self) -> int:
+        """How many trainings keep all cores busy; one more covers the pauses between stages."""
+        return math.ceil(self.rows.sparkSession.sparkContext.defaultParallelism / self.n_tasks) + 1
+
 
 class BroadcastVectors:
     """Vectors known to fit ``BROADCAST_BYTES``: every block gets all of them."""
@@ -54,9 +67,9 @@ class BroadcastVectors:
     def vectors(self) -> DataFrame:
         return self._blocks.rows.sparkSession.createDataFrame(self._table.value)
 
-    def in_blocks(self, step: BlockStep, schema: str) -> DataFrame:
+    def in_blocks(self, step: StepWithVectors, schema: str) -> DataFrame:
         table = self._table
-        return map_partitions(self._blocks.rows, lambda block: step(block, table.value), schema)
+        return self._blocks.apply(lambda block: step(block, table.value), schema)
 
 
 class RoutedVectors:
@@ -66,9 +79,9 @@ class RoutedVectors:
         self._blocks = blocks
         self.vectors = checkpointed(vectors)
 
-    def in_blocks(self, step: BlockStep, schema: str) -> DataFrame:
+    def in_blocks(self, step: StepWithVectors, schema: str) -> DataFrame:
         sent = self.vectors.withColumn("block", F.explode("blocks")).drop("blocks")
-        received = sent.repartitionById(self._blocks.n_blocks, "block")
+        received = sent.repartitionById(self._blocks.n_tasks, "block")
         groups = self._blocks.rows.groupBy("block").cogroup(received.groupBy("block"))
         # Spark would count a method's `self` as an argument and pass the group key for it.
         return groups.applyInArrow(lambda block, vectors: step(block, vectors), schema)
@@ -79,19 +92,19 @@ SharedVectors = BroadcastVectors | RoutedVectors
 
 @contextmanager
 def rating_blocks(ratings: DataFrame, steps: Steps, n_at_once: int = 1) -> Iterator[RatingBlocks]:
-    """Pack the usable ratings, with their ``fold`` if they have one, for the given variants.
+    """Pack the usable ratings for trainings like ``steps``; with a held-out fold, keep ``fold``.
 
     ``n_at_once`` says how many trainings will share the cluster's cores.
     """
     spark = ratings.sparkSession
-    columns = [*RATING_COLUMNS, *({"fold"} & set(ratings.columns))]
-    rows = ratings.where(is_usable()).select(columns)
+    fold = [] if steps.held_out_fold is None else ["fold"]
+    rows = ratings.where(is_usable()).select(*RATING_COLUMNS, *fold)
 
     counts = rows.groupingSets([["user_id"], ["movie_id"]], *PAIR).count()
     per_user = F.when(F.col("user_id").isNotNull(), F.col("count"))
-    n_ratings, largest_user, n_movies = counts.agg(
+    [(n_ratings, largest_user, n_movies)] = counts.agg(
         F.zeroifnull(F.sum(per_user)), F.zeroifnull(F.max(per_user)), F.count("movie_id")
-    ).first()
+    ).collect()
 
     block_size = BLOCK_ROWS.of(spark)
     equation_bytes = 8 * sum(steps.equation_widths)
@@ -99,35 +112,44 @@ def rating_blocks(ratings: DataFrame, steps: Steps, n_at_once: int = 1) -> Itera
         block_size = min(block_size, math.ceil(MAX_EQUATION_BYTES / equation_bytes))
     n_cores = math.ceil(spark.sparkContext.defaultParallelism / n_at_once)
     n_blocks = _count_blocks(n_ratings, block_size, n_cores)
+    n_tasks = min(n_blocks, max_tasks(spark))
 
-    piece_size, n_split_users, piece = math.ceil(block_size / 4), 0, F.lit(0)
+    piece_size, n_split_users, placed_by = math.ceil(block_size / 4), 0, ["user_id"]
     if largest_user > piece_size:
         large_users = checkpointed(counts.where(per_user > piece_size).drop("movie_id"))
         n_split_users = large_users.count() if n_movies > piece_size else 0
-        rows, piece = _shrink_large_users(rows, large_users, n_movies, piece_size), F.col("piece")
-    placed = rows.repartitionById(n_blocks, _bucket(n_blocks, "user_id", piece)).drop("piece")
-    packed = map_partitions(placed, pack_block, BLOCK_SCHEMA)
-    packed = checkpointed(packed.withColumn("block", F.spark_partition_id()))
+        rows = _shrink_large_users(rows, large_users, n_movies, piece_size)
+        placed_by = ["user_id", "piece"]
+    packed = map_buckets(rows, placed_by, n_blocks, n_tasks, pack_block, BLOCK_SCHEMA)
+    number = row_in_partition() * n_tasks + F.spark_partition_id()
+    packed = checkpointed(packed.withColumn("block", number.cast("int")))
 
     shared_bytes = (n_movies + n_split_users) * (32 + 8 * sum(steps.vector_widths))
     can_broadcast = shared_bytes <= BROADCAST_BYTES.of(spark)
     if not can_broadcast:
         # Once Spark knows how the blocks are laid out, it moves only the vectors to meet them.
-        packed = packed.repartitionById(n_blocks, "block").sortWithinPartitions("block")
+        packed = packed.repartitionById(n_tasks, "block").sortWithinPartitions("block")
     try:
-        yield RatingBlocks(packed.persist(), n_blocks, n_split_users > 0, can_broadcast)
+        yield RatingBlocks(packed.persist(), n_blocks, n_tasks, n_split_users > 0, can_broadcast)
     finally:
         packed.unpersist()
 
 
-def map_partitions(rows: DataFrame, step: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-    """Apply a step to each partition that has rows; partitions must be of bounded size."""
-
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def map_buckets(
+    rows: DataFrame, key: list[str | Column], n_buckets: int, n_tasks: int, step: Step, schema: str
+) -> DataFrame:
+    """Hash rows by ``key`` into buckets that fit in memory, and apply a step to each bucket."""
+    if n_buckets > n_tasks:
+        bucketed = rows.withColumn("bucket", hash_bucket(key, n_buckets))
+        buckets = bucketed.repartitionById(n_tasks, "bucket").groupBy("bucket")
+        return buckets.applyInArrow(lambda bucket: step(bucket), schema)
+
+    # With a task for every bucket, no sort is needed to tell buckets apart.
+    def whole_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if batches := list(batches):
             yield from step(pa.Table.from_batches(batches)).to_batches()
 
-    return rows.mapInArrow(apply, schema)
+    return rows.repartition(n_buckets, *key).mapInArrow(whole_task, schema)
 
 
 def _count_blocks(n_ratings: int, block_size: int, n_cores: int) -> int:
@@ -146,9 +168,9 @@ def _shrink_large_users(
     """
     n_pieces = F.ceil(F.least("count", F.lit(n_movies)) / piece_size).alias("n_pieces")
     marked = join_lookup(rows, large_users.select("user_id", n_pieces), ["user_id"], "left")
-    is_large = F.col("n_pieces").isNotNull()
+    n_pieces = F.col("n_pieces")
     merged = (
-        marked.where(is_large)
+        marked.where(n_pieces.isNotNull())
         .groupBy(marked.drop("rating").columns)
         .agg(
             F.avg("rating").alias("rating"),
@@ -157,10 +179,6 @@ def _shrink_large_users(
         )
     )
     single = {"weight": F.lit(1), "variance": F.lit(0.0), "n_pieces": F.lit(1)}
-    pieces = {"is_split": F.col("n_pieces") > 1, "piece": _bucket(F.col("n_pieces"), "movie_id")}
-    both = marked.where(~is_large).withColumns(single).unionByName(merged)
+    both = marked.where(n_pieces.isNull()).withColumns(single).unionByName(merged)
+    pieces = {"is_split": n_pieces > 1, "piece": hash_bucket(["movie_id"], n_pieces)}
     return both.withColumns(pieces).drop("n_pieces")
-
-
-def _bucket(n_buckets: int | Column, *key: str | Column) -> Column:
-    return F.pmod(F.xxhash64(*key), F.lit(n_buckets)).cast("int")

@@ -42,14 +42,17 @@ class FactorModel:
         cohort = keep_listed(self.vectors.where(is_user), users, "id")
         return FactorModel(cohort.unionByName(self.vectors.where(~is_user)), self.settings)
 
-    def predict(self, rows: DataFrame, user_columns: Sequence[str] = ()) -> DataFrame:
-        """Add the unclipped ``prediction``, dropping rows whose user or movie the model lacks.
+    def predict(
+        self, rows: DataFrame, keep_unknown: bool = False, user_columns: Sequence[str] = ()
+    ) -> DataFrame:
+        """Add the unclipped ``prediction``, and any ``user_columns`` of :attr:`users`.
 
-        ``user_columns`` names columns of :attr:`users` to add as well.
+        Rows whose user or movie the model lacks are dropped, or get null with ``keep_unknown``.
         """
+        how = "left" if keep_unknown else "inner"
         users = self.users.select("user_id", *user_columns, F.col("factors").alias("_user"))
         movies = self.movies.select("movie_id", F.col("factors").alias("_movie"))
-        joined = join_lookup(join_lookup(rows, users, ["user_id"]), movies, ["movie_id"])
+        joined = join_lookup(join_lookup(rows, users, ["user_id"], how), movies, ["movie_id"], how)
         prediction = dot_product("_user", "_movie", self.settings.rank)
         return joined.select(*rows.columns, *user_columns, prediction.alias("prediction"))
 

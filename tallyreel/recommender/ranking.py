@@ -13,13 +13,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tallyreel.limits import BLOCK_ROWS
+from tallyreel.functions.partitions import hash_bucket
+from tallyreel.limits import BLOCK_ROWS, max_tasks
 from tallyreel.operators.joins import fits_broadcast, join_lookup
 from tallyreel.operators.ordering import top_rows_per_group, with_positions
 from tallyreel.operators.ratings import PAIR
 from tallyreel.recommender.scoring import LENGTH_MARGIN, RECOMMENDATION_SCHEMA, best_movies
 from tallyreel.workspace import checkpointed
 
+# Scoring costs far more than the size of a user's row suggests, so tasks are sized by users.
+_USERS_PER_TASK = 5000
+
 
 def recommend(
     users: DataFrame, movies: DataFrame, k: int = 5, seen: DataFrame | None = None
@@ -46,8 +50,7 @@ def _against_broadcast(
         for batch in batches:
             yield from best_movies(pa.table(batch), catalogue.value, k).to_batches()
 
-    # Scoring costs far more than the size of a user's row suggests, so every core gets a share.
-    n_tasks = max(users.sparkSession.sparkContext.defaultParallelism, _n_tiles(users))
+    n_tasks = min(max_tasks(users.sparkSession), 1 + users.count() // _USERS_PER_TASK)
     requests = _with_seen(users.repartition(n_tasks, "user_id"), seen, ["user_id"])
     return requests.mapInArrow(score, RECOMMENDATION_SCHEMA)
 
@@ -55,7 +58,8 @@ def _against_broadcast(
 def _against_shards(
     users: DataFrame, movies: DataFrame, seen: DataFrame | None, k: int
 ) -> DataFrame:
-    by_length = with_positions(movies.withColumn("length", _length()), [F.desc("length"), "movie_id"])
+    measured = movies.withColumn("length", _length())
+    by_length = with_positions(measured, [F.desc("length"), "movie_id"])
     shard = F.floor((F.col("pos") - 1) / _tile_size(users))
     movies = checkpointed(by_length.withColumn("shard", shard))
     if seen is not None:
@@ -65,12 +69,12 @@ def _against_shards(
     kth_scores = first.where(F.col("rank") == k).select("user_id", "score")
     to_beat = F.coalesce("score", F.lit(float("-inf")))
     longest = movies.groupBy("shard").agg(F.max("length").alias("length"))
-    n_in_reach = F.array_size(F.filter("longest", lambda length: length * F.col("reach") >= to_beat))
+    in_reach = F.filter("longest", lambda length: length * F.col("reach") >= to_beat)
     requests = (
         users.join(kth_scores, "user_id", "left")
         .withColumn("reach", _length() * LENGTH_MARGIN)
         .withColumn("longest", longest.agg(F.collect_list("length")).scalar())
-        .select("user_id", "factors", n_in_reach.alias("n_in_reach"))
+        .select("user_id", "factors", F.array_size(in_reach).alias("n_in_reach"))
         .where(F.col("n_in_reach") > 1)
         .withColumn("shard", F.explode(F.sequence(F.lit(1), F.col("n_in_reach") - 1)))
     )
@@ -93,14 +97,16 @@ def _score_tiles(
     A shard's requests are cut into tiles of bounded size, and the shard is copied to each tile.
     """
     requests = requests.withColumn("shard", F.col("shard").cast("bigint"))
-    n_tiles = F.ceil(F.count("*") / _tile_size(requests)).alias("n_tiles")
+    n_tiles = F.ceil(F.count("*") / _tile_size(requests)).cast("int").alias("n_tiles")
     tilings = checkpointed(requests.groupBy("shard").agg(n_tiles))
     users = join_lookup(_with_seen(requests, seen, ["user_id", "shard"]), tilings, ["shard"])
-    users = users.withColumn("tile", F.pmod(F.xxhash64("user_id"), "n_tiles"))
+    users = users.withColumn("tile", hash_bucket(["user_id"], F.col("n_tiles")))
     tiles = F.sequence(F.lit(0), F.col("n_tiles") - 1)
     copies = join_lookup(movies, tilings, ["shard"]).withColumn("tile", F.explode(tiles))
     groups = _by_tile(users, "user_id", "seen").cogroup(_by_tile(copies, "movie_id"))
-    return groups.applyInArrow(lambda left, right: best_movies(left, right, k), RECOMMENDATION_SCHEMA)
+    return groups.applyInArrow(
+        lambda tile, shard: best_movies(tile, shard, k), RECOMMENDATION_SCHEMA
+    )
 
 
 def _by_tile(rows: DataFrame, *columns: str) -> GroupedData:
@@ -123,7 +129,3 @@ def _length() -> Column:
 
 def _tile_size(rows: DataFrame) -> int:
     return math.ceil(BLOCK_ROWS.of(rows.sparkSession) / 10)
-
-
-def _n_tiles(users: DataFrame) -> int:
-    return math.ceil(users.count() / _tile_size(users))

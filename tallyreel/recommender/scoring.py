@@ -100,7 +100,7 @@ class _Catalogue(NamedTuple):
 
 
 def _highest(table: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Take each row's ``k`` highest entries out of ``table``; of equal ones the first goes first."""
+    """Take each row's ``k`` highest entries out of ``table``, equal ones from left to right."""
     rows = np.arange(len(table))
     columns, scores = np.empty((len(table), k), dtype=int), np.empty((len(table), k))
     for pick in range(k):

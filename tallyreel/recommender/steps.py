@@ -155,7 +155,7 @@ class Steps:
     def first_movie_equations(self, row: pa.Table) -> pa.Table:
         """A block's part of its movies' equations, from random user vectors."""
         block = unpack_block(row)
-        start = [random_unit_vectors(block.user_ids, each.rank, each.seed) for each in self.variants]
+        start = [random_unit_vectors(block.user_ids, rank, seed) for rank, _, seed in self.variants]
         return self._movie_equations(block, start)
 
     def movie_equations(self, row: pa.Table, shared: pa.Table) -> pa.Table:

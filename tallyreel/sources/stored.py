@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyreel.operators.joins import fits_broadcast, join_groups
+from tallyreel.sources.literals import literal_table
 
 _VERSION_NAME = re.compile(r"(\d{8,})-(full|added)(?:-(-?\d+))?")
 
@@ -32,8 +33,8 @@ class _Version(NamedTuple):
 class StoredTable:
     """A table with one writer at a time, which readers see either before or after each write.
 
-    A write can carry a ``mark``: a rising number, such as a batch id, that says how much of the
-    input the table holds. It is committed with the rows, so a job can tell where to go on.
+    A write can carry a ``mark``: a number, such as a batch id, that says which input the table
+    holds. It is committed with the rows, so a job can tell where to go on.
     """
 
     def __init__(
@@ -68,7 +69,7 @@ class StoredTable:
         if self._live:
             return self._scan(self._live)
         if self._schema:
-            return self.spark.createDataFrame([], self._schema)
+            return literal_table(self.spark, [], self._schema)
         raise FileNotFoundError(f"No finished table at {self.path}")
 
     def replace(self, rows: DataFrame, mark: int | None = None) -> DataFrame:

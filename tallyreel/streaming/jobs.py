@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyreel.operators.ordering import last_row_per_group
+from tallyreel.sources.literals import literal_table
 from tallyreel.sources.stored import KeyedTable, StoredTable
 from tallyreel.workspace import checkpointed, new_folder
 
@@ -83,12 +84,9 @@ class StreamOutput:
             # The operator may read its input several times, or not at all.
             table.add(derive(checkpointed(batch)), batch_id)
 
-        def read() -> DataFrame:
-            table = open_table()
-            return table.read() if table.exists else derive(self.spark.createDataFrame([], rows.schema))
-
-        open_table = partial(StoredTable, self.spark, f"{self.path}/{name}")
-        return StreamJob((self._start_once_each(name, rows, "append", open_table, write),), read)
+        schema = derive(self._without_rows(rows)).schema
+        open_table = partial(StoredTable, self.spark, f"{self.path}/{name}", schema)
+        return self._write_each_batch_once(name, rows, "append", open_table, write)
 
     def upsert(self, name: str, aggregate: DataFrame, key: Sequence[str]) -> StreamJob:
         """Keep a table of a streaming aggregate, writing only the rows that a batch changed."""
@@ -102,8 +100,8 @@ class StreamOutput:
         newest = partial(last_row_per_group, by=key, order=["batch_id"])
         schema = stamped(aggregate, 0).schema
         open_table = partial(KeyedTable, self.spark, f"{self.path}/{name}", key, newest, schema)
-        query = self._start_once_each(name, aggregate, "update", open_table, write)
-        return StreamJob((query,), lambda: open_table().read().drop("batch_id"))
+        job = self._write_each_batch_once(name, aggregate, "update", open_table, write)
+        return job.presented(lambda table: table.drop("batch_id"))
 
     def merge(
         self,
@@ -118,14 +116,19 @@ class StreamOutput:
             table.add(merge(batch), batch_id)
 
         open_table = partial(KeyedTable, self.spark, f"{self.path}/{name}", key, merge, rows.schema)
-        query = self._start_once_each(name, rows, "append", open_table, write)
-        return StreamJob((query,), lambda: open_table().read())
+        return self._write_each_batch_once(name, rows, "append", open_table, write)
 
-    def replace(self, name: str, report: DataFrame) -> StreamJob:
-        """Keep a table of a small streaming report, rewriting it after every batch."""
-        open_table = partial(StoredTable, self.spark, f"{self.path}/{name}", report.schema)
-        query = self._start_once_each(name, report, "complete", open_table, StoredTable.replace)
-        return StreamJob((query,), lambda: open_table().read())
+    def replace(
+        self, name: str, aggregate: DataFrame, derive: Callable[[DataFrame], DataFrame]
+    ) -> StreamJob:
+        """Keep a small report that a batch operator makes of a whole streaming aggregate."""
+
+        def write(table: StoredTable, batch: DataFrame, batch_id: int) -> None:
+            table.replace(derive(batch), batch_id)
+
+        schema = derive(self._without_rows(aggregate)).schema
+        open_table = partial(StoredTable, self.spark, f"{self.path}/{name}", schema)
+        return self._write_each_batch_once(name, aggregate, "complete", open_table, write)
 
     def start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         """Start a query with its checkpoint here, and ``STATE_SETTINGS`` where none are set."""
@@ -142,14 +145,17 @@ class StreamOutput:
             for setting in unset:
                 conf.unset(setting)
 
-    def _start_once_each(
+    def _without_rows(self, stream: DataFrame) -> DataFrame:
+        return literal_table(self.spark, [], stream.schema)
+
+    def _write_each_batch_once(
         self,
         name: str,
         rows: DataFrame,
         mode: str,
         open_table: Callable[[], StoredTable],
-        write: Callable[[StoredTable, DataFrame, int], object],
-    ) -> StreamingQuery:
+        write: Callable[[StoredTable, DataFrame, int], None],
+    ) -> StreamJob:
         table = open_table()
 
         def write_once(batch: DataFrame, batch_id: int) -> None:
@@ -159,4 +165,5 @@ class StreamOutput:
             else:
                 write(table, batch, batch_id)
 
-        return self.start(name, rows.writeStream.outputMode(mode).foreachBatch(write_once))
+        query = self.start(name, rows.writeStream.outputMode(mode).foreachBatch(write_once))
+        return StreamJob((query,), lambda: open_table().read())

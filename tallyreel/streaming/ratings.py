@@ -1,4 +1,4 @@
-"""Jobs over a stream of rating events. No event is dropped for being late, and none counts twice."""
+"""Jobs over a stream of rating events. None is dropped for being late, and none counts twice."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +15,7 @@ LATE_AFTER = "INTERVAL 24 HOURS"
 def keep_best_rated(events: DataFrame, output: StreamOutput, k: int = 10) -> StreamJob:
     """Keep the ``k`` movies with the highest mean rating current."""
     stats = rating_stats(distinct_events(events), "movie_id")
-    leaders = stats.orderBy(F.desc("avg_rating"), "movie_id").limit(k)
-    return output.replace("best_rated", leaders).presented(lambda table: best_rated(table, k))
+    return output.replace("best_rated", stats, lambda movies: best_rated(movies, k))
 
 
 def keep_daily_distribution(events: DataFrame, output: StreamOutput) -> StreamJob:

@@ -102,7 +102,8 @@ class _Refresher:
         self._replace_all_lists(model, batch_id)
 
     def _replace_all_lists(self, model: FactorModel, batch_id: int) -> None:
-        self._lists.replace(self._lists_for(model.users, model, self._history(), batch_id), batch_id)
+        lists = self._lists_for(model.users, model, self._history(), batch_id)
+        self._lists.replace(lists, batch_id)
 
     def _lists_for(
         self, users: DataFrame, model: FactorModel, history: DataFrame, batch_id: int

@@ -83,9 +83,11 @@ def recommend(users: Vectors, movies: Vectors, k: int, seen: Collection[tuple] =
     """Rows of user, rank, movie, score and the user's number of candidates."""
     seen, rows = {row[:2] for row in seen}, []
     for user, taste in users.items():
-        scores = {movie: float(taste @ movies[movie]) for movie in movies if (user, movie) not in seen}
+        unseen = [movie for movie in movies if (user, movie) not in seen]
+        scores = {movie: float(taste @ movies[movie]) for movie in unseen}
         best = sorted(scores, key=lambda movie: (-scores[movie], movie))[:k]
-        rows += [(user, rank, movie, scores[movie], len(scores)) for rank, movie in enumerate(best, 1)]
+        for rank, movie in enumerate(best, start=1):
+            rows.append((user, rank, movie, scores[movie], len(scores)))
     return rows
 
 

@@ -1,4 +1,4 @@
-"""A small data folder full of odd rows. All of it, the corrupt lines too, is made up for the tests."""
+"""A small data folder of odd rows. All of it, the corrupt lines too, is made up for the tests."""
 
 import random
 from datetime import datetime, timedelta
@@ -70,9 +70,10 @@ def odd_salaries() -> list[tuple]:
 
 
 INTEGER_LINES = [
-    *["7", "7", "+7", "007", " -8\t", "-0", "\x0b4\x0c", "0" * 40 + "3", str(MIN_LONG), str(MAX_LONG)],
+    *["7", "7", "+7", "007", " -8\t", "-0", "\x0b4\x0c", "0" * 40 + "3"],
+    *[str(MIN_LONG), str(MAX_LONG)],
     *["", " \t", "7.0", "1e3", "1,000", "1 2", "0x1F", "5L", "--5", "+", "−5", "٤٢", "5\x01"],
-    *["5 ", "5 ", " ", str(MAX_LONG + 1), str(MIN_LONG - 1), "9" * 3000],
+    *["5\u00a0", "5\u2028", "\u00a0", str(MAX_LONG + 1), str(MIN_LONG - 1), "9" * 3000],
 ]
 
 SALARY_LINES = [
@@ -82,27 +83,33 @@ SALARY_LINES = [
 ]
 
 RATING_LINES = [
-    *["movieId,rating,userId\r", "1,4,11\r", "1,4,11", "2,3.5,11", " 03 , +2 , -21 ", "4,,21", "4, ,5"],
+    *["movieId,rating,userId\r", "1,4,11\r", "1,4,11", "2,3.5,11"],
+    *[" 03 , +2 , -21 ", "4,,21", "4, ,5"],
     *["5,-1.25,21,tv,x", f"{MAX_LONG},9,{MIN_LONG},", "movieId,rating,userId", "", "\r", " "],
     *[" movieId,rating,userId ", "MOVIEID,RATING,USERID", ",,", "1,4", "1,4,", ",4,1", "1;4;2"],
     *['"1","4","2"', "1,NaN,2", "1,4.,2", "1,.5,2", "1,1e0,2", "1.0,4,2", f"1,4,{MAX_LONG + 1}"],
 ]
 
 CORPUS_LINES = [
-    *["The Lord, the lord; THE  Lord", " Don't well-met ÉTÉ été été ", "", "", "--", " "],
-    *["a_b 42 ٤٢ x² ½ 🙂 𠮷野 ｆｉｎ", "tab\there no-break　wide em", '"Мир" Straße'],
+    *["The Lord, the lord; THE  Lord", " Don't well-met ÉTÉ été e\u0301te\u0301 "],
+    *["", "", "--", " "],
+    *["a_b 42 ٤٢ x² ½ 🙂 𠮷野 ｆｉｎ", "tab\there\u00a0no-break\u3000wide\u2003em", '"Мир" Straße'],
     *["the refrain and the end"] * 30,
     " ".join(f"w{number % 70}" for number in range(3000)),
 ]
 
-SEARCH_TERMS = ["The", "The", "Lord", "Lord,", " Lord", "ÉTÉ", "well-met", "the end", "--", "", None, "zz"]
+SEARCH_TERMS = [
+    *["The", "The", "Lord", "Lord,", " Lord", "ÉTÉ", "well-met"],
+    *["the end", "--", "", None, "zz"],
+]
 
 
 def write_table(path: Path, name: str, rows: list[tuple]) -> None:
     """Write rows with the schema of the table ``name`` as one Parquet file."""
     fields = [field.split() for field in SCHEMAS[name].split(", ")]
     schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in fields])
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path)
+    records = [dict(zip(schema.names, row)) for row in rows]
+    pq.write_table(pa.Table.from_pylist(records, schema), path)
 
 
 def numbered(lines: list[str]) -> list[tuple]:

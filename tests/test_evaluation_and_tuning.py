@@ -75,6 +75,21 @@ def test_errors_by_rating_and_activity(split, model):
     assert_rows(evaluation.errors_by_rating_and_activity(model, split), expected, 1e-5)
 
 
+def test_held_out_movies_are_ranked_by_the_models_scores(split, model, either_scale):
+    liked = {(user, movie) for user, movie, rating in TEST if rating >= 4}
+    n_liked = Counter(user for user, _ in liked)
+    expected = []
+    for k in (1, 3):
+        hits = {}
+        for user, rows in predictions_by(lambda row: row[0]).items():
+            in_order = sorted({(-score, movie) for _, movie, _, score in rows})
+            hits[user] = sum((user, movie) in liked for _, movie in in_order[:k])
+        precision = fmean(hits.values()) / k
+        recall = fmean(hits[user] / max(n_liked[user], 1) for user in hits)
+        expected.append((k, len(hits), precision, recall, harmonic_mean([precision, recall])))
+    assert_rows(evaluation.held_out_ranking(model, split, ks=[1, 3]), expected)
+
+
 def test_ranking_against_the_baseline(split, model, either_scale):
     liked = {(user, movie) for user, movie, rating in TEST if rating >= 4 and user in USERS}
     n_liked = Counter(user for user, _ in liked)
@@ -120,7 +135,7 @@ def test_side_by_side_validation_equals_training_each_setting_alone(spark, split
     assert [row.trial for row in table if row.is_best] == [GRID.index(validation.best) + 1]
 
 
-def test_validation_keeps_the_folds_that_finished_before_a_stop(spark, split, tmp_path, monkeypatch):
+def test_validation_keeps_the_folds_finished_before_a_stop(spark, split, tmp_path, monkeypatch):
     score_fold, scored = tuning._score_fold, []
 
     def stopping_once(blocks, candidates, fold):
@@ -137,7 +152,8 @@ def test_validation_keeps_the_folds_that_finished_before_a_stop(spark, split, tm
     with pytest.raises(InterruptedError):
         validate()
     for _ in range(2):
-        assert validate().scores[GRID[0]] == pytest.approx(brute_force.cross_validate(TRAIN, GRID[0], 2))
+        score = validate().scores[GRID[0]]
+        assert score == pytest.approx(brute_force.cross_validate(TRAIN, GRID[0], 2))
     assert scored == [0, 1, 1]
 
 

@@ -27,7 +27,7 @@ def evaluate(spark, function, values, kind="string"):
 
 
 @few_large_examples
-@given(lines=texts("aZ9_ \t 　\u0085​'-.éÉ́ßİМ山²🙂𠮷", 12))
+@given(lines=texts("aZ9_ \t \u3000\u0085\u200b'-.éÉ\u0301ßİМ山²🙂𠮷", 12))
 def test_words_are_those_of_python_string_handling(spark, lines):
     lines = lines + CORPUS_LINES + ["ΟΔΟΣ ΟΔΟΣ, Σ ΟΔΟΣ-Α"]
     expected = [re.sub(r"[^\w\s]", "", line).lower().split() for line in lines]

@@ -30,7 +30,8 @@ def skewed(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_join_equals_a_plain_join(spark, skewed, large_scale, how):
     lookup = spark.range(0, 400, 2).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
-    assert_rows(join_lookup(skewed, lookup, ["key"], how), skewed.join(lookup, "key", how).collect())
+    expected = skewed.join(lookup, "key", how).collect()
+    assert_rows(join_lookup(skewed, lookup, ["key"], how), expected)
 
 
 def test_lookup_join_can_match_null_keys(spark, skewed, either_scale):

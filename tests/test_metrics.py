@@ -40,7 +40,8 @@ def test_errors_equal_mllib(spark):
 
 
 def test_ranking_of_lists_equals_mllib(spark):
-    rows = [([1, 2, 3, 4], [4, 1, 9]), ([5], [5]), ([], [1]), ([1, 2], []), ([7, 8, 9], [9, 8, 7, 6])]
+    rows = [([1, 2, 3, 4], [4, 1, 9]), ([7, 8, 9], [9, 8, 7, 6])]
+    rows += [([5], [5]), ([], [1]), ([1, 2], [])]
     lists = literal_table(spark, rows, LISTS)
     assert_rows(list_metrics(lists, 3), [mllib_metrics(lists, 3)])
 

@@ -38,7 +38,8 @@ def test_fold_in_new_users(spark, odd_dir):
     usable = brute_force.usable(events.values())
     kept = [row for row in usable if row[0] not in USERS and row[1] in MOVIES]
     vectors = brute_force.best_vectors(kept, MOVIES, DEFAULT_SETTINGS.reg_param)
-    expected = [(user, n, list(vectors[user])) for user, n in Counter(row[0] for row in kept).items()]
+    activity = Counter(user for user, _, _ in kept)
+    expected = [(user, n, list(vectors[user])) for user, n in activity.items()]
     assert_rows(models.fold_in_new_users(spark, odd_dir), expected, 1e-5)
 
 

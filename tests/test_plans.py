@@ -62,9 +62,31 @@ def test_strict_ingest_fails_on_a_rejected_line_and_keeps_the_old_table(spark, t
     assert_rows(output.stored("integers").read().select("n"), [(1,), (2,)])
 
 
+def test_finished_tables_are_kept_only_while_input_and_settings_stay_the_same(spark, tmp_path):
+    source, builds = tmp_path / "in", []
+    source.mkdir()
+
+    def build():
+        builds.append(len(builds))
+        return spark.range(1)
+
+    def n_builds_after_run(n_rows=1, settings=None):
+        output = Output(spark, f"{tmp_path}/out")
+        output.resuming(str(source), spark.range(n_rows), settings=settings).table("result", build)
+        return len(builds)
+
+    write_file(source, "first", "1")
+    assert [n_builds_after_run(), n_builds_after_run()] == [1, 1]
+    write_file(source, "first", "12")
+    assert n_builds_after_run() == 2
+    write_file(source, "second", "3")
+    assert [n_builds_after_run(), n_builds_after_run()] == [3, 3]
+    assert [n_builds_after_run(n_rows=2), n_builds_after_run(n_rows=2, settings=5)] == [4, 5]
+
+
 def test_the_descriptive_analysis_resumes_after_a_stop(spark, tmp_path, monkeypatch, capsys):
     command = [
-        *("describe", "--output", f"{tmp_path}/out", "--resume", "--terms", "Lord", "the", "None"),
+        *("describe", "--output", f"{tmp_path}/out", "--terms", "Lord", "the", "None"),
         *("--integers", write_file(tmp_path, "integers", "1\n2\n-3\nx")),
         *("--salaries", write_file(tmp_path, "salaries", "QA 10\nQA 30\nSales 5\nSales")),
         *("--corpus", write_file(tmp_path, "corpus", "Lord, the Lord\n\nThe end")),
@@ -94,7 +116,7 @@ def test_the_study_resumes_and_recommends_with_the_best_setting(
     spark, tmp_path, rating_file, monkeypatch
 ):
     grid = settings_grid(ranks=[1, 2], reg_params=[0.1], max_iters=[2])
-    output = Output(spark, f"{tmp_path}/out", resume=True)
+    output = Output(spark, f"{tmp_path}/out")
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(FactorModel, "save", interrupt)
         study.run_study(rating_file, [11, 21, 777], output, grid=grid)
@@ -115,7 +137,8 @@ def test_the_study_resumes_and_recommends_with_the_best_setting(
     assert FactorModel.load(spark, f"{output.path}/best_model").settings == best
     once = "best_model movie_profiles profile_report ratings recommendations split_errors".split()
     once += "split_rankings split_sizes splits tuning_results user_profiles".split()
-    assert finished_writes(tmp_path / "out") == sorted(once + ["fold_scores"] * 5)
+    assert finished_writes(tmp_path / "out") == sorted(once)
+    assert len(finished_writes(tmp_path / "out" / "fold_scores")) == 5
 
 
 def test_published_recommendations_are_unseen_and_replace_the_earlier_ones(
@@ -135,7 +158,9 @@ def test_the_favourites_report_leaves_places_empty_that_it_cannot_fill(spark, tm
     users, movies = brute_force.fit(rows[:2], SETTINGS)
     output = Output(spark, str(tmp_path))
     assert_rows(
-        study.favourites_report(ratings_table(spark, rows), [trained, untrained], output, 2, SETTINGS),
+        study.favourites_report(
+            ratings_table(spark, rows), [trained, untrained], output, k=2, settings=SETTINGS
+        ),
         [
             (trained, 1, 1, users[trained] @ movies[1], 1, 5.0),
             (trained, 2, None, None, 1, 2.0),

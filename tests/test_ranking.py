@@ -27,7 +27,9 @@ def vectors():
 
 def test_equals_sorting_the_whole_catalogue(spark, vectors, either_scale):
     users, movies = vectors
-    best = ranking.recommend(vectors_table(spark, "user", users), vectors_table(spark, "movie", movies))
+    best = ranking.recommend(
+        vectors_table(spark, "user", users), vectors_table(spark, "movie", movies)
+    )
     assert_rows(best, brute_force.recommend(users, movies, 5))
 
 
@@ -75,6 +77,8 @@ def test_shards_out_of_reach_are_not_scored(spark, large_scale, monkeypatch):
         return score_tiles(requests, *others)
 
     monkeypatch.setattr(ranking, "_score_tiles", counting)
-    best = ranking.recommend(vectors_table(spark, "user", users), vectors_table(spark, "movie", movies))
+    best = ranking.recommend(
+        vectors_table(spark, "user", users), vectors_table(spark, "movie", movies)
+    )
     assert_rows(best, brute_force.recommend(users, movies, 5))
     assert n_requests == [len(users), 0]

@@ -59,6 +59,19 @@ def test_random_split_keeps_every_row_and_draws_copies_separately(spark, odd_dir
     assert_rows(splits.random_split(spark, odd_dir), flagged)
 
 
+def test_random_split_of_files_does_not_depend_on_how_they_are_cut_into_tasks(spark, tmp_path):
+    ratings_table(spark, USABLE).repartition(6).write.parquet(f"{tmp_path}/ratings.parquet")
+    expected = splits.random_split(spark, str(tmp_path)).collect()
+    with session_settings(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        assert_rows(splits.random_split(spark, str(tmp_path)), expected)
+
+
+def test_random_split_takes_rows_that_come_from_no_file(spark):
+    flagged = rows_of(sampling.random_split(ratings_table(spark, odd_ratings())))
+    assert Counter(row[:3] for row in flagged) == Counter(USABLE)
+    assert_about_80_percent([row[3] for row in flagged])
+
+
 def test_exact_split_gives_every_user_their_share(spark, odd_dir):
     flagged = rows_of(splits.stratified_split_exact(spark, odd_dir))
     assert Counter(row[:3] for row in flagged) == Counter(USABLE)

@@ -70,8 +70,9 @@ def test_histogram_places_values_that_doubles_cannot_tell_apart(spark, values, f
 
 def test_sketched_quantiles_of_a_large_group_are_close_in_rank(spark, large_scale):
     n = 1_000_003
-    shuffled = spark.range(n, numPartitions=8).select(F.lit(1).alias("unit"), F.col("id") * 7919 % n)
-    found = sketches.approx_quantiles(shuffled.toDF("unit", "value"), ["unit"], "value", statistics.QUARTILES)
+    ids = spark.range(n, numPartitions=8)
+    shuffled = ids.select(F.lit(1).alias("unit"), (F.col("id") * 7919 % n).alias("value"))
+    found = sketches.approx_quantiles(shuffled, ["unit"], "value", statistics.QUARTILES)
     assert list(found.first()[1:]) == pytest.approx([n / 4, n / 2, 3 * n / 4], abs=n / 10_000)
 
 
@@ -82,7 +83,8 @@ def test_approximate_boxes_are_exact_given_their_quartiles(spark, odd_dir, eithe
     for box in boxes:
         pay = sorted(salary for unit, salary in paid if unit == box.department)
         for name, share in statistics.QUARTILES.items():
-            assert bisect.bisect_left(pay, box[name]) < share * box.n <= bisect.bisect(pay, box[name])
+            quartile = box[name]
+            assert bisect.bisect_left(pay, quartile) < share * box.n <= bisect.bisect(pay, quartile)
         reach = 1.5 * (box.q3 - box.q1)
         inside = [salary for salary in pay if box.q1 - reach <= salary <= box.q3 + reach]
         assert box[-3:] == (inside[0], inside[-1], box.n - len(inside))
@@ -92,7 +94,8 @@ def test_frequent_values_are_found_among_far_more_than_the_sketch_holds(spark, l
     truth = {-1: 50_000, -2: 1000, -3: 499, -4: 100}
     value = F.col("id")
     for key, count in truth.items():
-        value = F.when((F.col("id") % 10 == -key) & (F.col("id") < 10 * count), key).otherwise(value)
+        is_key = (F.col("id") % 10 == -key) & (F.col("id") < 10 * count)
+        value = F.when(is_key, key).otherwise(value)
     rows = spark.range(1_000_000, numPartitions=8).select(value.cast("string").alias("word"))
     found = sketches.approx_frequent_values(rows, "word").collect()
     assert {row.n_total for row in found} == {1_000_000}
@@ -103,7 +106,7 @@ def test_frequent_values_are_found_among_far_more_than_the_sketch_holds(spark, l
 def test_frequent_words_of_the_corpus(spark, sample_dir):
     exact = dict(run_sql(words.WORD_COUNT_CLEAN_SQL, sample_dir).fetchall())
     n_total = sum(exact.values())
-    found = {row.word: row.n_estimate for row in words.approx_frequent_words(spark, sample_dir).collect()}
+    found = {word: n for word, n, _ in words.approx_frequent_words(spark, sample_dir).collect()}
     assert found.keys() >= {word for word, n in exact.items() if n >= n_total / 1000}
     assert found.keys() <= {word for word, n in exact.items() if n >= n_total / 2000}
     assert found == pytest.approx({word: exact[word] for word in found}, abs=n_total / 2000)

@@ -79,7 +79,7 @@ def usable_events(rows: list[tuple]) -> dict[int, tuple]:
     ],
     ids=["words", "best_rated", "latest", "daily"],
 )
-def test_restarts_and_batch_boundaries_do_not_matter(spark, tmp_path, odd_dir, table, start, statement):
+def test_restarts_and_batch_cuts_do_not_matter(spark, tmp_path, odd_dir, table, start, statement):
     assert_matches_sql(Feed(spark, tmp_path, table).run_in_pieces(start), statement, odd_dir)
     assert all(spark.conf.get(setting, None) is None for setting in STATE_SETTINGS)
 
@@ -102,7 +102,8 @@ def test_salary_lines_are_counted_or_quarantined_exactly_once(spark, tmp_path, o
     rejected = f"""
         WITH {PARSED_SALARIES} SELECT line_id, file_id, line FROM parsed_salaries
         WHERE NOT is_valid AND {trimmed("line")} <> ''"""
-    assert_matches_sql(spark.read.parquet(f"{feed.output.path}/salary_quarantine"), rejected, odd_dir)
+    quarantine = spark.read.parquet(f"{feed.output.path}/salary_quarantine")
+    assert_matches_sql(quarantine, rejected, odd_dir)
 
 
 def test_each_scoreable_event_is_scored_once_by_the_saved_model(spark, tmp_path):
