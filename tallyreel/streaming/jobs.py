@@ -134,10 +134,13 @@ class StreamOutput:
         """Start a query with its checkpoint here, and ``STATE_SETTINGS`` where none are set."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = writer.option("checkpointLocation", f"{self.path}/checkpoints/{name}")
-        conf = self.spark.conf
-        unset = [setting for setting in STATE_SETTINGS if conf.get(setting, None) is None]
+        conf, context, settings = self.spark.conf, self.spark.sparkContext, dict(STATE_SETTINGS)
+        if context.master.startswith("local"):
+            # Spark never merges state partitions, and its default of 200 swamps one machine.
+            settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+        unset = [setting for setting in settings if conf.get(setting, None) is None]
         for setting in unset:
-            conf.set(setting, STATE_SETTINGS[setting])
+            conf.set(setting, settings[setting])
         try:
             # A query takes a copy of the settings as it starts.
             return writer.trigger(**trigger).start()
