@@ -4,7 +4,7 @@ A test row is scoreable if both its user and its movie have training rows. Users
 after their test rows have been aggregated, so a very active one skews nothing.
 """
 
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,43 +47,33 @@ def split_coverage(splits: Splits) -> DataFrame:
 
     Cold users and movies have test rows but no training rows; untested users the reverse.
     """
-    movies = checkpointed(splits.first_tiers("movie_id", "movie_tier"))
-    tiers = F.min("tier").alias("user_tier"), F.max("tier").alias("last_tier")
-    n_train = [F.count_if(F.col("tier") <= split.fraction) for split in splits.each]
-    sizes = F.map_from_arrays(F.lit([split.name for split in splits.each]), F.array(*n_train))
-    users = checkpointed(splits.rows.groupBy("user_id").agg(*tiers, sizes.alias("n_train")))
+    sizes = checkpointed(splits.rows.groupBy("movie_id", "tier").count())
+    movies = sizes.groupBy("movie_id").agg(F.min("tier").alias("movie_tier"))
     tested = (
         join_lookup(splits.test_rows(), movies, ["movie_id"])
-        .groupBy("split", "fraction", "user_id")
+        .groupBy("split", "user_id")
         .agg(F.count("*").alias("n_test"), F.count_if(_is_trained("movie")).alias("n_known"))
-        .join(users, "user_id")
     )
-    figures = [
-        tested.groupBy("split").agg(
-            F.sum("n_test").alias("n_test"),
-            F.sum(F.when(_is_trained("user"), F.col("n_known"))).alias("n_scoreable"),
-        ),
-        splits.in_each(users)
+    users = splits.in_each(splits.first_tiers("user_id", "user_tier"))
+    of_users = (
+        users.join(tested, ["split", "user_id"], "left")
         .groupBy("split")
         .agg(
-            F.sum(F.col("n_train")[F.col("split")]).alias("n_train"),
+            F.sum("n_test").alias("n_test"),
+            F.sum(F.when(_is_trained("user"), F.col("n_known"))).alias("n_scoreable"),
             F.count_if(~_is_trained("user")).alias("n_cold_users"),
-            F.count_if(F.col("last_tier") <= F.col("fraction")).alias("n_untested_users"),
-        ),
-        splits.in_each(movies)
-        .groupBy("split")
-        .agg(F.count_if(~_is_trained("movie")).alias("n_cold_movies")),
-    ]
-    report = reduce(partial(DataFrame.join, on="split", how="left"), figures, splits.names())
-    return report.fillna(0).select(
-        "split",
-        "n_train",
-        "n_test",
-        "n_scoreable",
-        "n_cold_users",
-        "n_cold_movies",
-        "n_untested_users",
+            F.count_if(F.col("n_test").isNull()).alias("n_untested_users"),
+        )
     )
+    cold_movies = splits.in_each(movies).where(~_is_trained("movie"))
+    figures = [
+        splits.trained_in(sizes).groupBy("split").agg(F.sum("count").alias("n_train")),
+        of_users,
+        cold_movies.groupBy("split").agg(F.count("*").alias("n_cold_movies")),
+    ]
+    report = reduce(lambda left, right: left.join(right, "split", "left"), figures, splits.names())
+    missed = ["n_cold_users", "n_cold_movies", "n_untested_users"]
+    return report.select("split", "n_train", "n_test", "n_scoreable", *missed).fillna(0)
 
 
 def _per_scoreable_user(splits: Splits, *aggregates: Column) -> DataFrame:

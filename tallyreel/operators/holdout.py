@@ -47,6 +47,11 @@ class Split:
     def test(self) -> DataFrame:
         return usable(self.ratings).where(~self._is_train).distinct()
 
+    @property
+    def test_pairs(self) -> DataFrame:
+        """The distinct user-movie pairs of the test rows, each with its highest ``rating``."""
+        return self.test.groupBy(*PAIR).agg(F.max("rating").alias("rating"))
+
     @property
     def _is_train(self) -> Column:
         return draw(PAIR, self.seed) < draw_limit(self.fraction)
@@ -77,11 +82,9 @@ class Splits:
         """The test rows of each ``split``."""
         return self.tested_in(self._with_tier(self._ascending[0].test))
 
-    def test_pairs(self, *aggregates: Column) -> DataFrame:
-        """The distinct user-movie pairs of :meth:`test_rows`, with aggregates of their rows."""
-        test = self._ascending[0].test
-        pairs = test.groupBy(*PAIR).agg(*aggregates) if aggregates else test[list(PAIR)].distinct()
-        return self.tested_in(self._with_tier(pairs))
+    def test_pairs(self) -> DataFrame:
+        """The :attr:`Split.test_pairs` of each ``split``."""
+        return self.tested_in(self._with_tier(self._ascending[0].test_pairs))
 
     def first_tiers(self, key: str, name: str) -> DataFrame:
         """Per user or movie, under ``name``, the smallest fraction that gives it training rows."""

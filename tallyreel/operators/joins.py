@@ -4,16 +4,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, FloatType, StringType, StructField
+from pyspark.sql.types import ArrayType, FloatType, NumericType, StructField
 
 from tallyreel.limits import BROADCAST_BYTES
 from tallyreel.operators.skew import find_hot_keys
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure a table of numbers, strings and arrays of numbers against ``BROADCAST_BYTES``."""
+    """Add up the size of a table's values and compare it with ``BROADCAST_BYTES``."""
     row_bytes = sum((_field_bytes(field) for field in rows.schema), start=F.lit(16))
-    (size,) = rows.agg(F.sum(row_bytes)).first()
+    [(size,)] = rows.agg(F.sum(row_bytes)).collect()
     return (size or 0) <= BROADCAST_BYTES.of(rows.sparkSession)
 
 
@@ -83,9 +83,10 @@ def except_distinct(rows: DataFrame, others: DataFrame) -> DataFrame:
 
 
 def _field_bytes(field: StructField) -> Column:
-    if isinstance(field.dataType, StringType):
-        return 16 + F.zeroifnull(F.octet_length(field.name))
-    if isinstance(field.dataType, ArrayType):
-        item_bytes = 4 if isinstance(field.dataType.elementType, FloatType) else 8
-        return 24 + item_bytes * F.zeroifnull(F.array_size(field.name))
-    return F.lit(8)
+    kind, value = field.dataType, F.col(field.name)
+    if isinstance(kind, NumericType):
+        return F.lit(8)
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        item_bytes = 4 if isinstance(kind.elementType, FloatType) else 8
+        return 24 + item_bytes * F.zeroifnull(F.array_size(value))
+    return 16 + F.zeroifnull(F.octet_length(value.cast("string")))

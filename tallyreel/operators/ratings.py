@@ -39,7 +39,7 @@ def rating_series(ratings: DataFrame, key: str) -> DataFrame:
     An id that occurs only in unusable rows keeps its place, with no ratings.
     """
     rating = F.when(is_usable(), F.col("rating"))
-    stats = ratings.dropna(subset=key).groupBy(key).agg(*_mean_and_count(rating))
+    stats = ratings.where(F.col(key).isNotNull()).groupBy(key).agg(*_mean_and_count(rating))
     return with_positions(stats, [key]).select(key, "pos", "avg_rating", "n_ratings")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyreel.limits import FAN_IN
 from tallyreel.operators.joins import join_groups, join_lookup
-from tallyreel.operators.statistics import QUARTILES, group_moments, is_within_fences
+from tallyreel.operators.statistics import QUARTILES, group_moments, is_within_fences, with_integer
 from tallyreel.workspace import checkpointed
 
 # A KLL sketch is exact up to this many values. Beyond, its ranks are off by about n / 100,000.
@@ -34,7 +34,7 @@ def approx_quantiles(
     Each is one of the group's values. The KLL sketch keeps all 64 bits, whereas
     ``percentile_approx`` passes values through doubles.
     """
-    sketches = _by_group_and_lane(rows.dropna(subset=value), by).agg(
+    sketches = _by_group_and_lane(with_integer(rows, value), by).agg(
         F.kll_sketch_agg_bigint(value, accuracy).alias("sketch")
     )
     merged = sketches.groupBy(*by).agg(F.kll_merge_agg_bigint("sketch", accuracy).alias("sketch"))
@@ -55,11 +55,11 @@ def approx_box_stats(
     rows: DataFrame, by: Sequence[str], value: str, accuracy: int = QUANTILE_ACCURACY
 ) -> DataFrame:
     """Box plot numbers from approximate quartiles; whiskers and outliers are exact given those."""
-    # Sketches are randomised, so the quartiles are fixed before rows are judged by them.
+    # Sketches are randomised, so the quartiles are fixed before rows are compared with them.
     quartiles = checkpointed(approx_quantiles(rows, by, value, QUARTILES, accuracy))
     inside = is_within_fences(value)
     return (
-        join_lookup(rows.dropna(subset=value), quartiles, by, match_nulls=True)
+        join_lookup(with_integer(rows, value), quartiles, by, match_nulls=True)
         .groupBy(*by)
         .agg(
             F.count("*").alias("n"),

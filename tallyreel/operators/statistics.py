@@ -11,6 +11,7 @@ from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tallyreel.functions.numeric import is_even, widened
 from tallyreel.operators.joins import join_lookup
@@ -24,9 +25,17 @@ QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
 WHISKER_REACH = 1.5
 
 
+def with_integer(rows: DataFrame, value: str) -> DataFrame:
+    """The rows that have a value. Fractions are refused, since exact sums would lose them."""
+    kind = rows.schema[value].dataType
+    if not isinstance(kind, IntegralType):
+        raise TypeError(f"The column {value} must hold integers, not {kind.simpleString()}.")
+    return rows.where(F.col(value).isNotNull())
+
+
 def parity_counts(rows: DataFrame, value: str) -> DataFrame:
     """How many values are ``even`` and how many ``odd``; one row per parity that occurs."""
-    counts = rows.dropna(subset=value).groupBy(is_even(F.col(value)).alias("is_even")).count()
+    counts = with_integer(rows, value).groupBy(is_even(F.col(value)).alias("is_even")).count()
     parity = F.when(F.col("is_even"), "even").otherwise("odd")
     return counts.select(parity.alias("parity"), F.col("count").alias("n"))
 
@@ -47,7 +56,7 @@ def moments(value: str) -> list[Column]:
 
 def group_moments(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """The :func:`moments` of each group, of a table or of a stream."""
-    return rows.dropna(subset=value).groupBy(*by).agg(*moments(value))
+    return with_integer(rows, value).groupBy(*by).agg(*moments(value))
 
 
 def group_stats(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
@@ -68,7 +77,7 @@ def group_stats(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
 
 def value_counts(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """One row per group and distinct value, with its ``n_rows``."""
-    return rows.dropna(subset=value).groupBy(*by, value).agg(F.count("*").alias("n_rows"))
+    return with_integer(rows, value).groupBy(*by, value).agg(F.count("*").alias("n_rows"))
 
 
 def box_stats(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
@@ -106,7 +115,7 @@ def outliers(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
 
 
 def is_within_fences(value: str) -> Column:
-    """Whether the value is no outlier, judged by the columns ``q1`` and ``q3`` of its row."""
+    """Whether the value is no outlier, going by the columns ``q1`` and ``q3`` of its row."""
     return F.col(value).between(*_fences())
 
 
@@ -116,7 +125,8 @@ def histogram(rows: DataFrame, value: str, n_bins: int = 20) -> DataFrame:
     A bin includes its lower edge, and the last one its upper edge too. If all values are equal,
     the range is widened by a half on each side. Without values there are no bins.
     """
-    lowest, highest = rows.agg(F.min(value), F.max(value)).first()
+    rows = with_integer(rows, value)
+    [(lowest, highest)] = rows.agg(F.min(value), F.max(value)).collect()
     schema = "bin bigint, bin_low double, bin_high double, n bigint"
     if lowest is None:
         return literal_table(rows.sparkSession, [], schema)
@@ -131,7 +141,7 @@ def histogram(rows: DataFrame, value: str, n_bins: int = 20) -> DataFrame:
     for first in map(math.ceil, edges[1:-1]):
         if first <= highest:
             bin_number += (F.col(value) >= first).cast("bigint")
-    filled = rows.dropna(subset=value).groupBy(bin_number.alias("bin")).agg(F.count("*").alias("n"))
+    filled = rows.groupBy(bin_number.alias("bin")).agg(F.count("*").alias("n"))
     bins = literal_table(rows.sparkSession, empty_bins, schema)
     return bins.drop("n").join(filled, "bin", "left").fillna(0, "n")
 

@@ -34,6 +34,8 @@ def recommend(
     not to be recommended. The result has ``user_id``, ``rank``, ``movie_id``, ``score`` and
     ``n_candidates``, the number of movies that were open to the user.
     """
+    if k < 1:
+        raise ValueError(f"At least one movie per user must be asked for, not {k}.")
     users, movies = users.select("user_id", "factors"), movies.select("movie_id", "factors")
     seen = None if seen is None else seen.select(*PAIR).distinct()
     if fits_broadcast(movies):

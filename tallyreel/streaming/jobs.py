@@ -26,6 +26,16 @@ STATE_SETTINGS = {
 }
 
 
+def holds_batch(table: StoredTable, batch_id: int) -> bool:
+    """Whether this is a repeat of the batch that the table took in last."""
+    if table.has_reached(batch_id + 1):
+        raise RuntimeError(
+            f"{table.path} holds batch {table.mark}, but the query is at batch {batch_id}. "
+            "Its checkpoint was lost or reset; start the job on a new output folder."
+        )
+    return table.mark == batch_id
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """Running queries, and ``read`` for what they have written so far."""
@@ -36,8 +46,9 @@ class StreamJob:
     def finish(self) -> DataFrame:
         """Wait for the queries to end and return the result. If one fails, all are stopped."""
         try:
-            while not all([query.awaitTermination(1) for query in self.queries]):
-                pass
+            running = self.queries
+            while running:
+                running = [query for query in running if not query.awaitTermination(timeout=1)]
         finally:
             self.stop()
         return self.read()
@@ -162,7 +173,7 @@ class StreamOutput:
         table = open_table()
 
         def write_once(batch: DataFrame, batch_id: int) -> None:
-            if table.has_reached(batch_id):
+            if holds_batch(table, batch_id):
                 # The batch still has to run, or its changes to the query's state would be lost.
                 batch.write.format("noop").mode("append").save()
             else:

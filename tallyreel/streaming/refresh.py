@@ -20,7 +20,7 @@ from tallyreel.recommender.model import FactorModel
 from tallyreel.recommender.ranking import recommend
 from tallyreel.recommender.settings import DEFAULT_SETTINGS, AlsSettings
 from tallyreel.sources.stored import KeyedTable, StoredTable
-from tallyreel.streaming.jobs import StreamJob, StreamOutput
+from tallyreel.streaming.jobs import StreamJob, StreamOutput, holds_batch
 from tallyreel.workspace import checkpointed
 
 # The batch id under which the first model and lists, made before any event, are stored.
@@ -75,12 +75,12 @@ class _Refresher:
 
     def take_in(self, batch: DataFrame, batch_id: int) -> None:
         batch = checkpointed(batch)
-        if not self._arrivals.has_reached(batch_id):
+        if not holds_batch(self._arrivals, batch_id):
             self._arrivals.add(batch, batch_id)
-        if self._lists.has_reached(batch_id):
+        if holds_batch(self._lists, batch_id):
             return
         model = FactorModel.load(self._spark, self._model_path)
-        if StoredTable(self._spark, self._model_path).has_reached(batch_id):
+        if holds_batch(StoredTable(self._spark, self._model_path), batch_id):
             self._replace_all_lists(model, batch_id)
         elif self._is_stale(model):
             self._retrain(batch_id)

@@ -1,4 +1,5 @@
 from collections import Counter
+from itertools import islice
 
 import numpy as np
 import pytest
@@ -104,6 +105,33 @@ def test_no_block_grows_with_a_hot_user_movie_or_row(spark):
     assert max(len(block.weight) for block in packed) <= 2 * 2000
 
 
+@pytest.mark.parametrize("layout", ["whole_users", "routed_vectors"])
+def test_training_goes_on_when_the_cached_blocks_are_lost(spark, model, layout):
+    steps = Steps((als.variant_of(SETTINGS),))
+    with (
+        session_settings(spark, LAYOUTS[layout]),
+        rating_blocks(ratings_table(spark, ROWS), steps) as blocks,
+    ):
+        training = als.Training(blocks, steps)
+        for shared in islice(training.iterations(), SETTINGS.max_iter):
+            spark.catalog.clearCache()
+        assert_rows(training.all_vectors(shared), model.vectors.collect(), 1e-6)
+
+
+def test_routed_vectors_move_to_the_blocks_and_not_the_blocks_to_them(spark):
+    steps = Steps((als.variant_of(SETTINGS),))
+    with (
+        session_settings(spark, LAYOUTS["routed_vectors"] | LAYOUTS["merged_repeats"]),
+        rating_blocks(ratings_table(spark, ROWS), steps) as blocks,
+    ):
+        errors = als.Training(blocks, steps).errors(stops=[1, 2, 3])
+        leaves = errors._jdf.queryExecution().optimizedPlan().collectLeaves()
+        plan = errors._jdf.queryExecution().executedPlan().toString()
+    kinds = Counter(leaves.apply(place).nodeName() for place in range(leaves.size()))
+    assert kinds["InMemoryRelation"] == 3
+    assert "ENSURE_REQUIREMENTS" not in plan
+
+
 def test_held_out_error_is_that_of_mllib_and_beats_movie_means(spark, sample_dir):
     split = Split(read_table(spark, sample_dir, "ratings"))
     rmse = error_metrics("prediction", ["rmse"])

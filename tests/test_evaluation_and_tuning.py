@@ -41,7 +41,7 @@ def predictions_by(key):
     return groups
 
 
-def test_each_split_is_judged_by_a_model_of_its_own_training_rows(spark):
+def test_each_split_gets_a_model_of_its_own_training_rows(spark):
     expected = []
     for name, fraction in (("80/20", 0.8), ("70/30", 0.7)):
         train, test = brute_force.split(odd_ratings(), fraction)
@@ -176,5 +176,6 @@ def test_the_tradeoff_marks_the_settings_that_nothing_faster_beats(split):
     assert len(rows) == len(GRID)
     assert 0 < seconds[3, 1] < seconds[3, 2]
     for row in rows:
+        assert row.n_parameters == (len(USERS) + len(MOVIES)) * row.rank
         rivals = [other for other in rows if other.train_seconds <= row.train_seconds]
         assert row.is_efficient == (row.rmse == min(other.rmse for other in rivals))

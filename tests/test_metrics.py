@@ -59,8 +59,8 @@ def test_unordered_ranking_equals_mllib_on_the_held_out_lists(spark):
 
 
 def test_ranking_by_score_follows_the_scores_and_counts_unscored_likes_as_missed(spark):
-    rows = [(1, 10, False, 2.0), (1, 11, True, 5.0), (1, 12, True, None), (2, 10, True, None)]
-    pairs = literal_table(spark, rows, "user_id int, movie_id int, is_liked boolean, score double")
+    rows = [(1, 10, 3.5, 2.0), (1, 11, 4.0, 5.0), (1, 12, 5.0, None), (2, 10, 4.0, None)]
+    pairs = literal_table(spark, rows, "user_id int, movie_id int, rating double, score double")
     assert_rows(
         metrics.ranking_by_score(pairs, "score", ks=[1, 4]),
         [(1, 1, 1.0, 0.5, 2 / 3), (4, 1, 0.25, 0.5, 1 / 3)],

@@ -67,6 +67,11 @@ def test_without_users_or_movies_there_are_no_rows(spark, vectors, either_scale)
     assert ranking.recommend(users, movies.limit(0)).isEmpty()
 
 
+def test_at_least_one_movie_must_be_asked_for(spark):
+    with pytest.raises(ValueError, match="At least one"):
+        ranking.recommend(vectors_table(spark, "user", {}), vectors_table(spark, "movie", {}), k=0)
+
+
 def test_shards_out_of_reach_are_not_scored(spark, large_scale, monkeypatch):
     users = {key: np.ones(1) for key in range(10)}
     movies = {key: np.array([float(key)]) for key in range(1, 101)}

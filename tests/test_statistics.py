@@ -39,6 +39,12 @@ def test_values_at_the_64_bit_limits_stay_exact(spark, stats):
     assert_rows(stats(too_large, ["unit"], "value").select("total", "mean"), [(None, 2.0**63)])
 
 
+@pytest.mark.parametrize("stats", [statistics.group_stats, sketches.approx_group_stats])
+def test_fractional_values_are_refused(spark, stats):
+    with pytest.raises(TypeError, match="must hold integers"):
+        stats(values_table(spark, [1]).withColumn("value", F.lit(0.5)), ["unit"], "value")
+
+
 def test_box_plot_numbers_equal_numpy(spark, either_scale):
     values = (10 * np.random.default_rng(1).standard_t(2, 402)).astype(int)
     q1, q2, q3 = np.percentile(values, [25, 50, 75])

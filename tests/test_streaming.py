@@ -158,6 +158,14 @@ def test_few_events_renew_their_users_and_many_retrain_the_model(spark, tmp_path
     assert len(list(tmp_path.glob("out/model/*/_SUCCESS"))) == 2
 
 
+def test_a_job_refuses_a_table_that_is_ahead_of_its_checkpoint(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "corpus_lines")
+    feed.deliver([(1, 1, "word")])
+    StoredTable(spark, f"{feed.output.path}/word_counts").add(spark.range(0), mark=5)
+    with pytest.raises(StreamingQueryException, match="checkpoint was lost"):
+        feed.run(lines.keep_word_counts)
+
+
 def test_a_running_job_can_be_read_and_stopped(spark, tmp_path):
     feed = Feed(spark, tmp_path, "corpus_lines")
     output = StreamOutput(spark, feed.output.path, every="100 milliseconds")
