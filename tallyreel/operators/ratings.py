@@ -70,7 +70,9 @@ def movie_lists(ratings: DataFrame) -> DataFrame:
     Pairs are counted first, so however much a user rates, their task gets each movie once.
     """
     pairs = usable(ratings).groupBy(*PAIR).count()
-    return pairs.groupBy("user_id").agg(
+    # Partial lists would be no smaller than the pairs, so the pairs are shuffled as they are.
+    users = pairs.repartition("user_id").groupBy("user_id")
+    return users.agg(
         F.sum("count").alias("n_ratings"),
         F.sort_array(F.collect_list("movie_id")).alias("movie_ids"),
     )

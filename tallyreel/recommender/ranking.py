@@ -10,7 +10,7 @@ import math
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tallyreel.functions.partitions import hash_bucket
@@ -24,6 +24,9 @@ from tallyreel.workspace import checkpointed
 # Scoring costs far more than the size of a user's row suggests, so tasks are sized by users.
 _USERS_PER_TASK = 5000
 
+# Smaller tiles spread the work better, but each needs a copy of its shard.
+_SHARD_TO_TILE_RATIO = 10
+
 
 def recommend(
     users: DataFrame, movies: DataFrame, k: int = 5, seen: DataFrame | None = None
@@ -53,8 +56,7 @@ def _against_broadcast(
             yield from best_movies(pa.table(batch), catalogue.value, k).to_batches()
 
     n_tasks = min(max_tasks(users.sparkSession), 1 + users.count() // _USERS_PER_TASK)
-    requests = _with_seen(users.repartition(n_tasks, "user_id"), seen, ["user_id"])
-    return requests.mapInArrow(score, RECOMMENDATION_SCHEMA)
+    return _with_seen(users, seen, ["user_id"], n_tasks).mapInArrow(score, RECOMMENDATION_SCHEMA)
 
 
 def _against_shards(
@@ -62,7 +64,7 @@ def _against_shards(
 ) -> DataFrame:
     measured = movies.withColumn("length", _length())
     by_length = with_positions(measured, [F.desc("length"), "movie_id"])
-    shard = F.floor((F.col("pos") - 1) / _tile_size(users))
+    shard = F.floor((F.col("pos") - 1) / _shard_size(users.sparkSession))
     movies = checkpointed(by_length.withColumn("shard", shard))
     if seen is not None:
         seen = checkpointed(join_lookup(seen, movies.select("movie_id", "shard"), ["movie_id"]))
@@ -99,12 +101,16 @@ def _score_tiles(
     A shard's requests are cut into tiles of bounded size, and the shard is copied to each tile.
     """
     requests = requests.withColumn("shard", F.col("shard").cast("bigint"))
-    n_tiles = F.ceil(F.count("*") / _tile_size(requests)).cast("int").alias("n_tiles")
+    n_tasks = max_tasks(requests.sparkSession)
+    tile_size = math.ceil(_shard_size(requests.sparkSession) / _SHARD_TO_TILE_RATIO)
+    n_tiles = F.ceil(F.count("*") / tile_size).cast("int").alias("n_tiles")
     tilings = checkpointed(requests.groupBy("shard").agg(n_tiles))
-    users = join_lookup(_with_seen(requests, seen, ["user_id", "shard"]), tilings, ["shard"])
+    users = _with_seen(requests, seen, ["user_id", "shard"], n_tasks)
+    users = join_lookup(users, tilings, ["shard"])
     users = users.withColumn("tile", hash_bucket(["user_id"], F.col("n_tiles")))
     tiles = F.sequence(F.lit(0), F.col("n_tiles") - 1)
-    copies = join_lookup(movies, tilings, ["shard"]).withColumn("tile", F.explode(tiles))
+    spread = movies.repartition(n_tasks, "movie_id")
+    copies = join_lookup(spread, tilings, ["shard"]).withColumn("tile", F.explode(tiles))
     groups = _by_tile(users, "user_id", "seen").cogroup(_by_tile(copies, "movie_id"))
     return groups.applyInArrow(
         lambda tile, shard: best_movies(tile, shard, k), RECOMMENDATION_SCHEMA
@@ -112,22 +118,29 @@ def _score_tiles(
 
 
 def _by_tile(rows: DataFrame, *columns: str) -> GroupedData:
-    names = ["shard", "tile", "factors", *columns]
+    tile = ["shard", "tile"]
+    names = [*tile, "factors", *columns]
     # Both sides stem from one table of vectors; new columns let Spark tell them apart.
-    return rows.select(names).toDF(*names).groupBy("shard", "tile")
+    renamed = rows.select(names).toDF(*names)
+    # Tiles are small in bytes but large in work, so Spark must not merge their partitions.
+    return renamed.repartition(max_tasks(rows.sparkSession), *tile).groupBy(tile)
 
 
-def _with_seen(requests: DataFrame, seen: DataFrame | None, key: list[str]) -> DataFrame:
-    """Add the list ``seen``, which is no longer than the broadcast catalogue or one shard."""
+def _with_seen(
+    requests: DataFrame, seen: DataFrame | None, key: list[str], n_tasks: int
+) -> DataFrame:
+    """Add the list ``seen``: distinct movies, so at most a broadcast catalogue or one shard."""
+    requests = requests.repartition(n_tasks, *key)
     if seen is None:
         return requests.withColumn("seen", F.lit(None).cast("array<bigint>"))
-    lists = seen.groupBy(*key).agg(F.collect_list("movie_id").alias("seen"))
-    return requests.join(lists, key, "left")
+    lists = seen.repartition(n_tasks, *key).groupBy(key)
+    return requests.join(lists.agg(F.collect_list("movie_id").alias("seen")), key, "left")
 
 
 def _length() -> Column:
     return F.sqrt(F.aggregate("factors", F.lit(0.0), lambda total, factor: total + factor**2))
 
 
-def _tile_size(rows: DataFrame) -> int:
-    return math.ceil(BLOCK_ROWS.of(rows.sparkSession) / 10)
+def _shard_size(spark: SparkSession) -> int:
+    """A vector takes about as much room as ten ratings."""
+    return math.ceil(BLOCK_ROWS.of(spark) / 10)

@@ -21,8 +21,8 @@ RECOMMENDATION_SCHEMA = (
 LENGTH_MARGIN = 1 + 1e-9
 
 # Scores are held for this many users and movies at a time, so that they stay in the cache.
-_USERS_PER_STEP = 512
-_MOVIES_PER_STEP = 256
+_USERS_PER_STEP = 256
+_MOVIES_PER_STEP = 512
 
 
 def best_movies(users: pa.Table, movies: pa.Table, k: int) -> pa.Table:
@@ -90,6 +90,8 @@ class _Catalogue(NamedTuple):
             table[is_searching.cumsum()[seen_user[here]] - 1, seen_column[here]] = -np.inf
 
             has_news = table.max(axis=1) >= scores[is_searching, -1]
+            if not has_news.any():
+                continue
             users = np.flatnonzero(is_searching)[has_news]
             columns, new_scores = _highest(table[has_news], k)
             all_ids = np.hstack([ids[users], self.ids[run][columns]])
