@@ -51,7 +51,9 @@ def with_running_totals(
     # The cuts come from a sample, so they are fixed before two plans rely on them.
     ranges = checkpointed(ranges)
     piece = ["_range", *by]
-    shifted = join_groups(ranges, F.broadcast(_range_offsets(ranges, amounts, by)), piece, "left")
+    # Hashing the range numbers, as the window would, gives some tasks several ranges.
+    apart = ranges.repartitionById(max(1, ranges.rdd.getNumPartitions()), "_range")
+    shifted = join_groups(apart, F.broadcast(_range_offsets(ranges, amounts, by)), piece, "left")
 
     in_order = Window.partitionBy(*piece).orderBy(*order)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -81,6 +81,13 @@ def test_running_totals_continue_across_ranges(skewed, large_scale, by):
     assert_rows(totals, expected)
 
 
+@pytest.mark.parametrize("by", [[], ["key"]])
+def test_running_totals_give_every_task_a_similar_share(spark, skewed, large_scale, by):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "10"}):
+        totals = with_running_totals(skewed, ["id"], {"sum": F.col("id")}, by)
+        assert largest_partition(totals.where("sum >= 0")) < 1.5 * 3000 / 10
+
+
 def test_top_rows_come_in_order(skewed):
     best = top_rows(skewed, 3, [F.desc("key"), "id"])
     assert rows_of(best) == [(1, 499, 499), (2, 1999, 499), (3, 1498, 498)]
