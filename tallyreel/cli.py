@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,8 @@ LINE_STREAMS = {"ratings": ingest_ratings, "salaries": keep_salary_stats, "words
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tallyreel").setLevel(logging.INFO)
     spark = build_session(f"tallyreel {options.command}", options.master)
     options.run(spark, options).show(options.show, truncate=False)
 

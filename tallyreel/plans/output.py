@@ -1,6 +1,7 @@
 """The folder that a job writes its tables to, and how a stopped job resumes there."""
 
 import hashlib
+import logging
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, replace
@@ -14,6 +15,8 @@ from tallyreel.recommender.model import FactorModel
 from tallyreel.sources.stored import StoredTable
 from tallyreel.workspace import new_folder
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Output:
@@ -66,4 +69,7 @@ class Output:
         return StoredTable(self.spark, f"{self.path}/{name}", **layout)
 
     def _keeps(self, table: StoredTable) -> bool:
-        return self.fingerprint is not None and table.mark == self.fingerprint
+        is_finished = self.fingerprint is not None and table.mark == self.fingerprint
+        if is_finished:
+            _log.info("Keeping %s from an earlier run", table.path)
+        return is_finished

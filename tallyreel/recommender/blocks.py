@@ -1,5 +1,6 @@
 """Ratings grouped into blocks of bounded size, and the two ways of bringing vectors to them."""
 
+import logging
 import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -16,6 +17,8 @@ from tallyreel.operators.ratings import PAIR, RATING_COLUMNS, is_usable
 from tallyreel.recommender.steps import BLOCK_SCHEMA, Steps, pack_block
 from tallyreel.workspace import checkpointed
 
+_log = logging.getLogger(__name__)
+
 # The most that a block's equations may take, should each of its ratings name another movie.
 MAX_EQUATION_BYTES = 256 * MEBIBYTE
 
@@ -129,6 +132,8 @@ def rating_blocks(ratings: DataFrame, steps: Steps, n_at_once: int = 1) -> Itera
     if not can_broadcast:
         # Once Spark knows how the blocks are laid out, it moves only the vectors to meet them.
         packed = packed.repartitionById(n_tasks, "block").sortWithinPartitions("block")
+    strategy = "broadcast" if can_broadcast else "routed"
+    _log.info("Packed %d ratings into %d blocks; vectors are %s", n_ratings, n_blocks, strategy)
     try:
         yield RatingBlocks(packed.persist(), n_blocks, n_tasks, n_split_users > 0, can_broadcast)
     finally:

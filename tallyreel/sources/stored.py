@@ -9,6 +9,7 @@ goes to a new numbered subfolder and counts only once Spark has marked it ``_SUC
 A table consists of its last full write and the additions after it.
 """
 
+import logging
 import re
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
@@ -20,6 +21,8 @@ from pyspark.sql.types import StructType
 from tallyreel.operators.joins import fits_broadcast, join_groups
 from tallyreel.sources.literals import literal_table
 
+_log = logging.getLogger(__name__)
+
 _VERSION_NAME = re.compile(r"(\d{8,})-(full|added)(?:-(-?\d+))?")
 
 
@@ -93,6 +96,7 @@ class StoredTable:
         path = f"{self.path}/{name}" if mark is None else f"{self.path}/{name}-{mark}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(path, partitionBy=self._partition_by)
+        _log.info("Wrote %s", path)
         self._schema = rows.schema
         return _Version(self._last_number, is_full, mark, path)
 
