@@ -1,6 +1,7 @@
 """The ready-made model queries, with their full default settings, on the odd tables."""
 
 from collections import Counter
+from itertools import zip_longest
 
 import pytest
 
@@ -33,6 +34,17 @@ def test_recommend_for_users(spark, odd_dir):
     assert_rows(models.recommend_for_users(spark, odd_dir), expected, 1e-5)
 
 
+def test_recommendations_and_favourites(spark, odd_dir):
+    expected = []
+    for user in (11, 21):
+        given = [row[1:] for row in brute_force.usable(odd_ratings()) if row[0] == user]
+        favourites = sorted(given, key=lambda row: (-row[1], row[0]))[:5]
+        recommended = brute_force.recommend({user: USERS[user]}, MOVIES, 5)
+        for row, favourite in zip_longest(recommended, favourites, fillvalue=(None, None)):
+            expected.append((*row[:4], *favourite))
+    assert_rows(models.recommendations_and_favourites(spark, odd_dir), expected, 1e-5)
+
+
 def test_fold_in_new_users(spark, odd_dir):
     events = {event_id: (user, movie, rating) for event_id, movie, rating, user, *_ in odd_events()}
     usable = brute_force.usable(events.values())
