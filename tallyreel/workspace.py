@@ -3,6 +3,7 @@
 import tempfile
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -34,3 +35,23 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
     return rows.checkpoint()
+
+
+def written(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like :func:`checkpointed`, but as Parquet, so that each reader takes only its own columns.
+
+    The table gets a new folder, which goes when the application ends.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark, purpose)
+    rows.write.parquet(folder)
+    files, path = file_system(spark, folder)
+    files.deleteOnExit(path)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def file_system(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system through which Spark reaches ``location``, and the full path in it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files, files.makeQualified(path)
