@@ -60,15 +60,19 @@ def assert_rows(table: DataFrame, expected: Iterable[Sequence], tolerance: float
         assert _is_close(got, wanted, tolerance), f"{got} != {wanted}"
 
 
-def run_sql(statement: str, data_dir: str) -> duckdb.DuckDBPyRelation:
+def run_sql(
+    statement: str, data_dir: str, tables: Iterable[str] = SCHEMAS
+) -> duckdb.DuckDBPyRelation:
     connection = duckdb.connect()
-    for name in SCHEMAS:
+    for name in tables:
         connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
     return connection.sql(statement)
 
 
-def assert_matches_sql(table: DataFrame, statement: str, data_dir: str) -> None:
-    expected = run_sql(statement, data_dir)
+def assert_matches_sql(
+    table: DataFrame, statement: str, data_dir: str, tables: Iterable[str] = SCHEMAS
+) -> None:
+    expected = run_sql(statement, data_dir, tables)
     assert table.columns == expected.columns
     assert_rows(table, expected.fetchall())
 
