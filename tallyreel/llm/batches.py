@@ -5,17 +5,25 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
+from tallyreel.shipping import ship_package
+
 _ROWS_AT_ONCE = 256
 _BATCH_ROWS = 8192
 _BATCH_VALUES = 4 * 1024 * 1024
 _SIZED = (bytes, str, list, np.ndarray)
 
 
+def map_batches(rows: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` for a function that uses this package."""
+    ship_package(rows.sparkSession)
+    return rows.mapInArrow(function, schema)
+
+
 def map_rows(
     rows: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str
 ) -> DataFrame:
@@ -29,7 +37,7 @@ def map_rows(
             columns = map(pa.array, zip(*results), arrow_schema.types)
             yield pa.record_batch(list(columns), schema=arrow_schema)
 
-    return rows.mapInArrow(run, struct)
+    return map_batches(rows, run, struct)
 
 
 def map_groups(
@@ -66,6 +74,7 @@ def batched_function(function: Callable, return_type: str) -> Callable[..., Colu
                 yield pa.array([result for (result,) in some], arrow_type)
 
     def call(*columns: Column | str) -> Column:
+        ship_package(SparkSession.active())
         named = (F.col(column) if isinstance(column, str) else column for column in columns)
         fields = (column.alias(f"_{place}") for place, column in enumerate(named))
         return F.arrow_udf(run, kind)(F.struct(*fields))

@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyreel.llm.batches import map_batches
 from tallyreel.llm.documents import ids_and_texts
 from tallyreel.llm.tokens import ID_TYPE, DocumentEncoder, bytes_and_offsets, cut_at
 from tallyreel.operators.joins import join_lookup
@@ -83,4 +84,4 @@ def _cut(texts: DataFrame, encoder: DocumentEncoder, max_length: int) -> DataFra
             yield from pa.table(columns).to_batches(_PIECES_AT_ONCE)
 
     schema = "doc_id long, start long, length long, doc_tokens long, place long, ids binary"
-    return texts.mapInArrow(cut, schema).withColumn("task", F.spark_partition_id())
+    return map_batches(texts, cut, schema).withColumn("task", F.spark_partition_id())

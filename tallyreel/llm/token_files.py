@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyreel.limits import MEBIBYTE, max_tasks
-from tallyreel.llm.batches import map_groups, map_rows
+from tallyreel.llm.batches import map_batches, map_groups, map_rows
 from tallyreel.llm.documents import ids_and_texts
 from tallyreel.llm.seekable import FrameReader, FrameWriter
 from tallyreel.llm.tokens import ID_TYPE, DocumentEncoder, bytes_and_offsets
@@ -69,7 +69,7 @@ def write_token_files(
     # This window sees one row for each file.
     before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     start = F.zeroifnull(F.sum("n_tokens").over(before))
-    manifest = in_order.mapInArrow(write, _FILE_SCHEMA).withColumn("start", start)
+    manifest = map_batches(in_order, write, _FILE_SCHEMA).withColumn("start", start)
     manifest.write.parquet(f"{folder}/manifest")
 
 

@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyreel.llm.batches import map_batches
+
 
 class Axes(NamedTuple):
     """Orthonormal directions as columns, and the share of the data's energy along each, falling."""
@@ -50,7 +52,7 @@ def principal_axes(vectors: DataFrame, centred: bool) -> Axes:
         yield pa.record_batch({"cell": np.arange(total.size), "value": total.ravel()})
 
     common = vectors.select("vector").where(F.size("vector") == width)
-    cells = common.mapInArrow(moments, "cell bigint, value double").groupBy("cell").sum("value")
+    cells = map_batches(common, moments, "cell bigint, value double").groupBy("cell").sum("value")
     total = cells.toArrow().sort_by("cell").column(1).to_numpy().reshape(width + 1, width)
     gram, sums = total[:-1], total[-1]
     if centred:
