@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 
 from tallyreel.limits import FAN_IN
 from tallyreel.operators.joins import join_groups, join_lookup
-from tallyreel.operators.statistics import QUARTILES, group_moments, is_within_fences, with_integer
+from tallyreel.operators.statistics import (
+    QUARTILES,
+    group_moments,
+    is_within_fences,
+    with_fences,
+    with_integer,
+)
 from tallyreel.workspace import checkpointed
 
 # A KLL sketch is exact up to this many values. Beyond, its ranks are off by about n / 100,000.
@@ -56,7 +62,7 @@ def approx_box_stats(
 ) -> DataFrame:
     """Box plot numbers from approximate quartiles; whiskers and outliers are exact given those."""
     # Sketches are randomised, so the quartiles are fixed before rows are compared with them.
-    quartiles = checkpointed(approx_quantiles(rows, by, value, QUARTILES, accuracy))
+    quartiles = checkpointed(with_fences(approx_quantiles(rows, by, value, QUARTILES, accuracy)))
     inside = is_within_fences(value)
     return (
         join_lookup(with_integer(rows, value), quartiles, by, match_nulls=True)

@@ -7,6 +7,7 @@ for Spark's ``percentile``.
 
 import math
 from collections.abc import Sequence
+from decimal import Decimal
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -22,7 +23,7 @@ from tallyreel.workspace import checkpointed
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
 
 # How many interquartile ranges a value may lie outside the box before it is an outlier (Tukey).
-WHISKER_REACH = 1.5
+WHISKER_REACH = Decimal("1.5")
 
 
 def with_integer(rows: DataFrame, value: str) -> DataFrame:
@@ -99,8 +100,7 @@ def box_stats(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
 
 def outliers(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """The distinct values beyond their group's fences, with the ``side`` and ``fence`` passed."""
-    low_fence, high_fence = _fences()
-    is_low = F.col(value) < low_fence
+    is_low = F.col(value) < F.col("lowest_inside")
     return (
         _with_quartiles(rows, by, value)
         .where(~is_within_fences(value))
@@ -108,15 +108,32 @@ def outliers(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
             *by,
             value,
             F.when(is_low, "low").otherwise("high").alias("side"),
-            F.when(is_low, low_fence).otherwise(high_fence).alias("fence"),
+            F.when(is_low, F.col("low_fence")).otherwise(F.col("high_fence")).alias("fence"),
             "n_rows",
         )
     )
 
 
+def with_fences(quartiles: DataFrame) -> DataFrame:
+    """From exact ``q1`` and ``q3``, add the fences and the first and last integer between them.
+
+    The arithmetic is decimal, since doubles cannot tell integers beyond 2^53 apart.
+    """
+    q1, q3 = (F.col(name).cast("decimal(22, 2)") for name in ("q1", "q3"))
+    low, high = q1 - (q3 - q1) * WHISKER_REACH, q3 + (q3 - q1) * WHISKER_REACH
+    return quartiles.withColumns(
+        {
+            "low_fence": low.cast("double"),
+            "high_fence": high.cast("double"),
+            "lowest_inside": F.coalesce(F.ceil(low).try_cast("bigint"), F.lit(-(2**63))),
+            "highest_inside": F.coalesce(F.floor(high).try_cast("bigint"), F.lit(2**63 - 1)),
+        }
+    )
+
+
 def is_within_fences(value: str) -> Column:
-    """Whether the value is no outlier, going by the columns ``q1`` and ``q3`` of its row."""
-    return F.col(value).between(*_fences())
+    """Whether the value is no outlier, going by the columns of :func:`with_fences` in its row."""
+    return F.col(value).between(F.col("lowest_inside"), F.col("highest_inside"))
 
 
 def histogram(rows: DataFrame, value: str, n_bins: int = 20) -> DataFrame:
@@ -181,28 +198,25 @@ def discrepancies(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
 
 
 def _with_quartiles(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """The value counts, each beside its group's ``n`` and linearly interpolated quartiles."""
+    """The value counts, each beside its group's ``n``, interpolated quartiles and fences."""
     counts = checkpointed(value_counts(rows, by, value))
     levels = with_running_totals(counts, [value], {"_up_to": F.col("n_rows")}, by)
 
     def quantile(share: float) -> Column:
         place = share * (F.col("_up_to_total") - 1)
-        below = _value_at(value, F.floor(place)).cast("double")
-        above = _value_at(value, F.ceil(place)).cast("double")
-        return below + (above - below) * F.max(place % 1)
+        below = widened(_value_at(value, F.floor(place)))
+        above = widened(_value_at(value, F.ceil(place)))
+        return below + (above - below) * F.max(place % 1).cast("decimal(2, 2)")
 
     quartiles = levels.groupBy(*by).agg(
         F.max("_up_to_total").alias("n"),
         *(quantile(share).alias(name) for name, share in QUARTILES.items()),
     )
-    return join_lookup(counts, checkpointed(quartiles), by, match_nulls=True)
+    rounded = {name: F.col(name).cast("double") for name in QUARTILES}
+    fenced = with_fences(quartiles).withColumns(rounded)
+    return join_lookup(counts, checkpointed(fenced), by, match_nulls=True)
 
 
 def _value_at(value: str, place: Column) -> Column:
     """Aggregate: the value that stands at ``place``, counted from 0, in ascending order."""
     return F.min(F.when(F.col("_up_to") > place, F.col(value)))
-
-
-def _fences() -> tuple[Column, Column]:
-    q1, q3 = F.col("q1").cast("double"), F.col("q3").cast("double")
-    return q1 - WHISKER_REACH * (q3 - q1), q3 + WHISKER_REACH * (q3 - q1)

@@ -1,6 +1,8 @@
 import bisect
 import math
 from collections import Counter
+from fractions import Fraction
+from statistics import quantiles
 
 import numpy as np
 import pytest
@@ -154,3 +156,31 @@ def test_distinct_counts_merge_across_lanes_and_groups(spark, large_scale):
 @pytest.mark.parametrize("query", [salaries.approx_box_stats, words.approx_frequent_words])
 def test_sketches_of_nothing_give_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []
+
+
+@pytest.mark.parametrize(
+    "values",
+    [
+        [2**53] * 7 + [2**53 + 1],
+        [MAX_LONG - step for step in (0, 1, 1, 2, 3, 4, 7, 8, 30)],
+        [MIN_LONG + step for step in (0, 8, 9, 9, 10, 11, 13, 14, 17, 18)],
+        [MIN_LONG, MIN_LONG + 1, 0, MAX_LONG - 1, MAX_LONG],
+        [MIN_LONG, *[MAX_LONG] * 7],
+    ],
+)
+def test_fences_are_exact_in_all_64_bits(spark, values):
+    def inside(q1, q3):
+        return [v for v in values if q1 - (q3 - q1) * 3 / 2 <= v <= q3 + (q3 - q1) * 3 / 2]
+
+    table = values_table(spark, values)
+    q1, q2, q3 = quantiles(map(Fraction, values), method="inclusive")
+    kept = inside(q1, q3)
+    numbers = map(float, (q1, q2, q3, min(q1, *kept), max(q3, *kept)))
+    expected = ("a", len(values), *numbers, len(values) - len(kept))
+    assert_rows(statistics.box_stats(table, ["unit"], "value"), [expected], 0)
+    beyond = [(v, "low" if v < q1 else "high") for v in set(values) - set(kept)]
+    assert_rows(statistics.outliers(table, ["unit"], "value").select("value", "side"), beyond)
+
+    [box] = sketches.approx_box_stats(table, ["unit"], "value").collect()
+    kept = inside(Fraction(box.q1), Fraction(box.q3))
+    assert box[-3:] == (min(kept), max(kept), len(values) - len(kept))
