@@ -93,24 +93,21 @@ def matrix_profile(ratings: DataFrame) -> DataFrame:
         F.avg(rating).alias("avg_rating"),
         F.stddev_samp(rating).alias("std_rating"),
     )
-    rows = usable(ratings)
-    pairs = rows.groupBy(*PAIR).agg(
+    pairs = usable(ratings).groupBy(*PAIR).agg(
         (F.count("*") > 1).alias("is_repeated"),
         (F.min("rating") < F.max("rating")).alias("is_conflicting"),
     )
     repeats = pairs.agg(
+        F.count_distinct("user_id").alias("n_users"),
+        F.count_distinct("movie_id").alias("n_movies"),
         F.count("*").alias("n_pairs"),
         F.count_if("is_repeated").alias("n_repeated_pairs"),
         F.count_if("is_conflicting").alias("n_conflicting_pairs"),
     )
-    users = rows.agg(F.count_distinct("user_id").alias("n_users"))
-    movies = rows.agg(F.count_distinct("movie_id").alias("n_movies"))
     n_cells = F.col("n_users").cast("double") * F.col("n_movies")
-    return _side_by_side([sizes, repeats, users, movies]).select(
+    return _side_by_side([sizes, repeats]).select(
         "n_rows",
         "n_usable",
-        "n_users",
-        "n_movies",
         *repeats.columns,
         F.try_divide("n_pairs", n_cells).alias("density"),
         "avg_rating",

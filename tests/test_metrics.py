@@ -13,7 +13,7 @@ LISTS = "predicted_items array<bigint>, actual_items array<bigint>"
 
 def list_metrics(lists, k):
     actual = F.col("actual_items")
-    hits = metrics.hits_at_k(F.col("predicted_items"), actual, k)
+    hits = F.array_size(F.array_intersect(F.slice("predicted_items", 1, k), actual))
     return lists.agg(*metrics.ranking_metrics(hits, F.array_size(actual), k))
 
 
