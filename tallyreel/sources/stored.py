@@ -4,31 +4,39 @@ Overwriting a folder in place leaves nothing, or a mix, when a job stops halfway
 goes to a new numbered subfolder and counts only once Spark has marked it ``_SUCCESS``::
 
     movie_stats/00000001-full/
-    movie_stats/00000002-added-17/
+    movie_stats/00000018-since2-17/
+    movie_stats/00000019-added-18/
 
-A table consists of its last full write and the additions after it.
+A table consists of its last full write and the additions after it. When additions pile up, the
+latest are merged into one that stands for all ``since`` some number.
 """
 
 import logging
 import re
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyreel.operators.joins import fits_broadcast, join_groups
+from tallyreel.sources.buckets import read_bucketed, write_bucketed
 from tallyreel.sources.literals import literal_table
+from tallyreel.workspace import file_system
 
 _log = logging.getLogger(__name__)
 
-_VERSION_NAME = re.compile(r"(\d{8,})-(full|added)(?:-(-?\d+))?")
+_VERSION_NAME = re.compile(r"(\d{8,})-(full|added|since\d+)(?:-(-?\d+))?")
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 class _Version(NamedTuple):
+    """A write, which stands for all those numbered from ``since`` on; 0 for a full one."""
+
     number: int
-    is_full: bool
+    since: int
     mark: int | None
     path: str
 
@@ -37,7 +45,9 @@ class StoredTable:
     """A table with one writer at a time, which readers see either before or after each write.
 
     A write can carry a ``mark``: a number, such as a batch id, that says which input the table
-    holds. It is committed with the rows, so a job can tell where to go on.
+    holds. It is committed with the rows, so a job can tell where to go on. With ``sort_by``, a
+    filter on the first of those columns skips most of the files' contents. A reader never has to
+    open more than ``max_parts`` folders.
     """
 
     def __init__(
@@ -46,13 +56,16 @@ class StoredTable:
         path: str,
         schema: StructType | None = None,
         partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
+        max_parts: int = 16,
     ):
         self.spark = spark
-        self.path = path.rstrip("/")
+        self._files, folder = file_system(spark, path)
+        self.path = folder.toString()
         self._schema = schema
-        self._partition_by = list(partition_by)
+        self._partition_by, self._sort_by = list(partition_by), list(sort_by)
+        self._max_parts = max_parts
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
         self._live, self._last_number = self._find_versions()
 
     @property
@@ -70,35 +83,56 @@ class StoredTable:
     def read(self) -> DataFrame:
         """The rows as they were when this object was made or last written to."""
         if self._live:
-            return self._scan(self._live)
+            return self._rows_of(self._live)
         if self._schema:
             return literal_table(self.spark, [], self._schema)
         raise FileNotFoundError(f"No finished table at {self.path}")
 
     def replace(self, rows: DataFrame, mark: int | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as read back from it."""
-        self._live = [self._write(rows, is_full=True, mark=mark)]
+        self._live = [self._write(rows, 0, mark)]
         return self.read()
 
     def add(self, rows: DataFrame, mark: int | None = None) -> None:
-        """Add ``rows`` without reading or rewriting those that are there."""
-        self._live.append(self._write(rows, is_full=False, mark=mark))
-
-    def _scan(self, versions: Sequence[_Version]) -> DataFrame:
+        """Add ``rows`` without reading or rewriting the bulk of those that are there."""
+        self._live.append(self._write(rows, self._last_number + 1 if self._live else 0, mark))
+        if len(self._live) > self._max_parts:
+            self._merge_latest()
+
+    def _merge_latest(self) -> None:
+        """A part is rewritten only with as many newer bytes, so each row is rewritten rarely."""
+        folders = (self._hadoop_path(version.path) for version in self._live)
+        sizes = [self._files.getContentSummary(folder).getLength() for folder in folders]
+        first = len(sizes) - 2
+        while first > 0 and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        latest = self._live[first:]
+        self._live[first:] = [self._write(self._rows_of(latest), latest[0].since, self.mark)]
+
+    def _rows_of(self, versions: Sequence[_Version]) -> DataFrame:
+        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
         paths = [version.path for version in versions]
-        if self._schema is None:
-            return self.spark.read.parquet(*paths)
-        return self.spark.read.schema(self._schema).parquet(*paths).select(self._schema.names)
+        if self._partition_by:
+            rows = reduce(DataFrame.unionByName, map(reader.parquet, paths))
+        else:
+            rows = reader.parquet(*paths)
+        return rows.select(self._schema.names) if self._schema else rows
 
-    def _write(self, rows: DataFrame, is_full: bool, mark: int | None) -> _Version:
+    def _write(self, rows: DataFrame, since: int, mark: int | None) -> _Version:
         self._last_number += 1
-        name = f"{self._last_number:08d}-{'full' if is_full else 'added'}"
+        kind = {0: "full", self._last_number: "added"}.get(since, f"since{since}")
+        name = f"{self._last_number:08d}-{kind}"
         path = f"{self.path}/{name}" if mark is None else f"{self.path}/{name}-{mark}"
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(path, partitionBy=self._partition_by)
+        version = _Version(self._last_number, since, mark, path)
+        self._save(rows, version)
         _log.info("Wrote %s", path)
         self._schema = rows.schema
-        return _Version(self._last_number, is_full, mark, path)
+        return version
+
+    def _save(self, rows: DataFrame, version: _Version) -> None:
+        laid_out = rows.orderBy(*self._sort_by) if self._sort_by else rows
+        writer = laid_out.write.options(**_MARK_SUCCESS)
+        writer.parquet(version.path, partitionBy=self._partition_by)
 
     def _find_versions(self) -> tuple[list[_Version], int]:
         """The versions that make up the table, and the highest number that any write has taken."""
@@ -107,24 +141,27 @@ class StoredTable:
         for entry in self._files.listStatus(folder) if self._files.exists(folder) else []:
             if match := _VERSION_NAME.fullmatch(entry.getPath().getName()):
                 number, kind, mark = match.groups()
+                since = {"full": 0, "added": number}.get(kind, kind.removeprefix("since"))
                 mark = None if mark is None else int(mark)
                 path = f"{self.path}/{match.group()}"
-                started.append(_Version(int(number), kind == "full", mark, path))
+                started.append(_Version(int(number), int(since), mark, path))
         live = []
         for version in sorted(started, reverse=True):
-            if self._files.exists(self._hadoop_path(f"{version.path}/_SUCCESS")):
+            is_superseded = live and version.number >= live[-1].since
+            if not is_superseded and self._is_finished(version):
                 live.append(version)
-                if version.is_full:
-                    break
         return live[::-1], max((version.number for version in started), default=0)
 
+    def _is_finished(self, version: _Version) -> bool:
+        return self._files.exists(self._hadoop_path(f"{version.path}/_SUCCESS"))
+
 
 class KeyedTable(StoredTable):
     """A table with one row per ``key``, where a change costs only as much as the changed rows.
 
-    ``merge`` reduces the rows of each key to one with the same columns, for instance by adding
-    them up or by keeping the latest. It is applied on reading, and the table is rewritten in
-    merged form once more than ``max_parts`` writes have piled up.
+    Rows that are added hold each key at most once. ``merge`` reduces the rows of each key to one
+    with the same columns, for instance by adding them up or by keeping the latest, and is applied
+    on reading. A full write is bucketed by the key, so only the changes are shuffled to meet it.
     """
 
     def __init__(
@@ -136,27 +173,26 @@ class KeyedTable(StoredTable):
         schema: StructType | None = None,
         max_parts: int = 16,
     ):
-        super().__init__(spark, path, schema)
-        self._key = key
+        super().__init__(spark, path, schema, max_parts=max_parts)
+        self._key = list(key)
         self._merge = merge
-        self._max_parts = max_parts
 
-    def read(self) -> DataFrame:
-        if len(self._live) <= 1:
-            return super().read()
-        oldest, changes = self._scan(self._live[:1]), self._scan(self._live[1:])
+    def _rows_of(self, versions: Sequence[_Version]) -> DataFrame:
+        if len(versions) == 1:
+            return super()._rows_of(versions)
+        if versions[0].since:
+            return self._merge(super()._rows_of(versions))
+        base = read_bucketed(self.spark, versions[0].path, self._key)
+        changes = super()._rows_of(versions[1:])
         changed_keys = changes.select(*self._key)
-        if not fits_broadcast(changed_keys):
-            return self._merge(oldest.unionByName(changes))
-        # Few keys have changed, so the bulk of the table need not be shuffled.
-        changed, unchanged = (
-            join_groups(oldest, F.broadcast(changed_keys), self._key, how)
-            for how in ("left_semi", "left_anti")
-        )
-        return unchanged.unionByName(self._merge(changed.unionByName(changes)))
-
-    def add(self, rows: DataFrame, mark: int | None = None) -> None:
-        """Merge ``rows``, which hold each key at most once, into the table."""
-        super().add(rows, mark)
-        if len(self._live) > self._max_parts:
-            self.replace(self.read(), mark)
+        # A join that matched nulls could not use the buckets, so such keys are always merged.
+        has_null = reduce(or_, (F.col(name).isNull() for name in self._key))
+        unchanged = base.where(~has_null).join(changed_keys, self._key, "left_anti")
+        changed = base.join(changed_keys, self._key, "left_semi").unionByName(base.where(has_null))
+        return unchanged.unionByName(self._merge(changed.unionByName(changes))).select(base.columns)
+
+    def _save(self, rows: DataFrame, version: _Version) -> None:
+        if version.since:
+            super()._save(rows, version)
+        else:
+            write_bucketed(rows, version.path, self._key, **_MARK_SUCCESS)

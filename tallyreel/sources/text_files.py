@@ -3,6 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyreel.functions.partitions import row_in_partition
+
+_BYTE_ORDER_MARK = "\ufeff"
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per line: the ``file`` it stands in and the ``line`` without its ending."""
@@ -16,7 +20,11 @@ def stream_lines(spark: SparkSession, path: str, max_files_per_batch: int = 10_0
 
 def write_lines(lines: DataFrame, path: str) -> None:
     """Write the column ``line`` as text files into a folder that does not exist yet."""
-    lines.select("line").write.text(path)
+    line = F.col("line")
+    # A reader drops one byte order mark from the start of a file, so a line's own needs another.
+    is_at_risk = (row_in_partition() == 0) & line.startswith(_BYTE_ORDER_MARK)
+    guarded = F.when(is_at_risk, F.concat(F.lit(_BYTE_ORDER_MARK), line)).otherwise(line)
+    lines.select(guarded).write.option("maxRecordsPerFile", 0).text(path)
 
 
 def _with_file(text: DataFrame) -> DataFrame:

@@ -1,3 +1,4 @@
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -12,7 +13,7 @@ from tallyreel.sources import csv_files, text_files
 from tallyreel.sources.literals import literal_table
 from tallyreel.sources.stored import KeyedTable, StoredTable
 from tests.odd_tables import CORPUS_LINES
-from tests.support import MAX_LONG, NAN, assert_rows, lines_table, ratings_table
+from tests.support import MAX_LONG, NAN, assert_rows, final_plan, lines_table, ratings_table
 
 
 def counts_table(spark, **counts):
@@ -29,6 +30,12 @@ def test_lines_survive_a_round_trip_through_text_files(spark, tmp_path):
     assert_rows(lengths, [(line, len(line)) for line in CORPUS_LINES])
 
 
+def test_a_first_line_keeps_its_own_byte_order_mark(spark, tmp_path):
+    lines = ["\ufefffirst", "\ufeffsecond"]
+    text_files.write_lines(lines_table(spark, lines).coalesce(1), f"{tmp_path}/text")
+    assert [row.line for row in text_files.read_lines(spark, f"{tmp_path}/text").collect()] == lines
+
+
 def test_line_endings_do_not_matter(spark, tmp_path):
     (tmp_path / "mixed.txt").write_bytes(b"one\r\n\r\ntwo\nthree")
     lines = text_files.read_lines(spark, str(tmp_path)).collect()
@@ -93,6 +100,41 @@ def test_a_keyed_table_merges_on_reading_and_compacts_itself(spark, tmp_path, ei
     assert len({Path(file).parent for file in reopen().read().inputFiles()}) == 2
 
 
+def test_small_changes_neither_rewrite_nor_shuffle_the_base(spark, tmp_path, large_scale):
+    def reopen():
+        return KeyedTable(spark, f"{tmp_path}/keyed table", ["key"], add_up)
+
+    reopen().replace(spark.range(50_000).selectExpr("md5(string(id)) AS key", "id AS n"))
+    for step in range(20):
+        reopen().add(counts_table(spark, new=1), mark=step)
+    assert [path.name for path in tmp_path.glob("*/*-full*")] == ["00000001-full"]
+    assert reopen().mark == 19
+
+    rows = reopen().read()
+    assert len({Path(file).parent for file in rows.inputFiles()}) == 6
+    assert_rows(rows.agg(F.count("*"), F.sum("n")), [(50_001, sum(range(50_000)) + 20)])
+    plan = final_plan(rows).partition("Initial Plan")[0].splitlines()
+    # A third scan of the base passes on only rows with a null key.
+    is_whole_base = re.compile(r"Bucketed: true, DataFilters: \[isnotnull").search
+    scans = [place for place, line in enumerate(plan) if is_whole_base(line)]
+    assert len(scans) == 2
+    for place in scans:
+        above = next(line for line in plan[place::-1] if re.search("Exchange|Join", line))
+        assert "Join" in above
+    assert not spark.catalog.listTables()
+
+
+def test_many_additions_are_read_from_few_folders(spark, tmp_path):
+    def reopen():
+        return StoredTable(spark, str(tmp_path), partition_by=["key"], max_parts=3)
+
+    for step in range(8):
+        reopen().add(counts_table(spark, a=step, b=step), mark=step)
+    rows = reopen().read()
+    assert_rows(rows.select("key", "n"), [(key, step) for key in "ab" for step in range(8)])
+    assert len({Path(file).parents[1] for file in rows.inputFiles()}) <= 3
+
+
 def fake_session(master, shared_folder=None):
     folders = [None]
     context = SimpleNamespace(
