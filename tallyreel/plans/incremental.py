@@ -1,16 +1,15 @@
 """Stored tables that take in new rating events without rereading the old ratings."""
 
 from datetime import datetime, timedelta
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyreel.operators.events import distinct_events, latest_per_pair, timed_ratings
 from tallyreel.operators.ratings import PAIR, RATING_COLUMNS, usable
-from tallyreel.sources.stored import KeyedTable
-
-_EPOCH = datetime(1970, 1, 1)
-_MICROSECOND = timedelta(microseconds=1)
+from tallyreel.sources.stored import KeyedTable, StoredTable
+from tallyreel.workspace import checkpointed
 
 
 class CurrentRatings:
@@ -51,43 +50,61 @@ class CurrentRatings:
 
 
 class MovieStats:
-    """Each movie's rating count and mean, kept as sums so that a load only has to be added."""
+    """Each movie's rating count and mean, kept as sums so that a load only has to be added.
+
+    A load is first entered in a ledger of the events taken in, and then added to the sums. Both
+    carry its number, so after a stop between the two it is added from the ledger.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = KeyedTable(spark, path, ["movie_id"], self._add_up)
+        self._table = KeyedTable(spark, f"{path}/sums", ["movie_id"], self._add_up)
+        self._ledger = StoredTable(spark, f"{path}/ledger", partition_by=["day"])
 
     def start(self, ratings: DataFrame) -> None:
         """Write the starting table unless there is one."""
         if not self._table.exists:
             self._table.replace(self._sums(usable(ratings), is_added=False))
 
-    def load(self, events: DataFrame, through: datetime) -> None:
-        """Add the events received after the previous load, up to and including ``through`` (UTC).
+    def load(self, events: DataFrame) -> None:
+        """Add the events that no earlier load had, however late they come or often they are offered.
 
-        That time is committed with the sums, so a load that is offered twice counts once. All
-        deliveries of an event share their time of receipt and thus fall into the same load.
+        All deliveries of an event share their day of receipt, so only the ledger's entries for the
+        days of this load are read.
         """
-        mark = (through - _EPOCH) // _MICROSECOND
-        if self._table.has_reached(mark):
-            return
-        received_at = F.col("received_at")
-        new = events.where(received_at <= _zoneless(through))
-        if self._table.mark is not None:
-            new = new.where(received_at > _zoneless(_EPOCH + self._table.mark * _MICROSECOND))
-        self._table.add(self._sums(distinct_events(new), is_added=True), mark)
+        self._add_last_load()
+        day = F.col("received_at").cast("date").alias("day")
+        new = distinct_events(events).select("event_id", "movie_id", "rating", day)
+        if self._ledger.exists:
+            days = [row.day for row in events.select(day).distinct().collect()]
+            known = self._ledger.read().where(F.col("day").isin(days))
+            new = new.join(known.select("event_id"), "event_id", "left_anti")
+        number = (self._ledger.mark or 0) + 1
+        new = checkpointed(new.withColumn("load", F.lit(number)))
+        if not new.isEmpty():
+            self._ledger.add(new.hint("rebalance", "day"), number)
+            self._add_last_load()
 
     def catch_up(self, events: DataFrame, n_loads: int = 3) -> None:
         """Load all events in ``n_loads`` equal spans of time; a stop loses at most one of them."""
-        first, last = events.agg(F.min("received_at"), F.max("received_at")).first()
+        received_at = F.col("received_at")
+        first, last = events.agg(F.min(received_at), F.max(received_at)).first()
         if first is not None:
-            for number in range(1, n_loads + 1):
-                self.load(events, first + (last - first) * number // n_loads)
+            span = last - first + timedelta(microseconds=1)
+            cuts = (_zoneless(first + span * number // n_loads) for number in range(n_loads + 1))
+            for start, end in pairwise(cuts):
+                self.load(events.where((received_at >= start) & (received_at < end)))
 
     def read(self) -> DataFrame:
         """Per movie ``n_ratings``, of which ``n_added`` came from events, and ``avg_rating``."""
         mean = F.col("stars") / F.col("n_ratings")
         return self._table.read().withColumn("avg_rating", mean).drop("stars")
 
+    def _add_last_load(self) -> None:
+        number = self._ledger.mark
+        if number is not None and not self._table.has_reached(number):
+            entries = self._ledger.read().where(F.col("load") == number)
+            self._table.add(self._sums(entries, is_added=True), number)
+
     @classmethod
     def _sums(cls, ratings: DataFrame, is_added: bool) -> DataFrame:
         units = {"n_ratings": F.lit(1), "n_added": F.lit(int(is_added)), "stars": F.col("rating")}
