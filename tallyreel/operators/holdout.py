@@ -7,6 +7,7 @@ distinct others.
 """
 
 from collections.abc import Sequence
+from copy import copy
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from tallyreel.functions.draws import draw, draw_limit, fold_number
 from tallyreel.operators.ratings import PAIR, RATING_COLUMNS, usable
 from tallyreel.sources.literals import literal_table
+from tallyreel.workspace import checkpointed
 
 SPLIT_SEED = 1
 FOLD_SEED = 2
@@ -78,9 +80,16 @@ class Splits:
         self._seed = seed
         self.rows = self._with_tier(usable(ratings))
 
+    def drawn_once(self) -> "Splits":
+        """The same splits with ``rows`` checkpointed, for work that reads them many times."""
+        drawn = copy(self)
+        drawn.rows = checkpointed(self.rows)
+        return drawn
+
     def test_rows(self) -> DataFrame:
         """The test rows of each ``split``."""
-        return self.tested_in(self._with_tier(self._ascending[0].test))
+        held_out = self.rows.where(F.col("tier") > self._ascending[0].fraction)
+        return self.tested_in(held_out.distinct())
 
     def test_pairs(self) -> DataFrame:
         """The :attr:`Split.test_pairs` of each ``split``."""

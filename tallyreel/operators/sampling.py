@@ -1,12 +1,13 @@
 """Samples of a ratings table, and splits that flag its rows. Unusable rows are left out."""
 
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyreel.functions.draws import draw_value
+from tallyreel.functions.draws import draw, draw_value
 from tallyreel.limits import HOT_KEY_ROWS, max_tasks
 from tallyreel.operators.holdout import SPLIT_SEED, TRAIN_FRACTION
 from tallyreel.operators.joins import join_lookup
@@ -66,9 +67,35 @@ def exact_stratified_split(
         placed = _place_within_tasks(hot.other_rows(rows), shuffled).unionByName(
             _place_across_tasks(hot.hot_rows(rows), shuffled)
         )
-    n = F.col("place_total")
-    n_train = F.greatest(F.least(F.floor(fraction * n + 0.5), n - 1), F.lit(1))
-    return placed.select(*RATING_COLUMNS, (F.col("place") <= n_train).alias("is_train"))
+    return placed.select(*RATING_COLUMNS, (F.col("place") <= _quota(fraction)).alias("is_train"))
+
+
+def proportional_splits(
+    ratings: DataFrame, fractions: Sequence[float], seed: int = SPLIT_SEED
+) -> list[tuple[DataFrame, DataFrame]]:
+    """Training and test rows for each fraction, with every user represented in proportion.
+
+    A user trains on their rows with the lowest draws, the same draws that a :class:`Split` uses, so
+    the two differ only where stratifying matters. Test rows are the distinct rows of which no copy
+    trains. Copies are counted before a user's rows are put in order.
+    """
+    counts = usable(ratings).groupBy(*RATING_COLUMNS).count().withColumn("draw", draw(PAIR, seed))
+    order, amounts = ["draw", "movie_id", "rating"], {"place": F.col("count")}
+    placed = checkpointed(with_running_totals(counts, order, amounts, by=["user_id"]))
+
+    def sides(fraction: float) -> tuple[DataFrame, DataFrame]:
+        room = _quota(fraction) - (F.col("place") - F.col("count"))
+        train = _copies(placed.where(room > 0).withColumn("count", F.least("count", room)))
+        return checkpointed(train.drop("copy")), placed.where(room <= 0).select(*RATING_COLUMNS)
+
+    return [sides(fraction) for fraction in fractions]
+
+
+def _quota(fraction: float) -> Column:
+    """How many of a user's ``place_total`` rows train: the exact share, rounded half up."""
+    part, whole = Fraction(str(fraction)).limit_denominator().as_integer_ratio()
+    nearest = F.expr(f"(place_total * {2 * part} + {whole}) div {2 * whole}")
+    return F.greatest(F.least(nearest, F.col("place_total") - 1), F.lit(1))
 
 
 def _place_within_tasks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -82,15 +109,16 @@ def _place_within_tasks(rows: DataFrame, order: Sequence[Column | str]) -> DataF
 
 
 def _place_across_tasks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Number the rows of users who are too large for one task.
+    """Number the rows of users who are too large for one task."""
+    copies = _copies(rows.groupBy(*RATING_COLUMNS).count())
+    return with_running_totals(copies, order, {"place": F.lit(1)}, by=["user_id"])
 
-    Copies are counted and made again in runs, which spreads even a single endlessly repeated row.
-    """
-    run_length = HOT_KEY_ROWS.of(rows.sparkSession)
+
+def _copies(counts: DataFrame) -> DataFrame:
+    """Each row ``count`` times, made in runs, which spreads even one endlessly repeated row."""
+    run_length = HOT_KEY_ROWS.of(counts.sparkSession)
     last_copy = F.col("count") - 1
-    starts = F.sequence(F.lit(0), last_copy, F.lit(run_length))
-    runs = rows.groupBy(*RATING_COLUMNS).count().withColumn("start", F.explode(starts))
+    runs = counts.withColumn("start", F.explode(F.sequence(F.lit(0), last_copy, F.lit(run_length))))
     in_run = F.sequence("start", F.least(F.col("start") + run_length - 1, last_copy))
-    spread = runs.repartition(max_tasks(rows.sparkSession), *RATING_COLUMNS, "start")
-    copies = spread.select(*RATING_COLUMNS, F.explode(in_run).alias("copy"))
-    return with_running_totals(copies, order, {"place": F.lit(1)}, by=["user_id"])
+    spread = runs.repartition(max_tasks(counts.sparkSession), *RATING_COLUMNS, "start")
+    return spread.select(*RATING_COLUMNS, F.explode(in_run).alias("copy"))

@@ -8,7 +8,8 @@ and reads the ratings anew for every model.
 Ratings are grouped into blocks of users once, and never move again. In an iteration,
 
 1. every block receives the vectors of its movies and solves for its users,
-2. it sums its part of those movies' normal equations: one row per movie, however often rated,
+2. it sums its part of those movies' normal equations: one row per movie, however often rated
+   (for a rarely rated movie, the row holds its raters' vectors instead, which take less room),
 3. the parts are shuffled by movie, added up and solved.
 
 A user with too many movies for one block is split over several, and is then solved like a movie.
@@ -21,10 +22,12 @@ from dataclasses import dataclass
 from functools import reduce
 from itertools import islice
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyreel.limits import FAN_IN
+from tallyreel.limits import FAN_IN, max_tasks
+from tallyreel.operators.joins import join_lookup
+from tallyreel.operators.ratings import usable
 from tallyreel.recommender.blocks import RatingBlocks, SharedVectors, map_buckets, rating_blocks
 from tallyreel.recommender.model import FactorModel
 from tallyreel.recommender.settings import DEFAULT_SETTINGS, AlsSettings
@@ -46,9 +49,16 @@ def fit(ratings: DataFrame, settings: AlsSettings = DEFAULT_SETTINGS) -> FactorM
     """
     steps = Steps((variant_of(settings),))
     with rating_blocks(ratings, steps) as blocks:
-        training = Training(blocks, steps)
-        last = next(islice(training.iterations(), settings.max_iter - 1, None))
-        return FactorModel(checkpointed(training.all_vectors(last)), settings)
+        return fit_blocks(blocks, settings)
+
+
+def fit_blocks(
+    blocks: RatingBlocks, settings: AlsSettings, held_out_folds: Collection[int] = ()
+) -> FactorModel:
+    """The same as :func:`fit`, for ratings that are packed already."""
+    training = Training(blocks, Steps((variant_of(settings),), tuple(held_out_folds)))
+    last = next(islice(training.iterations(), settings.max_iter - 1, None))
+    return FactorModel(checkpointed(training.all_vectors(last)), settings)
 
 
 def fold_in(model: FactorModel, ratings: DataFrame) -> DataFrame:
@@ -64,6 +74,38 @@ def fold_in(model: FactorModel, ratings: DataFrame) -> DataFrame:
         return checkpointed(FactorModel(vectors, model.settings).users)
 
 
+def absorb(model: FactorModel, ratings: DataFrame) -> FactorModel:
+    """The vectors that change when the model takes in all ``ratings`` of some users.
+
+    Movies that the model lacks are solved for first, from their raters' tastes as the known movies
+    show them. Then the users are, from all their ratings, so that none is passed over.
+    """
+
+    def labelled(side: str, vectors: DataFrame) -> DataFrame:
+        return vectors.select(F.lit(side), "*").toDF("side", "id", "n_ratings", "factors")
+
+    users = fold_in(model, ratings)
+    unknown = join_lookup(usable(ratings), model.movies.select("movie_id"), ["movie_id"], "left_anti")
+    unknown = checkpointed(unknown)
+    if unknown.isEmpty():
+        return FactorModel(labelled("user", users), model.settings)
+    raters = unknown.select("user_id").distinct().join(users, "user_id", "left")
+    guessed = {"n_ratings": F.lit(1), "factors": F.coalesce("factors", _common_taste(model))}
+    # The loss treats both sides alike, so movies are folded in by swapping the roles.
+    swapped = FactorModel(labelled("movie", raters.withColumns(guessed)), model.settings)
+    movies = labelled("movie", fold_in(swapped, usable(unknown).toDF("movie_id", "user_id", "rating")))
+    users = fold_in(FactorModel(model.side("movie").unionByName(movies), model.settings), ratings)
+    return FactorModel(labelled("user", users).unionByName(movies), model.settings)
+
+
+def _common_taste(model: FactorModel) -> Column:
+    """For a user who has rated no known movie: the mean vector of what everybody has rated."""
+    rank, weight = model.settings.rank, F.col("n_ratings")
+    means = (F.sum(F.col("factors")[place] * weight) / F.sum(weight) for place in range(rank))
+    taste = [rank**-0.5 if mean is None else mean for mean in model.movies.agg(*means).first()]
+    return F.lit(taste).cast("array<float>")
+
+
 def variant_of(settings: AlsSettings) -> Variant:
     """Settings that differ only in ``max_iter`` are one variant, looked at at different times."""
     return Variant(settings.rank, settings.reg_param, settings.seed)
@@ -118,7 +160,8 @@ class Training:
 
     def _solve(self, parts: DataFrame) -> DataFrame:
         """Add up each id's equations, at most ``FAN_IN`` parts at a time, and solve them."""
-        layout = self.blocks.n_blocks, self.blocks.n_tasks
+        n_buckets = self.blocks.n_equation_buckets
+        layout = n_buckets, min(n_buckets, max_tasks(parts.sparkSession))
         fan_in = blocks_per_lane = FAN_IN.of(parts.sparkSession)
         while blocks_per_lane < self.blocks.n_blocks:
             key = ["id", F.floor(F.array_min("blocks") / blocks_per_lane)]

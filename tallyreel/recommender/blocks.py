@@ -4,9 +4,10 @@ import logging
 import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,8 +20,11 @@ from tallyreel.workspace import checkpointed
 
 _log = logging.getLogger(__name__)
 
-# The most that a block's equations may take, should each of its ratings name another movie.
-MAX_EQUATION_BYTES = 256 * MEBIBYTE
+# The most that a block may send in a pass, should each of its ratings name another movie.
+MAX_SENT_BYTES = 512 * MEBIBYTE
+
+# About so many bytes of equations are added up and solved at a time.
+SOLVED_BYTES = 64 * MEBIBYTE
 
 # Below this many ratings, another task costs more than it saves.
 MIN_BLOCK_ROWS = 100_000
@@ -36,8 +40,10 @@ class RatingBlocks:
     rows: DataFrame
     n_blocks: int
     n_tasks: int
+    n_equation_buckets: int
     has_split_users: bool
     can_broadcast: bool
+    broadcasts: list[Broadcast] = field(default_factory=list)
 
     def apply(self, step: Step, schema: str) -> DataFrame:
         """Apply a step to one block at a time, where it lies."""
@@ -65,6 +71,7 @@ class BroadcastVectors:
     def __init__(self, blocks: RatingBlocks, vectors: DataFrame):
         self._blocks = blocks
         self._table = vectors.sparkSession.sparkContext.broadcast(vectors.drop("blocks").toArrow())
+        blocks.broadcasts.append(self._table)
 
     @property
     def vectors(self) -> DataFrame:
@@ -95,12 +102,13 @@ SharedVectors = BroadcastVectors | RoutedVectors
 
 @contextmanager
 def rating_blocks(ratings: DataFrame, steps: Steps, n_at_once: int = 1) -> Iterator[RatingBlocks]:
-    """Pack the usable ratings for trainings like ``steps``; with a held-out fold, keep ``fold``.
+    """Pack the usable ratings for trainings like ``steps``; with held-out folds, keep ``fold``.
 
-    ``n_at_once`` says how many trainings will share the cluster's cores.
+    ``n_at_once`` says how many trainings will share the cluster's cores. The blocks and the vectors
+    sent to them are freed on leaving, so results must be collected or checkpointed before.
     """
     spark = ratings.sparkSession
-    fold = [] if steps.held_out_fold is None else ["fold"]
+    fold = ["fold"] if steps.held_out_folds else []
     rows = ratings.where(is_usable()).select(*RATING_COLUMNS, *fold)
 
     counts = rows.groupingSets([["user_id"], ["movie_id"]], *PAIR).count()
@@ -109,13 +117,13 @@ def rating_blocks(ratings: DataFrame, steps: Steps, n_at_once: int = 1) -> Itera
         F.zeroifnull(F.sum(per_user)), F.zeroifnull(F.max(per_user)), F.count("movie_id")
     ).collect()
 
-    block_size = BLOCK_ROWS.of(spark)
-    equation_bytes = 8 * sum(steps.equation_widths)
-    if n_movies * equation_bytes > MAX_EQUATION_BYTES:
-        block_size = min(block_size, math.ceil(MAX_EQUATION_BYTES / equation_bytes))
+    block_size = min(BLOCK_ROWS.of(spark), MAX_SENT_BYTES // (8 * steps.example_width))
     n_cores = math.ceil(spark.sparkContext.defaultParallelism / n_at_once)
     n_blocks = _count_blocks(n_ratings, block_size, n_cores)
     n_tasks = min(n_blocks, max_tasks(spark))
+    n_summed = n_movies * sum(steps.equation_widths)
+    n_sent = min(n_blocks * n_summed, n_ratings * steps.example_width)
+    n_buckets = max(n_blocks, math.ceil(8 * (n_sent + n_summed) / SOLVED_BYTES))
 
     piece_size, n_split_users, placed_by = math.ceil(block_size / 4), 0, ["user_id"]
     if largest_user > piece_size:
@@ -134,10 +142,14 @@ def rating_blocks(ratings: DataFrame, steps: Steps, n_at_once: int = 1) -> Itera
         packed = packed.repartitionById(n_tasks, "block").sortWithinPartitions("block")
     strategy = "broadcast" if can_broadcast else "routed"
     _log.info("Packed %d ratings into %d blocks; vectors are %s", n_ratings, n_blocks, strategy)
+    layout = n_blocks, n_tasks, n_buckets, n_split_users > 0, can_broadcast
+    blocks = RatingBlocks(packed.persist(), *layout)
     try:
-        yield RatingBlocks(packed.persist(), n_blocks, n_tasks, n_split_users > 0, can_broadcast)
+        yield blocks
     finally:
         packed.unpersist()
+        for broadcast in blocks.broadcasts:
+            broadcast.destroy()
 
 
 def map_buckets(

@@ -27,17 +27,21 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
 
 
-def to_bytes(matrix: np.ndarray) -> pa.Array:
-    """The rows of a matrix of doubles as a binary column, which Spark moves without looking in."""
-    offsets = pa.array(np.arange(len(matrix) + 1) * 8 * matrix.shape[1], pa.int32())
+def to_bytes(matrix: np.ndarray, n_rows: np.ndarray | None = None) -> pa.Array:
+    """A matrix of doubles as a binary column, which Spark moves without looking in.
+
+    Each value holds one row, or as many as ``n_rows`` says.
+    """
+    starts = np.arange(len(matrix) + 1) if n_rows is None else np.append(0, n_rows.cumsum())
+    offsets = pa.array(starts * 8 * matrix.shape[1], pa.int32())
     buffers = [None, offsets.buffers()[1], pa.py_buffer(matrix.ravel())]
-    return pa.Array.from_buffers(pa.binary(), len(matrix), buffers)
+    return pa.Array.from_buffers(pa.binary(), len(starts) - 1, buffers)
 
 
-def from_bytes(rows: pa.ChunkedArray, width: int) -> np.ndarray:
-    """The inverse of :func:`to_bytes`."""
-    data = pa.concat_arrays(rows.chunks).buffers()[2]
-    return np.frombuffer(data, count=len(rows) * width).reshape(-1, width)
+def from_bytes(values: pa.ChunkedArray, width: int) -> np.ndarray:
+    """The matrix that :func:`to_bytes` was given."""
+    whole = pa.concat_arrays([pa.array([], pa.binary()), *values.chunks])
+    return np.frombuffer(whole.buffers()[2], count=whole.total_values_length // 8).reshape(-1, width)
 
 
 def random_unit_vectors(ids: np.ndarray, rank: int, seed: int) -> np.ndarray:
@@ -89,15 +93,22 @@ class Regressions:
         weight: np.ndarray,
     ):
         self.n_ratings = np.bincount(owner, weight, n_owners).astype(np.int64)
-        # Padding points at an extra rating of 0 by an extra partner, whose vector will be 0.
-        partner, rating, weight = np.append(partner, -1), np.append(rating, 0), np.append(weight, 1)
-        self._stacks = []
-        for owners, places in _stack_by_size(owner):
-            weights = weight.take(places)
-            repeated = np.nonzero(weights > 1)
-            scale = np.sqrt(weights[repeated])[:, None]
-            stack = _Stack(owners, partner.take(places), rating.take(places), repeated, scale)
-            self._stacks.append(stack)
+        self.n_rows = np.bincount(owner, minlength=n_owners)
+        self._columns = owner, partner, rating, weight
+        self._stacks = None
+
+    def of(self, is_chosen: np.ndarray) -> "Regressions":
+        """The problems of some of the owners."""
+        owner, *others = (column[is_chosen[self._columns[0]]] for column in self._columns)
+        return Regressions(is_chosen.sum(), (is_chosen.cumsum() - 1)[owner], *others)
+
+    def examples(self, vectors: list[np.ndarray]) -> np.ndarray:
+        """The weighted rows [V1 V2 ... r], owner by owner, from which equations can be made later."""
+        order = np.argsort(self._columns[0], kind="stable")
+        _, partner, rating, weight = (column[order] for column in self._columns)
+        rows = np.column_stack([*(each[partner] for each in vectors), rating])
+        rows *= np.sqrt(weight)[:, None]
+        return rows
 
     def equations(self, vectors: np.ndarray) -> np.ndarray:
         """Each owner's normal equations, the upper triangle of V'[V r], ready for adding up."""
@@ -128,6 +139,8 @@ class Regressions:
     def _designs(self, vectors: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Per stack, its owners and their weighted matrices [V r]."""
         extended = np.pad(vectors, (0, 1))
+        if self._stacks is None:
+            self._stacks = list(_stacked(*self._columns))
         for stack in self._stacks:
             design = extended.take(stack.partner, axis=0)
             design[..., -1] = stack.rating
@@ -143,6 +156,18 @@ def solve_equations(packed: np.ndarray, rank: int, ridge: np.ndarray) -> np.ndar
     return _solve_ridge(products[..., :rank], products[..., rank:], ridge)[..., 0]
 
 
+def _stacked(
+    owner: np.ndarray, partner: np.ndarray, rating: np.ndarray, weight: np.ndarray
+) -> Iterator[_Stack]:
+    # Padding points at an extra rating of 0 by an extra partner, whose vector will be 0.
+    partner, rating, weight = np.append(partner, -1), np.append(rating, 0), np.append(weight, 1)
+    for owners, places in _stack_by_size(owner):
+        weights = weight.take(places)
+        repeated = np.nonzero(weights > 1)
+        scale = np.sqrt(weights[repeated])[:, None]
+        yield _Stack(owners, partner.take(places), rating.take(places), repeated, scale)
+
+
 def _stack_by_size(owner: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Groups of owners, with the places of each one's ratings as a matrix row padded with -1."""
     by_owner = np.sort(owner.astype(np.int64) << 32 | np.arange(len(owner))) & 0xFFFFFFFF

@@ -1,16 +1,19 @@
 """A trained factor model: a table of vectors that can be saved, loaded and joined to."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyreel.functions.numeric import dot_product
-from tallyreel.operators.joins import join_lookup, keep_listed
-from tallyreel.recommender.ranking import recommend
+from tallyreel.operators.joins import fits_broadcast, join_lookup, keep_listed
+from tallyreel.operators.ordering import last_row_per_group
+from tallyreel.recommender.ranking import most_similar, recommend
 from tallyreel.recommender.settings import AlsSettings
-from tallyreel.sources.stored import StoredTable
+from tallyreel.sources.stored import KeyedTable, StoredTable
+from tallyreel.workspace import checkpointed
 
 
 @dataclass(frozen=True)
@@ -23,12 +26,16 @@ class FactorModel:
     @property
     def users(self) -> DataFrame:
         """``user_id``, ``n_ratings`` and ``factors`` of every user with training ratings."""
-        return self._side("user")
+        return self._keyed("user")
 
     @property
     def movies(self) -> DataFrame:
         """``movie_id``, ``n_ratings`` and ``factors`` of every movie with training ratings."""
-        return self._side("movie")
+        return self._keyed("movie")
+
+    def side(self, side: str) -> DataFrame:
+        """The rows of :attr:`vectors` for users or for movies."""
+        return self.vectors.where(F.col("side") == side)
 
     def n_ratings(self) -> int:
         """How many ratings the model was trained on."""
@@ -38,9 +45,8 @@ class FactorModel:
         """The model with all its movies but only the listed users, so that using it costs less."""
         if isinstance(users, DataFrame):
             users = users.select(F.col("user_id").alias("id"))
-        is_user = F.col("side") == "user"
-        cohort = keep_listed(self.vectors.where(is_user), users, "id")
-        return FactorModel(cohort.unionByName(self.vectors.where(~is_user)), self.settings)
+        cohort = keep_listed(self.side("user"), users, "id")
+        return FactorModel(cohort.unionByName(self.side("movie")), self.settings)
 
     def predict(
         self, rows: DataFrame, keep_unknown: bool = False, user_columns: Sequence[str] = ()
@@ -56,21 +62,57 @@ class FactorModel:
         prediction = dot_product("_user", "_movie", self.settings.rank)
         return joined.select(*rows.columns, *user_columns, prediction.alias("prediction"))
 
+    def batch_predictor(self) -> Callable[[DataFrame], DataFrame]:
+        """:meth:`predict` for batch after batch, with the model measured only once.
+
+        A side that is too large to broadcast is cut down to each batch's ids before the join.
+        """
+        sides = {
+            f"{side}_id": self._keyed(side).select(f"{side}_id", F.col("factors").alias(f"_{side}"))
+            for side in ("user", "movie")
+        }
+        is_small = {key: fits_broadcast(vectors) for key, vectors in sides.items()}
+
+        def predict(rows: DataFrame) -> DataFrame:
+            joined = rows
+            for key, vectors in sides.items():
+                if is_small[key]:
+                    joined = joined.join(F.broadcast(vectors), key)
+                else:
+                    needed = checkpointed(keep_listed(vectors, rows, key))
+                    joined = join_lookup(joined, needed, [key])
+            prediction = dot_product("_user", "_movie", self.settings.rank)
+            return joined.select(*rows.columns, prediction.alias("prediction"))
+
+        return predict
+
+    def similar_movies(self, k: int = 10) -> DataFrame:
+        """For every movie, the ``k`` others whose vectors have the highest cosine with its own."""
+        return most_similar(self.movies, k)
+
     def recommend(self, k: int = 5, seen: DataFrame | None = None) -> DataFrame:
         """Every user's ``k`` best-scored movies, apart from the user-movie pairs in ``seen``."""
         return recommend(self.users, self.movies, k, seen)
 
+    def described(self) -> DataFrame:
+        """The vectors with the settings in their metadata, as they are stored."""
+        return self.vectors.withMetadata("factors", asdict(self.settings))
+
     def save(self, path: str, mark: int | None = None) -> "FactorModel":
         """Store both sides and the settings in one write; return the model as read from there."""
-        spark = self.vectors.sparkSession
-        described = self.vectors.withMetadata("factors", asdict(self.settings))
-        return FactorModel(StoredTable(spark, path).replace(described, mark), self.settings)
+        table = StoredTable(self.vectors.sparkSession, path)
+        return FactorModel(table.replace(self.described(), mark), self.settings)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FactorModel":
-        vectors = StoredTable(spark, path).read()
+        vectors = model_table(spark, path).read().drop("batch_id")
         return cls(vectors, AlsSettings(**vectors.schema["factors"].metadata))
 
-    def _side(self, side: str) -> DataFrame:
-        rows = self.vectors.where(F.col("side") == side)
-        return rows.select(F.col("id").alias(f"{side}_id"), "n_ratings", "factors")
+    def _keyed(self, side: str) -> DataFrame:
+        return self.side(side).select(F.col("id").alias(f"{side}_id"), "n_ratings", "factors")
+
+
+def model_table(spark: SparkSession, path: str) -> KeyedTable:
+    """A stored model, in which vectors added with a higher ``batch_id`` replace earlier ones."""
+    key = ["side", "id"]
+    return KeyedTable(spark, path, key, partial(last_row_per_group, by=key, order=["batch_id"]))

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+from tallyreel.functions.numeric import ratio_or_zero
 from tallyreel.functions.partitions import hash_bucket
 from tallyreel.limits import BLOCK_ROWS, max_tasks
 from tallyreel.operators.joins import fits_broadcast, join_lookup
@@ -46,6 +47,21 @@ def recommend(
     return _against_shards(users, movies, seen, k)
 
 
+def most_similar(movies: DataFrame, k: int) -> DataFrame:
+    """Each movie's ``k`` nearest others by cosine, which is 0 for a zero vector.
+
+    The result has ``movie_id``, ``rank``, ``similar_movie_id``, ``similarity`` and ``n_ratings``.
+    """
+    direction = F.transform("factors", lambda factor: ratio_or_zero(factor, F.col("length")))
+    units = movies.withColumn("length", _length()).select("movie_id", direction.alias("factors"))
+    itself = movies.select(F.col("movie_id").alias("user_id"), "movie_id")
+    nearest = recommend(units.withColumnRenamed("movie_id", "user_id"), units, k, seen=itself)
+    named = nearest.select("user_id", "rank", "movie_id", "score").toDF(
+        "movie_id", "rank", "similar_movie_id", "similarity"
+    )
+    return named.join(movies.select("movie_id", "n_ratings"), "movie_id")
+
+
 def _against_broadcast(
     users: DataFrame, movies: DataFrame, seen: DataFrame | None, k: int
 ) -> DataFrame:
@@ -56,7 +72,11 @@ def _against_broadcast(
             yield from best_movies(pa.table(batch), catalogue.value, k).to_batches()
 
     n_tasks = min(max_tasks(users.sparkSession), 1 + users.count() // _USERS_PER_TASK)
-    return _with_seen(users, seen, ["user_id"], n_tasks).mapInArrow(score, RECOMMENDATION_SCHEMA)
+    requests = _with_seen(users, seen, ["user_id"], n_tasks)
+    try:
+        return checkpointed(requests.mapInArrow(score, RECOMMENDATION_SCHEMA))
+    finally:
+        catalogue.destroy()
 
 
 def _against_shards(

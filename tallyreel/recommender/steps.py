@@ -27,6 +27,7 @@ from tallyreel.recommender.kernels import (
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # One row per user or movie, with the blocks it occurs in and the numbers of all variants in turn.
+# In place of equations, a row may hold the few ratings and partners' vectors that they follow from.
 _OWNER_COLUMNS = "side string, id bigint, blocks array<int>, n_ratings bigint"
 EQUATION_SCHEMA = f"{_OWNER_COLUMNS}, equations binary"
 VECTOR_SCHEMA = f"{_OWNER_COLUMNS}, factors array<double>"
@@ -142,7 +143,7 @@ class Steps:
     """
 
     variants: tuple[Variant, ...]
-    held_out_fold: int | None = None
+    held_out_folds: tuple[int, ...] = ()
 
     @property
     def vector_widths(self) -> list[int]:
@@ -152,6 +153,11 @@ class Steps:
     def equation_widths(self) -> list[int]:
         return [equation_width(variant.rank) for variant in self.variants]
 
+    @property
+    def example_width(self) -> int:
+        """How many numbers a rating takes together with its partner's vectors."""
+        return sum(self.vector_widths) + 1
+
     def first_movie_equations(self, row: pa.Table) -> pa.Table:
         """A block's part of its movies' equations, from random user vectors."""
         block = unpack_block(row)
@@ -172,14 +178,20 @@ class Steps:
         ids = block.user_ids[block.split_users()]
         theirs = block._replace(user_ids=ids, user=np.searchsorted(ids, block.user_ids)[block.user])
         by_user = theirs.by_user(chosen)
-        return _with_equations(block.rows("user", ids, by_user.n_ratings), by_user, movies.vectors)
+        rows = block.rows("user", ids, by_user.n_ratings)
+        return self._with_equations(rows, by_user, movies.vectors)
 
     def add_equations(self, parts: pa.Table) -> pa.Table:
         """Add up the parts of each id and gather the blocks they came from."""
         width = sum(self.equation_widths)
         ids, place = np.unique(parts["id"], return_inverse=True)
-        cells = place[:, None] * width + np.arange(width)
-        sums = np.bincount(cells.ravel(), from_bytes(parts["equations"], width).ravel())
+        n_numbers = pc.binary_length(parts["equations"]).to_numpy() // 8
+        is_brief = n_numbers < width
+        owner = np.repeat(place[is_brief], n_numbers[is_brief] // self.example_width)
+        sums = self._equations_from(parts["equations"].filter(is_brief), owner, len(ids))
+        cells = place[~is_brief, None] * width + np.arange(width)
+        summed = from_bytes(parts["equations"].filter(~is_brief), width)
+        sums += np.bincount(cells.ravel(), summed.ravel(), sums.size).reshape(sums.shape)
         senders = parts["blocks"].take(np.argsort(place)).combine_chunks()
         offsets = senders.offsets.take(np.append(0, np.bincount(place).cumsum()))
         return pa.table(
@@ -188,7 +200,7 @@ class Steps:
                 "id": ids,
                 "blocks": pa.ListArray.from_arrays(offsets, senders.values),
                 "n_ratings": np.bincount(place, parts["n_ratings"]).astype(np.int64),
-                "equations": to_bytes(sums.reshape(-1, width)),
+                "equations": to_bytes(sums),
             }
         )
 
@@ -238,10 +250,32 @@ class Steps:
             ]
         return pa.Table.from_pylist(sums)
 
+    def _with_equations(
+        self, rows: pa.Table, problems: Regressions, fixed: list[np.ndarray]
+    ) -> pa.Table:
+        """Give each owner its equations or its examples, whichever is shorter.
+
+        So a pass never sends more than ``example_width`` numbers per rating, however many of the
+        movies are rarely rated.
+        """
+        is_brief = problems.n_rows * self.example_width < sum(self.equation_widths)
+        rare, busy = problems.of(is_brief), problems.of(~is_brief)
+        examples = to_bytes(rare.examples(fixed), rare.n_rows)
+        equations = to_bytes(np.hstack([busy.equations(vectors) for vectors in fixed]))
+        both = pa.concat_tables([rows.filter(is_brief), rows.filter(~is_brief)])
+        return both.append_column("equations", pa.chunked_array([examples, equations]))
+
+    def _equations_from(self, packed: pa.ChunkedArray, owner: np.ndarray, n: int) -> np.ndarray:
+        """The equations of ``n`` owners from the examples that were sent in their place."""
+        examples = from_bytes(packed, self.example_width)
+        problems = Regressions(n, owner, np.arange(len(owner)), examples[:, -1], np.ones(len(owner)))
+        variants = _per_variant(examples[:, :-1], self.vector_widths)
+        return np.hstack([problems.equations(vectors) for vectors in variants])
+
     def _movie_equations(self, block: Block, users: list[np.ndarray]) -> pa.Table:
         by_movie = block.by_movie(self._is_training(block))
         rows = block.rows("movie", block.movie_ids, by_movie.n_ratings)
-        return _with_equations(rows, by_movie, users)
+        return self._with_equations(rows, by_movie, users)
 
     def _renew_users(self, block: Block, shared: pa.Table) -> tuple[_Side, _Side]:
         """The block's best user vectors, and the movie vectors that they were solved for."""
@@ -266,19 +300,12 @@ class Steps:
         return _Side(n_ratings, _per_variant(vectors, self.vector_widths))
 
     def _is_training(self, block: Block) -> np.ndarray:
-        if self.held_out_fold is None:
-            return np.ones(len(block.fold), dtype=bool)
-        return block.fold != self.held_out_fold
+        return np.isin(block.fold, self.held_out_folds, invert=True, kind="sort")
 
     def _is_solvable(self, block: Block, movies: _Side) -> np.ndarray:
         """Which rows are training ratings of a movie that has a vector."""
         return self._is_training(block) & (movies.n_ratings > 0)[block.movie]
 
 
-def _with_equations(rows: pa.Table, problems: Regressions, fixed: list[np.ndarray]) -> pa.Table:
-    equations = np.hstack([problems.equations(vectors) for vectors in fixed])
-    return rows.append_column("equations", to_bytes(equations))
-
-
 def _per_variant(matrix: np.ndarray, widths: list[int]) -> list[np.ndarray]:
     return np.hsplit(matrix, np.cumsum(widths)[:-1])

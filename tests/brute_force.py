@@ -4,6 +4,7 @@ import hashlib
 import math
 from collections import defaultdict
 from collections.abc import Collection, Iterable, Iterator
+from fractions import Fraction
 from itertools import islice
 from statistics import fmean
 
@@ -30,6 +31,15 @@ def split(rows: Iterable[tuple], fraction: float = 0.8) -> tuple[list[Rating], l
     return train, sorted(set(rows) - set(train))
 
 
+def proportional_split(rows: Iterable[tuple], fraction: float) -> tuple[list[Rating], list[Rating]]:
+    rows, train = usable(rows), []
+    for user in {row[0] for row in rows}:
+        own = sorted((row for row in rows if row[0] == user), key=lambda r: (hashed(1, *r[:2]), r))
+        nearest = math.floor(Fraction(str(fraction)) * len(own) + Fraction(1, 2))
+        train += own[: max(1, min(nearest, len(own) - 1))]
+    return train, sorted(set(rows) - set(train))
+
+
 def best_vectors(rows: Iterable[Rating], fixed: Vectors, reg_param: float) -> Vectors:
     """The vector of each first id that best explains its ratings, given those of the second ids."""
     by_owner = defaultdict(list)

@@ -1,5 +1,6 @@
 from collections import Counter
 from itertools import islice
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -13,8 +14,8 @@ from tallyreel.recommender import als
 from tallyreel.recommender.blocks import rating_blocks
 from tallyreel.recommender.kernels import random_unit_vectors
 from tallyreel.recommender.model import FactorModel
-from tallyreel.recommender.settings import AlsSettings
-from tallyreel.recommender.steps import Steps, unpack_block
+from tallyreel.recommender.settings import DEFAULT_GRID, AlsSettings
+from tallyreel.recommender.steps import EQUATION_SCHEMA, Steps, unpack_block
 from tallyreel.sources.catalog import read_table
 from tests import brute_force
 from tests.odd_tables import GUEST, odd_ratings
@@ -105,6 +106,24 @@ def test_no_block_grows_with_a_hot_user_movie_or_row(spark):
     assert max(len(block.weight) for block in packed) <= 2 * 2000
 
 
+@pytest.mark.parametrize("n_movies", [100, 60_000])
+def test_a_pass_sends_equations_or_ratings_whichever_is_less(spark, n_movies):
+    steps = Steps(tuple(dict.fromkeys(map(als.variant_of, DEFAULT_GRID))))
+    columns = ("id div 10 AS user_id", f"id % {n_movies} AS movie_id", "3d AS rating")
+    with rating_blocks(spark.range(60_000).selectExpr(*columns), steps) as blocks:
+        parts = blocks.apply(steps.first_movie_equations, EQUATION_SCHEMA)
+        (n_bytes,) = parts.agg(F.sum(F.length("equations"))).first()
+    assert blocks.n_blocks == 1
+    assert n_bytes == 8 * min(n_movies * sum(steps.equation_widths), 60_000 * steps.example_width)
+
+
+def test_training_and_recommending_leave_no_broadcast_files(spark):
+    folder = Path(spark.sparkContext._temp_dir)
+    before = set(folder.iterdir())
+    assert als.fit(ratings_table(spark, ROWS), SETTINGS).recommend().collect()
+    assert set(folder.iterdir()) <= before
+
+
 @pytest.mark.parametrize("layout", ["whole_users", "routed_vectors"])
 def test_training_goes_on_when_the_cached_blocks_are_lost(spark, model, layout):
     steps = Steps((als.variant_of(SETTINGS),))

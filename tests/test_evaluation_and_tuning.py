@@ -2,6 +2,7 @@ from collections import Counter, defaultdict
 from itertools import islice
 from statistics import fmean, harmonic_mean
 
+import numpy as np
 import pytest
 
 from tallyreel.operators.holdout import Split, Splits
@@ -55,6 +56,37 @@ def test_each_split_gets_a_model_of_its_own_training_rows(spark):
     assert_rows(report, [(*row, row[4] == lowest) for row in expected], 1e-5)
 
 
+def test_proportional_and_random_splits_each_get_their_model(spark):
+    expected, n_users = [], len({user for user, _, _ in TRAIN + TEST})
+    methods = {"random": brute_force.split, "stratified": brute_force.proportional_split}
+    for method, divide in methods.items():
+        rows = []
+        for name, fraction in (("80/20", 0.8), ("70/30", 0.7)):
+            train, test = divide(odd_ratings(), fraction)
+            users, movies = brute_force.fit(train, SETTINGS)
+            predicted = brute_force.predict(users, movies, test)
+            baseline = baseline_errors(predicted, brute_force.movie_means(train))[0]
+            sizes = (len(train), len(test), n_users - len(users), len(predicted))
+            rows.append((method, name, *sizes, *brute_force.errors(predicted), baseline))
+        expected += [(*row, row[6] == min(other[6] for other in rows)) for row in rows]
+    splits = Splits(ratings_table(spark, odd_ratings()), [0.8, 0.7])
+    assert_rows(evaluation.compare_split_methods(splits, SETTINGS), expected, 1e-5)
+
+
+def test_similar_movies_are_the_nearest_by_cosine(model, either_scale):
+    vectors = {row.movie_id: np.array(row.factors) for row in model.movies.collect()}
+    assert any(not vector.any() for vector in vectors.values())
+    units = {movie: vector / (np.linalg.norm(vector) or 1) for movie, vector in vectors.items()}
+    nearest = brute_force.recommend(units, units, 4, seen=[(movie, movie) for movie in units])
+    counts = Counter(movie for _, movie, _ in TRAIN)
+    similar = model.similar_movies(k=4)
+    expected = [(movie, rank, cosine, counts[movie]) for movie, rank, _, cosine, _ in nearest]
+    assert_rows(similar.drop("similar_movie_id"), expected)
+    for movie, rank, other, cosine, _ in similar.collect():
+        assert other != movie and cosine == pytest.approx(units[movie] @ units[other])
+        assert units[movie].any() or other == sorted(units.keys() - {movie})[rank - 1]
+
+
 def test_errors_per_user(spark, split, model):
     cohort = [GUEST, *range(1, 15), 777]
     expected = [
@@ -75,21 +107,30 @@ def test_errors_by_rating_and_activity(split, model):
     assert_rows(evaluation.errors_by_rating_and_activity(model, split), expected, 1e-5)
 
 
+def plain_ranking(train, test, k):
+    liked = {(user, movie) for user, movie, rating in test if rating >= 4}
+    n_liked, scored = Counter(user for user, _ in liked), defaultdict(set)
+    for user, movie, _, score in brute_force.predict(*brute_force.fit(train, SETTINGS), test):
+        scored[user].add((-score, movie))
+    hits = {user: sum((user, m) in liked for _, m in sorted(scored[user])[:k]) for user in scored}
+    precision = fmean(hits.values()) / k
+    recall = fmean(hits[user] / max(n_liked[user], 1) for user in hits)
+    return k, len(hits), precision, recall, harmonic_mean([precision, recall])
+
+
 def test_held_out_movies_are_ranked_by_the_models_scores(split, model, either_scale):
-    liked = {(user, movie) for user, movie, rating in TEST if rating >= 4}
-    n_liked = Counter(user for user, _ in liked)
-    expected = []
-    for k in (1, 3):
-        hits = {}
-        for user, rows in predictions_by(lambda row: row[0]).items():
-            in_order = sorted({(-score, movie) for _, movie, _, score in rows})
-            hits[user] = sum((user, movie) in liked for _, movie in in_order[:k])
-        precision = fmean(hits.values()) / k
-        recall = fmean(hits[user] / max(n_liked[user], 1) for user in hits)
-        expected.append((k, len(hits), precision, recall, harmonic_mean([precision, recall])))
+    expected = [plain_ranking(TRAIN, TEST, k) for k in (1, 3)]
     assert_rows(evaluation.held_out_ranking(model, split, ks=[1, 3]), expected)
 
 
+def test_each_splits_model_ranks_its_own_held_out_movies(split):
+    expected = [
+        (name, *plain_ranking(*brute_force.split(odd_ratings(), fraction), k=3))
+        for name, fraction in (("80/20", 0.8), ("70/30", 0.7))
+    ]
+    assert_rows(evaluation.ranking_per_split(Splits(split.ratings), SETTINGS, ks=[3]), expected)
+
+
 def test_ranking_against_the_baseline(split, model, either_scale):
     liked = {(user, movie) for user, movie, rating in TEST if rating >= 4 and user in USERS}
     n_liked = Counter(user for user, _ in liked)
@@ -170,12 +211,29 @@ def test_random_settings_are_distinct_and_repeatable():
     assert trials == random_settings(DEFAULT_GRID, 6) != random_settings(DEFAULT_GRID, 6, seed=2)
 
 
-def test_the_tradeoff_marks_the_settings_that_nothing_faster_beats(split):
+def test_the_tradeoff_times_every_setting_through_to_a_finished_model(split, monkeypatch):
+    fit_blocks, fitted = tuning.fit_blocks, []
+
+    def recording(blocks, settings):
+        fitted.append(fit_blocks(blocks, settings))
+
+    monkeypatch.setattr(tuning, "fit_blocks", recording)
     rows = tuning.time_tradeoff(split.train, GRID).collect()
-    seconds = {(row.rank, row.max_iter): row.train_seconds for row in rows}
-    assert len(rows) == len(GRID)
-    assert 0 < seconds[3, 1] < seconds[3, 2]
-    for row in rows:
-        assert row.n_parameters == (len(USERS) + len(MOVIES)) * row.rank
-        rivals = [other for other in rows if other.train_seconds <= row.train_seconds]
-        assert row.is_efficient == (row.rmse == min(other.rmse for other in rivals))
+    _, *timed = fitted
+    assert [model.settings for model in timed] == GRID
+    assert len({row.train_seconds for row in rows if row.train_seconds > 0}) == len(GRID)
+    assert [row.n_parameters for row in rows] == [(len(USERS) + len(MOVIES)) * s.rank for s in GRID]
+    assert min(rows, key=lambda row: row.rmse).is_efficient
+
+
+def test_a_setting_is_efficient_unless_one_as_small_and_about_as_fast_is_better():
+    outcomes = {
+        AlsSettings(5, 0.1, 10): (0.9, 5.0, True),
+        AlsSettings(5, 0.1, 15): (0.89, 7.5, True),
+        AlsSettings(5, 1.0, 10): (1.2, 4.8, False),
+        AlsSettings(10, 0.1, 10): (0.8, 4.9, True),
+        AlsSettings(15, 0.1, 10): (0.85, 4.0, False),
+    }
+    scores = {each: tuning.Score(1, rmse) for each, (rmse, _, _) in outcomes.items()}
+    seconds = {each: time for each, (_, time, _) in outcomes.items()}
+    assert tuning.efficient_settings(scores, seconds) == {s for s in outcomes if outcomes[s][2]}
