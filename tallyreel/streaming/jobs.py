@@ -4,6 +4,7 @@ Spark repeats a micro-batch that was under way when a query stopped. Every sink
 batch id together with the rows, and passes over a batch that it already holds.
 """
 
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -25,6 +26,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Spark takes these only from the session, so queries borrow them one at a time.
+_starting = threading.Lock()
+
 
 def holds_batch(table: StoredTable, batch_id: int) -> bool:
     """Whether this is a repeat of the batch that the table took in last."""
@@ -74,11 +78,6 @@ class StreamOutput:
     path: str
     every: str | None = None
 
-    @classmethod
-    def scratch(cls, spark: SparkSession, purpose: str) -> "StreamOutput":
-        """A new folder in shared storage, for a job that is run only for its result."""
-        return cls(spark, new_folder(spark, purpose))
-
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> StreamJob:
         """Append a stream to a folder through Spark's file sink."""
         path = f"{self.path}/{name}"
@@ -149,15 +148,16 @@ class StreamOutput:
         if context.master.startswith("local"):
             # Spark never merges state partitions, and its default of 200 swamps one machine.
             settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
-        unset = [setting for setting in settings if conf.get(setting, None) is None]
-        for setting in unset:
-            conf.set(setting, settings[setting])
-        try:
-            # A query takes a copy of the settings as it starts.
-            return writer.trigger(**trigger).start()
-        finally:
+        with _starting:
+            unset = [setting for setting in settings if conf.get(setting, None) is None]
             for setting in unset:
-                conf.unset(setting)
+                conf.set(setting, settings[setting])
+            try:
+                # A query takes a copy of the settings as it starts.
+                return writer.trigger(**trigger).start()
+            finally:
+                for setting in unset:
+                    conf.unset(setting)
 
     def _without_rows(self, stream: DataFrame) -> DataFrame:
         return literal_table(self.spark, [], stream.schema)

@@ -45,4 +45,4 @@ def score_ratings(events: DataFrame, model_path: str, output: StreamOutput) -> S
     """Append each event with a saved model's ``prediction``, if the model knows user and movie."""
     model = FactorModel.load(output.spark, model_path)
     arrivals = distinct_events(events.select("event_id", *RATING_COLUMNS))
-    return output.append_derived("scored_ratings", arrivals, model.predict)
+    return output.append_derived("scored_ratings", arrivals, model.batch_predictor())

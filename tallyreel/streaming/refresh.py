@@ -1,23 +1,22 @@
 """Keep a model and everybody's recommendations fresh while ratings arrive.
 
-Training is too costly to repeat for every batch. So a batch normally renews only the users who
-rated in it: their vectors are solved anew from their whole history against the saved movie
-vectors, and their lists are published again. Once enough has arrived that the model has not seen,
-it is retrained, which also brings in new movies, and all lists are replaced.
+Every batch is folded into the model, whatever the sizes involved: movies that are new get a vector
+from their first ratings, the batch's users get theirs anew from their whole history, and their lists
+are published again. All other vectors move only in a retraining, on a schedule that the caller sets.
 """
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyreel.functions.partitions import hash_bucket
 from tallyreel.operators.events import distinct_events
 from tallyreel.operators.joins import keep_listed
 from tallyreel.operators.ordering import last_row_per_group
-from tallyreel.operators.ratings import usable
+from tallyreel.operators.ratings import PAIR, usable
 from tallyreel.recommender import als
-from tallyreel.recommender.model import FactorModel
-from tallyreel.recommender.ranking import recommend
+from tallyreel.recommender.model import FactorModel, model_table
 from tallyreel.recommender.settings import DEFAULT_SETTINGS, AlsSettings
 from tallyreel.sources.stored import KeyedTable, StoredTable
 from tallyreel.streaming.jobs import StreamJob, StreamOutput, holds_batch
@@ -26,23 +25,26 @@ from tallyreel.workspace import checkpointed
 # The batch id under which the first model and lists, made before any event, are stored.
 BEFORE_EVENTS = -1
 
+# The history is sorted by so many hash buckets of the user, so that a scan can skip most of them.
+_HISTORY_BUCKETS = 16_384
+
 
 def keep_recommendations_fresh(
     ratings: DataFrame,
     events: DataFrame,
     output: StreamOutput,
     k: int = 5,
-    retrain_share: float = 0.05,
+    retrain_every: int | None = 1000,
     settings: AlsSettings = DEFAULT_SETTINGS,
 ) -> StreamJob:
     """Publish ``k`` unrated movies per user, from stored ``ratings`` and a stream of ``events``.
 
-    The model is retrained when the ratings have grown by ``retrain_share`` since it was trained.
+    With every ``retrain_every``-th batch, the model is trained anew and all lists are replaced.
     The result has ``user_id``, ``rank``, ``movie_id``, ``score``, the user's ``n_ratings`` behind
-    the list, and the ``batch_id`` that last renewed it.
+    the list, and the ``batch_id`` that last renewed it. The current model is in the folder ``model``.
     """
-    refresher = _Refresher(usable(ratings), output.path, k, retrain_share, settings)
-    refresher.publish_first_lists()
+    refresher = _Refresher(output, k, retrain_every, settings)
+    refresher.start(usable(ratings))
     arrivals = usable(distinct_events(events))
     query = output.start("recommendations", arrivals.writeStream.foreachBatch(refresher.take_in))
 
@@ -54,66 +56,80 @@ def keep_recommendations_fresh(
 
 
 class _Refresher:
-    """Writes a batch to the arrivals, the model and the lists, in that order.
+    """Writes a batch to the history, the model and the lists, in that order.
 
     Each table is marked with the batch it holds, so a repeated batch skips what was done.
     """
 
     def __init__(
-        self, ratings: DataFrame, path: str, k: int, retrain_share: float, settings: AlsSettings
+        self, output: StreamOutput, k: int, retrain_every: int | None, settings: AlsSettings
     ):
-        self._spark = ratings.sparkSession
-        self._ratings, self._n_stored = ratings, ratings.count()
-        self._k, self._retrain_share, self._settings = k, retrain_share, settings
-        self._arrivals = StoredTable(self._spark, f"{path}/arrivals", ratings.schema)
-        self._model_path = f"{path}/model"
-        self._lists = _published_lists(self._spark, path)
-
-    def publish_first_lists(self) -> None:
+        spark, path = output.spark, output.path
+        self._k, self._retrain_every, self._settings = k, retrain_every, settings
+        self._history = StoredTable(spark, f"{path}/history", sort_by=["bucket", *PAIR])
+        self._model = model_table(spark, f"{path}/model")
+        self._lists = _published_lists(spark, path)
+
+    def start(self, ratings: DataFrame) -> None:
+        if not self._history.exists:
+            self._history.replace(ratings.withColumn("bucket", _bucket()), BEFORE_EVENTS)
         if not self._lists.exists:
             self._retrain(BEFORE_EVENTS)
 
     def take_in(self, batch: DataFrame, batch_id: int) -> None:
-        batch = checkpointed(batch)
-        if not holds_batch(self._arrivals, batch_id):
-            self._arrivals.add(batch, batch_id)
+        batch = checkpointed(batch.withColumn("bucket", _bucket()))
+        if not holds_batch(self._history, batch_id):
+            self._history.add(batch, batch_id)
         if holds_batch(self._lists, batch_id):
             return
-        model = FactorModel.load(self._spark, self._model_path)
-        if holds_batch(StoredTable(self._spark, self._model_path), batch_id):
-            self._replace_all_lists(model, batch_id)
-        elif self._is_stale(model):
+        if self._retrain_every and (batch_id + 1) % self._retrain_every == 0:
             self._retrain(batch_id)
         else:
-            history = checkpointed(keep_listed(self._history(), batch, "user_id"))
-            renewed = self._lists_for(als.fold_in(model, history), model, history, batch_id)
-            self._lists.add(renewed, batch_id)
-
-    def _history(self) -> DataFrame:
-        return self._ratings.unionByName(self._arrivals.read())
-
-    def _is_stale(self, model: FactorModel) -> bool:
-        n_trained = model.n_ratings()
-        n_unseen = self._n_stored + self._arrivals.read().count() - n_trained
-        return n_unseen > self._retrain_share * n_trained
+            self._fold_in(batch, batch_id)
 
     def _retrain(self, batch_id: int) -> None:
-        model = als.fit(self._history(), self._settings).save(self._model_path, batch_id)
-        self._replace_all_lists(model, batch_id)
-
-    def _replace_all_lists(self, model: FactorModel, batch_id: int) -> None:
-        lists = self._lists_for(model.users, model, self._history(), batch_id)
-        self._lists.replace(lists, batch_id)
-
-    def _lists_for(
-        self, users: DataFrame, model: FactorModel, history: DataFrame, batch_id: int
-    ) -> DataFrame:
+        history = self._history.read()
+        if not holds_batch(self._model, batch_id):
+            trained = als.fit(history, self._settings).described()
+            self._model.replace(trained.withColumn("batch_id", _stamp(batch_id)), batch_id)
+        self._lists.replace(self._lists_of(self._current(), history, batch_id), batch_id)
+
+    def _fold_in(self, batch: DataFrame, batch_id: int) -> None:
+        history = checkpointed(self._history_of(batch))
+        if holds_batch(self._model, batch_id):
+            users = checkpointed(self._current().for_users(batch).side("user"))
+        else:
+            changes = als.absorb(self._current(), history)
+            self._model.add(changes.described().withColumn("batch_id", _stamp(batch_id)), batch_id)
+            users = changes.side("user")
+        movies = checkpointed(self._current().side("movie"))
+        renewed = FactorModel(users.unionByName(movies), self._settings)
+        self._lists.add(self._lists_of(renewed, history, batch_id), batch_id)
+
+    def _current(self) -> FactorModel:
+        return FactorModel(self._model.read().drop("batch_id"), self._settings)
+
+    def _history_of(self, batch: DataFrame) -> DataFrame:
+        """All ratings of the batch's users, from the parts of the files that hold their buckets."""
+        buckets = [str(bucket) for (bucket,) in batch.select("bucket").distinct().collect()]
+        nearby = self._history.read().where(f"bucket IN ({', '.join(buckets) or 'NULL'})")
+        return keep_listed(nearby, batch, "user_id")
+
+    def _lists_of(self, model: FactorModel, history: DataFrame, batch_id: int) -> DataFrame:
         """One row per user, even with nothing left to recommend, so that an old list is retired."""
         entries = F.sort_array(F.collect_list(F.struct("rank", "movie_id", "score")))
-        recommended = recommend(users, model.movies, self._k, seen=history)
+        recommended = model.recommend(self._k, seen=history)
         lists = recommended.groupBy("user_id").agg(entries.alias("entries"))
-        stamp = F.lit(batch_id).cast("bigint").alias("batch_id")
-        return users.select("user_id", "n_ratings", stamp).join(lists, "user_id", "left")
+        users = model.users.select("user_id", "n_ratings", _stamp(batch_id).alias("batch_id"))
+        return users.join(lists, "user_id", "left")
+
+
+def _bucket() -> Column:
+    return hash_bucket(["user_id"], _HISTORY_BUCKETS)
+
+
+def _stamp(batch_id: int) -> Column:
+    return F.lit(batch_id).cast("bigint")
 
 
 def _published_lists(spark: SparkSession, path: str) -> KeyedTable:
