@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -75,10 +76,12 @@ def _watch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    query = named_queries()[options.name]
+    query = partial(named_queries()[options.name], spark, options.data)
     if options.output is None:
-        return query(spark, options.data)
-    return Output(spark, options.output).table(options.name, lambda: query(spark, options.data))
+        return query()
+    if "folder" in inspect.signature(query).parameters:
+        query = partial(query, folder=f"{options.output}/{options.name}.job")
+    return Output(spark, options.output).table(options.name, query)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -127,6 +130,6 @@ def _parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", parents=[common], help="analyse a folder of tables")
     query.add_argument("name", choices=named_queries(), metavar="name", help="%(choices)s")
     query.add_argument("--data", required=True, help="folder of the Parquet tables")
-    query.add_argument("--output", help="folder to write the result to")
+    query.add_argument("--output", help="folder to write the result to, and to resume in")
     query.set_defaults(run=_query)
     return parser

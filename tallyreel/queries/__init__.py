@@ -2,4 +2,7 @@
 
 The folder holds the tables of :mod:`tallyreel.sources.catalog`. Where plain SQL can state a
 result, a constant beside the function does so in DuckDB's dialect, and the tests compare the two.
+
+A job that keeps tables also takes a ``folder`` for them, by default a new one in shared storage.
+Given the same folder again, it goes on from what it finished there.
 """

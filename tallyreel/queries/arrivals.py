@@ -30,10 +30,10 @@ def approx_movie_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumnsRenamed({"n": "n_ratings", "n_distinct": "n_users"})
 
 
-def ratings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def ratings_upsert(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Merge the events into a stored table of one current rating per user and movie."""
     ratings, arrived = _inputs(spark, data_dir)
-    current = CurrentRatings(spark, new_folder(spark, "current-ratings"))
+    current = CurrentRatings(spark, folder or new_folder(spark, "current-ratings"))
     current.start(ratings)
     current.upsert(arrived)
     return current.read()
@@ -51,10 +51,12 @@ FROM stored FULL JOIN latest USING (user_id, movie_id)
 """
 
 
-def movie_stats_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+def movie_stats_incremental(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Bring a stored table of per-movie counts and means up to date, load by load."""
     ratings, arrived = _inputs(spark, data_dir)
-    stats = MovieStats(spark, new_folder(spark, "movie-stats"))
+    stats = MovieStats(spark, folder or new_folder(spark, "movie-stats"))
     stats.start(ratings)
     stats.catch_up(arrived)
     return stats.read()

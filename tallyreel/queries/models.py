@@ -3,6 +3,7 @@
 Unless stated otherwise, the model has the default settings and is trained on the 80% split.
 """
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyreel.operators.events import distinct_events
 from tallyreel.operators.holdout import Split, Splits
 from tallyreel.operators.joins import join_lookup
-from tallyreel.plans import study
+from tallyreel.plans import release, study
 from tallyreel.plans.output import Output
 from tallyreel.recommender import als, evaluation, tuning
 from tallyreel.recommender.settings import DEFAULT_GRID, DEFAULT_SETTINGS, random_settings
@@ -20,10 +21,10 @@ from tallyreel.sources.catalog import read_table, table_path
 FEATURED_USERS = (11, 21)
 
 
-def als_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def als_fit(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Learn and save a taste vector for every training user and movie."""
     train = _split(spark, data_dir).train
-    return Output.scratch(spark, "fit").model("model", lambda: als.fit(train)).vectors
+    return _output(spark, data_dir, folder).model("model", lambda: als.fit(train)).vectors
 
 
 def als_predict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,22 +53,39 @@ def recommend_for_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.for_users(cohort).recommend().drop("n_candidates")
 
 
-def recommend_unseen_for_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List for every movie the ten that the model finds most alike, as related titles."""
+    return als.fit(_split(spark, data_dir).train).similar_movies()
+
+
+def recommend_unseen_for_all_users(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Train on all ratings, and publish for every user five movies that they have not rated."""
-    output = Output.scratch(spark, "recommendations")
+    output = _output(spark, data_dir, folder)
     return study.publish_recommendations(read_table(spark, data_dir, "ratings"), output)
 
 
-def recommendations_and_favourites(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommendations_and_favourites(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Show the featured users' five recommendations beside the five ratings each gave highest."""
-    output = Output.scratch(spark, "favourites")
+    output = _output(spark, data_dir, folder)
     return study.favourites_report(read_table(spark, data_dir, "ratings"), FEATURED_USERS, output)
 
 
-def evaluate_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+def evaluate_splits(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Train at 80/20 and at 70/30, report the held-out errors and name the better split."""
     splits = Splits(read_table(spark, data_dir, "ratings"))
-    return study.error_report(splits, Output.scratch(spark, "split-errors"))
+    return study.error_report(splits, _output(spark, data_dir, folder))
+
+
+def evaluate_split_methods(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Train on random and on proportional splits at both ratios, to see what stratifying gains."""
+    splits = Splits(read_table(spark, data_dir, "ratings"))
+    return study.split_method_report(splits, _output(spark, data_dir, folder))
 
 
 def compare_with_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,9 +102,11 @@ def error_by_rating_and_activity(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def evaluate_ranking_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how well the model puts each user's liked held-out movies first, at 3 and 10."""
-    split = _split(spark, data_dir)
-    return evaluation.held_out_ranking(als.fit(split.train), split)
+    """Measure how well the model puts each user's liked held-out movies first, at 3 and 10.
+
+    There is one model for 80/20 and one for 70/30.
+    """
+    return evaluation.ranking_per_split(Splits(read_table(spark, data_dir, "ratings")))
 
 
 def ranking_against_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,9 +115,9 @@ def ranking_against_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.ranking_against_baseline(als.fit(split.train), split)
 
 
-def cross_validate_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_validate_grid(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Cross-validate 18 settings on five folds, save the refitted best and report the curve."""
-    output = Output.scratch(spark, "tuning").resuming(table_path(data_dir, "ratings"))
+    output = _output(spark, data_dir, folder)
     _, results = study.tune(_split(spark, data_dir), output)
     return results
 
@@ -114,5 +134,29 @@ def tuning_time_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
     return tuning.time_tradeoff(_split(spark, data_dir).train, DEFAULT_GRID)
 
 
+def tuned_recommendations_against_baseline(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Tune the model, and set the featured users' lists and errors beside the baseline's."""
+    output = _output(spark, data_dir, folder)
+    return study.tuned_against_baseline(_split(spark, data_dir), FEATURED_USERS, output)
+
+
+def retrain_and_release(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Retrain on all ratings and events, test on the latest week and release the better model."""
+    tables = ("ratings", "rating_events")
+    ratings, events = (read_table(spark, data_dir, name) for name in tables)
+    return release.retrain_and_release(ratings, events, _output(spark, data_dir, folder, tables))
+
+
+def _output(
+    spark: SparkSession, data_dir: str, folder: str | None, tables: Sequence[str] = ("ratings",)
+) -> Output:
+    """The ``folder``, keeping what was finished there from the same tables, or else a new one."""
+    if folder is None:
+        return Output.scratch(spark, "model")
+    return Output(spark, folder).resuming(*(table_path(data_dir, name) for name in tables))
+
+
 def _split(spark: SparkSession, data_dir: str) -> Split:
     return Split(read_table(spark, data_dir, "ratings"))

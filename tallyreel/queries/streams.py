@@ -6,14 +6,18 @@ from tallyreel.operators.holdout import Split
 from tallyreel.queries.sql_parts import ARRIVED, PARSED_RATINGS, PARSED_SALARIES, WORD_COUNTS
 from tallyreel.recommender import als
 from tallyreel.sources.catalog import read_table, stream_table
+from tallyreel.sources.stored import StoredTable
 from tallyreel.streaming import lines, ratings, refresh
 from tallyreel.streaming.jobs import StreamOutput
+from tallyreel.workspace import new_folder
 
 
-def stream_ratings_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ratings_csv_ingest(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Load rating CSV lines into a typed table as they arrive, setting bad lines aside."""
     arriving = stream_table(spark, data_dir, "rating_lines")
-    output = StreamOutput.scratch(spark, "rating-ingest")
+    output = _output(spark, folder)
     return lines.ingest_ratings(arriving, output, keep=("line_id",)).finish()
 
 
@@ -22,19 +26,19 @@ WITH {PARSED_RATINGS} SELECT line_id, movie_id, rating, user_id FROM parsed_rati
 """
 
 
-def stream_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_word_counts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Keep word frequencies current as text arrives."""
     arriving = stream_table(spark, data_dir, "corpus_lines")
-    return lines.keep_word_counts(arriving, StreamOutput.scratch(spark, "word-counts")).finish()
+    return lines.keep_word_counts(arriving, _output(spark, folder)).finish()
 
 
 STREAM_WORD_COUNTS_SQL = f"WITH {WORD_COUNTS} SELECT * FROM counts"
 
 
-def stream_salary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_salary_stats(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Keep pay totals, means and spreads per department current as salary lines arrive."""
     arriving = stream_table(spark, data_dir, "salary_lines")
-    return lines.keep_salary_stats(arriving, StreamOutput.scratch(spark, "salary-stats")).finish()
+    return lines.keep_salary_stats(arriving, _output(spark, folder)).finish()
 
 
 STREAM_SALARY_STATS_SQL = f"""
@@ -45,9 +49,11 @@ FROM parsed_salaries WHERE is_valid GROUP BY department
 """
 
 
-def stream_top_rated_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_top_rated_items(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Keep the list of the ten best-rated movies current as events arrive."""
-    output = StreamOutput.scratch(spark, "best-rated")
+    output = _output(spark, folder)
     return ratings.keep_best_rated(_events(spark, data_dir), output).finish()
 
 
@@ -59,9 +65,11 @@ FROM arrived GROUP BY movie_id QUALIFY rank <= 10
 """
 
 
-def stream_daily_rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_rating_distribution(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Track the distribution of rating values per day as events arrive, late ones included."""
-    output = StreamOutput.scratch(spark, "daily-distribution")
+    output = _output(spark, folder)
     return ratings.keep_daily_distribution(_events(spark, data_dir), output).finish()
 
 
@@ -74,9 +82,11 @@ FROM arrived GROUP BY rating_day, rating
 """
 
 
-def stream_latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_ratings(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Keep each user's latest rating of each movie from late and repeated events."""
-    output = StreamOutput.scratch(spark, "latest-ratings")
+    output = _output(spark, folder)
     return ratings.keep_latest_ratings(_events(spark, data_dir), output).finish()
 
 
@@ -87,20 +97,29 @@ FROM arrived ORDER BY coalesce(rated_at, received_at) DESC, event_id DESC
 """
 
 
-def stream_score_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_score_ratings(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Save the model of the 80% split and score arriving events with it, to watch its error."""
-    output = StreamOutput.scratch(spark, "scored-ratings")
+    output = _output(spark, folder)
     model_path = f"{output.path}/model"
-    als.fit(Split(read_table(spark, data_dir, "ratings")).train).save(model_path)
+    if not StoredTable(spark, model_path).exists:
+        als.fit(Split(read_table(spark, data_dir, "ratings")).train).save(model_path)
     return ratings.score_ratings(_events(spark, data_dir), model_path, output).finish()
 
 
-def stream_recommendation_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_recommendation_refresh(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Keep the model and every user's five unrated recommendations fresh as events arrive."""
     stored = read_table(spark, data_dir, "ratings")
-    output = StreamOutput.scratch(spark, "fresh-recommendations")
+    output = _output(spark, folder)
     return refresh.keep_recommendations_fresh(stored, _events(spark, data_dir), output).finish()
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "rating_events")
+
+
+def _output(spark: SparkSession, folder: str | None) -> StreamOutput:
+    return StreamOutput(spark, folder or new_folder(spark, "stream"))

@@ -1,4 +1,4 @@
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -7,15 +7,19 @@ from pyspark.errors import PySparkException
 
 from tallyreel import cli
 from tallyreel.operators import statistics
-from tallyreel.plans import descriptive, study
+from tallyreel.operators.holdout import Split
+from tallyreel.plans import descriptive, release, study
 from tallyreel.plans.incremental import CurrentRatings, MovieStats
 from tallyreel.plans.ingest import ingest
 from tallyreel.plans.output import Output
 from tallyreel.queries import arrivals
+from tallyreel.recommender import tuning
 from tallyreel.recommender.model import FactorModel
 from tallyreel.recommender.settings import AlsSettings, settings_grid
-from tallyreel.sources.catalog import read_table
+from tallyreel.sources.catalog import SCHEMAS, read_table
 from tallyreel.sources.line_formats import INTEGER_LINES, RATING_LINES
+from tallyreel.sources.literals import literal_table
+from tallyreel.sources.stored import KeyedTable
 from tests import brute_force
 from tests.odd_tables import odd_ratings
 from tests.support import assert_matches_sql, assert_rows, ratings_table
@@ -185,12 +189,110 @@ def test_a_load_counts_once_however_loads_are_cut_or_repeated(spark, tmp_path, o
     for day in (10, 11, 11, 10):
         stats = MovieStats(spark, str(tmp_path))
         stats.start(read_table(spark, odd_dir, "ratings"))
-        stats.load(events, through=datetime(2024, 3, day, 12))
+        stats.load(events.where(f"received_at <= '2024-03-{day} 12:00'"))
     stats.catch_up(events, n_loads=2)
     stats.catch_up(events, n_loads=5)
     assert_matches_sql(stats.read(), arrivals.MOVIE_STATS_INCREMENTAL_SQL, odd_dir)
 
 
+def test_no_event_is_lost_to_a_shared_time_a_late_file_or_a_stop(
+    spark, tmp_path, odd_dir, monkeypatch
+):
+    events = read_table(spark, odd_dir, "rating_events")
+    MovieStats(spark, str(tmp_path)).start(read_table(spark, odd_dir, "ratings"))
+    # Events 201 to 203 were received at the same time, and before nearly all others.
+    MovieStats(spark, str(tmp_path)).catch_up(events.where("event_id BETWEEN 100 AND 201"), 1)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(KeyedTable, "add", interrupt)
+        MovieStats(spark, str(tmp_path)).load(events.where("event_id >= 201"))
+    for _ in range(2):
+        MovieStats(spark, str(tmp_path)).catch_up(events.where("event_id < 110"), 1)
+    result = MovieStats(spark, str(tmp_path)).read()
+    assert_matches_sql(result, arrivals.MOVIE_STATS_INCREMENTAL_SQL, odd_dir)
+
+
+def test_tuned_recommendations_stand_beside_the_baselines(spark, tmp_path):
+    grid, cohort = settings_grid(ranks=[1, 2], reg_params=[0.1], max_iters=[2]), [0, 11, 21, 777]
+    split = Split(ratings_table(spark, odd_ratings()))
+    report = study.tuned_against_baseline(split, cohort, Output(spark, str(tmp_path)), 20, grid)
+
+    train, test = brute_force.split(USABLE)
+    best = min(grid, key=lambda settings: brute_force.cross_validate(train, settings, 5)[1])
+    users, movies = brute_force.fit(train, best)
+    means, held_out = brute_force.movie_means(train), {row[:2]: row[2] for row in test}
+    listed = {row[:2]: row[2:4] for row in brute_force.recommend(users, movies, 20)}
+    expected = []
+    for user in cohort:
+        scored = brute_force.predict(users, movies, [row for row in test if row[0] == user])
+        by_mean = [(rating, means[movie]) for _, movie, rating, _ in scored]
+        errors = [brute_force.errors(rows)[0] if rows else None for rows in (scored, by_mean)]
+        for rank, popular in enumerate(sorted(means, key=lambda m: (-means[m], m))[:20], start=1):
+            movie, score = listed.get((user, rank), (None, None))
+            own = (movie, score, held_out.get((user, movie)))
+            baseline = (popular, means[popular], held_out.get((user, popular)))
+            expected.append((user, rank, *own, *baseline, len(scored), *errors, best.rank, 0.1, 2))
+    assert any(row[4] for row in expected) and any(row[7] for row in expected)
+    assert_rows(report, expected, 1e-5)
+
+
+def test_the_better_model_is_released_and_a_stop_keeps_the_earlier_release(
+    spark, tmp_path, monkeypatch
+):
+    last = datetime(2024, 3, 20)
+    earlier = [*[(1, 100, 9.0)] * 30, (70, 100, 3.0)]
+    latest = [(1, 100, 9.0), (1, 100, 8.0), (70, 101, 3.0), (71, 100, 3.0)]
+    ages = [timedelta(hours=168)] * len(earlier) + [timedelta(hours=h) for h in (0, 1, 2, 167.9)]
+    rows = [
+        (event_id, movie, rating, user, None, last - age)
+        for event_id, ((user, movie, rating), age) in enumerate(zip(earlier + latest, ages))
+    ]
+    rows += [rows[0], rows[-1], (99, None, 3.0, 1, None, last + timedelta(days=30))]
+    output = Output(spark, str(tmp_path))
+
+    def run(events):
+        table = literal_table(spark, events, SCHEMAS["rating_events"])
+        return release.retrain_and_release(ratings_table(spark, USABLE), table, output, SETTINGS)
+
+    def n_released():
+        return FactorModel.load(spark, f"{tmp_path}/{release.RELEASED_MODEL}").n_ratings()
+
+    untested = (len(USABLE), 0, 0, 0, None, None)
+    assert_rows(run([]), [("current", *untested, True), ("retrained", *untested, False)])
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(release, "_compare", interrupt)
+        run(rows)
+    assert n_released() == len(USABLE)
+
+    expected = []
+    for name, train, n_covered in (("current", USABLE, 2), ("retrained", USABLE + earlier, 3)):
+        scored = brute_force.predict(*brute_force.fit(train, SETTINGS), latest[:2])
+        by_mean = [(row[2], brute_force.movie_means(train)[100]) for row in scored]
+        errors = [brute_force.errors(each)[0] for each in (scored, by_mean)]
+        expected.append((name, len(train), 4, n_covered, 2, *errors, name == "retrained"))
+    assert_rows(run(rows), expected, 1e-5)
+    assert n_released() == len(USABLE + earlier)
+
+
+def test_the_query_command_keeps_the_folds_finished_before_a_stop(
+    spark, tmp_path, odd_dir, monkeypatch
+):
+    scored = []
+
+    def stopping_once(_, candidates, fold):
+        scored.append(fold)
+        if fold == 4 and scored.count(4) == 1:
+            raise InterruptedError
+        return dict.fromkeys(candidates, tuning.Score(1, 1.0))
+
+    monkeypatch.setattr(tuning, "_score_fold", stopping_once)
+    command = ["query", "cross_validate_grid", "--data", odd_dir, "--output", str(tmp_path)]
+    with pytest.raises(InterruptedError):
+        cli.main(command)
+    cli.main(command)
+    assert sorted(scored) == [0, 1, 2, 3, 4, 4]
+    assert Output(spark, str(tmp_path)).stored("cross_validate_grid").read().count() == 18
+
+
 def test_a_named_query_can_be_run_and_written_from_the_command_line(spark, tmp_path, odd_dir):
     cli.main(["query", "top_active_users", "--data", odd_dir, "--output", str(tmp_path)])
     assert Output(spark, str(tmp_path)).stored("top_active_users").read().count() == 10

@@ -2,8 +2,10 @@
 
 from collections import Counter
 from collections.abc import Callable
+from datetime import datetime
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
@@ -12,7 +14,7 @@ from tallyreel import cli
 from tallyreel.plans.ingest import Loaded
 from tallyreel.queries import streams
 from tallyreel.queries.sql_parts import PARSED_RATINGS, PARSED_SALARIES, trimmed
-from tallyreel.recommender import als
+from tallyreel.recommender import als, model
 from tallyreel.recommender.settings import AlsSettings
 from tallyreel.sources.catalog import stream_table
 from tallyreel.sources.stored import StoredTable
@@ -106,7 +108,7 @@ def test_salary_lines_are_counted_or_quarantined_exactly_once(spark, tmp_path, o
     assert_matches_sql(quarantine, rejected, odd_dir)
 
 
-def test_each_scoreable_event_is_scored_once_by_the_saved_model(spark, tmp_path):
+def test_each_scoreable_event_is_scored_once_by_the_saved_model(spark, tmp_path, either_scale):
     als.fit(ratings_table(spark, STORED), SETTINGS).save(f"{tmp_path}/model")
     scored = Feed(spark, tmp_path, "rating_events").run_in_pieces(
         lambda events, output: ratings.score_ratings(events, f"{tmp_path}/model", output)
@@ -120,25 +122,76 @@ def test_each_scoreable_event_is_scored_once_by_the_saved_model(spark, tmp_path)
     assert_rows(scored, expected, 1e-5)
 
 
-def test_few_events_renew_their_users_and_many_retrain_the_model(spark, tmp_path, monkeypatch):
+def test_a_model_is_measured_once_for_all_batches(spark, tmp_path, monkeypatch):
+    als.fit(ratings_table(spark, STORED), SETTINGS).save(f"{tmp_path}/model")
+    feed, measured = Feed(spark, tmp_path, "rating_events"), []
+    for first in range(3):
+        feed.deliver(odd_events()[first::3])
+    monkeypatch.setattr(model, "fits_broadcast", lambda side: not measured.append(side.columns[0]))
+    events = stream_table(spark, str(tmp_path), feed.table, max_bytes_per_batch=1)
+    ratings.score_ratings(events, f"{tmp_path}/model", feed.output).finish()
+    assert StoredTable(spark, f"{feed.output.path}/scored_ratings").mark == 2
+    assert measured == ["user_id", "movie_id"]
+
+
+def lists(users, movies, history, batch_id):
+    activity = Counter(user for user, _, _ in history)
+    best = brute_force.recommend(users, movies, 3, seen=history)
+    return [(*row[:4], activity[row[0]], batch_id) for row in best]
+
+
+def lists_after_one_batch(stored, batch):
+    """New movies are solved from their raters' tastes, and then the raters from all they rated."""
+    users, movies = brute_force.fit(stored, SETTINGS)
+    active = {user for user, _, _ in batch}
+    history = [row for row in stored + batch if row[0] in active]
+    tastes = dict.fromkeys(active, np.mean([movies[movie] for _, movie, _ in stored], axis=0))
+    known = [row for row in history if row[1] in movies]
+    tastes |= brute_force.best_vectors(known, movies, SETTINGS.reg_param)
+    first_ratings = [(movie, user, rating) for user, movie, rating in batch if movie not in movies]
+    grown = movies | brute_force.best_vectors(first_ratings, tastes, SETTINGS.reg_param)
+    renewed = brute_force.best_vectors(history, grown, SETTINGS.reg_param)
+    idle = {user: vector for user, vector in users.items() if user not in active}
+    return lists(idle, movies, stored, BEFORE_EVENTS) + lists(renewed, grown, history, 0)
+
+
+@pytest.mark.parametrize("n_stored", [30, len(STORED)])
+def test_a_new_user_and_movie_count_at_once_in_a_store_of_any_size(
+    spark, tmp_path, monkeypatch, n_stored
+):
+    stored, batch = STORED[:n_stored], [(777, 888, 5.0), (STORED[0][0], 888, 4.0)]
+    feed, add = Feed(spark, tmp_path, "rating_events"), StoredTable.add
+    time = datetime(2024, 3, 1)
+    feed.deliver([(i, movie, rating, user, time, time) for i, (user, movie, rating) in enumerate(batch)])
+
     def start(events, output):
-        stored = ratings_table(spark, STORED)
-        return keep_recommendations_fresh(stored, events, output, k=3, settings=SETTINGS)
+        table = ratings_table(spark, stored)
+        return keep_recommendations_fresh(table, events, output, k=3, settings=SETTINGS)
 
-    def lists(users, movies, history, batch_id):
-        activity = Counter(user for user, _, _ in history)
-        best = brute_force.recommend(users, movies, 3, seen=history)
-        return [(*row[:4], activity[row[0]], batch_id) for row in best]
+    def stop_between_model_and_lists(table, rows, mark=None):
+        if table.path.endswith("recommendations"):
+            raise InterruptedError
+        add(table, rows, mark)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(StoredTable, "add", stop_between_model_and_lists)
+        feed.run(start)
+    result = feed.run(start)
+    assert_rows(result, lists_after_one_batch(stored, batch), 1e-4)
+    assert result.where("user_id = 777").count() == 3
+    saved = model.FactorModel.load(spark, f"{feed.output.path}/model")
+    assert_rows(saved.movies.where("movie_id = 888").select("n_ratings"), [(2,)])
+    assert saved.users.count() == len({user for user, _, _ in stored + batch})
+
+
+def test_batches_renew_their_users_until_a_retraining_is_due(spark, tmp_path, monkeypatch):
+    def start(events, output):
+        stored = ratings_table(spark, STORED)
+        return keep_recommendations_fresh(stored, events, output, 3, 2, SETTINGS)
 
     feed, few = Feed(spark, tmp_path, "rating_events"), odd_events()[:20]
     feed.deliver(few)
-    users, movies = brute_force.fit(STORED, SETTINGS)
-    history = STORED + list(usable_events(few).values())
-    active = {user for user, _, _ in usable_events(few).values()}
-    solvable = [row for row in history if row[0] in active and row[1] in movies]
-    renewed = brute_force.best_vectors(solvable, movies, SETTINGS.reg_param)
-    idle = {user: vector for user, vector in users.items() if user not in active}
-    expected = lists(idle, movies, STORED, BEFORE_EVENTS) + lists(renewed, movies, solvable, 0)
+    expected = lists_after_one_batch(STORED, list(usable_events(few).values()))
     assert_rows(feed.run(start), expected, 1e-4)
 
     replace = StoredTable.replace
@@ -155,7 +208,7 @@ def test_few_events_renew_their_users_and_many_retrain_the_model(spark, tmp_path
         feed.run(start)
     history = STORED + list(usable_events(odd_events()).values())
     assert_rows(feed.run(start), lists(*brute_force.fit(history, SETTINGS), history, 1), 1e-4)
-    assert len(list(tmp_path.glob("out/model/*/_SUCCESS"))) == 2
+    assert len(list(tmp_path.glob("out/model/*-full-*/_SUCCESS"))) == 2
 
 
 def test_a_job_refuses_a_table_that_is_ahead_of_its_checkpoint(spark, tmp_path):
@@ -187,3 +240,14 @@ def test_a_folder_of_text_files_can_be_followed_from_the_command_line(spark, tmp
         (tmp_path / "in" / f"{n}.txt").write_text("Again!")
         cli.main(["watch", "words", "--folder", f"{tmp_path}/in", "--output", f"{tmp_path}/out"])
         assert f"|again|{n}|" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_the_query_command_resumes_an_event_stream(spark, tmp_path, odd_dir):
+    feed = Feed(spark, tmp_path, "rating_events")
+    name, out = "stream_latest_ratings", feed.output.path
+    for piece in (odd_events()[::2], odd_events()[1::2]):
+        feed.deliver(piece)
+        cli.main(["query", name, "--data", str(tmp_path), "--output", out])
+    assert StoredTable(spark, f"{out}/{name}.job/latest_ratings").mark == 1
+    result = StoredTable(spark, f"{out}/{name}").read()
+    assert_matches_sql(result, streams.STREAM_LATEST_RATINGS_SQL, odd_dir)
