@@ -89,6 +89,7 @@ _SECRET_NAME = r"(?i:api[_-]?key|access[_-]?key|secret(?:[_-]?key)?|token|passw(
 _FORMS = (
     _Form("secret", regex.compile(rf"""{_SECRET_NAME}["']?\s?[:=]\s?["']([^\s"']{{6,}})["']""")),
     _Form("secret", regex.compile(rf"{_SECRET_NAME}\s?[:=]\s?((?=[\w+/-]*\d)[\w+/-]{{8,}})")),
+    _Form("secret", regex.compile(rf"{_SECRET_NAME}=([\w+/-]{{6,}})")),
     _Form("secret", regex.compile(r"""=\s?["']([0-9A-Fa-f]{32,})["']""")),
     _Form("secret", _alone(r"AKIA([0-9A-Z]{16})|(?:gh[pousr]_|sk-|xox[abp]-)([\w-]{20,})")),
     _Form("email", regex.compile(r"(?<![\w+-])\w[\w.+-]{0,63}@(?:[\w-]{1,63}\.){1,8}\p{L}{2,24}")),

@@ -29,6 +29,7 @@ IDENTIFIERS = [
     ("no. {}", "078-05-1120", "national_id"),
     ("pay {} now", "DE89 3704 0044 0532 0130 00", "iban"),
     ('token = "{}"', "0b96a8c8d79c4a5085c919698889f59b72ab7bb6", "secret"),
+    ("password={}!!", "onlyLettersHere", "secret"),
     ("AKIA{}", "MADEUP0000EXAMPL", "secret"),
 ]
 
