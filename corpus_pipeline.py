@@ -6,6 +6,8 @@ sequence of just the end id; rows without an id are never taken for duplicates;
 an id, one survives the near-duplicate stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from tallyreel.llm.minhash import drop_near_duplicates
 from tallyreel.llm.pii import replace_personal_data
 from tallyreel.llm.queries import read, surrogate_key, toxicity_model, training_sequences
 from tallyreel.llm.toxicity import drop_toxic
+from tallyreel.session import build_session
 from tallyreel.sources.stored import StoredTable
 from tallyreel.workspace import new_folder
 
@@ -72,3 +75,12 @@ def _recounted(docs: DataFrame) -> DataFrame:
         return docs
     length = F.length("text").cast(docs.schema["n_chars"].dataType)
     return docs.withColumn("n_chars", F.coalesce(length, "n_chars"))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="folder of the tables documents and labels")
+    parser.add_argument("--output", required=True, help="folder to write to, or to resume in")
+    options = parser.parse_args()
+    sequences = run(build_session("corpus pipeline"), options.data, options.output)
+    sequences.groupBy("length").count().orderBy(F.desc("length")).show()

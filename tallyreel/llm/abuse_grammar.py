@@ -90,8 +90,8 @@ def _threat(state: tuple[int, int], symbol: Symbol) -> Arc:
     intent, violence = state
     if symbol is Symbol.TARGET and violence:
         return Arc((0, 0), Symbol.THREAT, 6.0 if intent else 1.0)
-    scopes = (_scope(intent, symbol, Symbol.INTENT, 6), _scope(violence, symbol, Symbol.VIOLENCE, 2))
-    return Arc(scopes, symbol)
+    intent = _scope(intent, symbol, Symbol.INTENT, 6)
+    return Arc((intent, _scope(violence, symbol, Symbol.VIOLENCE, 2)), symbol)
 
 
 def _target(scope: int, symbol: Symbol) -> Arc:

@@ -24,7 +24,9 @@ SEED_SLURS = (
 # The closed classes, in the same four languages.
 _WORD_CLASSES = {
     Symbol.INTENSIFIER: "absolute bloody complete damn fucking total utter verdammter sale maldito",
-    Symbol.INTENT: "will i'll we'll gonna going shall should must werde werden vais allons voy vamos",
+    Symbol.INTENT: (
+        "will i'll we'll gonna going shall should must werde werden vais allons voy vamos"
+    ),
     Symbol.VIOLENCE: (
         "kill murder shoot stab strangle hurt lynch torture töte töten erschießen tuer égorger "
         "matar mataré"

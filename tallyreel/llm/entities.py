@@ -10,8 +10,8 @@ import regex
 GIVEN_NAMES = {
     "female_name": (
         "alice amelia anna barbara camille carmen charlotte claire elena elizabeth emily emma "
-        "fatima hannah helen isabel jane jennifer julia karen laura linda lisa lucía margaret maria "
-        "marie mary maría olivia patricia petra priya sarah sophie susan ursula",
+        "fatima hannah helen isabel jane jennifer julia karen laura linda lisa lucía margaret "
+        "maria marie mary maría olivia patricia petra priya sarah sophie susan ursula",
         "анна екатерина елена ирина мария наталья ольга светлана татьяна юлия",
         "αικατερίνη βασιλική γεωργία δήμητρα ελένη μαρία σοφία",
     ),
@@ -37,7 +37,7 @@ SEPARATED_KINDS = frozenset({"phone", "card", "national_id", "iban", "mac"})
 
 
 class Mention(NamedTuple):
-    """Characters ``start`` to ``end`` name an entity; ``value`` is the same in all its spellings."""
+    """Characters ``start`` to ``end`` name an entity; ``value`` is the same in any spelling."""
 
     start: int
     end: int

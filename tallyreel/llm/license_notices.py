@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A notice. Those of one ``family`` read so alike that only the best match in a block counts."""
+    """A notice. Those of one ``family`` are so alike that only a block's best match counts."""
 
     label: str
     family: str

@@ -92,14 +92,15 @@ WITH usable AS (
     SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.v, c.v)::BIGINT AS score
     FROM usable q JOIN usable c ON q.vec_id <> c.vec_id WHERE q.vec_id % 20 = 0
 )
-SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+SELECT query_id,
+    (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
     vec_id, score
 FROM scores QUALIFY rank <= 20
 """
 
 
 def exact_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every vector whose id is divisible by 20, the 20 highest inner products with all others."""
+    """For every vector whose id is divisible by 20, its 20 highest inner products with others."""
     vectors = quantized(read(spark, data_dir, "embeddings"), scale=64)
     return top_inner_products(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
 
@@ -143,7 +144,8 @@ WITH RECURSIVE split AS (
     FROM documents
 ), shingles AS (
     SELECT DISTINCT doc_id, unnest(list_transform(
-        range(greatest(len(w) - 4, 1)), lambda i: array_to_string(w[i + 1 : i + 5], ' '))) AS shingle
+        range(greatest(len(w) - 4, 1)),
+        lambda i: array_to_string(w[i + 1 : i + 5], ' '))) AS shingle
     FROM split WHERE len(w) > 0
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY 1

@@ -1,8 +1,8 @@
 """A corpus as files of token ids, from which single documents can be read.
 
 Tasks write the files of :mod:`tallyreel.llm.seekable` side by side, each under a name that no other
-attempt uses. The Parquet table ``manifest`` in the same folder, which Spark commits last, says which
-files count. So a task that is lost or run twice never damages the corpus.
+attempt uses. The Parquet table ``manifest`` in the same folder, which Spark commits last, says
+which files count. So a task that is lost or run twice never damages the corpus.
 """
 
 import io
@@ -79,7 +79,7 @@ def read_token_files(
     """``doc_id``, ``start`` (ids of all documents before it), ``n_tokens`` and packed ``ids``.
 
     With ``wanted``, a list or a table of ``doc_id``, only those documents' frames are fetched and
-    decompressed. Null, repeated and unknown ids in it have no effect. A damaged frame fails the job.
+    decompressed. Null, repeated and unknown ids have no effect. A damaged frame fails the job.
     """
     location = _uri(spark, folder)
     manifest = spark.read.parquet(f"{folder}/manifest")

@@ -99,7 +99,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return scored.select("doc_id", "assessment.*")
 
 
-def drop_toxic(docs: DataFrame, model: ToxicityModel, reject_from: float = REJECT_FROM) -> DataFrame:
+def drop_toxic(
+    docs: DataFrame, model: ToxicityModel, reject_from: float = REJECT_FROM
+) -> DataFrame:
     """The rows that score less than ``reject_from``, which null and empty texts do."""
     score = batched_function(lambda text: model.assess(text)[0], "double")
     return docs.where(score(whole_text()) < reject_from)

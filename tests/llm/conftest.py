@@ -16,4 +16,5 @@ def plain_ids(encoder: DocumentEncoder) -> Callable[[str | None], list[int]]:
     """The ids of a document from one call of the library on its whole text."""
     tokenizer = Tokenizer.from_str(encoder.definition)
     tokenizer.encode_special_tokens = True
-    return lambda text: [*tokenizer.encode(text or "", add_special_tokens=False).ids, encoder.end_id]
+    end = [encoder.end_id]
+    return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids + end

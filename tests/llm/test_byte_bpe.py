@@ -30,7 +30,9 @@ def vocabulary() -> ByteBpe:
 def library() -> tiktoken.Encoding:
     pairs = map(bytes.split, tokenizer_path(RANK_FILE).read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(
+        "test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
 
 
 def test_ids_are_those_of_the_library_and_decode_to_the_text(spark, vocabulary, library):

@@ -33,7 +33,8 @@ def test_each_stage_takes_effect_and_a_second_run_resumes(spark, tmp_path, encod
     sequences = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out").collect()
 
     remaining = Counter(doc_id for doc_id, _ in rows)
-    for stage, dropped in (("toxicity", [2]), ("line_dedup", [3]), ("near_dedup", [5, 9]), ("pii", [])):
+    dropped_by = {"toxicity": [2], "line_dedup": [3], "near_dedup": [5, 9], "pii": []}
+    for stage, dropped in dropped_by.items():
         kept = StoredTable(spark, f"{tmp_path}/out/{stage}").read()
         remaining -= Counter(dropped)
         assert kept.dtypes == docs.dtypes

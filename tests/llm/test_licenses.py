@@ -18,7 +18,9 @@ def test_the_filters_lose_no_match(spark, containment):
     rng = random.Random(10)
     words, weights = [f"w{i}" for i in range(30)], [1 / (i + 1) for i in range(30)]
     wanted = [set(rng.choices(words, weights, k=rng.randint(1, 14))) for _ in range(15)]
-    texts = [[rng.choices(words, weights, k=rng.randint(1, 25)) for _ in range(3)] for _ in range(60)]
+    texts = [
+        [rng.choices(words, weights, k=rng.randint(1, 25)) for _ in range(3)] for _ in range(60)
+    ]
     expected = [
         (doc_id, number, template, str(template), share)
         for doc_id, blocks in enumerate(texts)
@@ -33,8 +35,9 @@ def test_the_filters_lose_no_match(spark, containment):
 
 def test_phrases_and_templates(spark):
     lesser = "Licensed under the GNU Lesser General Public License"
+    named = "MIT\nLicense, mit-license; Apache_LICENSE"
     cases = [
-        ((1, "MIT\nLicense, mit-license; Apache_LICENSE"), (6, 3, 0, 4, "apache,mit", "apache,mit", 1)),
+        ((1, named), (6, 3, 0, 4, "apache,mit", "apache,mit", 1)),
         ((2, "submit license, MİT license, mit license mit"), (6, 0, None, None, "", "", 0)),
         ((3, f"Intro.\n{WRAPPED_AND_REWORDED}"), (22, 0, None, None, "", "bsd", 18 / 19)),
         ((4, "Licensed under CC BY-NC 4.0."), (7, 0, None, None, "", "cc-by-nc", 1)),

@@ -81,7 +81,8 @@ def test_every_long_line_stays_only_in_its_first_holder(spark, large_scale, max_
 
 
 def test_dropping_removes_emptied_documents_and_keeps_all_columns(spark):
-    rows = [(1, A), (1, A), (2, lines(A, "")), (3, lines(A, B)), (3, lines(A, B)), (4, None), (5, "")]
+    rows = [(1, A), (1, A), (2, lines(A, "")), (3, lines(A, B)), (3, lines(A, B))]
+    rows += [(4, None), (5, "")]
     docs = with_clashing_columns(documents(spark, rows))
     kept = assert_extra_columns_kept(drop_common_blocks(docs), docs)
     assert Counter(kept) == Counter([(1, A), (1, A), (3, B), (3, B), (4, None), (5, "")])

@@ -15,6 +15,7 @@ from tallyreel.sources.literals import literal_table
 from tests.llm.support import assert_extra_columns_kept, documents, with_clashing_columns
 
 KEY = b"key of the tests"
+FRAGMENTS = [*" .-@:='\"+()1ßİ٣漢\n_", "Mr", "Anna", "token", "555", "ab", ".com"]
 
 IDENTIFIERS = [
     ("write to {}.", "Jo.Ann+x@mail7.example.com", "email"),
@@ -90,7 +91,7 @@ def test_check_digits_stay_right():
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from([*" .-@:='\"+()1ßİ٣漢\n_", "Mr", "Anna", "token", "555", "ab", ".com"])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_whatever_is_found_can_be_replaced(parts):
     text = "".join(parts)
     for start, end, kind, value in find_mentions(text):
@@ -127,7 +128,8 @@ def test_an_entity_has_one_surrogate_in_all_documents_and_spellings(spark, eithe
 
 
 def test_replacing_keeps_all_rows_and_columns(spark):
-    docs = with_clashing_columns(documents(spark, [(1, "at 10.0.0.1"), (1, "at 10.0.0.1"), (2, None)]))
+    twice = [(1, "at 10.0.0.1")] * 2
+    docs = with_clashing_columns(documents(spark, [*twice, (2, None)]))
     changed = (1, f"at {propose(KEY, 'ipv4', '10.0.0.1', 0)}")
     rows = assert_extra_columns_kept(replace_personal_data(docs, KEY), docs)
     assert Counter(rows) == {changed: 2, (2, None): 1}

@@ -1,4 +1,5 @@
 import math
+from operator import mul
 
 import numpy as np
 import pytest
@@ -14,7 +15,7 @@ def plain_search(vectors: dict[int, list[float]], query_ids: list[int], k: int)
     whole = {i: [math.floor(64 * x) for x in vector] for i, vector in vectors.items()}
     rows = []
     for query in query_ids:
-        scores = {i: sum(a * b for a, b in zip(whole[query], whole[i])) for i in whole if i != query}
+        scores = {i: sum(map(mul, whole[query], whole[i])) for i in whole if i != query}
         best = sorted(scores, key=lambda i: (-scores[i], i))[:k]
         rows += [(query, rank, i, scores[i]) for rank, i in enumerate(best, start=1)]
     return rows
