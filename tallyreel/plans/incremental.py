@@ -66,7 +66,7 @@ class MovieStats:
             self._table.replace(self._sums(usable(ratings), is_added=False))
 
     def load(self, events: DataFrame) -> None:
-        """Add the events that no earlier load had, however late they come or often they are offered.
+        """Add the events that no earlier load had, however late or often they are offered.
 
         All deliveries of an event share their day of receipt, so only the ledger's entries for the
         days of this load are read.

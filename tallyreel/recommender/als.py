@@ -85,15 +85,16 @@ def absorb(model: FactorModel, ratings: DataFrame) -> FactorModel:
         return vectors.select(F.lit(side), "*").toDF("side", "id", "n_ratings", "factors")
 
     users = fold_in(model, ratings)
-    unknown = join_lookup(usable(ratings), model.movies.select("movie_id"), ["movie_id"], "left_anti")
-    unknown = checkpointed(unknown)
+    known = model.movies.select("movie_id")
+    unknown = checkpointed(join_lookup(usable(ratings), known, ["movie_id"], "left_anti"))
     if unknown.isEmpty():
         return FactorModel(labelled("user", users), model.settings)
     raters = unknown.select("user_id").distinct().join(users, "user_id", "left")
     guessed = {"n_ratings": F.lit(1), "factors": F.coalesce("factors", _common_taste(model))}
     # The loss treats both sides alike, so movies are folded in by swapping the roles.
     swapped = FactorModel(labelled("movie", raters.withColumns(guessed)), model.settings)
-    movies = labelled("movie", fold_in(swapped, usable(unknown).toDF("movie_id", "user_id", "rating")))
+    swapped_ratings = usable(unknown).toDF("movie_id", "user_id", "rating")
+    movies = labelled("movie", fold_in(swapped, swapped_ratings))
     users = fold_in(FactorModel(model.side("movie").unionByName(movies), model.settings), ratings)
     return FactorModel(labelled("user", users).unionByName(movies), model.settings)
 

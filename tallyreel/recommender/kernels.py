@@ -41,7 +41,8 @@ def to_bytes(matrix: np.ndarray, n_rows: np.ndarray | None = None) -> pa.Array:
 def from_bytes(values: pa.ChunkedArray, width: int) -> np.ndarray:
     """The matrix that :func:`to_bytes` was given."""
     whole = pa.concat_arrays([pa.array([], pa.binary()), *values.chunks])
-    return np.frombuffer(whole.buffers()[2], count=whole.total_values_length // 8).reshape(-1, width)
+    numbers = np.frombuffer(whole.buffers()[2], count=whole.total_values_length // 8)
+    return numbers.reshape(-1, width)
 
 
 def random_unit_vectors(ids: np.ndarray, rank: int, seed: int) -> np.ndarray:
@@ -103,7 +104,7 @@ class Regressions:
         return Regressions(is_chosen.sum(), (is_chosen.cumsum() - 1)[owner], *others)
 
     def examples(self, vectors: list[np.ndarray]) -> np.ndarray:
-        """The weighted rows [V1 V2 ... r], owner by owner, from which equations can be made later."""
+        """The weighted rows [V1 V2 ... r], owner by owner, from which equations can be made."""
         order = np.argsort(self._columns[0], kind="stable")
         _, partner, rating, weight = (column[order] for column in self._columns)
         rows = np.column_stack([*(each[partner] for each in vectors), rating])

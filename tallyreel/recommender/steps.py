@@ -268,7 +268,8 @@ class Steps:
     def _equations_from(self, packed: pa.ChunkedArray, owner: np.ndarray, n: int) -> np.ndarray:
         """The equations of ``n`` owners from the examples that were sent in their place."""
         examples = from_bytes(packed, self.example_width)
-        problems = Regressions(n, owner, np.arange(len(owner)), examples[:, -1], np.ones(len(owner)))
+        partner, weight = np.arange(len(owner)), np.ones(len(owner))
+        problems = Regressions(n, owner, partner, examples[:, -1], weight)
         variants = _per_variant(examples[:, :-1], self.vector_widths)
         return np.hstack([problems.equations(vectors) for vectors in variants])
 

@@ -1,8 +1,8 @@
 """Keep a model and everybody's recommendations fresh while ratings arrive.
 
 Every batch is folded into the model, whatever the sizes involved: movies that are new get a vector
-from their first ratings, the batch's users get theirs anew from their whole history, and their lists
-are published again. All other vectors move only in a retraining, on a schedule that the caller sets.
+from their first ratings, the batch's users get theirs anew from their whole history, and their
+lists are published again. All other vectors move only in a retraining, which the caller schedules.
 """
 
 from functools import partial
@@ -41,7 +41,7 @@ def keep_recommendations_fresh(
 
     With every ``retrain_every``-th batch, the model is trained anew and all lists are replaced.
     The result has ``user_id``, ``rank``, ``movie_id``, ``score``, the user's ``n_ratings`` behind
-    the list, and the ``batch_id`` that last renewed it. The current model is in the folder ``model``.
+    the list, and the ``batch_id`` that last renewed it. The model is kept in the folder ``model``.
     """
     refresher = _Refresher(output, k, retrain_every, settings)
     refresher.start(usable(ratings))

@@ -81,7 +81,8 @@ def test_words_and_raw_tokens(lines):
     counts = [("the", 3), ("cat", 2), ("hat", 2), ("a", 1), ("wellmet", 1)]
     assert_rows(words.word_counts(lines), counts)
     tokens = ["The", "cat,", "HAT.", "cat", "Well-met;", "a", "hat", "?!"]
-    assert_rows(words.word_counts(lines, raw_tokens), [("the", 2), ("", 2), *((t, 1) for t in tokens)])
+    counts = [("the", 2), ("", 2), *((token, 1) for token in tokens)]
+    assert_rows(words.word_counts(lines, raw_tokens), counts)
 
 
 def test_terms_as_written_and_cleaned(spark, lines):

@@ -1,14 +1,17 @@
 import re
+import zipfile
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark import SparkFiles
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallyreel import workspace
 from tallyreel.operators.lines import line_lengths
+from tallyreel.shipping import ship_package
 from tallyreel.sources import csv_files, text_files
 from tallyreel.sources.literals import literal_table
 from tallyreel.sources.stored import KeyedTable, StoredTable
@@ -135,6 +138,20 @@ def test_many_additions_are_read_from_few_folders(spark, tmp_path):
     assert len({Path(file).parents[1] for file in rows.inputFiles()}) <= 3
 
 
+def test_a_written_table_is_read_from_the_shared_folder(spark):
+    table = workspace.written(spark.range(3), "numbers")
+    assert_rows(table, [(0,), (1,), (2,)])
+    folder = workspace.shared_folder(spark).removeprefix("file:")
+    assert all(f"{folder}/numbers-" in file for file in table.inputFiles())
+
+
+def test_the_package_is_sent_to_the_executors_once(spark):
+    for _ in range(2):
+        ship_package(spark)
+    [archive] = Path(SparkFiles.getRootDirectory()).glob("tallyreel-*.zip")
+    assert "tallyreel/shipping.py" in zipfile.ZipFile(archive).namelist()
+
+
 def fake_session(master, shared_folder=None):
     folders = [None]
     context = SimpleNamespace(

@@ -162,7 +162,7 @@ def test_a_new_user_and_movie_count_at_once_in_a_store_of_any_size(
     stored, batch = STORED[:n_stored], [(777, 888, 5.0), (STORED[0][0], 888, 4.0)]
     feed, add = Feed(spark, tmp_path, "rating_events"), StoredTable.add
     time = datetime(2024, 3, 1)
-    feed.deliver([(i, movie, rating, user, time, time) for i, (user, movie, rating) in enumerate(batch)])
+    feed.deliver([(number, *row[1:], row[0], time, time) for number, row in enumerate(batch)])
 
     def start(events, output):
         table = ratings_table(spark, stored)
