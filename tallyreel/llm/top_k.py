@@ -8,8 +8,8 @@ Cauchy-Schwarz then rules out candidates at two levels:
   the product of the two residual lengths bounds it too.
 
 What survives is multiplied out in integers. The longest candidates give every query a first floor,
-which decides what blocks of the others it is sent to. On vectors of equal length that spread evenly,
-every block of queries meets every block of candidates.
+which decides what blocks of the others it is sent to. On vectors of equal length that spread
+evenly, every block of queries meets every block of candidates.
 """
 
 from collections.abc import Iterator
@@ -19,12 +19,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyreel.limits import max_tasks
 from tallyreel.llm.batches import map_rows
 from tallyreel.llm.vectors import (
     Axes,
     as_matrix,
     blocks_of,
-    is_finite,
     pack_arrays,
     principal_axes,
     unpack_arrays,
@@ -46,8 +46,8 @@ _SLACK = 1e-6
 class SearchLayout:
     """How a search is laid out, which never changes its result.
 
-    Partial sums cover the axes that hold ``head_energy`` of the candidates' energy. The first floors
-    come from the ``n_longest`` candidates. A block holds ``block_values`` components at most.
+    Partial sums cover the axes that hold ``head_energy`` of the candidates' energy. The first
+    floors come from the ``n_longest`` candidates. A block has ``block_values`` components at most.
     """
 
     head_energy: float = 0.8
@@ -68,7 +68,8 @@ def quantized(embeddings: DataFrame, scale: float = 64) -> DataFrame:
     scaled = F.transform(F.col("embedding").cast("array<double>"), lambda x: x * scale)
     rows = embeddings.select(F.col("vec_id").cast("bigint"), scaled.alias("scaled"))
     squared_length = F.aggregate("scaled", F.lit(0.0), lambda total, x: total + x * x)
-    usable = rows.dropna().where(is_finite(F.col("scaled")) & (squared_length < _MAX_SQUARED_LENGTH))
+    # The length is null, NaN or infinite if a component is, and then fails this test too.
+    usable = rows.dropna().where(squared_length < _MAX_SQUARED_LENGTH)
     vector = F.transform("scaled", lambda x: F.floor(x))
     return written(usable.groupBy("vec_id").agg(F.min(vector).alias("vector")), "quantized")
 
@@ -90,8 +91,7 @@ def top_inner_products(
     longest_first = (squares.desc(), F.col("vec_id"))
     in_order = candidates.repartitionByRange(*longest_first).sortWithinPartitions(*longest_first)
     blocks = written(_candidate_blocks(in_order, layout), "candidate-blocks")
-    longest = candidates.orderBy(*longest_first).limit(layout.n_longest)
-    seed = _pack(longest.select("vector", "vec_id").collect())
+    seed = _longest_candidates(blocks, layout.n_longest)
     asking = written(_query_blocks(queries, seed, axes, k, layout), "query-blocks")
 
     def search(tiles: Iterator[tuple]) -> Iterator[tuple]:
@@ -160,13 +160,27 @@ def _candidate_blocks(in_order: DataFrame, layout: SearchLayout) -> DataFrame:
     def pack(rows: Iterator[tuple]) -> Iterator[tuple]:
         for block in blocks_of(rows, layout.block_values):
             longest = np.linalg.norm(np.array(block[0][1], np.float64))
-            yield longest, _pack([row[1:] for row in block])
+            yield len(block), longest, _pack([row[1:] for row in block])
 
     rows = in_order.select(F.lit(0), "vector", "vec_id")
-    blocks = map_rows(rows, pack, "longest double, candidates binary")
+    blocks = map_rows(rows, pack, "size int, longest double, candidates binary")
     return blocks.withColumn("block", F.monotonically_increasing_id())
 
 
+def _longest_candidates(blocks: DataFrame, n: int) -> bytes:
+    """The first ``n`` candidates as one block; only the blocks that hold them are fetched."""
+    last_block, n_held = -1, 0
+    for block, size in blocks.select("block", "size").orderBy("block").take(n):
+        if n_held < n:
+            last_block, n_held = block, n_held + size
+    first_blocks = blocks.where(F.col("block") <= last_block).select("block", "candidates")
+    rows = []
+    for _, packed in sorted(first_blocks.collect()):
+        ids, vectors = unpack_arrays(packed)
+        rows += zip(vectors[:n], ids)
+    return _pack(rows[:n])
+
+
 def _query_blocks(
     queries: DataFrame, seed: bytes, axes: Axes, k: int, layout: SearchLayout
 ) -> DataFrame:
@@ -194,7 +208,9 @@ def _tiles(query_blocks: DataFrame, blocks: DataFrame) -> DataFrame:
     pairs = query_blocks.select("query_block", "needs", every_block).join(lengths, "pos")
     in_reach = pairs.where(F.col("longest") * (1 + _SLACK) >= F.col("needs"))
     tiles = in_reach.select("query_block", "block").join(query_blocks, "query_block")
-    return tiles.join(blocks, "block").select("queries", "floors", "candidates")
+    # Tiles are small in bytes but large in work, so Spark must not merge their partitions.
+    spread = tiles.repartition(max_tasks(blocks.sparkSession), "block")
+    return spread.join(blocks, "block").select("queries", "floors", "candidates")
 
 
 def _pack(rows: list[tuple]) -> bytes:
