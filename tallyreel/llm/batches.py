@@ -20,8 +20,13 @@ _SIZED = (bytes, str, list, np.ndarray)
 
 def map_batches(rows: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
     """``mapInArrow`` for a function that uses this package."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        release_memory()
+
     ship_package(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    return rows.mapInArrow(run, schema)
 
 
 def map_rows(
@@ -72,6 +77,7 @@ def batched_function(function: Callable, return_type: str) -> Callable[..., Colu
             results = ((function(*values),) for values in _tuples(arguments.flatten()))
             for some in _bounded_lists(results):
                 yield pa.array([result for (result,) in some], arrow_type)
+        release_memory()
 
     def call(*columns: Column | str) -> Column:
         ship_package(SparkSession.active())
@@ -82,6 +88,11 @@ def batched_function(function: Callable, return_type: str) -> Callable[..., Colu
     return call
 
 
+def release_memory() -> None:
+    """Arrow keeps freed memory for itself, and a worker process outlives its task."""
+    pa.default_memory_pool().release_unused()
+
+
 def _tuples(columns: Sequence[pa.Array]) -> Iterator[tuple]:
     for start in range(0, len(columns[0]), _ROWS_AT_ONCE):
         yield from zip(*(column.slice(start, _ROWS_AT_ONCE).to_pylist() for column in columns))

@@ -17,11 +17,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer, models, pre_tokenizers
 
+from tallyreel.llm.batches import release_memory
+
 ID_TYPE = np.dtype("<u4")
 
 _TEXT_BYTES_AT_ONCE = 20 * 1024 * 1024
+_BYTES_PER_STEP = 128 * 1024
+_TEXTS_AT_ONCE = 256
 _WORDS_PER_CALL = 256
-_CALLS_AT_ONCE = 64
+_CALLS_AT_ONCE = 16
 
 # The UTF-8 bytes that cannot begin white space; the four left out begin its non-ASCII forms.
 _BEGINS_WORD = np.arange(256) > ord(" ")
@@ -53,26 +57,36 @@ class DocumentEncoder:
 
     def encode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.Array]]:
         """Turn batches of ``doc_id`` and non-null ``text`` into document ids and packed ids."""
-        end, nothing = (pa.scalar(value, pa.large_binary()) for value in (pack([self.end_id]), b""))
+        end = pack([self.end_id])
         for batch in batches:
             for part in _even_parts(batch):
-                ids = self._encode_texts(part["text"].cast(pa.large_string()))
-                yield part["doc_id"], pc.binary_join_element_wise(ids, end, nothing)
-
-    def _encode_texts(self, texts: pa.Array) -> pa.Array:
-        """A byte-level BPE never merges across the space before a word, so each distinct word of
-        the batch is tokenized once and the texts are put together from the results."""
+                done = 0
+                for ids in self._encode_texts(part["text"].cast(pa.large_string())):
+                    ended = pc.binary_join_element_wise(ids.cast(pa.binary()), end, b"")
+                    yield part["doc_id"].slice(done, len(ids)), ended.cast(pa.large_binary())
+                    done += len(ids)
+
+    def _encode_texts(self, texts: pa.Array) -> Iterator[pa.Array]:
+        """The packed ids of the texts, some hundred texts at a time.
+
+        A byte-level BPE never merges across the space before a word, so each distinct word is
+        tokenized once and the texts are put together from the results.
+        """
         tokenizer = _load(self.definition)
+        runs = range(0, len(texts), _TEXTS_AT_ONCE)
         if not _is_byte_level(tokenizer):
-            encodings = _encodings(tokenizer, texts)
-            return pa.array([pack(ids) for ids in encodings], pa.large_binary())
-        data, text_starts = bytes_and_offsets(texts)
-        is_start = _word_starts(data)
-        is_start[text_starts] = True
-        word_starts = np.flatnonzero(is_start)
-        words = cut_at(data, word_starts).dictionary_encode()
-        ids, id_starts = bytes_and_offsets(self._encode_words(words.dictionary).take(words.indices))
-        return cut_at(ids, id_starts[np.searchsorted(word_starts, text_starts)])
+            for first in runs:
+                encodings = _encodings(tokenizer, texts.slice(first, _TEXTS_AT_ONCE))
+                yield pa.array(map(pack, encodings), pa.large_binary())
+            return
+        words, first_words = _distinct_words(texts)
+        # The table that told the words apart is large; give it back before the next step.
+        release_memory()
+        word_ids = self._encode_words(words.dictionary)
+        for first in runs:
+            bounds = first_words[first : first + _TEXTS_AT_ONCE + 1]
+            ids, starts = bytes_and_offsets(word_ids.take(words.indices[bounds[0] : bounds[-1]]))
+            yield cut_at(ids, starts[bounds - bounds[0]])
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Many words go into one call; the lengths of the tokens tell where each word ends."""
@@ -91,7 +105,7 @@ def pack(ids: list[int]) -> bytes:
 
 
 def bytes_and_offsets(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of a large string or binary array, and where each value starts and the last ends."""
+    """The bytes of a large string or binary array, and the offsets that bound its values."""
     _, offsets, data = values.buffers()
     offsets = np.frombuffer(offsets, np.int64)[values.offset : values.offset + len(values) + 1]
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
@@ -103,10 +117,22 @@ def cut_at(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), offsets.size - 1, buffers)
 
 
+def _distinct_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words of all texts, and the place among them where each text starts and the last ends."""
+    data, text_starts = bytes_and_offsets(texts)
+    is_start = _word_starts(data)
+    is_start[text_starts] = True
+    word_starts = np.flatnonzero(is_start)
+    del is_start
+    return cut_at(data, word_starts).dictionary_encode(), np.searchsorted(word_starts, text_starts)
+
+
 def _word_starts(data: np.ndarray) -> np.ndarray:
     """For each byte and the end: whether a space stands there that no white space follows."""
     is_start = np.zeros(data.size + 1, bool)
-    is_start[: max(0, data.size - 1)] = (data[:-1] == ord(" ")) & _BEGINS_WORD[data[1:]]
+    for start in range(0, data.size, _BYTES_PER_STEP):
+        some = data[start : start + _BYTES_PER_STEP + 1]
+        is_start[start : start + some.size - 1] = (some[:-1] == ord(" ")) & _BEGINS_WORD[some[1:]]
     return is_start
 
 
