@@ -18,7 +18,7 @@ LinkTest = Callable[[Sequence], Callable[[int, np.ndarray], np.ndarray]]
 _ANCHORS = 16
 
 
-def link_within_groups(members: DataFrame, make_test: LinkTest) -> DataFrame:
+def link_within_groups(members: DataFrame, make_test: LinkTest, tile_blocks: int = 1) -> DataFrame:
     """Links (``node``, ``label``) that connect just what testing all pairs of each group would.
 
     ``members`` has the columns ``group``, ``node`` and ``payload``, and for the whole group
@@ -26,7 +26,8 @@ def link_within_groups(members: DataFrame, make_test: LinkTest) -> DataFrame:
 
     Each block is settled by itself first. The blocks of a group share a few anchor members,
     through which a crowd of similar members gets one label in linear time. Then only the members
-    outside the largest crowd are tested against all others, two blocks to a task.
+    outside the largest crowd are tested against all others, in tiles of ``tile_blocks`` blocks a
+    side. Larger tiles mean fewer copies of each member.
     """
     settled = written(_settle_blocks(members, make_test), "linked-blocks")
     links = settled.select("node", "label").where(F.col("node") != F.col("label"))
@@ -37,7 +38,8 @@ def link_within_groups(members: DataFrame, make_test: LinkTest) -> DataFrame:
     )
     unsettled = checkpointed(largest.where(F.col("crowd.size") < F.col("total")))
     if not unsettled.isEmpty():
-        links = links.union(_settle_rest(join_lookup(split, unsettled, ["group"]), make_test))
+        rest = join_lookup(split, unsettled, ["group"])
+        links = links.union(_settle_rest(rest, make_test, tile_blocks))
     return links.distinct()
 
 
@@ -65,7 +67,7 @@ def _settle_blocks(members: DataFrame, make_test: LinkTest) -> DataFrame:
     return map_groups(dealt, ["group", "n_blocks", "block"], settle, schema)
 
 
-def _settle_rest(members: DataFrame, make_test: LinkTest) -> DataFrame:
+def _settle_rest(members: DataFrame, make_test: LinkTest, tile_blocks: int) -> DataFrame:
     """Let each block of outsiders meet every other block, of outsiders or of the crowd."""
 
     def settle(_: tuple, rows: Iterator[tuple]) -> set[tuple]:
@@ -73,8 +75,9 @@ def _settle_rest(members: DataFrame, make_test: LinkTest) -> DataFrame:
         merged = _merge_labels(labels, make_test(payloads))
         return {(old, new) for old, new in zip(labels, merged) if old != new}
 
-    n_inner = F.ceil(F.col("n_blocks") * F.col("crowd.size") / F.col("total"))
-    n_outer = F.ceil(F.col("n_blocks") * (F.col("total") - F.col("crowd.size")) / F.col("total"))
+    blocks_per_member = F.col("n_blocks") / tile_blocks / F.col("total")
+    n_inner = F.ceil(blocks_per_member * F.col("crowd.size"))
+    n_outer = F.ceil(blocks_per_member * (F.col("total") - F.col("crowd.size")))
     in_crowd = F.col("label") == F.col("crowd.label")
     inner_block = n_outer + hash_bucket(["node"], n_inner)
     block = F.when(in_crowd, inner_block).otherwise(hash_bucket(["node"], n_outer))

@@ -27,6 +27,10 @@ from tallyreel.workspace import checkpointed, written
 
 # The chance that the signatures of a pair right at the threshold agree too little.
 _SIGNATURE_MISS = 1e-6
+
+# Signatures are so much smaller than texts that a task can compare several blocks of them.
+_SIGNATURE_TILE_BLOCKS = 8
+
 _SHINGLES_AT_ONCE = 256
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -36,8 +40,8 @@ class MinHash:
     """What counts as a near duplicate, and how hard to look for one.
 
     Two texts of similarity ``s`` share no band with probability ``(1 - s**band_rows)**n_bands``:
-    two in a million at the default threshold. One task compares the members of two blocks at
-    most, each of about ``block_documents`` documents and ``block_shingles`` shingles or fewer.
+    two in a million at the default threshold. One task compares the texts of two blocks at most,
+    each of about ``block_documents`` documents and ``block_shingles`` shingles or fewer.
     """
 
     shingle_words: int = 5
@@ -147,7 +151,8 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = DEFAULT_MINHASH) -
     texts = ids_and_texts(docs)
     sketches = written(_sketch(texts, minhash), "minhash-sketches")
     originals, copy_links = _collapse_equal_sets(sketches)
-    candidates = link_within_groups(_bucket_members(originals, minhash), minhash.signature_test)
+    buckets = _bucket_members(originals, minhash)
+    candidates = link_within_groups(buckets, minhash.signature_test, _SIGNATURE_TILE_BLOCKS)
     clusters = _cluster_members(connected_components(candidates), originals, minhash)
     members = join_lookup(texts.toDF("node", "payload"), clusters, ["node"])
     links = link_within_groups(members, minhash.exact_test).union(copy_links)

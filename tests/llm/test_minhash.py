@@ -41,7 +41,7 @@ def corpus() -> list[tuple[int, str | None]]:
     return list(zip(rng.sample(range(-500, 500), len(texts)), texts))
 
 
-@pytest.mark.parametrize("block_documents", [256, 12])
+@pytest.mark.parametrize("block_documents", [256, 12, 3])
 def test_groups_equal_those_of_comparing_all_pairs(spark, block_documents):
     rows = corpus()
     sets = {doc_id: shingle_set(text) for doc_id, text in rows}
