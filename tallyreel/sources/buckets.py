@@ -12,18 +12,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyreel.limits import max_tasks
+from tallyreel.sources.literals import literal_table
+from tallyreel.workspace import file_system
 
 # The number of buckets is kept in the files, in the metadata of the first key column.
 _N_BUCKETS = "n_buckets"
 
+_UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
-def write_bucketed(rows: DataFrame, path: str, key: Sequence[str], **options: str) -> None:
-    """Write one sorted file for each hash bucket of the key into a new folder."""
-    n_buckets = max_tasks(rows.sparkSession)
+
+def write_bucketed(rows: DataFrame, path: str, key: Sequence[str]) -> None:
+    """Write a sorted file for each hash bucket of the key into a new folder, then ``_SUCCESS``."""
+    spark, n_buckets = rows.sparkSession, max_tasks(rows.sparkSession)
     dealt = rows.withMetadata(key[0], {_N_BUCKETS: n_buckets}).repartition(n_buckets, *key)
-    writer = dealt.write.bucketBy(n_buckets, *key).sortBy(*key)
-    with _catalog_entry(rows.sparkSession) as name:
-        writer.saveAsTable(name, "parquet", path=path, **options)
+    writer = dealt.write.options(**_UNMARKED).bucketBy(n_buckets, *key).sortBy(*key)
+    with _catalog_entry(spark) as name:
+        writer.saveAsTable(name, "parquet", path=path)
+        has_files = bool(spark.table(name).inputFiles())
+    if not has_files:
+        # Empty buckets leave no file, but a reader needs one to learn the columns from.
+        nothing = literal_table(spark, [], rows.schema).withMetadata(key[0], {})
+        nothing.write.options(**_UNMARKED).parquet(path, mode="append")
+    files, marker = file_system(spark, f"{path}/_SUCCESS")
+    files.create(marker).close()
 
 
 def read_bucketed(spark: SparkSession, path: str, key: Sequence[str]) -> DataFrame:

@@ -29,7 +29,6 @@ from tallyreel.workspace import file_system
 _log = logging.getLogger(__name__)
 
 _VERSION_NAME = re.compile(r"(\d{8,})-(full|added|since\d+)(?:-(-?\d+))?")
-_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 class _Version(NamedTuple):
@@ -131,7 +130,7 @@ class StoredTable:
 
     def _save(self, rows: DataFrame, version: _Version) -> None:
         laid_out = rows.orderBy(*self._sort_by) if self._sort_by else rows
-        writer = laid_out.write.options(**_MARK_SUCCESS)
+        writer = laid_out.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(version.path, partitionBy=self._partition_by)
 
     def _find_versions(self) -> tuple[list[_Version], int]:
@@ -195,4 +194,4 @@ class KeyedTable(StoredTable):
         if version.since:
             super()._save(rows, version)
         else:
-            write_bucketed(rows, version.path, self._key, **_MARK_SUCCESS)
+            write_bucketed(rows, version.path, self._key)

@@ -127,6 +127,16 @@ def test_small_changes_neither_rewrite_nor_shuffle_the_base(spark, tmp_path, lar
     assert not spark.catalog.listTables()
 
 
+def test_a_keyed_table_may_start_empty(spark, tmp_path):
+    def reopen():
+        return KeyedTable(spark, str(tmp_path), ["key"], add_up)
+
+    reopen().add(counts_table(spark))
+    assert reopen().read().isEmpty()
+    reopen().add(counts_table(spark, a=1))
+    assert_rows(reopen().read(), [("a", 1)])
+
+
 def test_many_additions_are_read_from_few_folders(spark, tmp_path):
     def reopen():
         return StoredTable(spark, str(tmp_path), partition_by=["key"], max_parts=3)
