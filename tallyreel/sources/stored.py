@@ -111,10 +111,10 @@ class StoredTable:
     def _rows_of(self, versions: Sequence[_Version]) -> DataFrame:
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
         paths = [version.path for version in versions]
-        if self._partition_by:
-            rows = reduce(DataFrame.unionByName, map(reader.parquet, paths))
-        else:
-            rows = reader.parquet(*paths)
+        if not self._partition_by:
+            return reader.parquet(*paths)
+        # Spark finds partitions under one root at a time, and puts their columns last.
+        rows = reduce(DataFrame.unionByName, map(reader.parquet, paths))
         return rows.select(self._schema.names) if self._schema else rows
 
     def _write(self, rows: DataFrame, since: int, mark: int | None) -> _Version:
