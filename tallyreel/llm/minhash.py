@@ -146,7 +146,7 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = DEFAULT_MINHASH) -
 
     A null or wordless text has no shingles and is linked with nothing. Nor is a row without an
     id, which is kept and has no component. Rows that share an id are one document: it has the
-    links of all their texts, and each row gets its verdict.
+    links of all their texts, and each row gets its result.
     """
     texts = ids_and_texts(docs)
     sketches = written(_sketch(texts, minhash), "minhash-sketches")
@@ -163,8 +163,8 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = DEFAULT_MINHASH) -
 
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = DEFAULT_MINHASH) -> DataFrame:
     """The rows that :func:`near_duplicate_groups` keeps; of those with one id, the least text."""
-    verdicts = near_duplicate_groups(docs, minhash).groupBy("doc_id", "kept").count()
-    exceptions = checkpointed(verdicts.where(~F.col("kept") | (F.col("count") > 1)))
+    decisions = near_duplicate_groups(docs, minhash).groupBy("doc_id", "kept").count()
+    exceptions = checkpointed(decisions.where(~F.col("kept") | (F.col("count") > 1)))
     rows = with_findings(docs, exceptions, doc_id=doc_id())
     kept = rows.where(F.col("kept").isNull()).select("doc")
     if not exceptions.where("kept").isEmpty():

@@ -26,7 +26,7 @@ AWKWARD_TEXTS = [
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = (
     "doc row group node root label payload kept count score digest edits removed text_hash ids "
-    "start length task n_tokens component_id vector words blocks toxic _hash _0"
+    "start length task n_tokens component_id vector words blocks toxic _hash _0 doc.text"
 ).split()
 
 
