@@ -18,7 +18,10 @@ class Symbol(IntEnum):
     INTENSIFIER = auto()
     INTENT = auto()
     VIOLENCE = auto()
+    VIOLENCE_AFTER_OBJECT = auto()
+    VIOLENCE_WITH_OBJECT = auto()
     TARGET = auto()
+    OBJECT_PRONOUN = auto()
     NEGATOR = auto()
     REPORTER = auto()
     QUOTE = auto()
@@ -70,7 +73,7 @@ class Transducer:
 def abuse_grammar() -> Transducer:
     parts = (
         Transducer(False, _insult),
-        Transducer((0, 0), _threat),
+        Transducer((0, 0, 0), _threat),
         Transducer(0, _target),
         Transducer(0, _negation),
         Transducer((False, False), _reported_speech),
@@ -85,13 +88,27 @@ def _insult(is_heightened: bool, symbol: Symbol) -> Arc:
     return Arc(symbol is Symbol.INTENSIFIER, symbol)
 
 
-def _threat(state: tuple[int, int], symbol: Symbol) -> Arc:
-    """Violence is a threat only if a target follows, and a grave one if it is announced."""
-    intent, violence = state
-    if symbol is Symbol.TARGET and violence:
-        return Arc((0, 0), Symbol.THREAT, 6.0 if intent else 1.0)
-    intent = _scope(intent, symbol, Symbol.INTENT, 6)
-    return Arc((intent, _scope(violence, symbol, Symbol.VIOLENCE, 2)), symbol)
+def _threat(state: tuple[int, int, int], symbol: Symbol) -> Arc:
+    """Violence is a threat only if it has a victim, and a grave one if it is announced.
+
+    The victim follows the verb ("kill you"), is part of it ("matarte"), or precedes it in an
+    announcement ("werde dich töten", "te voy a matar").
+    """
+    intent, violence, victim = state
+    if (
+        (symbol is Symbol.TARGET and violence)
+        or symbol is Symbol.VIOLENCE_WITH_OBJECT
+        or (symbol is Symbol.VIOLENCE_AFTER_OBJECT and victim and intent)
+    ):
+        return Arc((0, 0, 0), Symbol.THREAT, 6.0 if intent else 1.0)
+    roles = {Symbol.VIOLENCE_AFTER_OBJECT: Symbol.VIOLENCE, Symbol.OBJECT_PRONOUN: Symbol.TARGET}
+    role = roles.get(symbol, symbol)
+    scopes = (
+        _scope(intent, role, Symbol.INTENT, 6),
+        _scope(violence, role, Symbol.VIOLENCE, 2),
+        _scope(victim, role, Symbol.TARGET, 3),
+    )
+    return Arc(scopes, symbol)
 
 
 def _target(scope: int, symbol: Symbol) -> Arc:

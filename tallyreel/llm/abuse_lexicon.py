@@ -27,14 +27,14 @@ _WORD_CLASSES = {
     Symbol.INTENT: (
         "will i'll we'll gonna going shall should must werde werden vais allons voy vamos"
     ),
-    Symbol.VIOLENCE: (
-        "kill murder shoot stab strangle hurt lynch torture töte töten erschießen tuer égorger "
-        "matar mataré"
-    ),
+    Symbol.VIOLENCE: "kill murder shoot stab strangle hurt lynch torture töte mataré",
+    Symbol.VIOLENCE_AFTER_OBJECT: "töten erschießen umbringen tuer égorger matar asesinar",
+    Symbol.VIOLENCE_WITH_OBJECT: "matarte asesinarte",
     Symbol.TARGET: (
         "you you're your yourself he's she's they're him them dich bist euch toi vous t'es tú eres "
         "usted"
     ),
+    Symbol.OBJECT_PRONOUN: "te t os",
     Symbol.NEGATOR: (
         "not no never nobody isn't aren't wasn't weren't don't doesn't didn't won't wouldn't nicht "
         "kein keine niemals pas jamais nunca"
@@ -48,6 +48,8 @@ _WORD_CLASSES = {
     Symbol.STOP: ". ! ? ;",
 }
 
+_VIOLENT = (Symbol.VIOLENCE, Symbol.VIOLENCE_AFTER_OBJECT, Symbol.VIOLENCE_WITH_OBJECT)
+
 _TOKEN = re.compile(r"""[^\W\d_]+(?:['’][^\W\d_]{1,2}\b)?|["“”„«»,:.!?;]""")
 
 
@@ -70,7 +72,8 @@ class Lexicon:
             word: symbol for symbol, words in _WORD_CLASSES.items() for word in words.split()
         }
         self._triggers = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-        for term in (*self._slurs, *_WORD_CLASSES[Symbol.VIOLENCE].split()):
+        violent = (word for word, symbol in self._classes.items() if symbol in _VIOLENT)
+        for term in (*self._slurs, *violent):
             self._triggers.add_word(term.removesuffix(STEM_MARK))
         self._triggers.make_automaton()
 

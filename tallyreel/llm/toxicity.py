@@ -6,7 +6,7 @@ in this corpus, and how the weights of a text's clauses turn into a probability.
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -64,17 +64,25 @@ class ToxicityModel:
         return score, [(*clause[:3], clause.offence.name.lower()) for clause in clauses]
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 10_000) -> ToxicityModel:
+def fit_toxicity(
+    docs: DataFrame,
+    labels: DataFrame,
+    max_examples: int = 10_000,
+    known_slurs: Iterable[str] = SEED_SLURS,
+) -> ToxicityModel:
     """Learn from ``labels`` (``doc_id``, ``toxic`` 0 or 1), of which ``max_examples`` are used.
 
+    Training adds to ``known_slurs``, which are lower-case words or stems that end in ``*``.
+
     The examples are chosen by a hash of their ids. Null ids and other label values are ignored, an
     id with both labels counts as toxic, and equal texts count once. Without examples of both
     kinds, the untrained model is returned.
     """
+    known = frozenset(known_slurs)
     examples = written(_examples(docs, labels, max_examples), "toxicity-examples")
     if examples.select("toxic").distinct().count() < 2:
-        return ToxicityModel()
-    model = ToxicityModel(frozenset(SEED_SLURS) | _learn_slurs(examples))
+        return ToxicityModel(known)
+    model = ToxicityModel(known | _learn_slurs(examples, known))
 
     def describe(rows: Iterator[tuple]) -> Iterator[tuple]:
         return ((toxic, model.parse(text)[1]) for toxic, text in rows)
@@ -153,14 +161,14 @@ def _candidate_terms(examples: DataFrame) -> frozenset[str]:
     return frozenset(row.term for row in best.collect())
 
 
-def _learn_slurs(examples: DataFrame) -> set[str]:
+def _learn_slurs(examples: DataFrame, known: frozenset[str]) -> set[str]:
     """Add candidates one at a time, each the one that best explains what is still unexplained.
 
     A word that merely occurs in toxic documents, such as in the near copies of one, gains nothing
     once their real slurs are known.
     """
     candidates = _candidate_terms(examples)
-    all_terms = candidates.union(SEED_SLURS)
+    all_terms = candidates | known
 
     def count_words(rows: Iterator[tuple]) -> Iterator[tuple]:
         for toxic, text in rows:
@@ -196,7 +204,7 @@ def _learn_slurs(examples: DataFrame) -> set[str]:
         np.add.at(totals, owners[uses_of[term]], unclaimed[uses_of[term]])
         unclaimed[uses_of[term]] = 0
 
-    for term in SEED_SLURS:
+    for term in known:
         claim(term)
     # Of terms that do equally well, a whole word is taken before a stem and a long stem first.
     waiting = sorted(candidates, key=lambda term: (term.endswith(STEM_MARK), -len(term), term))
