@@ -1,4 +1,4 @@
-"""Finding personal data in a text: identifiers by their form, names by lists and titles."""
+"""Finding personal data in a text: identifiers by their form, names by lists and context."""
 
 import ipaddress
 from collections.abc import Callable, Iterator
@@ -32,6 +32,16 @@ _TITLES = {
 }
 _SHORT_TITLES = frozenset("mrs ms mme mlle sra srta mr sr dr prof mx".split())
 
+# Phrases by which people give their name.
+_INTRODUCTIONS = (
+    "[Mm]y name is",
+    "[Mm]ein Name ist",
+    "[Ii]ch heiße",
+    "[Jj]e m['’]appelle",
+    "[Mm]e llamo",
+    "[Мм]еня зовут",
+)
+
 # In values of these kinds only letters and digits matter, not the spaces and signs between them.
 SEPARATED_KINDS = frozenset({"phone", "card", "national_id", "iban", "mac"})
 
@@ -84,6 +94,19 @@ def _alone(pattern: str) -> regex.Pattern:
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _SECRET_NAME = r"(?i:api[_-]?key|access[_-]?key|secret(?:[_-]?key)?|token|passw(?:or)?d)"
+_KEY_PREFIX = r"(?:gh[pousr]_|github_pat_|sk-|[rs]k_(?:live|test)_|xox[abp]-|AIza)"
+_LOGIN = r"://[^\s:/@]{0,64}:"
+_DOMAIN = r"(?:[\w-]{1,63}\.){1,8}\p{L}{2,24}"
+
+# Street addresses in English, German, French and Spanish. The group is the street's name.
+_STREET = r"(\p{Lu}\p{Ll}{1,30}(?:[ -]\p{Lu}\p{Ll}{1,30}){0,2})"
+_JOINED_STREET = r"(\p{Lu}\p{Ll}{1,30}(?:-\p{Lu}\p{Ll}{1,30}){0,2})"
+_ADDRESSES = (
+    rf"\b\d{{1,5}}[A-Za-z]? {_STREET} (?:Street|St|Avenue|Ave|Road|Rd|Boulevard|Blvd|Lane)\b",
+    rf"\b{_JOINED_STREET}(?:[ -]Str|str)(?:aße|asse|\.) \d{{1,4}}",
+    rf"\b\d{{1,4}},? (?i:rue|avenue|boulevard|impasse) (?:de la |de l'|des? |du |d')?{_STREET}",
+    rf"\b(?i:calle|avenida|paseo) (?:de la |del? )?{_STREET},? \d{{1,4}}",
+)
 
 # Where two overlap, the one that starts first wins, then the longer, then the earlier in this list.
 _FORMS = (
@@ -91,8 +114,11 @@ _FORMS = (
     _Form("secret", regex.compile(rf"{_SECRET_NAME}\s?[:=]\s?((?=[\w+/-]*\d)[\w+/-]{{8,}})")),
     _Form("secret", regex.compile(rf"{_SECRET_NAME}=([\w+/-]{{6,}})")),
     _Form("secret", regex.compile(r"""=\s?["']([0-9A-Fa-f]{32,})["']""")),
-    _Form("secret", _alone(r"AKIA([0-9A-Z]{16})|(?:gh[pousr]_|sk-|xox[abp]-)([\w-]{20,})")),
-    _Form("email", regex.compile(r"(?<![\w+-])\w[\w.+-]{0,63}@(?:[\w-]{1,63}\.){1,8}\p{L}{2,24}")),
+    _Form("secret", _alone(rf"AKIA([0-9A-Z]{{16}})|{_KEY_PREFIX}([\w-]{{20,}})")),
+    _Form("secret", regex.compile(r"(?<![\w-])eyJ([\w-]{8,}\.[\w-]{8,}\.[\w-]{8,})")),
+    _Form("secret", regex.compile(rf"Bearer (?!eyJ|{_KEY_PREFIX})([\w+/-]{{20,}})")),
+    _Form("secret", regex.compile(rf"{_LOGIN}([^\s/?#@]{{1,256}})@")),
+    _Form("email", regex.compile(rf"(?<![\w+-]|{_LOGIN})\w[\w.+-]{{0,63}}@{_DOMAIN}")),
     _Form(
         "iban",
         _alone(r"[A-Z]{2}\d\d(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?"),
@@ -108,12 +134,18 @@ _FORMS = (
         "phone",
         _alone(r"\+(?:1[ .-]?((?:[ .-]?\d){10})|[2-9]\d?((?:[ .()-]{0,2}\d){7,12}))"),
     ),
+    *(_Form("street", regex.compile(address)) for address in _ADDRESSES),
 )
 _MAY_HOLD_FORM = regex.compile(r"[0-9@:=]")
 
+# The one form that spans lines.
+_PRIVATE_KEY = regex.compile(r"PRIVATE KEY-----\s([A-Za-z0-9+/=\s]{32,}+)-----END")
+
 _NAME_WORD = regex.compile(r"(?<![\w@])(?:Ma?c|O['’])?\p{Lu}[\p{Ll}\p{M}]+(?![\w@])")
 _NAME_RUN = regex.compile(rf"({_NAME_WORD.pattern})(?:(\.? |-)({_NAME_WORD.pattern}))+")
 _MAX_NAME_WORDS = 3
+_FULL_NAME = rf"(?:({_NAME_WORD.pattern})[ -]?){{1,{_MAX_NAME_WORDS}}}"
+_INTRODUCED_NAMES = [regex.compile(f"{phrase} {_FULL_NAME}") for phrase in _INTRODUCTIONS]
 _GIVEN_KINDS = {
     name: kind for kind, lists in GIVEN_NAMES.items() for names in lists for name in names.split()
 }
@@ -122,10 +154,12 @@ _TITLE_KINDS = {title: kind for kind, titles in _TITLES.items() for title in tit
 
 def find_mentions(text: str) -> list[Mention]:
     """All mentions in order, none overlapping another."""
-    found = [*_identifiers(text), *_names(text)]
+    found = [*_identifiers(text), *_private_keys(text), *_names(text)]
     mentions, end = [], 0
     for mention in sorted(found, key=lambda mention: (mention.start, -mention.end)):
-        if mention.start >= end:
+        # In "12 Mary Street", the last word only looks like a family name.
+        follows_street = mentions and mentions[-1].kind == "street" and mention.start == end + 1
+        if mention.start >= end and not (follows_street and mention.kind == "name"):
             mentions.append(mention)
             end = mention.end
     return mentions
@@ -144,6 +178,12 @@ def _identifiers(text: str) -> Iterator[Mention]:
                     yield Mention(*match.span(group), kind, value)
 
 
+def _private_keys(text: str) -> Iterator[Mention]:
+    for match in _PRIVATE_KEY.finditer(text):
+        if any(map(str.isalnum, match.group(1))):
+            yield Mention(*match.span(1), "secret", match.group(1))
+
+
 def _canonical(kind: str, spelling: str) -> str:
     if kind in SEPARATED_KINDS:
         spelling = "".join(filter(str.isalnum, spelling))
@@ -151,12 +191,15 @@ def _canonical(kind: str, spelling: str) -> str:
 
 
 def _names(text: str) -> Iterator[Mention]:
-    """Each word of a full or titled name, also where it stands alone elsewhere in the text."""
+    """Each word of a full, titled or introduced name, also where it stands alone in the text."""
     kinds = {}
     for run in _NAME_RUN.finditer(text):
         words = [word.lower() for word in (run.group(1), *run.captures(3))]
         for word, kind in _name_parts(words, run.captures(2)):
             kinds.setdefault(word, kind)
+    for match in (match for pattern in _INTRODUCED_NAMES for match in pattern.finditer(text)):
+        for word in set(map(str.lower, match.captures(1))) - _TITLE_KINDS.keys():
+            kinds.setdefault(word, _GIVEN_KINDS.get(word, "name"))
     if kinds:
         for match in _NAME_WORD.finditer(text):
             if kind := kinds.get(match.group().lower()):

@@ -32,6 +32,16 @@ IDENTIFIERS = [
     ('token = "{}"', "0b96a8c8d79c4a5085c919698889f59b72ab7bb6", "secret"),
     ("password={}!!", "onlyLettersHere", "secret"),
     ("AKIA{}", "MADEUP0000EXAMPL", "secret"),
+    ("Bearer sk_test_{}", "madeUp0000madeUp0000", "secret"),
+    ("Authorization: Bearer {}", "madeUp0000madeUp0000", "secret"),
+    ("Bearer eyJ{}", "madeUpHead0madeUpHead.madeUpBody1.madeUpSign2", "secret"),
+    ("postgres://app:{}@db.example.com/shop", "madeUpWord", "secret"),
+    ("-----BEGIN PRIVATE KEY-----\n{}-----END PRIVATE KEY-----", "madeUp+0/madeUp\n" * 3, "secret"),
+    ("at 221B {} Street, upstairs", "Old Quillon", "street"),
+    ("Die {}straße 12", "Quillon", "street"),
+    ("in der {}-Str. 3a", "Anna-Quillon", "street"),
+    ("au 8, rue de la {}.", "Quillonne", "street"),
+    ("en la calle del {}, 45", "Quillon", "street"),
 ]
 
 
@@ -61,7 +71,8 @@ def test_an_identifier_is_found_and_gets_a_keyed_surrogate_of_its_format(context
 def test_ordinary_numbers_and_words_are_left_alone():
     text = (
         "Version 2.0. On 2024-02-12 at 12:30:45, build 1.2.3.4.5 took 1707740000000 ms; 999.1.1.1; "
-        "pi is 3.1415926535897932. Anna. The token is short, a@b is no address. New York Times"
+        "pi is 3.1415926535897932. Anna. The token is short, a@b is no address. New York Times "
+        "saw Wall Street fall 3 days running; see https://example.com:8080/a. My name is unknown."
     )
     assert found(text) == []
 
@@ -75,6 +86,19 @@ def test_names_are_followed_through_the_text():
     ]
 
 
+def test_an_introduction_reveals_a_name_that_no_list_has():
+    text = "My name is Quillon Okafor. Call Okafor. Je m'appelle Madame Zubiri, me llamo Carmen."
+    assert found(text) == [
+        *[("Quillon", "name"), ("Okafor", "name"), ("Okafor", "name")],
+        *[("Zubiri", "name"), ("Carmen", "female_name")],
+    ]
+
+
+def test_a_street_is_one_entity_at_every_house_and_in_every_spelling():
+    text = "1 Quillon Street, 22 Quillon St. and Quillonstr. 3"
+    assert [mention[2:] for mention in find_mentions(text)] == [("street", "quillon")] * 3
+
+
 def test_given_names_are_swapped_within_their_gender_and_script():
     for kind, lists in GIVEN_NAMES.items():
         for names in map(str.split, lists):
