@@ -47,9 +47,20 @@ def with_running_totals(
     The rows are cut into consecutive ranges of similar size, so a large group spreads over many
     tasks. Each range is summed on its own and then shifted by what precedes it in its group.
     """
+    return running_totals_of_ranges(cut_into_ranges(rows, order, by), order, amounts, by)
+
+
+def cut_into_ranges(rows: DataFrame, order: Order, by: Sequence[str] = ()) -> DataFrame:
+    """A checkpoint of the rows in consecutive ranges of similar size, numbered in ``_range``."""
     ranges = rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
     # The cuts come from a sample, so they are fixed before two plans rely on them.
-    ranges = checkpointed(ranges)
+    return checkpointed(ranges)
+
+
+def running_totals_of_ranges(
+    ranges: DataFrame, order: Order, amounts: Mapping[str, Column], by: Sequence[str] = ()
+) -> DataFrame:
+    """:func:`with_running_totals` for a caller that also reads :func:`cut_into_ranges` itself."""
     piece = ["_range", *by]
     # Hashing the range numbers, as the window would, gives some tasks several ranges.
     apart = ranges.repartitionById(max(1, ranges.rdd.getNumPartitions()), "_range")
@@ -63,7 +74,7 @@ def with_running_totals(
         running = F.sum(amount).over(so_far) + F.zeroifnull(f"_before_{name}")
         total = F.sum(amount).over(whole) + F.zeroifnull(f"_elsewhere_{name}")
         totals += [running.alias(name), total.alias(f"{name}_total")]
-    return shifted.select(*rows.columns, *totals)
+    return shifted.select(*ranges.columns, *totals).drop("_range")
 
 
 def with_positions(rows: DataFrame, order: Order, name: str = "pos") -> DataFrame:

@@ -10,13 +10,17 @@ from collections.abc import Sequence
 from decimal import Decimal
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from tallyreel.functions.numeric import is_even, widened
 from tallyreel.operators.joins import join_lookup
-from tallyreel.operators.ordering import with_running_totals
+from tallyreel.operators.ordering import (
+    cut_into_ranges,
+    running_totals_of_ranges,
+    with_running_totals,
+)
 from tallyreel.sources.literals import literal_table
 from tallyreel.workspace import checkpointed
 
@@ -60,6 +64,43 @@ def group_moments(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     return with_integer(rows, value).groupBy(*by).agg(*moments(value))
 
 
+def moment_sums(value: str) -> list[Column]:
+    """Mergeable aggregates: ``n``, the exact ``sum`` and the ``squares`` about the mean."""
+    return [
+        F.count(value).alias("n"),
+        F.sum(widened(F.col(value))).cast("decimal(38, 0)").alias("sum"),
+        (F.var_pop(value) * F.count(value)).alias("squares"),
+    ]
+
+
+def merge_moment_sums(parts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The :func:`moment_sums` of each group from those of its few parts (Chan et al., 1979)."""
+    group = Window.partitionBy(*by)
+    n, total = F.sum("n").over(group), F.sum("sum").over(group)
+    # Means are taken about an integer close to them, so that doubles lose none of their difference.
+    centre = (total / n).cast("bigint")
+
+    def excess(amount: Column, count: Column) -> Column:
+        return (amount - widened(centre) * count).cast("double") / count
+
+    shifted = parts.withColumn("_shift", excess(F.col("sum"), F.col("n")) - excess(total, n))
+    return shifted.groupBy(*by).agg(
+        F.sum("n").alias("n"),
+        F.sum("sum").alias("sum"),
+        F.sum(F.col("squares") + F.col("n") * F.col("_shift") ** 2).alias("squares"),
+    )
+
+
+def with_moments(sums: DataFrame) -> DataFrame:
+    """Add ``total``, ``mean`` and ``std``, as in :func:`moments`, to :func:`moment_sums`."""
+    return sums.select(
+        "*",
+        F.col("sum").try_cast("bigint").alias("total"),
+        (F.col("sum").cast("double") / F.col("n")).alias("mean"),
+        F.sqrt(F.try_divide("squares", F.col("n") - 1)).alias("std"),
+    )
+
+
 def group_stats(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """The :func:`moments` of each group and its exact lower ``median``, from one scan."""
     amounts = {"_up_to": F.col("n_rows"), "_sum": widened(F.col(value)) * F.col("n_rows")}
@@ -199,8 +240,8 @@ def discrepancies(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
 
 def _with_quartiles(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """The value counts, each beside its group's ``n``, interpolated quartiles and fences."""
-    counts = checkpointed(value_counts(rows, by, value))
-    levels = with_running_totals(counts, [value], {"_up_to": F.col("n_rows")}, by)
+    counts = cut_into_ranges(value_counts(rows, by, value), [value], by)
+    levels = running_totals_of_ranges(counts, [value], {"_up_to": F.col("n_rows")}, by)
 
     def quantile(share: float) -> Column:
         place = share * (F.col("_up_to_total") - 1)
@@ -214,7 +255,7 @@ def _with_quartiles(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame
     )
     rounded = {name: F.col(name).cast("double") for name in QUARTILES}
     fenced = with_fences(quartiles).withColumns(rounded)
-    return join_lookup(counts, checkpointed(fenced), by, match_nulls=True)
+    return join_lookup(counts.drop("_range"), checkpointed(fenced), by, match_nulls=True)
 
 
 def _value_at(value: str, place: Column) -> Column:

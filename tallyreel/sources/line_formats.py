@@ -59,10 +59,6 @@ class LineFormat:
         line = F.col("line")
         return self.classify(lines.where(~is_blank(line) & ~self._is_header(line)))
 
-    def valid_rows(self, lines: DataFrame) -> DataFrame:
-        """The typed fields of the valid lines; all other lines are passed over."""
-        return self.classify(lines).where(F.col("status") == VALID).select(self.schema.names)
-
     def _split(self, line: Column) -> Column:
         if self.separator is None:
             return F.array(line)

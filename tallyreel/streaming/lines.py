@@ -1,13 +1,19 @@
 """Jobs over a stream with a text column ``line``."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyreel.operators.statistics import group_moments
+from tallyreel.operators.statistics import merge_moment_sums, moment_sums, with_moments
 from tallyreel.operators.words import word_counts
 from tallyreel.plans.ingest import Loaded, sorted_out
 from tallyreel.sources.line_formats import RATING_LINES, REJECTED, SALARY_LINES
-from tallyreel.streaming.jobs import StreamJob, StreamOutput
+from tallyreel.sources.stored import KeyedTable, StoredTable
+from tallyreel.streaming.jobs import StreamJob, StreamOutput, holds_batch
+from tallyreel.workspace import checkpointed
+
+_DEPARTMENT = ["department"]
 
 
 def ingest_ratings(lines: DataFrame, output: StreamOutput, keep: tuple[str, ...] = ()) -> StreamJob:
@@ -22,9 +28,43 @@ def keep_word_counts(lines: DataFrame, output: StreamOutput) -> StreamJob:
 
 
 def keep_salary_stats(lines: DataFrame, output: StreamOutput) -> StreamJob:
-    """Keep each department's count, total, mean and spread current, and quarantine bad lines."""
-    moments = group_moments(SALARY_LINES.valid_rows(lines), ["department"], "salary")
-    rejected = SALARY_LINES.classify(lines).where(F.col("status") == REJECTED)
-    stats = output.upsert("salary_stats", moments, ["department"])
-    quarantine = output.append("salary_quarantine", rejected.select(lines.columns))
-    return StreamJob(stats.queries + quarantine.queries, stats.read)
+    """Keep each department's count, total, mean and spread current, and quarantine bad lines.
+
+    A batch is read and parsed once for both tables. ``salary_stats`` holds the figures and is the
+    only state. ``salary_quarantine`` holds each batch's distinct bad rows with their ``n_copies``.
+    """
+
+    def merge(parts: DataFrame) -> DataFrame:
+        return with_moments(merge_moment_sums(parts, _DEPARTMENT))
+
+    path, schema = f"{output.path}/salary_stats", _figures(_summary(lines)).schema
+    open_stats = partial(KeyedTable, output.spark, path, _DEPARTMENT, merge, schema)
+    quarantine = StoredTable(output.spark, f"{output.path}/salary_quarantine")
+    sinks = ((open_stats(), _figures), (quarantine, _bad_rows))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if behind := [sink for sink in sinks if not holds_batch(sink[0], batch_id)]:
+            summary = checkpointed(_summary(batch))
+            for table, share in behind:
+                table.add(share(summary), batch_id)
+
+    query = output.start("salary_stats", lines.writeStream.foreachBatch(write))
+    return StreamJob((query,), lambda: open_stats().read().drop("sum", "squares"))
+
+
+def _summary(lines: DataFrame) -> DataFrame:
+    """One row for each department, and one for each distinct ``bad_row``."""
+    is_bad = F.col("status") == REJECTED
+    groups = SALARY_LINES.records(lines).groupBy(
+        F.when(~is_bad, F.col("department")).alias("department"),
+        F.when(is_bad, F.struct(*lines.columns)).alias("bad_row"),
+    )
+    return groups.agg(*moment_sums("salary"), F.count("*").alias("n_copies"))
+
+
+def _figures(summary: DataFrame) -> DataFrame:
+    return with_moments(summary.where(F.col("bad_row").isNull()).drop("bad_row", "n_copies"))
+
+
+def _bad_rows(summary: DataFrame) -> DataFrame:
+    return summary.where(F.col("bad_row").isNotNull()).select("bad_row.*", "n_copies")

@@ -1,5 +1,6 @@
 """Each job gets its input in pieces, is restarted in between, and has to repeat a batch."""
 
+import statistics
 from collections import Counter
 from collections.abc import Callable
 from datetime import datetime
@@ -102,12 +103,25 @@ def test_salary_lines_are_counted_or_quarantined_exactly_once(spark, tmp_path, o
     stats = feed.run_in_pieces(lines.keep_salary_stats)
     assert_matches_sql(stats, streams.STREAM_SALARY_STATS_SQL, odd_dir)
     rejected = f"""
-        WITH {PARSED_SALARIES} SELECT line_id, file_id, line FROM parsed_salaries
-        WHERE NOT is_valid AND {trimmed("line")} <> ''"""
-    quarantine = spark.read.parquet(f"{feed.output.path}/salary_quarantine")
+        WITH {PARSED_SALARIES} SELECT line_id, file_id, line, count(*) AS n_copies
+        FROM parsed_salaries WHERE NOT is_valid AND {trimmed("line")} <> '' GROUP BY ALL"""
+    quarantine = StoredTable(spark, f"{feed.output.path}/salary_quarantine").read()
     assert_matches_sql(quarantine, rejected, odd_dir)
 
 
+def test_a_stop_between_the_figures_and_the_quarantine_loses_nothing(spark, tmp_path, monkeypatch):
+    feed, pay = Feed(spark, tmp_path, "salary_lines"), [2**63 - 1, 2**63 - 4]
+    feed.deliver([(1, 1, f"Sales {pay[0]}"), (2, 1, "Sales none")])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(lines, "_bad_rows", lambda summary: summary.select("no_such_column"))
+        feed.run(lines.keep_salary_stats)
+    feed.deliver([(3, 2, f"Sales {pay[1]}"), (4, 2, "Legal 7")])
+    expected = [("Sales", 2, None, sum(pay) / 2, statistics.stdev(pay)), ("Legal", 1, 7, 7.0, None)]
+    assert_rows(feed.run(lines.keep_salary_stats), expected)
+    quarantine = StoredTable(spark, f"{feed.output.path}/salary_quarantine").read()
+    assert_rows(quarantine, [(2, 1, "Sales none", 1)])
+
+
 def test_each_scoreable_event_is_scored_once_by_the_saved_model(spark, tmp_path, either_scale):
     als.fit(ratings_table(spark, STORED), SETTINGS).save(f"{tmp_path}/model")
     scored = Feed(spark, tmp_path, "rating_events").run_in_pieces(
