@@ -6,6 +6,8 @@ from typing import NamedTuple
 
 import regex
 
+from tallyreel.llm.dates import ANY_DATE, read_date
+
 # Common given names, by kind and then by script: Latin, Cyrillic and Greek.
 GIVEN_NAMES = {
     "female_name": (
@@ -42,6 +44,17 @@ _INTRODUCTIONS = (
     "[Мм]еня зовут",
 )
 
+# Words that make the date or number after them personal, in English, German, French and Spanish.
+_BIRTH = (
+    r"born(?: on)?(?: the)?|birth ?(?:day|date)|date of birth|d\.?o\.?b|geb(?:oren)?(?: am)?|"
+    "geburtsdatum|née? le|date de naissance|naci(?:do|da|ó) el|fecha de nacimiento"
+)
+_IDENTITY_PAPER = (
+    "passport|driv(?:er['’]?s|ing) licen[cs]e|id card|tax id|ssn|(?:reisepass|ausweis)(?:nummer)?|"
+    "steuer-id|passeport|pasaporte|dni|nif"
+)
+_TELEPHONE = "(?:tele)?phone|mobile|fax|t[eé]l|telefon(?:nummer)?|téléphone|teléfono|móvil"
+
 # In values of these kinds only letters and digits matter, not the spaces and signs between them.
 SEPARATED_KINDS = frozenset({"phone", "card", "national_id", "iban", "mac"})
 
@@ -92,7 +105,15 @@ def _alone(pattern: str) -> regex.Pattern:
     return regex.compile(rf"(?<![0-9A-Za-z]|\d\.)(?:{pattern})(?![0-9A-Za-z]|\.\d)", regex.ASCII)
 
 
+def _announced(cue: str, pattern: str) -> regex.Pattern:
+    """The pattern right after a word that says what it is, as in "passport no.: ..."."""
+    link = r"\.?(?: (?:number|no|nr|n°)\.?)?(?: is)?[:# ]{1,3}"
+    return regex.compile(rf"\b(?i:(?:{cue}){link})(?:{pattern})(?![0-9A-Za-z])")
+
+
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+_AMERICAN_PHONE = r"(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"
+_LOCAL_PHONE = r"\(?0?([1-9](?:[ ./()-]{0,2}[0-9]){8,11})"
 _SECRET_NAME = r"(?i:api[_-]?key|access[_-]?key|secret(?:[_-]?key)?|token|passw(?:or)?d)"
 _KEY_PREFIX = r"(?:gh[pousr]_|github_pat_|sk-|[rs]k_(?:live|test)_|xox[abp]-|AIza)"
 _LOGIN = r"://[^\s:/@]{0,64}:"
@@ -129,11 +150,14 @@ _FORMS = (
     _Form("mac", _alone(r"[0-9A-Fa-f]{2}(?:[:-][0-9A-Fa-f]{2}){5}")),
     _Form("ipv6", _alone(r"[0-9A-Fa-f]{1,4}(?:::?[0-9A-Fa-f]{1,4}){2,7}"), _is_address),
     _Form("national_id", _alone(r"\d{3}-\d\d-\d{4}")),
-    _Form("phone", _alone(r"(?:\+1[ .-]?)?((?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4})")),
+    _Form("phone", _alone(rf"(?:\+1[ .-]?)?({_AMERICAN_PHONE})")),
     _Form(
         "phone",
         _alone(r"\+(?:1[ .-]?((?:[ .-]?\d){10})|[2-9]\d?((?:[ .()-]{0,2}\d){7,12}))"),
     ),
+    _Form("phone", _announced(_TELEPHONE, rf"(?!{_AMERICAN_PHONE}\b){_LOCAL_PHONE}")),
+    _Form("national_id", _announced(_IDENTITY_PAPER, r"((?=(?:[A-Z]*[0-9]){4})[0-9A-Z]{6,18})")),
+    _Form("birth_date", _announced(_BIRTH, f"({ANY_DATE})")),
     *(_Form("street", regex.compile(address)) for address in _ADDRESSES),
 )
 _MAY_HOLD_FORM = regex.compile(r"[0-9@:=]")
@@ -185,6 +209,9 @@ def _private_keys(text: str) -> Iterator[Mention]:
 
 
 def _canonical(kind: str, spelling: str) -> str:
+    if kind == "birth_date":
+        written = read_date(spelling)
+        return written.day.isoformat() if written else ""
     if kind in SEPARATED_KINDS:
         spelling = "".join(filter(str.isalnum, spelling))
     return spelling if kind == "secret" else spelling.lower()

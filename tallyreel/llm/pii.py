@@ -1,8 +1,8 @@
 """Replacing personal data by surrogates that keep a corpus natural and its references intact.
 
 Across the whole corpus, an entity has one surrogate however it is spelled, and no two entities of
-a kind share one. No surrogate is a value that the corpus really holds, except that given names are
-swapped for other real given names. The same key and corpus give the same result.
+a kind share one. No surrogate is a value that the corpus really holds, except that given names and
+dates of birth are swapped for other real ones. The same key and corpus give the same result.
 """
 
 from collections.abc import Iterator
@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tallyreel.llm.batches import batched_function, map_rows
 from tallyreel.llm.documents import whole_text, with_findings
-from tallyreel.llm.entities import GIVEN_NAMES, find_mentions
-from tallyreel.llm.surrogates import propose, render
+from tallyreel.llm.entities import find_mentions
+from tallyreel.llm.surrogates import SWAPPED_KINDS, propose, render
 from tallyreel.operators.joins import join_lookup
 from tallyreel.workspace import written
 
@@ -52,7 +52,7 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
     if not key:
         raise ValueError("Surrogates need a secret key.")
     waiting = written(entities.select(*_ENTITY).distinct(), "entities")
-    real = waiting.where(~F.col("kind").isin(*GIVEN_NAMES)).toDF("kind", "surrogate")
+    real = waiting.where(~F.col("kind").isin(*SWAPPED_KINDS)).toDF("kind", "surrogate")
     assigned = waiting.withColumn("surrogate", F.col("value")).limit(0)
     for attempts in _ATTEMPTS:
         taken = real.unionByName(assigned.drop("value"))

@@ -5,11 +5,16 @@ import hmac
 import string
 import unicodedata
 from collections.abc import Sequence
-from functools import cache
+from datetime import date
+from functools import cache, lru_cache
 from itertools import count
 
+from tallyreel.llm.dates import read_date
 from tallyreel.llm.entities import GIVEN_NAMES, SEPARATED_KINDS, iban_remainder, luhn_remainder
 
+# A large corpus holds every value of these kinds, so they are swapped among themselves.
+SWAPPED_KINDS = (*GIVEN_NAMES, "birth_date")
+
 # After so many attempts at a free surrogate, they grow by a character or a name.
 _ATTEMPTS_PER_LENGTH = 8
 
@@ -46,6 +51,8 @@ def propose(key: bytes, kind: str, value: str, attempt: int) -> str:
     draws, n_extra = _Draws(key, kind, value, attempt), attempt // _ATTEMPTS_PER_LENGTH
     if kind in GIVEN_NAMES:
         return _given_name(key, kind, value, attempt, draws)
+    if kind == "birth_date":
+        return _keyed_cycle(key, _days_of_decade(date.fromisoformat(value).year // 10))[value]
     if kind == "ipv4":
         ranges = (range(256) if n_extra else _OCTETS[len(octet)] for octet in value.split("."))
         return ".".join(str(draws.pick(octets)) for octets in ranges)
@@ -69,6 +76,8 @@ def propose(key: bytes, kind: str, value: str, attempt: int) -> str:
 
 def render(kind: str, surrogate: str, spelling: str) -> str:
     """The surrogate with the separators and capitals of one spelling of its entity."""
+    if kind == "birth_date":
+        return read_date(spelling).respelled(date.fromisoformat(surrogate))
     if kind in SEPARATED_KINDS:
         signs = iter(surrogate)
         laid_out = "".join(next(signs) if sign.isalnum() else sign for sign in spelling)
@@ -89,11 +98,24 @@ def _given_name(key: bytes, kind: str, value: str, attempt: int, draws: _Draws)
     if names is None:
         return draws.scramble(value * n_parts)
     if attempt == 0 and value in names:
-        cycle = sorted(names, key=lambda name: hmac.digest(key, name.encode(), "sha256"))
-        return cycle[cycle.index(value) - 1]
+        return _keyed_cycle(key, tuple(names))[value]
     return "".join(draws.pick(names) for _ in range(n_parts))
 
 
+@lru_cache(maxsize=64)
+def _keyed_cycle(key: bytes, values: tuple[str, ...]) -> dict[str, str]:
+    """For each value another one: no two get the same, and none gets itself."""
+    cycle = sorted(values, key=lambda value: hmac.digest(key, value.encode(), "sha256"))
+    return {value: cycle[place - 1] for place, value in enumerate(cycle)}
+
+
+@cache
+def _days_of_decade(decade: int) -> tuple[str, ...]:
+    """A date of birth stays within these, so that ages in the text remain plausible."""
+    first, end = (date(10 * number, 1, 1).toordinal() for number in (decade, decade + 1))
+    return tuple(date.fromordinal(day).isoformat() for day in range(first, end))
+
+
 @cache
 def _peers(sign: str) -> str:
     """The characters that may stand in for one: of its script and case, or just itself."""

@@ -3,11 +3,13 @@
 import re
 import unicodedata
 from collections import Counter
+from datetime import date, timedelta
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tallyreel.llm.dates import read_date
 from tallyreel.llm.entities import GIVEN_NAMES, find_mentions, iban_remainder, luhn_remainder
 from tallyreel.llm.pii import assign_surrogates, replace_personal_data, surrogate_report
 from tallyreel.llm.surrogates import propose, render
@@ -22,6 +24,10 @@ IDENTIFIERS = [
     ("***{}###", "пошта@пример.рф", "email"),
     ("call +1 {} 9", "(017) 555-7713", "phone"),
     ("call +49{}", " 30 1234567", "phone"),
+    ("Tel.: (0{}", "30) 123 45-67", "phone"),
+    ("phone {} 24 hours", "202-555-0143", "phone"),
+    ("teléfono {}.", "912 345 678", "phone"),
+    ("Passport no. {},", "C01X00T47", "national_id"),
     ("{}!!", "4111 1111 1111 1111", "card"),
     ("{}", "9807915762804490", "card"),
     ("from {}.", "192.0.2.17", "ipv4"),
@@ -99,6 +105,45 @@ def test_a_street_is_one_entity_at_every_house_and_in_every_spelling():
     assert [mention[2:] for mention in find_mentions(text)] == [("street", "quillon")] * 3
 
 
+def test_a_local_telephone_number_is_the_same_entity_as_its_international_form():
+    mentions = find_mentions("Telefon 030/1234567 or +49 30 1234567")
+    assert [mention[2:] for mention in mentions] == [("phone", "301234567")] * 2
+
+
+@pytest.mark.parametrize(
+    ("context", "spelling", "respelled"),
+    [
+        ("DOB: {}", "1984-03-01", "1987-08-22"),
+        ("geb. {}.", "01.03.1984", "22.08.1987"),
+        ("date of birth is {}", "3/1/1984", "8/22/1987"),
+        ("Born on {} in town", "March 1st, 1984", "August 22nd, 1987"),
+        ("BORN {}", "1 MARCH 1984", "22 AUGUST 1987"),
+        ("geboren am {}", "1. März 1984", "22. August 1987"),
+        ("née le {}", "1er mars 1984", "22 août 1987"),
+        ("nacida el {}", "1 de marzo de 1984", "22 de agosto de 1987"),
+    ],
+)
+def test_a_date_of_birth_is_one_entity_and_keeps_each_spelling(context, spelling, respelled):
+    text = context.format(spelling)
+    [(start, end, kind, value)] = find_mentions(text)
+    assert (text[start:end], kind, value) == (spelling, "birth_date", "1984-03-01")
+    assert render(kind, "1987-08-22", spelling) == respelled
+
+
+def test_only_real_dates_and_numbers_follow_from_a_cue():
+    assert read_date("13/04/1984").day == date(1984, 4, 13)
+    text = "Born 30.02.1984, stubborn 1984-03-01, born in 1984; passport REQUIRED; phone 2024-02-12"
+    assert found(text) == []
+
+
+def test_dates_of_birth_stay_distinct_where_a_corpus_holds_every_day(spark):
+    days = [(date(1980, 1, 1) + timedelta(n)).isoformat() for n in range(3653)]
+    report = surrogate_report(documents(spark, enumerate(f"born {day}" for day in days)), KEY)
+    swapped = {days[row.doc_id]: row.text.removeprefix("born ") for row in report.collect()}
+    assert sorted(swapped.values()) == days
+    assert all(day != other for day, other in swapped.items())
+
+
 def test_given_names_are_swapped_within_their_gender_and_script():
     for kind, lists in GIVEN_NAMES.items():
         for names in map(str.split, lists):
