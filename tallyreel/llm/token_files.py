@@ -33,6 +33,9 @@ _DOCUMENT_SCHEMA = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
 # A writer keeps the seek table of its file in memory.
 _MAX_FILE_DOCUMENTS = 250_000
 
+# Hadoop's URI schemes that Arrow knows by another name.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
 
 def write_token_files(
     docs: DataFrame,
@@ -156,4 +159,9 @@ def _open(
 def _uri(spark: SparkSession, folder: str) -> str:
     """The folder with its scheme, so that Arrow in the tasks means the same place as Spark."""
     _, path = file_system(spark, folder)
-    return path.toUri().toASCIIString()
+    return _with_arrow_scheme(path.toUri().toASCIIString())
+
+
+def _with_arrow_scheme(uri: str) -> str:
+    scheme, _, rest = uri.partition(":")
+    return f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}"

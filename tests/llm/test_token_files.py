@@ -10,7 +10,7 @@ import zstandard
 from pyspark.errors import AnalysisException, PythonException
 
 from tallyreel.llm.seekable import CorruptTokenFile, FrameReader, FrameWriter
-from tallyreel.llm.token_files import read_token_files, write_token_files
+from tallyreel.llm.token_files import _with_arrow_scheme, read_token_files, write_token_files
 from tallyreel.llm.tokens import pack
 from tests.llm.support import AWKWARD_TEXTS, documents, made_up_words, with_clashing_columns
 from tests.support import MAX_LONG, MIN_LONG, assert_rows
@@ -94,3 +94,8 @@ def test_no_documents_and_no_overwriting(spark, tmp_path, encoder):
     assert read_token_files(spark, str(tmp_path)).collect() == []
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
         write_token_files(documents(spark, []), str(tmp_path), encoder)
+
+
+def test_object_stores_get_the_scheme_that_arrow_knows():
+    assert _with_arrow_scheme("s3a://example/s3a:tokens") == "s3://example/s3a:tokens"
+    assert _with_arrow_scheme("hdfs://example:8020/tokens") == "hdfs://example:8020/tokens"
