@@ -5,7 +5,8 @@ in this corpus, and how the weights of a text's clauses turn into a probability.
 """
 
 import math
-from collections import Counter
+from array import array
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyreel.llm.abuse_grammar import Symbol
-from tallyreel.llm.abuse_lexicon import SEED_SLURS, STEM_MARK, Clause, lexicon_of
+from tallyreel.llm.abuse_lexicon import SEED_SLURS, STEM_MARK, Clause, Lexicon, lexicon_of
 from tallyreel.llm.batches import batched_function, map_rows
 from tallyreel.llm.documents import doc_id, ids_and_texts, whole_text
 from tallyreel.operators.ordering import top_rows_per_group
@@ -31,8 +32,6 @@ _PRIOR_WEIGHTS = (0.0, 5.0, 0.0, 2.0)
 _MARGIN = 4.0
 
 _STEM_LENGTHS = range(4, 9)
-_MAX_CANDIDATES = 1000
-_MAX_WORDS_PER_EXAMPLE = 256
 
 # A term is a candidate from so many toxic uses and so many times its rate in clean documents on,
 # and is learned if it lowers the log loss by so much.
@@ -139,7 +138,7 @@ def _any_toxic() -> Column:
 
 
 def _candidate_terms(examples: DataFrame) -> frozenset[str]:
-    """The words and stems that lean most clearly towards toxic documents."""
+    """All words and stems that lean clearly towards toxic documents."""
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0))
     uses = examples.select("toxic", F.explode(words).alias("word"))
     counts = uses.groupBy("word").agg(
@@ -157,63 +156,123 @@ def _candidate_terms(examples: DataFrame) -> frozenset[str]:
     totals = terms.dropna().groupBy("term").sum("toxic", "clean").toDF("term", "toxic", "clean")
     lift = F.col("toxic") / all_toxic / ((F.col("clean") + 0.5) / all_clean)
     leaning = totals.where((F.col("toxic") >= _MIN_USES) & (lift >= _MIN_LIFT))
-    best = leaning.orderBy((F.col("toxic") * F.log(lift)).desc(), "term").limit(_MAX_CANDIDATES)
-    return frozenset(row.term for row in best.collect())
+    return frozenset(row.term for row in leaning.select("term").collect())
 
 
 def _learn_slurs(examples: DataFrame, known: frozenset[str]) -> set[str]:
-    """Add candidates one at a time, each the one that best explains what is still unexplained.
+    """Learn from all examples, then from those still unexplained, until nothing more is found.
 
-    A word that merely occurs in toxic documents, such as in the near copies of one, gains nothing
-    once their real slurs are known.
+    The near copies of one long document can hold so many of the toxic words that a slur of the
+    other documents hardly stands out. It does once the copies are explained and left uncounted.
+    """
+    learned = _choose_slurs(examples, _candidate_terms(examples), known)
+    while True:
+        slurs = known | learned
+        more = _choose_slurs(examples, _candidate_terms(_without_explained(examples, slurs)), slurs)
+        if not more:
+            return learned
+        learned |= more
+
+
+def _without_explained(examples: DataFrame, slurs: frozenset[str]) -> DataFrame:
+    def keep(rows: Iterator[tuple]) -> Iterator[tuple]:
+        slur_words = lexicon_of(slurs).slur_words
+        for toxic, text in rows:
+            if not toxic or _untrained_log_odds(len(slur_words(text)), len(text.split())) < _MARGIN:
+                yield toxic, text
+
+    return map_rows(examples, keep, "toxic int, text string")
+
+
+def _untrained_log_odds(n_slurs, n_words):
+    _, density, _, _ = _features(n_slurs, n_words, 0)
+    return _PRIOR_WEIGHTS[1] * density
+
+
+def _word_uses(
+    examples: DataFrame, terms: frozenset[str]
+) -> tuple[np.ndarray, np.ndarray, dict[str, array]]:
+    """Whether each example is toxic, its length, and the uses of each word that ``terms`` match.
+
+    A word's uses alternate between an example's place and its count there, in eight bytes a pair.
     """
-    candidates = _candidate_terms(examples)
-    all_terms = candidates | known
 
     def count_words(rows: Iterator[tuple]) -> Iterator[tuple]:
+        lexicon = Lexicon(terms)
         for toxic, text in rows:
-            found = Counter(lexicon_of(all_terms).slur_words(text))
-            yield toxic, len(text.split()), found.most_common(_MAX_WORDS_PER_EXAMPLE)
-
-    schema = "toxic int, n_words bigint, uses array<struct<word: string, n: bigint>>"
-    rows = sorted(map_rows(examples, count_words, schema).collect())
-    is_toxic = np.array([row.toxic for row in rows], bool)
-    n_words = np.array([row.n_words for row in rows])
-    owners = np.array([place for place, row in enumerate(rows) for _ in row.uses], np.int64)
-    unclaimed = np.array([use.n for row in rows for use in row.uses], np.float64)
-    uses_of = {term: [] for term in all_terms}
-    for number, use in enumerate(use for row in rows for use in row.uses):
-        for term in lexicon_of(all_terms).terms_for(use.word):
-            uses_of[term].append(number)
-    uses_of = {term: np.array(uses, np.int64) for term, uses in uses_of.items()}
-    totals = np.zeros(len(rows))
+            found = Counter(lexicon.slur_words(text))
+            yield toxic, len(text.split()), " ".join(found), list(found.values())
+
+    schema = "toxic int, n_words bigint, words string, counts array<int>"
+    found = map_rows(examples, count_words, schema).toArrow()
+    uses = defaultdict(lambda: array("i"))
+    for place, (words, counts) in enumerate(zip(found["words"], found["counts"])):
+        for word, count in zip(words.as_py().split(), counts.values.to_numpy().tolist()):
+            uses[word].extend((place, count))
+    return found["toxic"].to_numpy() == 1, found["n_words"].to_numpy(), dict(uses)
+
+
+def _choose_slurs(
+    examples: DataFrame, candidates: frozenset[str], known: frozenset[str]
+) -> set[str]:
+    """Add candidates one at a time, each the one that best explains what is still unexplained.
+
+    A word that merely occurs in toxic documents, such as in the near copies of one, gains nothing
+    once their real slurs are known.
+    """
+    if candidates <= known:
+        return set()
+    is_toxic, n_words, unclaimed = _word_uses(examples, candidates | known)
+    lexicon, words_of = Lexicon(candidates | known), defaultdict(list)
+    for word in unclaimed:
+        for term in lexicon.terms_for(word):
+            words_of[term].append(word)
+    totals = np.zeros(len(n_words))
 
     def loss(places: np.ndarray, amounts: np.ndarray) -> np.ndarray:
-        _, density, _, _ = _features(amounts, n_words[places], 0)
-        log_odds = _PRIOR_WEIGHTS[1] * density
+        log_odds = _untrained_log_odds(amounts, n_words[places])
         return np.logaddexp(0, np.where(is_toxic[places], _MARGIN - log_odds, log_odds))
 
-    def gain(term: str) -> float:
-        """Without the document that profits most, so that no single one makes a slur."""
-        places, of_use = np.unique(owners[uses_of[term]], return_inverse=True)
-        more = np.bincount(of_use, unclaimed[uses_of[term]])
-        gains = loss(places, totals[places]) - loss(places, totals[places] + more)
-        return gains.sum() - gains.max(initial=0)
+    def uses_of(term: str) -> tuple[np.ndarray, np.ndarray]:
+        pairs = np.frombuffer(b"".join(unclaimed.get(word, b"") for word in words_of[term]), "i")
+        places, of_use = np.unique(pairs[::2], return_inverse=True)
+        return places, np.bincount(of_use, pairs[1::2])
+
+    def profit_and_gain(term: str) -> tuple[float, float]:
+        """The loss saved on the toxic examples, and on all of them.
+
+        Without the document that profits most, so that no single one makes a slur.
+        """
+        places, more = uses_of(term)
+        saved = np.sort(loss(places, totals[places]) - loss(places, totals[places] + more))
+        profit = saved[saved > 0][:-1].sum()
+        return profit, profit + saved[saved < 0].sum()
 
     def claim(term: str) -> None:
-        np.add.at(totals, owners[uses_of[term]], unclaimed[uses_of[term]])
-        unclaimed[uses_of[term]] = 0
+        places, more = uses_of(term)
+        totals[places] += more
+        for word in words_of[term]:
+            unclaimed.pop(word, None)
 
     for term in known:
         claim(term)
     # Of terms that do equally well, a whole word is taken before a stem and a long stem first.
     waiting = sorted(candidates, key=lambda term: (term.endswith(STEM_MARK), -len(term), term))
+    # A profit only falls as slurs are added, so a term cannot gain more than its last profit.
+    profits = dict.fromkeys(waiting, math.inf)
     learned = set()
-    while waiting and gain(best := max(waiting, key=gain)) >= _MIN_GAIN:
+    while True:
+        best, best_gain = None, 0.0
+        for term in waiting:
+            if profits[term] > best_gain:
+                profits[term], gain = profit_and_gain(term)
+                if gain > best_gain:
+                    best, best_gain = term, gain
+        if best_gain < _MIN_GAIN:
+            return learned
         claim(best)
         learned.add(best)
-        waiting = [term for term in waiting if unclaimed[uses_of[term]].any()]
-    return learned
+        waiting = [term for term in waiting if profits[term] >= _MIN_GAIN]
 
 
 def _fit_weights(features: np.ndarray, toxic: np.ndarray) -> tuple[float, ...]:
