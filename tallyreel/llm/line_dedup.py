@@ -24,12 +24,17 @@ _GUESTS_PER_TASK = 128
 class LineRules:
     """Which lines show that two documents overlap.
 
-    A line is long from ``min_chars`` characters on; shorter ones repeat by chance, and go only as
-    part of a block with a long one. It is rare if at most ``max_rare_holders`` documents have it.
+    A shared block counts from ``min_chars`` characters on, over however many lines; a line that has
+    them alone is long. A line or run is rare if at most ``max_rare_holders`` documents have it.
+
+    Less text repeats by chance, as a closing brace does. It counts only if it is the whole of both
+    documents, or a header or footer: a line that is not rare, and that most of its holders have
+    among their first or last ``edge_lines``.
     """
 
     min_chars: int = 20
     max_rare_holders: int = 64
+    edge_lines: int = 2
 
 
 DEFAULT_RULES = LineRules()
@@ -42,12 +47,13 @@ def find_common_blocks(docs: DataFrame, rules: LineRules = DEFAULT_RULES) -> Dat
     ``source_line``. Lines are numbered from 0 and compared without padding; blank ones are
     passed over. Blocks from different sources may overlap.
 
-    Each rare long line pairs its holders with the earliest of them, and the pairs are aligned.
-    The frequent lines that those alignments leave standing are then treated in the same way, so
-    every long line that an earlier document has ends up in a block, however many hold it.
+    Each rare long line, and each rare run that short lines make, pairs its holders with the
+    earliest of them, and the pairs are aligned. The frequent ones that those alignments leave
+    standing are then treated in the same way, with the headers and footers. So every stretch of
+    lines with ``min_chars`` characters that an earlier document has goes, however many hold it.
     """
     outlines = written(_outlines(docs, rules), "line-outlines")
-    repeats = written(_repeated_lines(outlines), "repeated-lines")
+    repeats = written(_repeated_lines(outlines, rules), "repeated-lines")
     is_rare = F.col("n_holders") <= rules.max_rare_holders
     blocks = written(_align(repeats.where(is_rare), outlines), "common-blocks")
     covered = blocks.select("outline", F.explode(_line_numbers()).alias("number"))
@@ -112,29 +118,103 @@ def _outlines(docs: DataFrame, rules: LineRules) -> DataFrame:
         "text_hash",
         F.col("lines.hash").alias("hashes"),
         F.col("lines.number").alias("numbers"),
-        F.transform("lines.length", lambda length: length >= rules.min_chars).alias("is_long"),
+        F.col("lines.length").alias("lengths"),
+    )
+    return outlines.distinct().select(
+        "doc_id",
+        "text_hash",
+        "hashes",
+        "numbers",
+        F.transform("lengths", lambda length: length >= rules.min_chars).alias("is_long"),
+        _runs(rules.min_chars).alias("runs"),
+        F.monotonically_increasing_id().alias("outline"),
     )
-    return outlines.distinct().withColumn("outline", F.monotonically_increasing_id())
 
 
-def _repeated_lines(outlines: DataFrame) -> DataFrame:
-    """Every long line that an earlier document has, with the first one that does."""
-    sized = outlines.withColumn("n_lines", F.size("hashes"))
-    long_hashes = F.filter("hashes", lambda _, place: F.col("is_long")[place])
-    held = sized.withColumn("hash", F.explode(F.array_distinct(long_hashes)))
+def _runs(min_chars: int) -> Column:
+    """The shortest runs of ``min_chars`` characters that begin or end at each short line.
+
+    They cover the short lines of any block of that length, whatever stands around it. A document
+    with fewer characters is one run.
+    """
+    lengths, last_place = F.col("lengths"), F.size("lengths") - 1
+
+    def reach(start: Column, limit: Column) -> Column:
+        def extend(run: Column, place: Column) -> Column:
+            longer = F.struct((run["chars"] + lengths[place]).alias("chars"), place.alias("end"))
+            return F.when(run["chars"] < min_chars, longer).otherwise(run)
+
+        return F.aggregate(
+            F.sequence(start, limit),
+            F.struct(F.lit(0).alias("chars"), start.alias("end")),
+            extend,
+            lambda run: F.when(run["chars"] >= min_chars, run["end"]),
+        )
+
+    def around(length: Column, place: Column) -> Column:
+        first = reach(place, F.greatest(place - min_chars + 1, F.lit(0)))
+        last = reach(place, F.least(place + min_chars - 1, last_place))
+        both = F.array(F.sequence(first, place), F.sequence(place, last))
+        return F.when(length < min_chars, F.array_compact(both))
+
+    def describe(places: Column) -> Column:
+        return F.struct(
+            F.xxhash64(F.transform(places, lambda place: F.col("hashes")[place])).alias("hash"),
+            places[0].alias("place"),
+            F.transform(places, lambda place: F.col("numbers")[place]).alias("numbers"),
+        )
+
+    n_chars = F.aggregate(lengths, F.lit(0), lambda total, length: total + length)
+    whole = F.when(n_chars.between(1, min_chars - 1), F.array(F.sequence(F.lit(0), last_place)))
+    runs = F.array_distinct(F.flatten(F.array_compact(F.transform(lengths, around))))
+    return F.transform(whole.otherwise(runs), describe)
+
+
+def _shared_lines(outlines: DataFrame, edge_lines: int) -> DataFrame:
+    """The lines and runs that several documents have, with the first one that does."""
+    edges = F.filter(
+        "hashes", lambda _, place: F.least(place, F.col("n_lines") - 1 - place) < edge_lines
+    )
+    hashes = F.array_distinct(F.concat("hashes", "runs.hash"))
+    held = outlines.withColumn("edges", edges).withColumn("hash", F.explode(hashes))
     holders = held.groupBy("hash").agg(
         F.count("*").alias("n_holders"),
+        F.count_if(F.array_contains("edges", F.col("hash"))).alias("n_at_edge"),
         F.min("doc_id").alias("first_id"),
         F.min_by("outline", "doc_id").alias("first_outline"),
         F.min_by("n_lines", "doc_id").alias("first_n_lines"),
     )
-    shared = written(holders.where(F.col("n_holders") > 1), "shared-lines")
-    each_line = F.inline(F.arrays_zip("hashes", "numbers", "is_long"))
-    lines = sized.select("outline", "doc_id", "n_lines", each_line.alias("hash", "number", "long"))
-    repeats = join_lookup(lines.where("long"), shared, ["hash"])
-    return repeats.where(F.col("doc_id") > F.col("first_id")).select(
+    return holders.where(F.col("n_holders") > 1)
+
+
+def _repeated_lines(outlines: DataFrame, rules: LineRules) -> DataFrame:
+    """Every line that shows an overlap with an earlier document, with the first such document.
+
+    Unless the line is long enough to do so alone, ``run`` has the place and size of what does.
+    """
+    sized = outlines.withColumn("n_lines", F.size("hashes"))
+    shared = written(_shared_lines(sized, rules.edge_lines), "shared-lines")
+    holder = ["outline", "doc_id", "n_lines"]
+    each_line = F.posexplode(F.arrays_zip("hashes", "numbers", "is_long")).alias("place", "line")
+    lines = sized.select(*holder, each_line).select(
+        *holder,
+        F.col("line.hashes").alias("hash"),
+        "place",
+        F.array("line.numbers").alias("numbers"),
+        "line.is_long",
+        F.lit(False).alias("is_run"),
+    )
+    runs = sized.select(
+        *holder, F.inline("runs"), F.lit(False).alias("is_long"), F.lit(True).alias("is_run")
+    )
+    repeats = join_lookup(lines.unionByName(runs), shared, ["hash"])
+    n_holders = F.col("n_holders")
+    is_boilerplate = (n_holders > rules.max_rare_holders) & (2 * F.col("n_at_edge") > n_holders)
+    is_no_chance = F.col("is_long") | F.col("is_run") | is_boilerplate
+    return repeats.where(is_no_chance & (F.col("doc_id") > F.col("first_id"))).select(
         "outline",
-        "number",
+        F.explode("numbers").alias("number"),
+        F.when(~F.col("is_long"), F.array("place", F.size("numbers"))).alias("run"),
         "first_outline",
         "n_holders",
         (F.col("first_n_lines") >= F.col("n_lines")).alias("first_is_longer"),
@@ -148,23 +228,28 @@ def _align(repeats: DataFrame, outlines: DataFrame) -> DataFrame:
     each partner. A host whose line has many holders is salted over as many tasks as they need.
     """
     pairs = repeats.groupBy("outline", "first_outline", "first_is_longer").agg(
-        F.ceil(F.min("n_holders") / _GUESTS_PER_TASK).alias("n_salts")
+        F.ceil(F.min("n_holders") / _GUESTS_PER_TASK).alias("n_salts"),
+        F.collect_set("run").alias("runs"),
     )
     host = F.when(F.col("first_is_longer"), F.col("first_outline")).otherwise(F.col("outline"))
     guest = F.when(F.col("first_is_longer"), F.col("outline")).otherwise(F.col("first_outline"))
     salt = hash_bucket([guest], F.col("n_salts"))
-    guests = written(pairs.select(host, salt, guest).toDF("host", "salt", "outline"), "line-pairs")
+    visits = pairs.select(host, salt, guest, "runs").toDF("host", "salt", "outline", "runs")
+    guests = written(visits, "line-pairs")
     hosts = guests.select("host", "salt", F.col("host").alias("outline")).distinct()
 
     def align(_: tuple, rows: Iterator[tuple]) -> Iterator[tuple]:
-        documents = ((*row[:3], Outline(*row[3:])) for row in rows)
+        documents = ((*row[:3], Outline(*row[3:6]), row[6]) for row in rows)
         at_home = next(documents)
         for visitor in documents:
             earlier, later = sorted((at_home, visitor), key=lambda document: document[1])
-            for first, last, source_line in common_blocks(later[3], earlier[3]):
+            for first, last, source_line in common_blocks(later[3], earlier[3], visitor[4]):
                 yield *later[:3], first, last, earlier[1], source_line
 
-    meetings = hosts.unionByName(guests).join(outlines, "outline")
+    parties = hosts.unionByName(guests, allowMissingColumns=True)
+    meetings = parties.join(outlines.drop("runs"), "outline").select(
+        "host", "salt", "outline", "doc_id", "text_hash", "hashes", "numbers", "is_long", "runs"
+    )
     schema = (
         "outline bigint, doc_id bigint, text_hash bigint, "
         "first_line int, last_line int, source_id bigint, source_line int"

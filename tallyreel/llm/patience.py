@@ -2,7 +2,7 @@
 
 from bisect import bisect_left
 from collections import Counter, defaultdict
-from collections.abc import Hashable, Iterator, Sequence
+from collections.abc import Hashable, Iterable, Iterator, Sequence
 
 
 class Outline:
@@ -13,18 +13,32 @@ class Outline:
         self.places = defaultdict(list)
         for place, line in enumerate(hashes):
             self.places[line].append(place)
+        self._runs = {}
 
     def places_of(self, lines: set[int]) -> list[int]:
         return sorted(place for line in lines for place in self.places[line])
 
+    def first_place_of(self, run: list[int]) -> int:
+        """Runs are indexed by their first line and size, when such a one is first asked for."""
+        line, size = key = run[0], len(run)
+        if size == 1:
+            return self.places[line][0]
+        if key not in self._runs:
+            places = reversed(self.places[line])
+            self._runs[key] = {tuple(self.hashes[place : place + size]): place for place in places}
+        return self._runs[key][tuple(run)]
 
-def common_blocks(later: Outline, earlier: Outline) -> Iterator[tuple[int, int, int]]:
+
+def common_blocks(
+    later: Outline, earlier: Outline, runs: Iterable[Sequence[int]] = ()
+) -> Iterator[tuple[int, int, int]]:
     """First and last line number in ``later``, and first in ``earlier``, of each common block.
 
-    A block is a run of lines that follow one another in both documents and include a long one.
+    A block's lines follow one another in both documents. It grows from a long line or from one of
+    ``runs``, which both documents hold and which are given by their place in ``later`` and size.
     Only lines that both hold go into the diff, so a short document is aligned with a long one in
-    the time that the short one takes. A long line that the diff leaves over, because it was moved
-    or repeated, starts a block of its own.
+    the time that the short one takes. A long line or run that the diff leaves over, because it was
+    moved or repeated, starts a block of its own.
     """
     shared = later.places.keys() & earlier.places.keys()
     here, there = later.places_of(shared), earlier.places_of(shared)
@@ -36,12 +50,16 @@ def common_blocks(later: Outline, earlier: Outline) -> Iterator[tuple[int, int,
             return False
         return later.hashes[place] == earlier.hashes[place + shift]
 
+    long_lines = ((place, 1) for place in here if later.is_long[place])
     done = 0
-    for place in here:
-        if place < done or not later.is_long[place]:
+    for start, size in sorted([*long_lines, *map(tuple, runs)]):
+        end = start + size
+        if end <= done:
             continue
-        shift = aligned.get(place, earlier.places[later.hashes[place]][0]) - place
-        first = last = place
+        shift = aligned.get(start, -1) - start
+        if not all(matches(place, shift) for place in range(start, end)):
+            shift = earlier.first_place_of(later.hashes[start:end]) - start
+        first = last = end - 1
         while first > done and matches(first - 1, shift):
             first -= 1
         while matches(last + 1, shift):

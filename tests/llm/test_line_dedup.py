@@ -1,6 +1,6 @@
 import random
 from collections import Counter
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import pytest
 from hypothesis import given
@@ -80,6 +80,48 @@ def test_every_long_line_stays_only_in_its_first_holder(spark, large_scale, max_
     assert_rows(report.select("doc_id", "text"), expected)
 
 
+def test_a_passage_of_short_lines_goes_whatever_stands_around_it(spark):
+    verse = [f"row {number} of verse" for number in range(15)]
+    texts = [lines("Songs", *verse, "End"), lines("Poems", *verse, "Bye"), lines(A, *verse[3:], B)]
+    texts += [texts[0], lines("Hi", "there"), lines("Hi", "there"), lines("Hi", "there", C)]
+    expected = [
+        (0, texts[0], 0, []),
+        (1, lines("Poems", "Bye"), 15, [0]),
+        (2, lines(A, B), 12, [0]),
+        (3, "", 17, [0]),
+        (4, texts[4], 0, []),
+        (5, "", 2, [4]),
+        (6, texts[6], 0, []),
+    ]
+    assert_rows(line_dedup_report(documents(spark, enumerate(texts))), expected)
+
+
+def test_short_headers_and_footers_go_and_chance_repeats_stay(spark):
+    bodies = [lines(f"{A} {number}", "}", f"{B} {number}", f"{C} {number}") for number in range(70)]
+    texts = [lines(f"Page {number}", "Home", body, "Imprint") for number, body in enumerate(bodies)]
+    expected = [texts[0], *(lines(f"Page {number}", bodies[number]) for number in range(1, 70))]
+    report = line_dedup_report(documents(spark, enumerate(texts)))
+    assert_rows(report.select("doc_id", "text"), list(enumerate(expected)))
+
+
+@pytest.mark.parametrize("max_rare_holders", [2, 1000])
+def test_exactly_the_shared_stretches_of_enough_characters_go(spark, max_rare_holders):
+    rng = random.Random(6)
+    rules = LineRules(max_rare_holders=max_rare_holders, edge_lines=0)
+    pool = ["x", "ok", "else:", "a b c d", "return it", "nineteen characters", A]
+    texts = [rng.choices(pool, k=rng.randint(12, 25)) for _ in range(60)]
+    texts += [["y"] * 20, ["z", *["y"] * 19], ["y"] * 45]
+    seen, expected = set(), []
+    for doc_id, text in enumerate(texts):
+        spans = combinations(range(len(text) + 1), 2)
+        long = [(i, j) for i, j in spans if len("".join(text[i:j])) >= rules.min_chars]
+        gone = {place for i, j in long if tuple(text[i:j]) in seen for place in range(i, j)}
+        expected.append((doc_id, lines(*(line for i, line in enumerate(text) if i not in gone))))
+        seen.update(tuple(text[i:j]) for i, j in long)
+    report = line_dedup_report(documents(spark, enumerate(lines(*text) for text in texts)), rules)
+    assert_rows(report.select("doc_id", "text"), expected)
+
+
 def test_dropping_removes_emptied_documents_and_keeps_all_columns(spark):
     rows = [(1, A), (1, A), (2, lines(A, "")), (3, lines(A, B)), (3, lines(A, B))]
     rows += [(4, None), (5, "")]
