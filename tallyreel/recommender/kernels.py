@@ -11,8 +11,9 @@ from pyspark import cloudpickle
 # Tasks receive this code with the job, so the package need not be installed on executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Work arrays are cut to about this many ratings, so that they stay in the processor's cache.
+# Work arrays are cut to about this many ratings or systems, so that they stay in the cache.
 _RATINGS_PER_STEP = 8192
+_SYSTEMS_PER_STEP = 512
 
 
 def to_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
@@ -136,18 +137,26 @@ class Regressions:
 
     def solve(self, vectors: np.ndarray, reg_param: float) -> np.ndarray:
         """Each owner's best vector, if these are all its ratings; zero if it has none."""
-        rank = vectors.shape[1]
+        rank, ridge = vectors.shape[1], reg_param * self.n_ratings
         solved = np.zeros((len(self.n_ratings), rank))
+        # Stacks of long rows have few owners each, so their systems are solved together.
+        waiting = []
+
+        def solve_waiting() -> None:
+            owners, products = map(np.concatenate, zip(*waiting))
+            solved[owners] = _solve_ridge(_owners_last(products), ridge[owners])
+            waiting.clear()
+
         for owners, design in self._designs(vectors):
-            known, ridge = design[..., :rank], reg_param * self.n_ratings[owners]
-            if known.shape[1] < rank:
-                # With fewer ratings than factors, the dual form has the smaller system.
-                columns = known.mT.copy()
-                best = columns @ _solve_ridge(known @ columns, design[..., rank:], ridge)
-            else:
-                products = known.mT @ design
-                best = _solve_ridge(products[..., :rank], products[..., rank:], ridge)
-            solved[owners] = best[..., 0]
+            known, length = design[..., :rank], design.shape[1]
+            if length < rank:
+                solved[owners] = _solve_dual(_owners_last(design), ridge[owners])
+                continue
+            waiting.append((owners, known.mT @ design))
+            if sum(len(some) for some, _ in waiting) >= _SYSTEMS_PER_STEP:
+                solve_waiting()
+        if waiting:
+            solve_waiting()
         return solved
 
     def _designs(self, vectors: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -166,8 +175,11 @@ def solve_equations(packed: np.ndarray, rank: int, ridge: np.ndarray) -> np.ndar
     """The vectors for summed :meth:`Regressions.equations`."""
     place = np.zeros((rank + 1, rank + 1), dtype=int)
     place[np.triu_indices(rank, m=rank + 1)] = np.arange(equation_width(rank))
-    products = packed.take(np.maximum(place, place.T)[:rank], axis=1)
-    return _solve_ridge(products[..., :rank], products[..., rank:], ridge)[..., 0]
+    solved = np.empty((len(packed), rank))
+    for start in range(0, len(packed), _SYSTEMS_PER_STEP):
+        some = slice(start, start + _SYSTEMS_PER_STEP)
+        solved[some] = _solve_ridge(_owners_last(packed[some])[place[:rank]], ridge[some])
+    return solved
 
 
 def _stacked(
@@ -198,6 +210,35 @@ def _stack_by_size(owner: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]
             yield owners, np.where(offsets < sizes[owners, None], places, -1)
 
 
-def _solve_ridge(gram: np.ndarray, target: np.ndarray, ridge: np.ndarray) -> np.ndarray:
-    np.einsum("nii->ni", gram)[...] += ridge[:, None]
-    return np.linalg.solve(gram, target)
+def _owners_last(stacked: np.ndarray) -> np.ndarray:
+    """Lay out an array so that one NumPy operation runs along all owners."""
+    return np.moveaxis(stacked, 0, -1).copy()
+
+
+def _solve_dual(design: np.ndarray, ridge: np.ndarray) -> np.ndarray:
+    """The best vectors for [V r], owners last; with few ratings, VV' is smaller than V'V."""
+    known, length = design[:, :-1], len(design)
+    systems = np.empty((length, length + 1, len(ridge)))
+    systems[:, -1] = design[:, -1]
+    for row in range(length):
+        np.einsum("fn,jfn->jn", known[row], known[row:], out=systems[row, row:-1])
+    return np.einsum("jn,jfn->fn", _solve_ridge(systems, ridge).T, known).T
+
+
+def _solve_ridge(systems: np.ndarray, ridge: np.ndarray) -> np.ndarray:
+    """Each owner's x with (G + ridge I) x = b, from the upper triangles of [G b], owners last.
+
+    The matrices are positive definite, so elimination needs no pivoting and takes the same steps
+    for all owners. That is much faster than a LAPACK call for each. ``systems`` is overwritten.
+    """
+    size = len(systems)
+    pivots, solved = np.empty((2, size, len(ridge)))
+    for row in range(size):
+        if row:
+            shares = systems[:row, row] / pivots[:row]
+            systems[row, row:] -= np.einsum("kn,kjn->jn", shares, systems[:row, row:])
+        pivots[row] = systems[row, row] + ridge
+    for row in reversed(range(size)):
+        later = np.einsum("jn,jn->n", systems[row, row + 1 : size], solved[row + 1 :])
+        solved[row] = (systems[row, size] - later) / pivots[row]
+    return solved.T
