@@ -103,8 +103,10 @@ class Regressions:
         rating: np.ndarray,
         weight: np.ndarray,
     ):
-        self.n_ratings = np.bincount(owner, weight, n_owners).astype(np.int64)
+        heavy = np.flatnonzero(weight > 1)
+        n_repeats = np.bincount(owner[heavy], weight[heavy] - 1, n_owners).astype(np.int64)
         self.n_rows = np.bincount(owner, minlength=n_owners)
+        self.n_ratings = self.n_rows + n_repeats
         self._columns = owner, partner, rating, weight
         self._stacks = None
 
@@ -163,7 +165,7 @@ class Regressions:
         """Per stack, its owners and their weighted matrices [V r]."""
         extended = np.pad(vectors, (0, 1))
         if self._stacks is None:
-            self._stacks = list(_stacked(*self._columns))
+            self._stacks = list(_stacked(self.n_rows, *self._columns))
         for stack in self._stacks:
             design = extended.take(stack.partner, axis=0)
             design[..., -1] = stack.rating
@@ -183,31 +185,58 @@ def solve_equations(packed: np.ndarray, rank: int, ridge: np.ndarray) -> np.ndar
 
 
 def _stacked(
-    owner: np.ndarray, partner: np.ndarray, rating: np.ndarray, weight: np.ndarray
+    sizes: np.ndarray,
+    owner: np.ndarray,
+    partner: np.ndarray,
+    rating: np.ndarray,
+    weight: np.ndarray,
 ) -> Iterator[_Stack]:
-    # Padding points at an extra rating of 0 by an extra partner, whose vector will be 0.
-    partner, rating, weight = np.append(partner, -1), np.append(rating, 0), np.append(weight, 1)
-    for owners, places in _stack_by_size(owner):
-        weights = weight.take(places)
-        repeated = np.nonzero(weights > 1)
-        scale = np.sqrt(weights[repeated])[:, None]
-        yield _Stack(owners, partner.take(places), rating.take(places), repeated, scale)
-
-
-def _stack_by_size(owner: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Groups of owners, with the places of each one's ratings as a matrix row padded with -1."""
-    by_owner = np.sort(owner.astype(np.int64) << 32 | np.arange(len(owner))) & 0xFFFFFFFF
-    sizes = np.bincount(owner)
-    starts = np.cumsum(sizes) - sizes
+    """Lay all ratings out once, owners by rising length; each stack is a slice of that."""
     # Lengths keep three binary digits, so padding adds less than a quarter.
     grain = 2 ** (np.log2(np.maximum(sizes, 4)).astype(int) - 2)
     lengths = -(-sizes // grain) * grain
-    for length in np.unique(lengths[lengths > 0]):
-        alike, offsets = np.flatnonzero(lengths == length), np.arange(length)
-        step = max(1, _RATINGS_PER_STEP // length)
-        for owners in np.split(alike, range(step, len(alike), step)):
-            places = by_owner.take(starts[owners, None] + offsets, mode="clip")
-            yield owners, np.where(offsets < sizes[owners, None], places, -1)
+    by_length = _stable_order(lengths)
+    in_order, starts = lengths[by_length], np.empty_like(lengths)
+    starts[by_length] = in_order.cumsum() - in_order
+    slots = _slots(owner, sizes, starts)
+
+    # Padding is a rating of 0 by an extra partner, whose vector will be 0.
+    partners, ratings = np.full(lengths.sum(), -1, dtype=np.int32), np.zeros(lengths.sum())
+    partners[slots], ratings[slots] = partner, rating
+    heavy = np.flatnonzero(weight > 1)
+    heavy = heavy[np.argsort(slots[heavy])]
+    heavy_slots, scales = slots[heavy], np.sqrt(weight[heavy])[:, None]
+
+    first = np.searchsorted(in_order, 1)
+    while first < len(by_length):
+        length = in_order[first]
+        end = min(first + max(1, _RATINGS_PER_STEP // length), in_order.searchsorted(length + 1))
+        owners, start = by_length[first:end], starts[by_length[first]]
+        own = slice(start, start + len(owners) * length)
+        scaled = slice(*heavy_slots.searchsorted([own.start, own.stop]))
+        matrices = (column[own].reshape(-1, length) for column in (partners, ratings))
+        yield _Stack(owners, *matrices, divmod(heavy_slots[scaled] - start, length), scales[scaled])
+        first = end
+
+
+def _slots(owner: np.ndarray, sizes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Where each rating goes, if those of an owner follow each other from its start."""
+    in_order = np.repeat(starts - (sizes.cumsum() - sizes), sizes)
+    in_order += np.arange(len(owner))
+    if np.all(owner[:-1] <= owner[1:]):
+        return in_order
+    slots = np.empty_like(in_order)
+    slots[_stable_order(owner)] = in_order
+    return slots
+
+
+def _stable_order(keys: np.ndarray) -> np.ndarray:
+    """A stable argsort of small whole numbers, by way of NumPy's much faster plain sort."""
+    tagged = np.left_shift(keys, 32, dtype=np.int64)
+    tagged |= np.arange(len(keys))
+    tagged.sort()
+    tagged &= 0xFFFFFFFF
+    return tagged
 
 
 def _owners_last(stacked: np.ndarray) -> np.ndarray:

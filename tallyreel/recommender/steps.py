@@ -80,11 +80,11 @@ class Block(NamedTuple):
 
     def by_user(self, chosen: np.ndarray) -> Regressions:
         columns = (self.user, self.movie, self.rating, self.weight)
-        return Regressions(len(self.user_ids), *(column[chosen] for column in columns))
+        return Regressions(len(self.user_ids), *_chosen_rows(columns, chosen))
 
     def by_movie(self, chosen: np.ndarray) -> Regressions:
         columns = (self.movie, self.user, self.rating, self.weight)
-        return Regressions(len(self.movie_ids), *(column[chosen] for column in columns))
+        return Regressions(len(self.movie_ids), *_chosen_rows(columns, chosen))
 
     def split_users(self) -> np.ndarray:
         """For each of ``user_ids``, whether the user has rows in other blocks too."""
@@ -356,5 +356,13 @@ class Steps:
         return self._is_training(block) & (movies.n_ratings > 0)[block.movie]
 
 
+def _chosen_rows(columns: Iterable[np.ndarray], chosen: np.ndarray) -> Iterable[np.ndarray]:
+    """Nothing is copied if all rows are chosen, nor a column that stores one value for all."""
+    if chosen.all():
+        return columns
+    places = np.flatnonzero(chosen)
+    return [each.take(places) if each.strides[0] else each[: len(places)] for each in columns]
+
+
 def _per_variant(matrix: np.ndarray, widths: list[int]) -> list[np.ndarray]:
     return np.hsplit(matrix, np.cumsum(widths)[:-1])
