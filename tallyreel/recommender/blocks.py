@@ -11,7 +11,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyreel.functions.partitions import hash_bucket, row_in_partition
+from tallyreel.functions.partitions import hash_bucket
 from tallyreel.limits import BLOCK_ROWS, BROADCAST_BYTES, MEBIBYTE, max_tasks
 from tallyreel.operators.joins import join_lookup
 from tallyreel.operators.ratings import PAIR, RATING_COLUMNS, is_usable
@@ -189,9 +189,7 @@ def rating_blocks(ratings: DataFrame, steps: Steps, n_at_once: int = 1) -> Itera
         n_split_users = large_users.count() if n_movies > piece_size else 0
         rows = _shrink_large_users(rows, large_users, n_movies, piece_size)
         placed_by = ["user_id", "piece"]
-    packed = map_buckets(rows, placed_by, n_blocks, n_tasks, pack_block, BLOCK_SCHEMA)
-    number = row_in_partition() * n_tasks + F.spark_partition_id()
-    packed = checkpointed(packed.withColumn("block", number.cast("int")))
+    packed = _pack(rows, placed_by, n_blocks)
 
     n_shared = n_movies + n_split_users
     can_broadcast = all(_fits_broadcast(spark, n_shared, alone) for alone in steps.one_by_one())
@@ -230,6 +228,15 @@ def map_buckets(
     return rows.repartition(n_buckets, *key).mapInArrow(whole_task, schema)
 
 
+def _pack(rows: DataFrame, key: list[str], n_blocks: int) -> DataFrame:
+    """A checkpoint of the blocks. Each is packed by a task of its own, however many there are."""
+    packed = map_buckets(rows, key, n_blocks, n_blocks, pack_block, BLOCK_SCHEMA)
+    numbered = packed.withColumn("block", F.spark_partition_id())
+    checkpoint = checkpointed(numbered)
+    drop_shuffle_files(numbered)
+    return checkpoint
+
+
 def _fits_broadcast(spark: SparkSession, n_vectors: int, steps: Steps) -> bool:
     return n_vectors * (32 + 8 * sum(steps.vector_widths)) <= BROADCAST_BYTES.of(spark)
 

@@ -99,15 +99,37 @@ class Block(NamedTuple):
 
 def pack_block(rows: pa.Table) -> pa.Table:
     """Turn a block's ratings into one row, indexed once so that no iteration has to."""
-    columns = {name: rows[name].to_numpy() for name in rows.column_names}
-    user_ids, columns["user"] = np.unique(columns.pop("user_id"), return_inverse=True)
-    movie_ids, columns["movie"] = np.unique(columns.pop("movie_id"), return_inverse=True)
-    order = np.argsort(columns["user"] * len(movie_ids) + columns["movie"])
-    in_order = {name: column[order] for name, column in columns.items()}
-    arrays = {"user_ids": user_ids, "movie_ids": movie_ids, **_ROW_DEFAULTS, **in_order}
-    return pa.table(
-        {name: [np.asarray(arrays[name], kind).tobytes()] for name, kind in _ARRAY_TYPES.items()}
-    )
+    arrays = dict(_ROW_DEFAULTS)
+    arrays["user_ids"], user = _ids_and_places(rows["user_id"])
+    arrays["movie_ids"], movie = _ids_and_places(rows["movie_id"])
+    order = np.argsort(user * np.int64(len(arrays["movie_ids"])) + movie)
+    arrays |= {"user": user[order], "movie": movie[order]}
+    for name in _ARRAY_TYPES.keys() & rows.column_names:
+        arrays[name] = _as_numpy(rows[name])[order]
+    return pa.table({name: _as_value(arrays[name], kind) for name, kind in _ARRAY_TYPES.items()})
+
+
+def _ids_and_places(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct ids, and each row's place among them."""
+    values = _as_numpy(column)
+    order = values.argsort()
+    values.sort()
+    is_new = np.append(True, values[1:] != values[:-1])
+    places = np.empty(len(values), dtype=np.int32)
+    places[order] = is_new.cumsum(dtype=np.int32) - 1
+    return values[is_new], places
+
+
+def _as_numpy(column: pa.ChunkedArray) -> np.ndarray:
+    """A writable copy, made outside Arrow's memory pool, which would keep the room afterwards."""
+    return np.concatenate([chunk.to_numpy(zero_copy_only=False) for chunk in column.chunks])
+
+
+def _as_value(numbers: np.ndarray | float, kind: type) -> pa.Array:
+    """An array's bytes as one binary value, without a copy."""
+    content = pa.py_buffer(np.ascontiguousarray(numbers, kind))
+    offsets = pa.array([0, content.size], pa.int32()).buffers()[1]
+    return pa.Array.from_buffers(pa.binary(), 1, [None, offsets, content])
 
 
 def unpack_block(row: pa.Table) -> Block:
