@@ -41,9 +41,12 @@ def to_bytes(matrix: np.ndarray, n_rows: np.ndarray | None = None) -> pa.Array:
 
 def from_bytes(values: pa.ChunkedArray, width: int) -> np.ndarray:
     """The matrix that :func:`to_bytes` was given."""
-    whole = pa.concat_arrays([pa.array([], pa.binary()), *values.chunks])
-    numbers = np.frombuffer(whole.buffers()[2], count=whole.total_values_length // 8)
-    return numbers.reshape(-1, width)
+    numbers = [np.empty(0)]
+    for chunk in filter(len, values.chunks):
+        _, offsets, content = chunk.buffers()
+        start = np.frombuffer(offsets, np.int32, count=chunk.offset + 1)[-1]
+        numbers.append(np.frombuffer(content, count=chunk.total_values_length // 8, offset=start))
+    return np.concatenate(numbers).reshape(-1, width)
 
 
 def add_rows(totals: np.ndarray, places: np.ndarray, rows: np.ndarray) -> None:
@@ -66,10 +69,14 @@ def random_unit_vectors(ids: np.ndarray, rank: int, seed: int) -> np.ndarray:
         return bits ^ (bits >> np.uint64(31))
 
     keys = mix(mix(ids.astype(np.uint64)) + np.uint64(seed % 2**64))
-    bits = mix(keys[:, None] + np.arange(2 * rank, dtype=np.uint64))
-    uniform = ((bits >> np.uint64(12)) + 0.5) / 2**52
-    normal = np.sqrt(-2 * np.log(uniform[:, :rank])) * np.cos(2 * np.pi * uniform[:, rank:])
-    return normal / np.linalg.norm(normal, axis=1, keepdims=True)
+    vectors = np.empty((len(ids), rank))
+    for start in range(0, len(ids), _SYSTEMS_PER_STEP):
+        some = slice(start, start + _SYSTEMS_PER_STEP)
+        bits = mix(keys[some, None] + np.arange(2 * rank, dtype=np.uint64))
+        uniform = ((bits >> np.uint64(12)) + 0.5) / 2**52
+        normal = np.sqrt(-2 * np.log(uniform[:, :rank])) * np.cos(2 * np.pi * uniform[:, rank:])
+        vectors[some] = normal / np.linalg.norm(normal, axis=1, keepdims=True)
+    return vectors
 
 
 def equation_width(rank: int) -> int:

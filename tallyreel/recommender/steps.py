@@ -55,7 +55,7 @@ BLOCK_SCHEMA = ", ".join(f"{name} binary" for name in _ARRAY_TYPES)
 # What all rows have in these columns, if they come without them.
 _ROW_DEFAULTS = {"weight": 1, "variance": 0.0, "is_split": False, "fold": 0}
 
-# A task hands its sums over for so many movies at a time, so that it never holds them twice.
+# A task sends and takes in sums for so many movies at a time, so that it never holds them twice.
 _TOTALS_PER_BATCH = 1024
 
 
@@ -237,7 +237,10 @@ class Steps:
         is_brief = n_numbers < width
         owner = np.repeat(place[is_brief], n_numbers[is_brief] // self.example_width)
         sums = self._equations_from(parts["equations"].filter(is_brief), owner, len(ids))
-        add_rows(sums, place[~is_brief], from_bytes(parts["equations"].filter(~is_brief), width))
+        for start in range(0, len(parts), _TOTALS_PER_BATCH):
+            some = slice(start, start + _TOTALS_PER_BATCH)
+            summed = from_bytes(parts["equations"][some].filter(~is_brief[some]), width)
+            add_rows(sums, place[some][~is_brief[some]], summed)
         senders = parts["blocks"].take(np.argsort(place)).combine_chunks()
         offsets = senders.offsets.take(np.append(0, np.bincount(place).cumsum()))
         return pa.table(
