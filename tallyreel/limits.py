@@ -3,6 +3,7 @@
 Each is a session setting. They decide how the work is laid out, never what it returns.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -32,11 +33,19 @@ HOT_KEY_ROWS = Limit("spark.tallyreel.hotKeyRows", 500_000)
 # The most rows that one NumPy computation is given at a time.
 BLOCK_ROWS = Limit("spark.tallyreel.blockRows", 1_000_000)
 
+# About the most rows that a task sorts or keeps in a hash table, where an operator deals them out.
+TASK_ROWS = Limit("spark.tallyreel.taskRows", 1_000_000)
+
 # The most partial results of one key that a task merges; more are merged in several steps.
 FAN_IN = Limit("spark.tallyreel.fanIn", 1024, minimum=2)
 
 
 def max_tasks(spark: SparkSession) -> int:
-    """The most partitions that an operator asks for by itself: what the session is sized for."""
+    """What the session is sized for; an operator asks for more partitions only to save memory."""
     n_shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(n_shuffle_partitions, spark.sparkContext.defaultParallelism)
+
+
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """:func:`max_tasks`, or as many more as it takes to keep each within ``TASK_ROWS``."""
+    return max(max_tasks(spark), math.ceil(n_rows / TASK_ROWS.of(spark)))

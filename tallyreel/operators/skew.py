@@ -3,16 +3,20 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyreel.limits import HOT_KEY_ROWS
+from tallyreel.functions.partitions import hash_bucket
+from tallyreel.limits import HOT_KEY_ROWS, tasks_for
 from tallyreel.workspace import checkpointed
 
 # A key that is not among this many largest holds less than 0.001% of the rows. It is processed
 # in full like any ordinary key.
 MAX_HOT_KEYS = 100_000
 
+# Keys that are too many to count one by one are counted in so many hash buckets.
+_COUNTED_BUCKETS = 4096
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -37,3 +41,21 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys | None:
     hot = sizes.where(F.col("count") > HOT_KEY_ROWS.of(rows.sparkSession))
     hashes = checkpointed(hot.orderBy(F.desc("count"), "_hash").limit(MAX_HOT_KEYS).select("_hash"))
     return None if hashes.isEmpty() else HotKeys(key, hashes)
+
+
+def aggregate_many_keys(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
+    """``groupBy(key).agg(...)`` in tasks of bounded size, for nearly as many keys as rows.
+
+    Combining before the shuffle would hold a whole input split in memory and save nothing, so the
+    rows are dealt out first. Only the few hash buckets with a hot key are combined where they lie.
+    """
+    spark, bucket = rows.sparkSession, hash_bucket(key, _COUNTED_BUCKETS)
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    n_rows = sum(sizes.values())
+    most = 2 * n_rows / _COUNTED_BUCKETS + HOT_KEY_ROWS.of(spark)
+    hot = [number for number, size in sizes.items() if size > most]
+    ordinary = rows.where(~bucket.isin(hot)) if hot else rows
+    groups = ordinary.repartition(tasks_for(spark, n_rows), *key).groupBy(*key).agg(*aggregates)
+    if not hot:
+        return groups
+    return groups.unionByName(rows.where(bucket.isin(hot)).groupBy(*key).agg(*aggregates))

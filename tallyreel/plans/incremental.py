@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyreel.operators.events import distinct_events, latest_per_pair, timed_ratings
 from tallyreel.operators.ratings import PAIR, RATING_COLUMNS, usable
+from tallyreel.operators.skew import aggregate_many_keys
 from tallyreel.sources.stored import KeyedTable, StoredTable
 from tallyreel.workspace import checkpointed
 
@@ -21,13 +22,13 @@ class CurrentRatings:
     def start(self, ratings: DataFrame) -> None:
         """Write the starting table unless there is one: each pair with its highest rating."""
         if not self._table.exists:
-            pairs = usable(ratings).groupBy(*PAIR).agg(F.max("rating").alias("rating"))
+            pairs = aggregate_many_keys(usable(ratings), PAIR, F.max("rating").alias("rating"))
             undated = {
                 "event_time": F.lit(None).cast("timestamp_ntz"),
                 "event_id": F.lit(None).cast("bigint"),
                 "start_rating": F.col("rating"),
             }
-            self._table.replace(pairs.withColumns(undated))
+            self._table.replace(pairs.withColumns(undated), n_rows=usable(ratings).count())
 
     def upsert(self, events: DataFrame) -> None:
         """Merge events. A pair's latest wins, so they may come in any order and more than once."""

@@ -11,7 +11,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyreel.limits import max_tasks
+from tallyreel.limits import tasks_for
 from tallyreel.sources.literals import literal_table
 from tallyreel.workspace import file_system
 
@@ -21,9 +21,14 @@ _N_BUCKETS = "n_buckets"
 _UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
-def write_bucketed(rows: DataFrame, path: str, key: Sequence[str]) -> None:
-    """Write a sorted file for each hash bucket of the key into a new folder, then ``_SUCCESS``."""
-    spark, n_buckets = rows.sparkSession, max_tasks(rows.sparkSession)
+def write_bucketed(rows: DataFrame, path: str, key: Sequence[str], n_rows: int) -> None:
+    """Write a sorted file for each hash bucket of the key into a new folder, then ``_SUCCESS``.
+
+    A task sorts a whole bucket, here and in later joins, so there are enough for ``n_rows``.
+    """
+    spark = rows.sparkSession
+    allowed = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    n_buckets = min(tasks_for(spark, n_rows), allowed)
     dealt = rows.withMetadata(key[0], {_N_BUCKETS: n_buckets}).repartition(n_buckets, *key)
     writer = dealt.write.options(**_UNMARKED).bucketBy(n_buckets, *key).sortBy(*key)
     with _catalog_entry(spark) as name:

@@ -175,6 +175,17 @@ class KeyedTable(StoredTable):
         super().__init__(spark, path, schema, max_parts=max_parts)
         self._key = list(key)
         self._merge = merge
+        self._n_expected: int | None = None
+
+    def replace(
+        self, rows: DataFrame, mark: int | None = None, n_rows: int | None = None
+    ) -> DataFrame:
+        """The rows are counted to size the buckets, unless ``n_rows`` gives a rough number."""
+        self._n_expected = n_rows
+        try:
+            return super().replace(rows, mark)
+        finally:
+            self._n_expected = None
 
     def _rows_of(self, versions: Sequence[_Version]) -> DataFrame:
         if len(versions) == 1:
@@ -194,4 +205,5 @@ class KeyedTable(StoredTable):
         if version.since:
             super()._save(rows, version)
         else:
-            write_bucketed(rows, version.path, self._key)
+            n_rows = rows.count() if self._n_expected is None else self._n_expected
+            write_bucketed(rows, version.path, self._key, n_rows)
