@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallyreel.functions.draws import draw, draw_limit, fold_number
 from tallyreel.operators.ratings import PAIR, RATING_COLUMNS, usable
 from tallyreel.sources.literals import literal_table
-from tallyreel.workspace import checkpointed
+from tallyreel.workspace import written
 
 SPLIT_SEED = 1
 FOLD_SEED = 2
@@ -81,9 +81,9 @@ class Splits:
         self.rows = self._with_tier(usable(ratings))
 
     def drawn_once(self) -> "Splits":
-        """The same splits with ``rows`` checkpointed, for work that reads them many times."""
+        """The same splits with ``rows`` written out, for work that reads them many times."""
         drawn = copy(self)
-        drawn.rows = checkpointed(self.rows)
+        drawn.rows = written(self.rows, "tiers")
         return drawn
 
     def test_rows(self) -> DataFrame:

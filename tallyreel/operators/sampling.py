@@ -8,13 +8,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyreel.functions.draws import draw, draw_value
-from tallyreel.limits import HOT_KEY_ROWS, max_tasks
+from tallyreel.limits import HOT_KEY_ROWS, max_tasks, tasks_for
 from tallyreel.operators.holdout import SPLIT_SEED, TRAIN_FRACTION
 from tallyreel.operators.joins import join_lookup
 from tallyreel.operators.ordering import with_running_totals
 from tallyreel.operators.ratings import PAIR, RATING_COLUMNS, usable
 from tallyreel.operators.skew import find_hot_keys
-from tallyreel.workspace import checkpointed
+from tallyreel.workspace import checkpointed, written
 
 
 def stratified_sample(
@@ -77,9 +77,45 @@ def proportional_splits(
 
     A user trains on their rows with the lowest draws, the same draws that a :class:`Split` uses, so
     the two differ only where stratifying matters. Test rows are the distinct rows of which no copy
-    trains. Copies are counted before a user's rows are put in order.
+    trains.
     """
-    counts = usable(ratings).groupBy(*RATING_COLUMNS).count().withColumn("draw", draw(PAIR, seed))
+    rows = usable(ratings)
+    n_tasks = tasks_for(rows.sparkSession, rows.count())
+    hot = find_hot_keys(rows, ["user_id"])
+    if hot is None:
+        return _sides_within_tasks(rows, fractions, seed, n_tasks)
+    ordinary = _sides_within_tasks(hot.other_rows(rows), fractions, seed, n_tasks)
+    large = _sides_across_tasks(hot.hot_rows(rows), fractions, seed)
+    return [tuple(map(DataFrame.unionByName, *both)) for both in zip(ordinary, large)]
+
+
+def _sides_within_tasks(
+    rows: DataFrame, fractions: Sequence[float], seed: int, n_tasks: int
+) -> list[tuple[DataFrame, DataFrame]]:
+    """Split ordinary users' rows at all fractions with one shuffle and one sort."""
+    in_order = Window.partitionBy("user_id").orderBy("draw", "movie_id", "rating")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    places = {
+        "place": F.row_number().over(in_order),
+        "first_place": F.rank().over(in_order),
+        "place_total": F.count("*").over(whole),
+    }
+    drawn = rows.repartition(n_tasks, "user_id").withColumn("draw", draw(PAIR, seed))
+    placed = written(drawn.withColumns(places).drop("draw"), "places")
+
+    def sides(fraction: float) -> tuple[DataFrame, DataFrame]:
+        is_train = F.col("place") <= _quota(fraction)
+        test = placed.where(~is_train & (F.col("place") == F.col("first_place")))
+        return placed.where(is_train).select(*RATING_COLUMNS), test.select(*RATING_COLUMNS)
+
+    return [sides(fraction) for fraction in fractions]
+
+
+def _sides_across_tasks(
+    rows: DataFrame, fractions: Sequence[float], seed: int
+) -> list[tuple[DataFrame, DataFrame]]:
+    """Split users who are too large for one task; copies are counted before rows are ordered."""
+    counts = rows.groupBy(*RATING_COLUMNS).count().withColumn("draw", draw(PAIR, seed))
     order, amounts = ["draw", "movie_id", "rating"], {"place": F.col("count")}
     placed = checkpointed(with_running_totals(counts, order, amounts, by=["user_id"]))
 

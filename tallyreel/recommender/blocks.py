@@ -16,6 +16,7 @@ from tallyreel.limits import BLOCK_ROWS, BROADCAST_BYTES, MEBIBYTE, max_tasks
 from tallyreel.operators.joins import join_lookup
 from tallyreel.operators.ratings import PAIR, RATING_COLUMNS, is_usable
 from tallyreel.recommender.steps import BLOCK_SCHEMA, Steps, pack_block
+from tallyreel.sources.literals import literal_table
 from tallyreel.workspace import checkpointed, drop_shuffle_files
 
 _log = logging.getLogger(__name__)
@@ -168,26 +169,55 @@ def rating_blocks(ratings: DataFrame, steps: Steps, n_at_once: int = 1) -> Itera
     sent to them are freed on leaving, so results must be collected or checkpointed before.
     Several variants are to be trained in the :meth:`RatingBlocks.groups_of` their ``steps``.
     """
-    spark = ratings.sparkSession
     fold = ["fold"] if steps.held_out_folds else []
-    rows = ratings.where(is_usable()).select(*RATING_COLUMNS, *fold)
+    blocks = _lay_out(ratings.where(is_usable()).select(*RATING_COLUMNS, *fold), steps, n_at_once)
+    try:
+        yield blocks
+    finally:
+        blocks.rows.unpersist()
+        for broadcast in blocks.broadcasts:
+            broadcast.destroy()
+
+
+def map_buckets(
+    rows: DataFrame, key: list[str | Column], n_buckets: int, n_tasks: int, step: Step, schema: str
+) -> DataFrame:
+    """Hash rows by ``key`` into buckets that fit in memory, and apply a step to each bucket."""
+    if n_buckets > n_tasks:
+        bucketed = rows.withColumn("bucket", hash_bucket(key, n_buckets))
+        buckets = bucketed.repartitionById(n_tasks, "bucket").groupBy("bucket")
+        return buckets.applyInArrow(lambda bucket: step(bucket), schema)
+
+    # With a task for every bucket, no sort is needed to tell buckets apart.
+    def whole_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(batches):
+            yield from step(pa.Table.from_batches(batches)).to_batches()
+
+    return rows.repartition(n_buckets, *key).mapInArrow(whole_task, schema)
+
+
+def _lay_out(rows: DataFrame, steps: Steps, n_at_once: int) -> RatingBlocks:
+    spark = rows.sparkSession
+    block_size = min(BLOCK_ROWS.of(spark), MAX_SENT_BYTES // (8 * steps.example_width))
+    piece_size = math.ceil(block_size / 4)
 
     counts = rows.groupingSets([["user_id"], ["movie_id"]], *PAIR).count()
     per_user = F.when(F.col("user_id").isNotNull(), F.col("count"))
-    [(n_ratings, largest_user, n_movies)] = counts.agg(
-        F.zeroifnull(F.sum(per_user)), F.zeroifnull(F.max(per_user)), F.count("movie_id")
+    # There are fewer than four large users to a block.
+    if_large = F.when(per_user > piece_size, F.struct("user_id", "count"))
+    [(n_ratings, large_users, n_movies)] = counts.agg(
+        F.zeroifnull(F.sum(per_user)), F.collect_list(if_large), F.count("movie_id")
     ).collect()
 
-    block_size = min(BLOCK_ROWS.of(spark), MAX_SENT_BYTES // (8 * steps.example_width))
     n_cores = math.ceil(spark.sparkContext.defaultParallelism / n_at_once)
     n_blocks = _count_blocks(n_ratings, block_size, n_cores)
     n_tasks = min(n_blocks, max_tasks(spark))
 
-    piece_size, n_split_users, placed_by = math.ceil(block_size / 4), 0, ["user_id"]
-    if largest_user > piece_size:
-        large_users = checkpointed(counts.where(per_user > piece_size).drop("movie_id"))
-        n_split_users = large_users.count() if n_movies > piece_size else 0
-        rows = _shrink_large_users(rows, large_users, n_movies, piece_size)
+    n_split_users, placed_by = 0, ["user_id"]
+    if large_users:
+        n_split_users = len(large_users) if n_movies > piece_size else 0
+        listed = literal_table(spark, large_users, "user_id bigint, count bigint")
+        rows = _shrink_large_users(rows, listed, n_movies, piece_size)
         placed_by = ["user_id", "piece"]
     packed = _pack(rows, placed_by, n_blocks)
 
@@ -202,30 +232,7 @@ def rating_blocks(ratings: DataFrame, steps: Steps, n_at_once: int = 1) -> Itera
     strategy = "broadcast" if can_broadcast else "routed"
     _log.info("Packed %d ratings into %d blocks; vectors are %s", n_ratings, n_blocks, strategy)
     layout = n_blocks, n_tasks, n_ratings, n_movies, n_split_users, can_broadcast
-    blocks = RatingBlocks(packed.persist(), *layout)
-    try:
-        yield blocks
-    finally:
-        packed.unpersist()
-        for broadcast in blocks.broadcasts:
-            broadcast.destroy()
-
-
-def map_buckets(
-    rows: DataFrame, key: list[str | Column], n_buckets: int, n_tasks: int, step: Step, schema: str
-) -> DataFrame:
-    """Hash rows by ``key`` into buckets that fit in memory, and apply a step to each bucket."""
-    if n_buckets > n_tasks:
-        bucketed = rows.withColumn("bucket", hash_bucket(key, n_buckets))
-        buckets = bucketed.repartitionById(n_tasks, "bucket").groupBy("bucket")
-        return buckets.applyInArrow(lambda bucket: step(bucket), schema)
-
-    # With a task for every bucket, no sort is needed to tell buckets apart.
-    def whole_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if batches := list(batches):
-            yield from step(pa.Table.from_batches(batches)).to_batches()
-
-    return rows.repartition(n_buckets, *key).mapInArrow(whole_task, schema)
+    return RatingBlocks(packed.persist(), *layout)
 
 
 def _pack(rows: DataFrame, key: list[str], n_blocks: int) -> DataFrame:

@@ -105,7 +105,9 @@ def pack_block(rows: pa.Table) -> pa.Table:
     order = np.argsort(user * np.int64(len(arrays["movie_ids"])) + movie)
     arrays |= {"user": user[order], "movie": movie[order]}
     for name in _ARRAY_TYPES.keys() & rows.column_names:
-        arrays[name] = _as_numpy(rows[name])[order]
+        column = _as_numpy(rows[name])
+        if name not in _ROW_DEFAULTS or np.any(column != _ROW_DEFAULTS[name]):
+            arrays[name] = column[order]
     return pa.table({name: _as_value(arrays[name], kind) for name, kind in _ARRAY_TYPES.items()})
 
 

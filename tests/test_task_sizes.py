@@ -3,7 +3,9 @@
 import pytest
 
 from tallyreel import limits
+from tallyreel.operators.sampling import proportional_splits
 from tallyreel.plans.incremental import CurrentRatings
+from tests import brute_force
 from tests.support import assert_rows, ratings_table, session_settings
 
 ONCE = [(user, movie, 3.0) for user in range(30) for movie in range(30)]
@@ -23,3 +25,11 @@ def test_a_stored_table_gets_as_many_buckets_as_its_rows_need(spark, tmp_path):
     current.start(ratings_table(spark, ONCE + HOT_PAIR))
     assert len(current.read().inputFiles()) == 12
     assert_rows(current.read(), [(*row, "kept") for row in [*ONCE, (77, 1, 4.0)]])
+
+
+def test_proportional_splits_are_the_same_for_ordinary_and_hot_users(spark):
+    rows, fractions = ONCE + ONCE[::3] + HOT_PAIR, [0.8, 0.7]
+    splits = proportional_splits(ratings_table(spark, rows), fractions)
+    for fraction, sides in zip(fractions, splits, strict=True):
+        for side, expected in zip(sides, brute_force.proportional_split(rows, fraction)):
+            assert_rows(side, expected)
