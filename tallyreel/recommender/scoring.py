@@ -21,7 +21,7 @@ RECOMMENDATION_SCHEMA = (
 LENGTH_MARGIN = 1 + 1e-9
 
 # Scores are held for this many users and movies at a time, so that they stay in the cache.
-_USERS_PER_STEP = 256
+_USERS_PER_STEP = 128
 _MOVIES_PER_STEP = 512
 
 
@@ -35,13 +35,7 @@ def best_movies(users: pa.Table, movies: pa.Table, k: int) -> pa.Table:
     seen_user = pc.list_parent_indices(users["seen"]).filter(seen_places.is_valid()).to_numpy()
     seen_movie = seen_places.drop_null().to_numpy()
 
-    ids, scores = np.empty((len(users), k), dtype=np.int64), np.empty((len(users), k))
-    for start in range(0, len(users), _USERS_PER_STEP):
-        some = slice(start, start + _USERS_PER_STEP)
-        theirs = slice(*np.searchsorted(seen_user, [some.start, some.stop]))
-        seen = seen_user[theirs] - start, seen_movie[theirs]
-        ids[some], scores[some] = catalogue.search(tastes[some], *seen, k)
-
+    ids, scores = catalogue.search(tastes, seen_user, seen_movie, k)
     user, pick = np.nonzero(scores > -np.inf)
     return pa.table(
         {
@@ -76,6 +70,7 @@ class _Catalogue(NamedTuple):
         """Each user's best ``k`` ids and scores; minus infinity where no movie is left.
 
         A user drops out of the search once no remaining vector is long enough to enter their list.
+        Those who remain are gathered anew for each run, so that every step is a full one.
         """
         ids, scores = np.zeros((len(tastes), k), dtype=np.int64), np.full((len(tastes), k), -np.inf)
         reach = np.linalg.norm(tastes, axis=1) * LENGTH_MARGIN
@@ -84,23 +79,36 @@ class _Catalogue(NamedTuple):
             is_searching = reach * longest >= scores[:, -1]
             if not is_searching.any():
                 break
+            searching = np.flatnonzero(is_searching)
             run = slice(number * _MOVIES_PER_STEP, (number + 1) * _MOVIES_PER_STEP)
-            table = tastes[is_searching] @ self.vectors[run].T
-            here = (seen_run == number) & is_searching[seen_user]
-            table[is_searching.cumsum()[seen_user[here]] - 1, seen_column[here]] = -np.inf
-
-            has_news = table.max(axis=1) >= scores[is_searching, -1]
-            if not has_news.any():
-                continue
-            users = np.flatnonzero(is_searching)[has_news]
-            columns, new_scores = _highest(table[has_news], k)
-            all_ids = np.hstack([ids[users], self.ids[run][columns]])
-            all_scores = np.hstack([scores[users], new_scores])
-            kept = np.arange(len(users))[:, None], np.lexsort((all_ids, -all_scores))[:, :k]
-            ids[users], scores[users] = all_ids[kept], all_scores[kept]
+            vectors = self.vectors[run].T.copy()
+            here = np.flatnonzero(seen_run == number)
+            here = here[is_searching[seen_user[here]]]
+            rows, columns = searching.searchsorted(seen_user[here]), seen_column[here]
+            for start in range(0, len(searching), _USERS_PER_STEP):
+                users = searching[start : start + _USERS_PER_STEP]
+                table = tastes[users] @ vectors
+                theirs = slice(*rows.searchsorted([start, start + _USERS_PER_STEP]))
+                table[rows[theirs] - start, columns[theirs]] = -np.inf
+                _enter_best(ids, scores, users, self.ids[run], table)
         return ids, scores
 
 
+def _enter_best(
+    ids: np.ndarray, scores: np.ndarray, users: np.ndarray, movies: np.ndarray, table: np.ndarray
+) -> None:
+    """Merge a ``table`` of some users' scores for some movies into those users' lists."""
+    k = ids.shape[1]
+    has_news = table.max(axis=1) >= scores[users, -1]
+    if has_news.any():
+        users = users[has_news]
+        columns, new_scores = _highest(table if has_news.all() else table[has_news], k)
+        all_ids = np.hstack([ids[users], movies[columns]])
+        all_scores = np.hstack([scores[users], new_scores])
+        kept = np.arange(len(users))[:, None], np.lexsort((all_ids, -all_scores))[:, :k]
+        ids[users], scores[users] = all_ids[kept], all_scores[kept]
+
+
 def _highest(table: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Take each row's ``k`` highest entries out of ``table``, equal ones from left to right."""
     rows = np.arange(len(table))

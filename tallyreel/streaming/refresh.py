@@ -92,7 +92,8 @@ class _Refresher:
         if not holds_batch(self._model, batch_id):
             trained = als.fit(history, self._settings).described()
             self._model.replace(trained.withColumn("batch_id", _stamp(batch_id)), batch_id)
-        self._lists.replace(self._lists_of(self._current(), history, batch_id), batch_id)
+        model = self._current()
+        self._lists.replace(self._lists_of(model, history, batch_id), batch_id, model.users.count())
 
     def _fold_in(self, batch: DataFrame, batch_id: int) -> None:
         history = checkpointed(self._history_of(batch))

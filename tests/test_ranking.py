@@ -1,7 +1,8 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tallyreel.recommender import ranking
+from tallyreel.recommender import ranking, scoring
 from tallyreel.sources.literals import literal_table
 from tests import brute_force
 from tests.support import MAX_LONG, MIN_LONG, assert_rows
@@ -87,3 +88,19 @@ def test_shards_out_of_reach_are_not_scored(spark, large_scale, monkeypatch):
     )
     assert_rows(best, brute_force.recommend(users, movies, 5))
     assert n_requests == [len(users), 0]
+
+
+def test_the_few_users_who_search_on_share_one_step_per_run(monkeypatch):
+    tastes = [[-1.0 if user % 100 == 0 else 1.0] for user in range(2000)]
+    users = pa.table({"user_id": range(2000), "factors": tastes, "seen": [[1]] * 2000})
+    movies = pa.table({"movie_id": range(2048), "factors": [[float(m)] for m in range(2048)]})
+    n_scored, highest = [], scoring._highest
+
+    def counting(table, k):
+        n_scored.append(len(table))
+        return highest(table, k)
+
+    monkeypatch.setattr(scoring, "_highest", counting)
+    best = scoring.best_movies(users, movies, 2)["movie_id"].to_numpy().reshape(-1, 2)
+    assert best.tolist() == [[0, 2] if taste < 0 else [2047, 2046] for (taste,) in tastes]
+    assert n_scored[-3:] == [20, 20, 20]
