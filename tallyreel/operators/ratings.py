@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyreel.functions.numeric import is_finite, power_floor
 from tallyreel.operators.joins import join_lookup
 from tallyreel.operators.ordering import top_rows, top_rows_per_group, with_positions
+from tallyreel.operators.skew import aggregate_many_keys
 from tallyreel.workspace import checkpointed
 
 PAIR = ("user_id", "movie_id")
@@ -93,7 +94,9 @@ def matrix_profile(ratings: DataFrame) -> DataFrame:
         F.avg(rating).alias("avg_rating"),
         F.stddev_samp(rating).alias("std_rating"),
     )
-    pairs = usable(ratings).groupBy(*PAIR).agg(
+    pairs = aggregate_many_keys(
+        usable(ratings),
+        PAIR,
         (F.count("*") > 1).alias("is_repeated"),
         (F.min("rating") < F.max("rating")).alias("is_conflicting"),
     )

@@ -1,12 +1,15 @@
 """Operators over all rows use more tasks for more rows, rather than larger ones."""
 
+import re
+
 import pytest
 
 from tallyreel import limits
+from tallyreel.operators.ratings import matrix_profile
 from tallyreel.operators.sampling import proportional_splits
 from tallyreel.plans.incremental import CurrentRatings
 from tests import brute_force
-from tests.support import assert_rows, ratings_table, session_settings
+from tests.support import assert_rows, final_plan, ratings_table, session_settings
 
 ONCE = [(user, movie, 3.0) for user in range(30) for movie in range(30)]
 HOT_PAIR = [(77, 1, float(copy % 5)) for copy in range(300)]
@@ -33,3 +36,9 @@ def test_proportional_splits_are_the_same_for_ordinary_and_hot_users(spark):
     for fraction, sides in zip(fractions, splits, strict=True):
         for side, expected in zip(sides, brute_force.proportional_split(rows, fraction)):
             assert_rows(side, expected)
+
+
+def test_the_profile_groups_pairs_in_as_many_tasks_as_the_rows_need(spark):
+    profile = matrix_profile(ratings_table(spark, ONCE + HOT_PAIR))
+    assert re.search(r"hashpartitioning\(user_id#\w+, movie_id#\w+, 12\)", final_plan(profile))
+    assert profile.first()[:7] == (1200, 1200, 31, 30, 901, 1, 1)
