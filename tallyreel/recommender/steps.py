@@ -58,6 +58,9 @@ _ROW_DEFAULTS = {"weight": 1, "variance": 0.0, "is_split": False, "fold": 0}
 # A task sends and takes in sums for so many movies at a time, so that it never holds them twice.
 _TOTALS_PER_BATCH = 1024
 
+# So many ratings are predicted at a time, so that their vectors stay in the processor's cache.
+_ERRORS_PER_STEP = 4096
+
 
 class Block(NamedTuple):
     """The ratings of some users, with the sorted ids of these users and of their movies.
@@ -280,24 +283,30 @@ class Steps:
         block = unpack_block(row)
         users, movies = self._renew_users(block, shared)
         is_scoreable = (users.n_ratings > 0)[block.user] & (movies.n_ratings > 0)[block.movie]
-        counts = {
-            is_held_out: block.weight * (is_scoreable & (self._is_training(block) != is_held_out))
-            for is_held_out in (False, True)
-        }
+        is_training = self._is_training(block)
         sums = []
         for variant, (left, right) in enumerate(zip(users.vectors, movies.vectors, strict=True)):
-            predicted = np.einsum("ij,ij->i", left.take(block.user, 0), right.take(block.movie, 0))
-            error = (block.rating - predicted) ** 2 + block.variance
-            length = (left**2).sum(axis=1)[block.user] + (right**2).sum(axis=1)[block.movie]
+            right, totals = np.ascontiguousarray(right), np.zeros((2, 3))
+            left_length, right_length = (np.einsum("ij,ij->i", v, v) for v in (left, right))
+            for start in range(0, len(block.rating), _ERRORS_PER_STEP):
+                some = slice(start, start + _ERRORS_PER_STEP)
+                user, movie = block.user[some], block.movie[some]
+                predicted = np.einsum("ij,ij->i", left.take(user, 0), right.take(movie, 0))
+                error = (block.rating[some] - predicted) ** 2 + block.variance[some]
+                length = left_length.take(user) + right_length.take(movie)
+                for is_held_out, total in enumerate(totals):
+                    counts = is_scoreable[some] & (is_training[some] != bool(is_held_out))
+                    weight = np.multiply(block.weight[some], counts, dtype=float)
+                    total += weight.sum(), weight @ error, weight @ length
             sums += [
                 {
                     "variant": variant,
                     "is_held_out": is_held_out,
-                    "n": weight.sum(),
-                    "squared_error": weight @ error,
-                    "squared_length": weight @ length,
+                    "n": int(n),
+                    "squared_error": squared_error,
+                    "squared_length": squared_length,
                 }
-                for is_held_out, weight in counts.items()
+                for is_held_out, (n, squared_error, squared_length) in zip((False, True), totals)
             ]
         return pa.Table.from_pylist(sums)
 
